@@ -8,15 +8,15 @@ from pyspark.sql import SparkSession
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.operators import rank_steps
-from linkloom.operators.link_graph import build_link_graph, table_edges
+from linkloom.operators.link_graph import build_link_graph
 from linkloom.operators.rank_variants import monthly_ranks
 from linkloom.operators.ranking import pagerank, rank_corpus
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.corpus import Paths, read_corpus
 from linkloom.sources.filesystem import require_absent
-from linkloom.sources.graphs import graph_store, read_graph, read_updates, write_graph
+from linkloom.sources.graphs import graph_store, read_edges, read_graph, read_updates, write_graph
 from linkloom.sources.rankings import rank_history, write_ranking
-from linkloom.sources.tables import CRAWL_LINKS, write_table
+from linkloom.sources.tables import write_table
 
 
 @scratch_scope()
@@ -77,7 +77,7 @@ def rank_links(
 ) -> None:
     """Rank a table of src and dst, and write a table of page and rank."""
     require_absent(spark, output)
-    edges = table_edges(CRAWL_LINKS.read(spark, links))
+    edges = read_edges(spark, links)
     write_table(pagerank(edges, iterations=iterations, damping=damping), output)
 
 
@@ -88,5 +88,5 @@ def backfill_history(spark: SparkSession, links: str, history: str, months: str
     MONTHS, such as 2025-03,2025-04, ranks only those again and leaves the others as they are.
     """
     chosen = [date.fromisoformat(f"{month}-01") for month in months.split(",")] if months else None
-    ranks = monthly_ranks(table_edges(CRAWL_LINKS.read(spark, links)), chosen)
+    ranks = monthly_ranks(read_edges(spark, links), chosen)
     rank_history(spark, history).publish(ranks, partition_by=["month_start"])

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import edits as editing
 from linkloom.operators import search
+from linkloom.operators import edits as editing
 from linkloom.operators.indexing import number_edges, page_dictionary
-from linkloom.operators.link_graph import corpus_edges, table_edges, weighted_edges
+from linkloom.operators.link_graph import corpus_edges, weighted_edges
 from linkloom.operators.parsing import corpus_links, defective_lines
 from linkloom.operators.reachability import prune_dead_ends, surviving_edges
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.corpus import Paths, read_corpus
 from linkloom.sources.filesystem import require_absent
-from linkloom.sources.graphs import read_graph
-from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, WIKI_LINES, write_table
+from linkloom.sources.graphs import read_edges, read_graph
+from linkloom.sources.tables import PAGE_EDITS, WIKI_LINES, write_table
 from linkloom.sources.versioned import VersionedTable
 
 
@@ -55,7 +55,7 @@ def apply_edits(spark: SparkSession, lines: str, edits: str, store: str) -> Data
 def number_pages(spark: SparkSession, links: str, dictionary: str, output: str) -> DataFrame:
     """Write a dictionary of dense page ids in name order, and the links in those ids."""
     require_absent(spark, dictionary, output)
-    edges = table_edges(CRAWL_LINKS.read(spark, links))
+    edges = read_edges(spark, links)
     ids = write_table(page_dictionary(edges), dictionary)
     return write_table(number_edges(edges, ids), output)
 
@@ -64,7 +64,7 @@ def number_pages(spark: SparkSession, links: str, dictionary: str, output: str)
 def prune_links(spark: SparkSession, links: str, report: str, output: str) -> DataFrame:
     """Strip dead ends until none are left; write what became of each page, and the links kept."""
     require_absent(spark, report, output)
-    edges = table_edges(CRAWL_LINKS.read(spark, links))
+    edges = read_edges(spark, links)
     pages = write_table(prune_dead_ends(edges), report)
     write_table(surviving_edges(edges, pages), output)
     return pages
@@ -74,7 +74,7 @@ def prune_links(spark: SparkSession, links: str, report: str, output: str) -> Da
 def index_backlinks(spark: SparkSession, links: str, output: str, chunk_size: int = 500) -> DataFrame:
     """Write a paged 'what links here' index."""
     require_absent(spark, output)
-    edges = table_edges(CRAWL_LINKS.read(spark, links))
+    edges = read_edges(spark, links)
     return write_table(search.backlink_index(edges, chunk_size), output)
 
 

@@ -109,7 +109,7 @@ def _candidates(
         "community",
         F.explode(F.sequence(F.lit(1), F.col("targets") + count + 1)).alias("position"),
     )
-    answers = links.select(
+    answers = links.where(F.col("dst_targets") > 0).select(
         F.col("dst").alias("src"),
         F.col("src").alias("dst"),
         F.col("dst_community").alias("community"),

@@ -27,11 +27,6 @@ def corpus_edges(corpus: DataFrame) -> DataFrame:
     return link_edges(page_links(materialize(parse_corpus(corpus))))
 
 
-def table_edges(link_table: DataFrame) -> DataFrame:
-    """The edges of a caller's link table: its rows that have both ends."""
-    return link_table.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-
-
 def graph_edges(graph: DataFrame) -> DataFrame:
     """The edges of a saved graph, each with its source's ``rank`` and ``out_degree``.
 

@@ -81,6 +81,8 @@ def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("edges"),
             F.expr(f"approx_top_k_accumulate(dst, {tracked})").alias("sketch"),
         )
+        # With a constant key, an empty table gives no row instead of a sketch of no type.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("edges").alias("edges"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
@@ -88,8 +90,7 @@ def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (
-        sketches.where(F.col("edges") > 0)
-        .select("edges", F.inline(top).alias("page", "in_degree"))
+        sketches.select("edges", F.inline(top).alias("page", "in_degree"))
         .where(F.col("in_degree") >= 0.75 * share * F.col("edges"))
         .drop("edges")
     )

@@ -87,7 +87,7 @@ def betweenness(edges: DataFrame, samples: int = 32) -> DataFrame:
             .groupBy(F.col("dst").alias("id"), "root")
             .agg(F.sum("beyond").alias("beyond"))
         )
-        settled.advance(levels[depth].join(behind, ["id", "root"]))
+        settled.advance(levels[depth].join(behind, ["id", "root"], "left").fillna(0.0, "beyond"))
         gains = settled.rows.select(
             F.greatest("id", twin("id")).alias("id"),
             (depth * F.col("paths") * F.col("beyond")).alias("score"),

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import tables as jobs
 from linkloom.operators import cohesion, degrees
-from linkloom.operators.link_graph import table_edges
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
+from linkloom.sources.graphs import load_edges
 from linkloom.sources.tables import CRAWL_LINKS
 
 
-def crawl_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled links that have both ends."""
-    return table_edges(CRAWL_LINKS.load(spark, data_dir))
-
-
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's outgoing and incoming links, with and without repeats."""
-    return degrees.page_degrees(crawl_edges(spark, data_dir))
+    return degrees.page_degrees(load_edges(spark, data_dir))
 
 
 PAGE_DEGREES_SQL = sql.statement(
@@ -36,7 +31,7 @@ PAGE_DEGREES_SQL = sql.statement(
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages have each in-degree and out-degree, and how many have at least that."""
-    return degrees.degree_distribution(crawl_edges(spark, data_dir))
+    return degrees.degree_distribution(load_edges(spark, data_dir))
 
 
 DEGREE_DISTRIBUTION_SQL = f"""
@@ -83,7 +78,7 @@ BACKLINK_CHUNKS_SQL = sql.statement(
 
 def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of pages that link to each other, and since when."""
-    return cohesion.mutual_links(crawl_edges(spark, data_dir))
+    return cohesion.mutual_links(load_edges(spark, data_dir))
 
 
 MUTUAL_LINKS_SQL = sql.statement(

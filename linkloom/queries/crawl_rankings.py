@@ -10,7 +10,7 @@ from linkloom.jobs.ranking import backfill_history
 from linkloom.operators import rank_variants
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
-from linkloom.queries.crawl import crawl_edges
+from linkloom.sources.graphs import load_edges
 from linkloom.sources.rankings import read_rank_history
 from linkloom.sources.tables import CRAWL_LINKS, PAGE_REVIEWS, TOPIC_PAGES
 
@@ -21,7 +21,7 @@ def rank_damping_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 70, 85, 95)
 ) -> DataFrame:
     """The crawl's ranks under several damping factors."""
-    return rank_variants.damping_sweep(crawl_edges(spark, data_dir), percents)
+    return rank_variants.damping_sweep(load_edges(spark, data_dir), percents)
 
 
 DAMPING_SWEEP_SQL = sql.statement(
@@ -39,7 +39,7 @@ DAMPING_SWEEP_SQL = sql.statement(
 
 def rank_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks of all crawled names, sinks included, as probabilities that add up to one."""
-    return rank_variants.normalized_ranks(crawl_edges(spark, data_dir))
+    return rank_variants.normalized_ranks(load_edges(spark, data_dir))
 
 
 NORMALIZED_RANKS_SQL = sql.statement(
@@ -62,7 +62,7 @@ NORMALIZED_RANKS_SQL = sql.statement(
 
 def rank_weighted_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's ranks with each link weighted by how often readers follow it."""
-    return rank_variants.rank_by_follows(crawl_edges(spark, data_dir))
+    return rank_variants.rank_by_follows(load_edges(spark, data_dir))
 
 
 WEIGHTED_RANKS_SQL = sql.statement(
@@ -74,7 +74,7 @@ WEIGHTED_RANKS_SQL = sql.statement(
 
 def rank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranking per topic, with rank flowing out from the topic's entry pages."""
-    return rank_variants.rank_by_topic(crawl_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
+    return rank_variants.rank_by_topic(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
 
 
 TOPIC_RANKS_SQL = sql.statement(
@@ -103,7 +103,7 @@ def trusted_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = rank_variants.trusted_pages(
         TOPIC_PAGES.load(spark, data_dir), PAGE_REVIEWS.load(spark, data_dir)
     )
-    return rank_variants.trusted_rank_share(crawl_edges(spark, data_dir), trusted)
+    return rank_variants.trusted_rank_share(load_edges(spark, data_dir), trusted)
 
 
 TRUSTED_SHARES_SQL = sql.statement(
@@ -159,7 +159,7 @@ MONTHLY_RANKS_SQL = sql.statement(
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawled page's score as a hub and as an authority."""
-    return rank_variants.hubs_and_authorities(crawl_edges(spark, data_dir))
+    return rank_variants.hubs_and_authorities(load_edges(spark, data_dir))
 
 
 # Odd steps hold the authorities and even steps the hubs.

@@ -11,7 +11,7 @@ from linkloom.learning.spam import spam_scores
 from linkloom.learning.suggestions import link_suggestions
 from linkloom.learning.topics import page_topics
 from linkloom.learning.vectors import page_vectors
-from linkloom.queries.crawl import crawl_edges
+from linkloom.sources.graphs import load_edges
 from linkloom.sources.tables import PAGE_REVIEWS
 
 CUTOFF = datetime(2025, 5, 1, tzinfo=timezone.utc)
@@ -22,18 +22,18 @@ def _reviews_before(spark: SparkSession, data_dir: str, cutoff: datetime) -> Dat
 
 
 def _links_before(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
-    edges = crawl_edges(spark, data_dir)
+    edges = load_edges(spark, data_dir)
     return edges.where((F.col("seen_at") < cutoff) & (F.col("src") != F.col("dst")))
 
 
 def learn_link_spam(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """How likely each page is to be link spam, learned from the reviewed pages."""
-    return spam_scores(crawl_edges(spark, data_dir), _reviews_before(spark, data_dir, cutoff))
+    return spam_scores(load_edges(spark, data_dir), _reviews_before(spark, data_dir, cutoff))
 
 
 def learn_page_topics(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """A topic for each page, learned from the reviewed pages."""
-    return page_topics(crawl_edges(spark, data_dir), _reviews_before(spark, data_dir, cutoff))
+    return page_topics(load_edges(spark, data_dir), _reviews_before(spark, data_dir, cutoff))
 
 
 def learn_link_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

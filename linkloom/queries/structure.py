@@ -8,7 +8,7 @@ from linkloom.jobs import tables as jobs
 from linkloom.operators import cohesion, communities, components, reachability, similarity
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
-from linkloom.queries.crawl import crawl_edges
+from linkloom.sources.graphs import load_edges
 from linkloom.sources.tables import CRAWL_LINKS, TOPIC_PAGES
 
 
@@ -20,37 +20,37 @@ def prune_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of the crawl: groups of pages joined by links in any direction."""
-    return components.weak_components(crawl_edges(spark, data_dir))
+    return components.weak_components(load_edges(spark, data_dir))
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pages that all reach each other, and which of them trap rank."""
-    return components.strong_components(crawl_edges(spark, data_dir))
+    return components.strong_components(load_edges(spark, data_dir))
 
 
 def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each page lies relative to the crawl's main core."""
-    return components.bow_tie_regions(crawl_edges(spark, data_dir))
+    return components.bow_tie_regions(load_edges(spark, data_dir))
 
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links a reader must follow from an entry page to reach each page."""
-    return reachability.link_depth(crawl_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
+    return reachability.link_depth(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each page sits in the densely linked middle of the crawl."""
-    return cohesion.core_numbers(crawl_edges(spark, data_dir))
+    return cohesion.core_numbers(load_edges(spark, data_dir))
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pages that link mostly among themselves."""
-    return communities.link_communities(crawl_edges(spark, data_dir))
+    return communities.link_communities(load_edges(spark, data_dir))
 
 
 def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles around each page, and how tightly its neighbours interlink."""
-    return cohesion.triangle_clustering(crawl_edges(spark, data_dir))
+    return cohesion.triangle_clustering(load_edges(spark, data_dir))
 
 
 TRIANGLES_SQL = sql.statement(
@@ -76,7 +76,7 @@ TRIANGLES_SQL = sql.statement(
 
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of pages that at least three pages link to together."""
-    return similarity.cocited_pages(crawl_edges(spark, data_dir))
+    return similarity.cocited_pages(load_edges(spark, data_dir))
 
 
 COCITATIONS_SQL = sql.statement(

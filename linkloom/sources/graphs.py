@@ -1,4 +1,4 @@
-"""The saved link graph: one typed row of ``(page, rank, outlinks)`` per linking page.
+"""Stored graphs: a table of links, or one row of ``(page, rank, outlinks)`` per linking page.
 
 Typed columns need no delimiters, so any string is a valid page name.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.tables import RANK_UPDATES, SAVED_GRAPH, write_table
+from linkloom.sources.tables import CRAWL_LINKS, RANK_UPDATES, SAVED_GRAPH, write_table
 from linkloom.sources.versioned import VersionedTable
 
 
@@ -42,6 +42,17 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
     return _require_finite(RANK_UPDATES.read(spark, path), "new_rank")
 
 
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Load a link table's rows that have both ``src`` and ``dst``. Other columns are optional."""
+    links = CRAWL_LINKS.read(spark, path)
+    return links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
+def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the crawl's edges from a folder that holds them under their usual name."""
+    return read_edges(spark, CRAWL_LINKS.path_in(data_dir))
+
+
 def _require_finite(rows: DataFrame, column: str) -> DataFrame:
     # Spark orders NaN above infinity, so one comparison rules out null, NaN and both infinities.
     finite = F.abs(column) < float("inf")
