@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
-from linkloom.operators.rank_steps import damped_ranks, incoming_totals, merge_ranks, rank_shares
+from linkloom.operators.indexing import index_graph
+from linkloom.operators.link_graph import graph_edges
+from linkloom.operators.propagation import Lane, RankFlow
+from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.graphs import graph_store, read_graph
 from linkloom.sources.rankings import RANKS_SCHEMA
 from linkloom.sources.versioned import VersionedTable
@@ -21,21 +24,28 @@ class ResumableRanking:
     def __init__(self, spark: SparkSession, graph: str, folder: str, damping: float = DAMPING) -> None:
         self._graph = read_graph(spark, graph)
         self._damping = damping
-        self._progress = VersionedTable(spark, f"{folder}/ranks", RANKS_SCHEMA)
+        schema = f"{RANKS_SCHEMA}, id BIGINT, out_weight BIGINT"
+        self._progress = VersionedTable(spark, f"{folder}/ranks", schema)
         self.final_graph = graph_store(spark, f"{folder}/graph")
 
     def finished_iterations(self) -> int:
         """How many iterations are safely stored. A half-written one doesn't count."""
         return self._progress.latest() or 0
 
+    @scratch_scope()
     def advance_to(self, iterations: int) -> None:
         """Run the iterations that are still missing up to that number."""
-        for iteration in range(self.finished_iterations() + 1, iterations + 1):
-            totals = incoming_totals(rank_shares(self._current_graph()))
-            updates = damped_ranks(totals, self._damping)
-            ranks = merge_ranks(self._graph.select("page"), updates, self._damping)
-            self._progress.publish(ranks, iteration)
+        missing = range(self.finished_iterations() + 1, iterations + 1)
+        if not missing:
+            return
+        graph = index_graph(graph_edges(self._graph))
+        lanes = [Lane(damping=self._damping)]
+        flow = RankFlow(graph.sources, graph.edges.pinned(), lanes, keep=["page"])
+        ranks = graph.sources.join(self._ranks(), "page")
+        for iteration in missing:
+            self._progress.publish(flow.step(ranks), iteration)
             self._progress.retire(before=iteration)
+            ranks = self._progress.read()
 
     def finish(self, iterations: int = ITERATIONS) -> None:
         """Complete the run and publish its graph. On a finished run this does nothing."""
@@ -43,13 +53,13 @@ class ResumableRanking:
             raise ValueError(f"the run is already past iteration {iterations}")
         self.advance_to(iterations)
         if self.final_graph.latest() != iterations:
-            self.final_graph.publish(self._current_graph(), iterations)
+            ranked = self._graph.drop("rank").join(self._ranks(), "page")
+            self.final_graph.publish(ranked.select(self._graph.columns), iterations)
 
-    def _current_graph(self) -> DataFrame:
-        if not self.finished_iterations():
-            return self._graph
-        ranked = self._graph.drop("rank").join(self._progress.read(), "page")
-        return ranked.select(*self._graph.columns)
+    def _ranks(self) -> DataFrame:
+        """The ranks of the last finished iteration, or the saved ones."""
+        latest = self._progress.read() if self.finished_iterations() else self._graph
+        return latest.select("page", "rank")
 
 
 def resume_ranking(

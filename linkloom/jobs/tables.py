@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import search
 from linkloom.operators import edits as editing
+from linkloom.operators.dead_ends import prune_dead_ends, surviving_edges
 from linkloom.operators.indexing import number_edges, page_dictionary
 from linkloom.operators.link_graph import corpus_edges, weighted_edges
 from linkloom.operators.parsing import corpus_links, defective_lines
-from linkloom.operators.reachability import prune_dead_ends, surviving_edges
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.corpus import Paths, read_corpus
 from linkloom.sources.filesystem import require_absent

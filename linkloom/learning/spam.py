@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import IndexedGraph, index_graph, reverse
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.scratch import materialize, measure, scoped
-from linkloom.plans.skew import PinnedTable
 
 REGULARIZATION = 0.01
 MAX_TRAINING_STEPS = 30
@@ -50,14 +50,14 @@ def link_features(graph: IndexedGraph, pages: DataFrame, prior: float) -> DataFr
 
     Spam rates are drawn towards ``prior`` by one imagined verdict, so few reviews count for little.
     """
-    links = graph.simple_edges
-    ties = materialize(
-        links.withColumn("inward", F.lit(True))
-        .unionByName(reverse(links).withColumn("inward", F.lit(False)))
+    links = graph.links
+    ties = (
+        links.rows.withColumn("inward", F.lit(True))
+        .unionByName(links.reversed().rows.withColumn("inward", F.lit(False)))
         .groupBy("src", "dst")
         .agg(F.bool_or("inward").alias("refers"), F.bool_or(~F.col("inward")).alias("is_target"))
     )
-    neighbours = PinnedTable(ties, "src", 2 * graph.edge_count)
+    neighbours = Arcs.stored(ties, links.max_degree).pinned()
     refers, is_target, spam = F.col("refers"), F.col("is_target"), F.col("spam")
 
     def rate(verdict: Column) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.arcs import Arcs
 from linkloom.operators.communities import community_labels
-from linkloom.operators.indexing import IndexedGraph, index_graph, join_both_ends, reverse
+from linkloom.operators.degrees import plain_degrees
+from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.ordering import number_rows, number_within, top_per_group
 from linkloom.plans.scratch import materialize, scoped
 from linkloom.plans.skew import skew_join
@@ -25,7 +27,7 @@ def link_suggestions(edges: DataFrame, count: int = 10) -> DataFrame:
     """``(page, position, suggested)``: for each linking page, its likeliest new targets."""
     graph = index_graph(edges.where(F.col("src") != F.col("dst")))
     profiles = _profiles(graph)
-    links = materialize(join_both_ends(graph.simple_edges, profiles, graph.edge_count))
+    links = materialize(graph.links.join_both_ends(profiles))
     favourites = materialize(
         links.groupBy(F.col("src_community").alias("community"), "dst").agg(
             F.count("*").alias("votes"),
@@ -35,38 +37,33 @@ def link_suggestions(edges: DataFrame, count: int = 10) -> DataFrame:
     )
     weights = _fit_causes(graph, links, favourites)
     candidates = _candidates(graph, profiles, links, favourites, weights, count)
-    best = materialize(top_per_group(candidates, "src", [F.desc("chance"), "dst"], count))
-    named = join_both_ends(best, graph.pages.select("id", "page"), count * graph.page_count)
-    return named.select(
+    best = Arcs.stored(top_per_group(candidates, "src", [F.desc("chance"), "dst"], count))
+    return best.join_both_ends(graph.names).select(
         F.col("src_page").alias("page"), "position", F.col("dst_page").alias("suggested")
     )
 
 
 def _profiles(graph: IndexedGraph) -> DataFrame:
     """Per ``id``: its ``targets``, ``referrers`` and ``community``, and that community's links."""
-    ends = graph.edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-    pages = materialize(
-        ends.groupBy("id")
-        .agg(F.sum(1 - F.col("end")).alias("targets"), F.sum("end").alias("referrers"))
-        .join(community_labels(graph).withColumnRenamed("label", "community"), "id")
-    )
+    degrees = plain_degrees(graph.links.rows).toDF("id", "targets", "referrers")
+    pages = materialize(degrees.join(community_labels(graph).toDF("id", "community"), "id"))
     totals = pages.groupBy("community").agg(F.sum("targets").alias("community_links"))
-    return materialize(skew_join(pages, totals, "community", row_count=graph.page_count))
+    return materialize(skew_join(pages, totals, "community", key_rows=graph.page_count))
 
 
 def _fit_causes(graph: IndexedGraph, links: DataFrame, favourites: DataFrame) -> dict[str, float]:
     """The share of links due to each cause. A link is left out of the counts that explain it."""
     weights = dict.fromkeys(CAUSES, 1.0 / len(CAUSES))
-    if not graph.edge_count:
+    if not graph.edges.count:
         return weights
-    answered = reverse(graph.simple_edges).withColumn("is_answer", F.lit(True))
+    answered = graph.links.reversed().rows.withColumn("is_answer", F.lit(True))
     own_community = links.withColumnRenamed("src_community", "community")
     chances = materialize(
-        skew_join(own_community, favourites, ["community", "dst"], row_count=graph.edge_count)
+        skew_join(own_community, favourites, ["community", "dst"], key_rows=graph.edges.max_degree)
         .join(answered, ["src", "dst"], "left")
         .select(
             F.try_divide(F.col("votes") - 1, F.col("community_links") - 1).alias("community"),
-            ((F.col("referrers") - 1) / graph.edge_count).alias("popular"),
+            ((F.col("referrers") - 1) / graph.edges.count).alias("popular"),
             F.when(F.col("is_answer"), 1 / F.col("src_referrers")).alias("returned"),
             F.lit(graph.even_share).alias("random"),
         )
@@ -94,7 +91,7 @@ def _candidates(
     enough to read the community's list and the overall list from the top, as far as needed to get
     past the page itself and the targets that it already has.
     """
-    popular = weights["popular"] * F.col("referrers") / max(graph.edge_count, 1)
+    popular = weights["popular"] * F.col("referrers") / max(graph.edges.count, 1)
     local = weights["community"] * F.col("votes") / F.col("community_links")
     order = [F.desc("chance"), "dst"]
     overall_list = number_rows(profiles.select(F.col("id").alias("dst"), popular.alias("chance")), order)
@@ -102,7 +99,7 @@ def _candidates(
         favourites.select("community", "dst", (local + popular).alias("chance")),
         "community",
         order,
-        graph.edge_count,
+        graph.edges.count,
     )
     places = profiles.where(F.col("targets") > 0).select(
         F.col("id").alias("src"),
@@ -117,16 +114,18 @@ def _candidates(
         (weights["returned"] / F.col("dst_referrers")).alias("returned"),
     )
     rated_answers = skew_join(
-        answers, favourites.drop("referrers"), ["community", "dst"], "left", graph.edge_count
+        answers, favourites.drop("referrers"), ["community", "dst"], "left", graph.edges.max_degree
     ).withColumn("chance", F.coalesce(local, F.lit(0.0)) + popular + F.col("returned"))
 
-    columns = ["src", "dst", "chance"]
+    pages, columns = graph.page_count, ["src", "dst", "chance"]
+    from_community = skew_join(places, community_lists, ["community", "position"], key_rows=pages)
+    from_everywhere = skew_join(places, overall_list, "position", key_rows=pages)
     return (
         rated_answers.select(columns)
-        .union(skew_join(places, community_lists, ["community", "position"]).select(columns))
-        .union(skew_join(places, overall_list, "position").select(columns))
+        .union(from_community.select(columns))
+        .union(from_everywhere.select(columns))
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.max("chance").alias("chance"))
-        .join(graph.edges, ["src", "dst"], "anti")
+        .join(graph.edges.rows, ["src", "dst"], "anti")
     )

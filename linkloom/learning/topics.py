@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import index_graph, undirected
+from linkloom.operators.indexing import index_graph
 from linkloom.operators.rank_variants import personalized_ranks
 from linkloom.plans.scratch import materialize, scoped
 
@@ -20,7 +20,7 @@ def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     Links count in both directions. A page with no reviewed page nearby gets the commonest topic,
     and null only if no review names a topic.
     """
-    graph = undirected(index_graph(edges))
+    graph = index_graph(edges).undirected()
     votes = materialize(reviews.dropna(subset="topic").groupBy("page", "topic").count())
     commonest = (
         votes.groupBy("topic").agg(F.sum("count").alias("votes")).orderBy(F.desc("votes"), "topic")

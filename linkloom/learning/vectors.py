@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import index_graph, undirected
+from linkloom.operators.indexing import index_graph
 from linkloom.operators.propagation import Lane, RankFlow
 from linkloom.plans.scratch import scoped
 
@@ -23,11 +23,11 @@ def page_vectors(
     random projection of where short walks from the page end (Chen et al. 2019), and it tends
     towards the graph's leading eigenvectors. The start depends only on the page's name.
     """
-    graph = undirected(index_graph(edges))
+    graph = index_graph(edges).undirected()
     lanes = [Lane(f"x{n}", damping=1.0) for n in range(dimensions)]
     scale = F.sqrt("out_weight") / float(1 << 63)
     starts = {lane.rank: F.xxhash64("id", F.lit(n)) * scale for n, lane in enumerate(lanes)}
-    flow = RankFlow(graph.pages, graph.edges, graph.edge_count, lanes)
+    flow = RankFlow(graph.pages, graph.edges.pinned(load=dimensions // 4 + 1), lanes)
     smoothed = flow.run(graph.pages.withColumns(starts), iterations)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))

@@ -34,7 +34,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         known = state.rows
         longest = known.where(F.col("steps") == span).select("category", F.col("ancestor").alias("via"))
         onward = known.withColumnRenamed("category", "via")
-        extended = skew_join(longest, onward, "via", row_count=longest_count).select(
+        extended = skew_join(longest, onward, "via", key_rows=longest_count).select(
             "category", "ancestor", (F.col("steps") + span).alias("steps")
         )
         span *= 2

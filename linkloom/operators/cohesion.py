@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import IndexedGraph, both_ways, index_graph, join_both_ends
-from linkloom.plans.scratch import LoopState, materialize, materialize_counted, scoped
-from linkloom.plans.skew import HotKeys, PinnedTable
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.indexing import index_graph
+from linkloom.plans.scratch import LoopState, materialize, scoped
+from linkloom.plans.skew import HotKeys
 
 
 def mutual_links(edges: DataFrame) -> DataFrame:
@@ -27,11 +28,10 @@ def mutual_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(graph: IndexedGraph) -> tuple[DataFrame, int, DataFrame]:
-    """The pairs of neighbours, their number, and ``(id, neighbours)`` for pages that have any."""
-    pairs, pair_count = materialize_counted(graph.neighbour_pairs())
-    counts = both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
-    return pairs, pair_count, materialize(counts)
+def _count_neighbours(pairs: Arcs) -> DataFrame:
+    """``(id, neighbours)`` for the pages that have any."""
+    ends = pairs.both_ways().rows.groupBy(F.col("src").alias("id"))
+    return materialize(ends.agg(F.count("*").alias("neighbours")))
 
 
 @scoped
@@ -43,16 +43,17 @@ def triangle_clustering(edges: DataFrame) -> DataFrame:
     Intersecting the lists of two neighbours finds each triangle exactly once.
     """
     graph = index_graph(edges)
-    pairs, pair_count, counts = _neighbourhoods(graph)
+    pairs = graph.neighbour_pairs()
+    counts = _count_neighbours(pairs)
     rising = F.col("src_neighbours") <= F.col("dst_neighbours")
     lists = materialize(
-        join_both_ends(pairs, counts, pair_count)
+        pairs.join_both_ends(counts)
         .groupBy(F.when(rising, F.col("src")).otherwise(F.col("dst")).alias("low"))
         .agg(F.collect_list(F.when(rising, F.col("dst")).otherwise(F.col("src"))).alias("above_low"))
     )
     sides = lists.where(F.size("above_low") > 1).withColumn("mid", F.explode("above_low"))
     closed = (
-        HotKeys(sides, "mid", pair_count)
+        HotKeys(sides, "mid", pairs.max_degree)
         .join(sides, lists.toDF("mid", "above_mid"))
         .withColumn("high", F.explode(F.array_intersect("above_low", "above_mid")))
     )
@@ -82,60 +83,48 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     whose bound has just fallen send anything.
     """
     graph = index_graph(edges)
-    pairs, pair_count, counts = _neighbourhoods(graph)
-    links = PinnedTable(both_ways(pairs), "src", 2 * pair_count)
+    pairs = graph.neighbour_pairs()
+    counts = _count_neighbours(pairs)
+    links = pairs.both_ways().pinned()
+
+    def votes_of(voters: DataFrame, *ballots: tuple[str, int]) -> DataFrame:
+        """Each voter adds so many votes, at the level in one of its columns, to all its neighbours."""
+        cast = [F.struct(F.col(at).alias("level"), F.lit(n).alias("votes")) for at, n in ballots]
+        sent = links.join(voters.withColumnRenamed("id", "src"))
+        return sent.select(F.col("dst").alias("id"), F.inline(F.array(*cast)))
+
+    state = LoopState(counts.withColumnRenamed("neighbours", "bound"))
+    votes = votes_of(state.rows, ("bound", 1))
+    is_top = F.col("level") == F.col("bound")
+    has_fallen = is_top & (F.col("bound") < F.col("old_bound"))
+    while True:
+        tallies = _lower_bounds(state.rows.unionByName(votes, allowMissingColumns=True))
+        if not state.advance(tallies, fallen=F.count_if(has_fallen))["fallen"]:
+            break
+        votes = votes_of(state.rows.where(has_fallen), ("old_bound", -1), ("bound", 1))
 
-    first_votes = links.join(counts.toDF("src", "level")).select(
-        F.col("dst").alias("id"), "level", F.lit(1).alias("votes")
-    )
-    own_bounds = counts.select("id", F.col("neighbours").alias("bound"))
-    state = LoopState(first_votes.unionByName(own_bounds, allowMissingColumns=True))
-    tallies = state.rows
-    while state.advance(_lower_bounds(tallies), fell=F.count("fell_from"))["fell"]:
-        fallen = state.rows.where(F.col("fell_from").isNotNull())
-        recast = F.array(
-            F.struct(F.col("fell_from").alias("level"), F.lit(-1).alias("votes")),
-            F.struct(F.col("bound").alias("level"), F.lit(1).alias("votes")),
-        )
-        votes = links.join(fallen.select(F.col("id").alias("src"), "fell_from", "bound")).select(
-            F.col("dst").alias("id"), F.inline(recast)
-        )
-        tallies = state.rows.unionByName(votes, allowMissingColumns=True)
-
-    cores = state.rows.where(F.col("level") == F.col("bound"))
     return (
         graph.pages.join(counts, "id", "left")
-        .join(cores, "id", "left")
+        .join(state.rows.where(is_top), "id", "left")
         .select("page", "neighbours", F.col("bound").cast("int").alias("core_number"))
         .fillna(0)
     )
 
 
 def _lower_bounds(tallies: DataFrame) -> DataFrame:
-    """Add up ``(id, level, votes, bound)`` rows and lower each bound to what its votes support.
+    """Add up ``(id, level, votes, bound)`` rows, and lower each bound to what its votes support.
 
-    Levels from the bound up are pooled into one row, which also tells what the bound ``fell_from``.
-    A page has a row per level, not per neighbour, and m pairs allow about 2 * sqrt(m) levels.
+    The levels from the bound up are pooled into the page's top row. A page has a row per level,
+    not per neighbour, and m pairs allow only about 2 * sqrt(m) levels, so the windows stay small.
     """
     page = Window.partitionBy("id")
-    summed = tallies.groupBy("id", "level").agg(
-        F.sum("votes").alias("votes"), F.max("bound").alias("bound")
-    )
-    pooled = summed.select("id", "level", "votes", F.max("bound").over(page).alias("old_bound"))
-    pooled = pooled.withColumn("level", F.least("level", "old_bound"))
     support = F.sum("votes").over(page.orderBy(F.desc("level")))
     return (
-        pooled.withColumn("supported", F.least("level", F.coalesce(support, F.lit(0))))
-        .withColumn("bound", F.max("supported").over(page))
+        tallies.groupBy("id", F.coalesce("level", "bound").alias("level"))
+        .agg(F.sum(F.coalesce("votes", F.lit(0))).alias("votes"), F.max("bound").alias("bound"))
+        .withColumn("supported", F.least("level", support))
+        .withColumns({"old_bound": F.max("bound").over(page), "bound": F.max("supported").over(page)})
         .groupBy("id", "old_bound", "bound", F.least("level", "bound").alias("level"))
         .agg(F.sum("votes").alias("votes"))
         .where(F.col("votes") != 0)
-        .withColumn(
-            "fell_from",
-            F.when(
-                (F.col("level") == F.col("bound")) & (F.col("bound") < F.col("old_bound")),
-                F.col("old_bound"),
-            ),
-        )
-        .drop("old_bound")
     )

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.arcs import Arcs
 from linkloom.operators.components import name_groups
-from linkloom.operators.indexing import IndexedGraph, both_ways, index_graph, join_both_ends
+from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.scratch import LoopState, materialize_counted, scoped
-from linkloom.plans.skew import PinnedTable, skew_join
+from linkloom.plans.skew import skew_join
 
 SWEEPS_PER_LEVEL = 5
 MIN_MODULARITY_GAIN = 0.02
@@ -32,19 +33,18 @@ def link_communities(edges: DataFrame) -> DataFrame:
 @scoped
 def community_labels(graph: IndexedGraph) -> DataFrame:
     """``(id, label)`` for all pages. The result depends on neither row order nor partitioning."""
-    arcs, total = materialize_counted(
-        both_ways(graph.neighbour_pairs()).withColumn("weight", F.lit(1).cast("long"))
-    )
+    pairs = graph.neighbour_pairs()
+    arcs = pairs.with_rows(pairs.rows.withColumn("weight", F.lit(1).cast("long"))).both_ways()
     labels = LoopState(graph.pages.select("id", F.col("id").alias("label")))
-    arc_count, modularity = total, -1.0
-    while arc_count:
-        moves = _move_nodes(arcs, arc_count, total)
-        arcs, arc_count = materialize_counted(
-            join_both_ends(arcs, moves, arc_count)
+    total, modularity = arcs.count, -1.0
+    while arcs.count:
+        moves = _move_nodes(arcs, total)
+        arcs = Arcs.stored(
+            arcs.join_both_ends(moves)
             .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
-        gain = _modularity(arcs, total) - modularity
+        gain = _modularity(arcs.rows, total) - modularity
         if gain > 0:
             moved = skew_join(
                 labels.rows, moves.toDF("label", "community"), "label", "left", graph.page_count
@@ -64,18 +64,18 @@ def _modularity(arcs: DataFrame, total: int) -> float:
 
 
 @scoped
-def _move_nodes(arcs: DataFrame, arc_count: int, total: int) -> DataFrame:
+def _move_nodes(arcs: Arcs, total: int) -> DataFrame:
     """``(id, community)`` after some sweeps over weighted arcs that are listed both ways."""
     volumes, node_count = materialize_counted(
-        arcs.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("volume"))
+        arcs.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("volume"))
     )
-    between = arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("dst", "id")
-    links = PinnedTable(skew_join(between, volumes, "id", row_count=arc_count), "src", arc_count)
+    between = arcs.join("dst", volumes).where(F.col("src") != F.col("dst"))
+    links = arcs.with_rows(between.withColumnRenamed("dst", "id")).pinned()
 
     state = LoopState(volumes.withColumn("community", F.col("id")))
     for sweep in range(SWEEPS_PER_LEVEL):
         sizes = state.rows.groupBy("community").agg(F.sum("volume").alias("size"))
-        members = skew_join(state.rows, sizes, "community", row_count=node_count)
+        members = skew_join(state.rows, sizes, "community", key_rows=node_count)
         may_move = F.pmod(F.xxhash64("id", "volume", F.lit(sweep)), F.lit(_ONE_RESTS_IN)) != 0
         invitations = links.join(members.select(F.col("id").alias("src"), "community", "size"))
         staying = members.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})

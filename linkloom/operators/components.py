@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.degrees import edge_ends
-from linkloom.operators.indexing import (
-    IndexedGraph,
-    both_ways,
-    index_graph,
-    join_both_ends,
-    twin,
-    with_reversed_twin,
-)
-from linkloom.operators.reachability import spread_minimum
-from linkloom.plans.scratch import materialize, materialize_counted, measure, scoped
+from linkloom.operators.arcs import Arcs, twin
+from linkloom.operators.degrees import plain_degrees
+from linkloom.operators.indexing import IndexedGraph, index_graph
+from linkloom.operators.reachability import least_ancestors, least_connected, search
+from linkloom.plans.scratch import materialize, measure, scoped
 from linkloom.plans.skew import HotKeys, skew_join
 
 # The label of the page that a search is centred on. Ids are positive, so it beats all others.
 _PIVOT = 0
 
+# Trimming goes on for as long as a pass removes at least this share of the edges.
+_WORTH_TRIMMING = 0.1
+
 
 def name_groups(graph: IndexedGraph, labels: DataFrame) -> DataFrame:
     """``(label, page, component, pages)``: each page with its group's first name and size."""
@@ -28,7 +25,7 @@ def name_groups(graph: IndexedGraph, labels: DataFrame) -> DataFrame:
     groups = members.groupBy("label").agg(
         F.min("page").alias("component"), F.count("*").alias("pages")
     )
-    return skew_join(members, groups, "label", row_count=graph.page_count)
+    return skew_join(members, groups, "label", key_rows=graph.page_count)
 
 
 def _busiest_page(graph: IndexedGraph) -> int | None:
@@ -38,7 +35,7 @@ def _busiest_page(graph: IndexedGraph) -> int | None:
     return busiest["id"] if busiest else None
 
 
-def _own_labels(ids: DataFrame, pivot: int | None) -> DataFrame:
+def _own_labels(ids: DataFrame, pivot: int | None = None) -> DataFrame:
     label = F.when(F.col("id") == F.lit(pivot), _PIVOT).otherwise(F.col("id"))
     return ids.select("id", label.alias("label"))
 
@@ -48,19 +45,19 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """``(page, component, pages)``: the islands of the graph, each named after its first page."""
     graph = index_graph(edges)
     seeds = _own_labels(graph.pages, _busiest_page(graph))
-    labels = spread_minimum(both_ways(graph.simple_edges), 2 * graph.edge_count, seeds)
+    labels = least_connected(graph.links, seeds, graph.page_count)
     return name_groups(graph, labels).select("page", "component", "pages")
 
 
-def _search_both_ways(edges: DataFrame, edge_count: int, seeds: DataFrame) -> DataFrame:
-    """``(id, above, below)``: the least seed label that reaches an id, and the least it reaches.
+def _with_twins(seeds: DataFrame) -> DataFrame:
+    return seeds.union(seeds.select(twin("id"), twin("label")))
+
+
+def _marks(labels: DataFrame) -> DataFrame:
+    """Read a search on a graph and its reversed twin as ``(id, above, below)``.
 
-    Both searches run as one, the second on a reversed twin of the graph.
+    ``above`` is the least label that reaches the id, and ``below`` the least that the id reaches.
     """
-    twin_seeds = seeds.select(twin("id").alias("id"), twin("label").alias("label"))
-    labels = spread_minimum(
-        with_reversed_twin(edges), 2 * edge_count, seeds.unionByName(twin_seeds)
-    )
     is_twin = F.col("id") < 0
     return labels.groupBy(F.greatest("id", twin("id")).alias("id")).agg(
         F.min(F.when(~is_twin, F.col("label"))).alias("above"),
@@ -68,60 +65,54 @@ def _search_both_ways(edges: DataFrame, edge_count: int, seeds: DataFrame) -> Da
     )
 
 
-def _around(graph: IndexedGraph, pivot: int | None) -> tuple[DataFrame, int]:
-    """Search from one page: ``(id, above, below)`` for all pages, and the size of its component."""
+def _around(graph: IndexedGraph, pivot: int | None) -> tuple[DataFrame, bool]:
+    """All pages' marks in a search from one, and whether its component is sure to be the largest."""
     seeds = _own_labels(graph.pages, pivot).where(F.col("label") == _PIVOT)
-    found = _search_both_ways(graph.simple_edges, graph.edge_count, seeds)
-    marks, totals = measure(
+    found = _marks(search(graph.links.with_reversed_twin(), _with_twins(seeds)))
+    is_fed, feeds = F.col("above").isNotNull(), F.col("below").isNotNull()
+    marks, sizes = measure(
         graph.pages.select("id").join(found, "id", "left"),
-        size=F.count_if(F.col("above") == F.col("below")),
+        component=F.count_if(is_fed & feeds),
+        # Any other component lies among pages with equal marks.
+        rival=F.greatest(*map(F.count_if, (is_fed & ~feeds, feeds & ~is_fed, ~is_fed & ~feeds))),
     )
-    return marks, totals["size"]
+    return marks, sizes["component"] > sizes["rival"]
 
 
 @scoped
-def _strong_labels(graph: IndexedGraph, marks: DataFrame) -> DataFrame:
-    """``(id, label)`` with one label per strong component, given the marks of a first search.
+def strong_labels(graph: IndexedGraph, marks: DataFrame | None = None) -> DataFrame:
+    """``(id, label)`` with one label per strong component, from the marks of a first search.
 
     A page that reaches and is reached by the same seed is in that seed's component. Pages with
     different marks share no component, so the edges between them can go. The rest is searched
     again from all its pages at once, until no edge is left.
     """
-    settled = F.col("above") == F.col("below")
-    undecided = (
-        F.col("src_above").eqNullSafe(F.col("dst_above"))
-        & F.col("src_below").eqNullSafe(F.col("dst_below"))
-        & F.coalesce(F.col("src_above") != F.col("src_below"), F.lit(True))
-    )
-    found = marks.where(settled)
-    edges, edge_count = graph.simple_edges, graph.edge_count
+    if marks is None:
+        marks, _ = _around(graph, _busiest_page(graph))
+    settled = F.coalesce(F.col("above") == F.col("below"), F.lit(False))
+    same_marks = F.struct("src_above", "src_below") == F.struct("dst_above", "dst_below")
+    found, arcs = marks.where(settled), graph.links
     while True:
-        kept = join_both_ends(edges, marks, edge_count).where(undecided).select("src", "dst")
-        edges, edge_count = _trim(*materialize_counted(kept))
-        if not edge_count:
+        kept = arcs.join_both_ends(marks.where(~settled)).where(same_marks)
+        arcs = _trim(Arcs.stored(kept.select("src", "dst")))
+        if not arcs.count:
             break
-        ids = edge_ends(edges).select(F.col("page").alias("id")).distinct()
-        marks = materialize(_search_both_ways(edges, edge_count, _own_labels(ids, None)))
+        seeds = _own_labels(plain_degrees(arcs.rows).withColumnRenamed("page", "id"))
+        marks = materialize(_marks(least_ancestors(arcs.with_reversed_twin(), _with_twins(seeds))))
         found = found.unionByName(marks.where(settled))
     labelled = graph.pages.join(found, "id", "left")
     return labelled.select("id", F.coalesce("above", "id").alias("label"))
 
 
-def _trim(edges: DataFrame, edge_count: int) -> tuple[DataFrame, int]:
-    """Drop pages that no cycle can pass, for lack of a way in or out, while that goes quickly."""
-    while edge_count:
-        passable = (
-            edge_ends(edges)
-            .groupBy(F.col("page").alias("id"))
-            .agg((F.bool_or("outgoing") & ~F.bool_and("outgoing")).alias("passable"))
-            .where("passable")
-        )
-        before = edge_count
-        kept = join_both_ends(edges, passable, edge_count).select("src", "dst")
-        edges, edge_count = materialize_counted(kept)
-        if edge_count > 0.9 * before:
+def _trim(arcs: Arcs) -> Arcs:
+    """Drop the pages that no cycle can pass, for lack of a way in or out."""
+    while arcs.count:
+        degrees = plain_degrees(arcs.rows).withColumnRenamed("page", "id")
+        passable = degrees.where(F.least("in_degree", "out_degree") > 0)
+        before, arcs = arcs.count, Arcs.stored(arcs.join_both_ends(passable).select("src", "dst"))
+        if before - arcs.count < _WORTH_TRIMMING * before:
             break
-    return edges, edge_count
+    return arcs
 
 
 @scoped
@@ -131,10 +122,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     A trap has edges, but none that leaves it, so the rank that flows in never flows out.
     """
     graph = index_graph(edges)
-    marks, _ = _around(graph, _busiest_page(graph))
-    labels = _strong_labels(graph, marks)
+    labels = strong_labels(graph)
     traps = (
-        join_both_ends(graph.edges, labels, graph.edge_count)
+        graph.edges.join_both_ends(labels)
         .groupBy(F.col("src_label").alias("label"))
         .agg(F.bool_and(F.col("src_label") == F.col("dst_label")).alias("is_trap"))
     )
@@ -148,12 +138,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _around_core(graph: IndexedGraph) -> DataFrame:
     """The marks of a search from the largest strong component."""
-    marks, size = _around(graph, _busiest_page(graph))
-    # Any other component lies among pages with equal marks, so usually none can be as large.
-    rivals = marks.where(F.col("above").isNull() | F.col("below").isNull())
-    if rivals.groupBy("above", "below").count().where(F.col("count") >= size).isEmpty():
+    marks, is_largest = _around(graph, _busiest_page(graph))
+    if is_largest or not graph.page_count:
         return marks
-    groups = name_groups(graph, _strong_labels(graph, marks))
+    groups = name_groups(graph, strong_labels(graph, marks))
     largest = groups.orderBy(F.desc("pages"), "component").first()["label"]
     return marks if largest == _PIVOT else _around(graph, largest)[0]
 
@@ -169,15 +157,14 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     marks = _around_core(graph)
     # Core, in and out shrink to a single node, which leaves a small graph to search for the rest.
     nodes = marks.select("id", F.coalesce("above", "below", "id").alias("node"))
-    fringe, fringe_count = materialize_counted(
-        join_both_ends(graph.simple_edges, nodes, graph.edge_count)
+    fringe = Arcs.stored(
+        graph.links.join_both_ends(nodes)
         .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    centre = _own_labels(edges.sparkSession.range(_PIVOT, _PIVOT + 1), None)
-    attached = spread_minimum(both_ways(fringe), 2 * fringe_count, centre)
-    feeds, is_fed = F.col("below").isNotNull(), F.col("above").isNotNull()
+    attached = search(fringe.both_ways(), _own_labels(edges.sparkSession.range(_PIVOT, _PIVOT + 1)))
+    is_fed, feeds = F.col("above").isNotNull(), F.col("below").isNotNull()
     region = (
         F.when(feeds & is_fed, "core")
         .when(feeds, "in")

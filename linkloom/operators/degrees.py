@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, damp
 from linkloom.operators.link_graph import count_pairs, link_edges, page_universe
-from linkloom.operators.parsing import page_links, parse_corpus
+from linkloom.operators.parsing import parse_corpus
 from linkloom.plans.scratch import materialize
 
 
@@ -32,8 +32,8 @@ def page_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _plain_degrees(edges: DataFrame) -> DataFrame:
-    """Both degrees without the distinct counts, which saves a shuffle."""
+def plain_degrees(edges: DataFrame) -> DataFrame:
+    """``(page, out_degree, in_degree)``. Leaving out the distinct counts saves a shuffle."""
     outgoing = F.col("outgoing")
     return (
         edge_ends(edges)
@@ -44,7 +44,7 @@ def _plain_degrees(edges: DataFrame) -> DataFrame:
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
     """``(direction, degree, pages, pages_at_least)`` for each degree that occurs."""
-    degrees = _plain_degrees(edges).withColumnsRenamed({"in_degree": "in", "out_degree": "out"})
+    degrees = plain_degrees(edges).withColumnsRenamed({"in_degree": "in", "out_degree": "out"})
     # Distinct degrees add up to at most the m edges, so this window sees about sqrt(2m) rows.
     tail = Window.partitionBy("direction").orderBy(F.desc("degree"))
     return (
@@ -57,7 +57,7 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
 def pages_without_inlinks(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(page, out_degree, rank)`` for the orphans, which never rise above the base rank."""
-    orphans = _plain_degrees(edges).where(F.col("in_degree") == 0)
+    orphans = plain_degrees(edges).where(F.col("in_degree") == 0)
     return orphans.select("page", "out_degree", damp(F.lit(0.0), damping).alias("rank"))
 
 
@@ -72,7 +72,7 @@ def corpus_sinks(corpus: DataFrame) -> DataFrame:
     parsed = materialize(parse_corpus(corpus))
     titles = parsed.select("page").distinct().withColumn("titled", F.lit(True))
     return (
-        sink_pages(link_edges(page_links(parsed)))
+        sink_pages(link_edges(parsed))
         .join(titles, "page", "left")
         .select("page", F.col("titled").isNotNull().alias("has_page"), "in_degree", "referrers")
     )
@@ -89,7 +89,7 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
     )
     incoming, copies = ~F.col("outgoing"), F.col("edges")
     arrivals = (
-        edge_ends(count_pairs(link_edges(page_links(parsed))))
+        edge_ends(count_pairs(link_edges(parsed)))
         .groupBy("page")
         .agg(
             F.sum(F.when(incoming, copies)).alias("in_degree"),

@@ -87,5 +87,5 @@ def links_to_deleted_pages(corpus: DataFrame, edits: DataFrame) -> DataFrame:
     pairs, pair_count = materialize_counted(
         links.groupBy("src", "dst").agg(F.count("*").alias("links"))
     )
-    broken = skew_join(pairs, deleted, "dst", row_count=pair_count)
+    broken = skew_join(pairs, deleted, "dst", key_rows=pair_count)
     return broken.select("src", "dst", "links", "deleted_at")

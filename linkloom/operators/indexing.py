@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.arcs import Arcs
 from linkloom.operators.degrees import edge_ends
-from linkloom.operators.link_graph import count_pairs
+from linkloom.operators.link_graph import count_pairs, link_edges
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.scratch import materialize, materialize_counted
-from linkloom.plans.skew import HotKeys
+from linkloom.plans.scratch import materialize, measure
 
 # Hashed ids lie between 2**HASH_BITS and twice that. The ids below are kept for colliding names.
 HASH_BITS = 62
@@ -22,14 +22,13 @@ HASH_BITS = 62
 class IndexedGraph:
     """A graph in positive integer ids, held in scratch tables.
 
-    ``pages`` has ``id, page, out_weight, in_weight`` for every name on an edge, and ``edges`` has
-    one ``src, dst, weight`` row per distinct link. Unless weights were given, they count edges.
+    ``pages`` has ``id, page, out_weight, in_weight`` for every name, and ``edges`` has one
+    ``src, dst, weight`` row per distinct link. Unless weights were given, they count edges.
     """
 
     pages: DataFrame
-    edges: DataFrame
     page_count: int
-    edge_count: int
+    edges: Arcs
 
     @property
     def even_share(self) -> float:
@@ -42,44 +41,81 @@ class IndexedGraph:
         return self.pages.where(F.col("out_weight") > 0)
 
     @property
-    def simple_edges(self) -> DataFrame:
-        """``(src, dst)`` without self-links."""
-        return self.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    def names(self) -> DataFrame:
+        """``(id, page)``."""
+        return self.pages.select("id", "page")
 
-    def neighbour_pairs(self) -> DataFrame:
-        """One row, with ``src < dst``, per two different pages that a link joins either way."""
+    @property
+    def links(self) -> Arcs:
+        """The edges without weights and self-links."""
+        rows = self.edges.rows.where(F.col("src") != F.col("dst"))
+        return self.edges.with_rows(rows.select("src", "dst"))
+
+    def neighbour_pairs(self) -> Arcs:
+        """One arc, with ``src < dst``, per two different pages that a link joins either way."""
         low, high = F.least("src", "dst"), F.greatest("src", "dst")
-        return self.simple_edges.select(low.alias("src"), high.alias("dst")).distinct()
+        pairs = self.links.rows.select(low.alias("src"), high.alias("dst")).distinct()
+        return Arcs.stored(pairs, self.edges.max_degree)
+
+    def with_loops(self, arcs: Arcs) -> Arcs:
+        """``(src, dst)`` arcs, and one from every page to itself."""
+        loops = self.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+        return Arcs(arcs.rows.unionByName(loops), arcs.count + self.page_count, arcs.max_degree + 1)
+
+    def undirected(self) -> IndexedGraph:
+        """The graph in which each page has one edge to each neighbour and one to itself."""
+        arcs = self.with_loops(self.neighbour_pairs().both_ways())
+        degrees = arcs.rows.groupBy(F.col("src").alias("id")).agg(
+            F.count("*").alias("out_weight"), F.count("*").alias("in_weight")
+        )
+        edges = arcs.with_rows(arcs.rows.withColumn("weight", F.lit(1)))
+        return IndexedGraph(materialize(self.names.join(degrees, "id")), self.page_count, edges)
 
 
 def index_graph(
-    edges: DataFrame, weight: Column | None = None, by: Sequence[str] = ()
+    edges: DataFrame,
+    weight: Column | None = None,
+    other_names: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> IndexedGraph:
-    """Index named edges. Links that differ in the ``by`` columns stay apart in the result.
+    """Index named edges.
+
+    ``other_names`` lists more pages, which need not be on any edge. Links that differ in the
+    ``by`` columns stay apart.
 
     An id is the hash of the name, so the edges need no join with a dictionary. The hashes are
     checked, and names that share one get ids of their own: two pages are never confused.
     """
     weight = F.lit(1) if weight is None else weight
     weighted = edges.select("src", "dst", *by, weight.alias("weight"))
+    ends = edge_ends(weighted)
+    if other_names is not None:
+        ends = ends.unionByName(other_names.select("page"), allowMissingColumns=True)
     outgoing = F.col("outgoing")
-    pages, page_count = materialize_counted(
-        edge_ends(weighted)
-        .groupBy("page")
+    pages, sizes = measure(
+        ends.groupBy("page")
         .agg(
             F.sum(F.when(outgoing, F.col("weight")).otherwise(0)).alias("out_weight"),
             F.sum(F.when(~outgoing, F.col("weight")).otherwise(0)).alias("in_weight"),
+            F.count(outgoing).alias("degree"),
         )
-        .withColumn("id", _hashed_id("page"))
+        .withColumn("id", _hashed_id("page")),
+        pages=F.count("*"),
+        max_degree=F.max("degree"),
     )
     spare_ids = _spare_ids(pages)
     if spare_ids is not None:
         pages = materialize(_encode(pages.withColumn("id", F.col("page")), "id", spare_ids))
     encoded = _encode(_encode(weighted, "src", spare_ids), "dst", spare_ids)
-    pairs, edge_count = materialize_counted(
-        encoded.groupBy("src", "dst", *by).agg(F.sum("weight").alias("weight"))
-    )
-    return IndexedGraph(pages, pairs, page_count, edge_count)
+    pairs = encoded.groupBy("src", "dst", *by).agg(F.sum("weight").alias("weight"))
+    return IndexedGraph(pages.drop("degree"), sizes["pages"], Arcs.stored(pairs, sizes["max_degree"]))
+
+
+def index_corpus(parsed: DataFrame) -> IndexedGraph:
+    """Index the edges of parsed lines. All titles and targets are pages, also those on no edge."""
+    stored = materialize(parsed)
+    blank = stored.where(F.array_contains("targets", "")).select(F.lit("").alias("page"))
+    return index_graph(link_edges(stored), other_names=stored.select("page").union(blank))
 
 
 def _hashed_id(name: str) -> Column:
@@ -103,54 +139,6 @@ def _encode(rows: DataFrame, column: str, spare_ids: DataFrame | None) -> DataFr
     return matched.withColumn(column, F.coalesce("spare_id", _hashed_id(column))).drop("spare_id")
 
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """The same rows with ``src`` and ``dst`` swapped."""
-    return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each row as it is and reversed."""
-    return edges.unionByName(reverse(edges))
-
-
-def undirected(graph: IndexedGraph) -> IndexedGraph:
-    """The graph in which each page has one edge to each neighbour and one to itself."""
-    loops = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    edges, edge_count = materialize_counted(
-        both_ways(graph.neighbour_pairs()).unionByName(loops).withColumn("weight", F.lit(1))
-    )
-    degrees = edges.groupBy(F.col("src").alias("id")).agg(
-        F.count("*").alias("out_weight"), F.count("*").alias("in_weight")
-    )
-    pages = materialize(graph.pages.select("id", "page").join(degrees, "id"))
-    return IndexedGraph(pages, edges, graph.page_count, edge_count)
-
-
-def twin(column: str) -> Column:
-    """An id's counterpart among the negative numbers, or back again. Twins keep their order."""
-    return F.col(column).bitwiseXOR(F.lit(-(1 << 63)))
-
-
-def with_reversed_twin(edges: DataFrame) -> DataFrame:
-    """``(src, dst)`` rows and a reversed copy in twin ids, so that one search runs both ways."""
-    mirrored = edges.select(twin("dst").alias("src"), twin("src").alias("dst"))
-    return edges.select("src", "dst").unionByName(mirrored)
-
-
-def at_end(values: DataFrame, end: str) -> DataFrame:
-    """A table keyed by ``id``, renamed to be joined to the ``src`` or ``dst`` end of edges."""
-    return values.toDF(*(end if name == "id" else f"{end}_{name}" for name in values.columns))
-
-
-def join_both_ends(edges: DataFrame, values: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Add the ``src_*`` and ``dst_*`` values of a table keyed by ``id`` to the edges it covers."""
-    joined = edges
-    for end in ("src", "dst"):
-        hot = HotKeys(edges, end, row_count)
-        joined = hot.join(joined, at_end(values, end))
-    return joined
-
-
 def page_dictionary(edges: DataFrame) -> DataFrame:
     """``(id, page)`` with dense ids from 0 in name order, as numeric graph tools expect."""
     names = materialize(edge_ends(edges).select("page").distinct())
@@ -159,8 +147,8 @@ def page_dictionary(edges: DataFrame) -> DataFrame:
 
 def number_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(src_id, dst_id, edges)``: the distinct links in the ids of a dictionary."""
-    pairs, pair_count = materialize_counted(count_pairs(edges))
     numbers = dictionary.select(F.col("page").alias("id"), F.col("id").alias("number"))
-    return join_both_ends(pairs, numbers, pair_count).select(
+    numbered = Arcs.stored(count_pairs(edges)).join_both_ends(numbers)
+    return numbered.select(
         F.col("src_number").alias("src_id"), F.col("dst_number").alias("dst_id"), "edges"
     )

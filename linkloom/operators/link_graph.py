@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import named_targets
+from linkloom.operators.arcs import Arcs
 from linkloom.operators.parsing import page_links, parse_corpus
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import skew_join
 
 
-def link_edges(links: DataFrame) -> DataFrame:
-    """The links that carry rank: all non-blank ones, or one edge to ``''`` if a page has none."""
+def link_edges(parsed: DataFrame) -> DataFrame:
+    """The links that carry rank: the non-blank ones, or one edge to ``''`` if all are blank."""
     only_blank = (
-        links.groupBy("src")
-        .agg(F.bool_and(F.col("dst") == "").alias("only_blank"))
+        parsed.groupBy(F.col("page").alias("src"))
+        .agg(F.bool_and(F.array_max("targets") == "").alias("only_blank"))
         .where("only_blank")
         .select("src", F.lit("").alias("dst"))
     )
-    return links.where(F.col("dst") != "").select("src", "dst").unionByName(only_blank)
+    return page_links(parsed).where(F.col("dst") != "").unionByName(only_blank)
 
 
 def corpus_edges(corpus: DataFrame) -> DataFrame:
     """The edges of a corpus, from one pass over its text."""
-    return link_edges(page_links(materialize(parse_corpus(corpus))))
+    return link_edges(materialize(parse_corpus(corpus)))
 
 
 def graph_edges(graph: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, edges, out_degree)``: each distinct link with what it takes to weight it."""
-    pairs = materialize(count_pairs(edges))
-    return skew_join(pairs, pairs.groupBy("src").agg(F.sum("edges").alias("out_degree")), "src")
+    pairs = Arcs.stored(count_pairs(edges))
+    totals = pairs.rows.groupBy(F.col("src").alias("id")).agg(F.sum("edges").alias("out_degree"))
+    return pairs.join("src", totals)
 
 
 def page_universe(parsed: DataFrame) -> DataFrame:

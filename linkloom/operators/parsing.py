@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
-from linkloom.plans.skew import skew_join
+from linkloom.plans.scratch import materialize, materialize_counted
+from linkloom.plans.skew import HotKeys
 
 
 def extract_tags(
@@ -75,8 +76,9 @@ def file_statistics(lines: DataFrame) -> DataFrame:
 def defective_lines(corpus: DataFrame) -> DataFrame:
     """The numbered lines that ranking would silently misread, with ``page`` and ``defects``."""
     titled = page_titles(corpus)
-    repeated_titles = (
-        titled.groupBy("page")
+    titles, line_count = materialize_counted(titled.select("line_id", "page"))
+    repeated_titles = materialize(
+        titles.groupBy("page")
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
@@ -95,7 +97,9 @@ def defective_lines(corpus: DataFrame) -> DataFrame:
     found = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     defects = F.when(markup.trim(line) == "", F.array(F.lit("empty_line"))).otherwise(found)
     return (
-        skew_join(titled, repeated_titles, "page", "left")
-        .select(*corpus.columns, "page", defects.alias("defects"))
+        HotKeys(titles, "page", line_count)
+        .join(titled, repeated_titles, "left")
+        # Behind a generator, the checks aren't copied into the filter and so run only once.
+        .select(*corpus.columns, "page", F.explode(F.array(defects)).alias("defects"))
         .where(F.size("defects") > 0)
     )

@@ -7,10 +7,10 @@ columns, so they share that join and that shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, damp
@@ -38,47 +38,53 @@ class Lane:
     weight: str = "weight"
     out_weight: str = "out_weight"
 
+    def damped(self) -> Column:
+        """The lane's next rank, while its column holds what the page has received."""
+        teleport = F.col(self.teleport) if self.teleport else 1.0
+        return damp(F.col(self.rank), self.damping, teleport).alias(self.rank)
 
-def sum_along(edges: PinnedTable, values: DataFrame, weights: Mapping[str, str]) -> DataFrame:
-    """Sum each value column, times its weight column of the edges, at the edges' targets.
 
-    ``values`` and the result are keyed by ``id``.
-    """
-    sums = [F.sum(F.col(value) * F.col(weight)).alias(value) for value, weight in weights.items()]
-    sent = edges.join(values.select(F.col("id").alias("src"), *weights))
-    return sent.groupBy(F.col("dst").alias("id")).agg(*sums)
+class EdgeSum:
+    """Sums columns of values at the targets of edges, each times its weight column, if any."""
+
+    def __init__(self, edges: PinnedTable, weights: Mapping[str, str | None]) -> None:
+        self._edges = edges
+        self._target = F.col("dst").alias("id")
+        self._sums = [
+            F.sum(F.col(name) * F.col(weight) if weight else name).alias(name)
+            for name, weight in weights.items()
+        ]
+
+    def __call__(self, values: DataFrame) -> DataFrame:
+        """``values`` and the result are keyed by ``id``."""
+        sent = self._edges.join(values.withColumnRenamed("id", "src"))
+        return sent.groupBy(self._target).agg(*self._sums)
 
 
 class RankFlow:
     """Damped rank iteration over ``pages``. What edges carry to other ids is lost.
 
     A table of ranks has ``id``, a column per lane, and the columns of ``pages`` that the lanes
-    name. Needs an open scratch scope.
+    name or that are to be kept. Needs an open scratch scope.
     """
 
     def __init__(
-        self, pages: DataFrame, edges: DataFrame, edge_count: int, lanes: Sequence[Lane]
+        self, pages: DataFrame, edges: PinnedTable, lanes: Iterable[Lane], keep: Iterable[str] = ()
     ) -> None:
+        lanes = list(lanes)
         used = {name for lane in lanes for name in (lane.out_weight, lane.teleport) if name}
-        self._fixed = ["id", *sorted(used)]
-        self._lanes = lanes
-        self._edges = PinnedTable(edges, "src", edge_count)
-        self._pages = cached(pages.select(*self._fixed).repartition(self._edges.tasks, "id"))
+        self._id, self._tasks = F.col("id"), edges.tasks
+        fixed = [self._id, *map(F.col, sorted(used.union(keep)))]
+        self._pages = cached(pages.select(fixed).repartition(self._tasks, self._id))
+        self._shares = [F.try_divide(lane.rank, lane.out_weight).alias(lane.rank) for lane in lanes]
+        self._send = EdgeSum(edges, {lane.rank: lane.weight for lane in lanes})
+        self._next = [*fixed, *(lane.damped() for lane in lanes)]
 
     def step(self, ranks: DataFrame) -> DataFrame:
-        """The ranks one iteration later, in those lanes that ``ranks`` has a column for."""
-        lanes = [lane for lane in self._lanes if lane.rank in ranks.columns]
-        per_weight = ranks.select(
-            "id", *(F.try_divide(lane.rank, lane.out_weight).alias(lane.rank) for lane in lanes)
-        )
-        received = sum_along(self._edges, per_weight, {lane.rank: lane.weight for lane in lanes})
-        aligned = received.repartition(self._edges.tasks, "id").hint("shuffle_hash")
-        damped = [
-            damp(F.col(lane.rank), lane.damping, F.col(lane.teleport) if lane.teleport else 1.0)
-            .alias(lane.rank)
-            for lane in lanes
-        ]
-        return self._pages.join(aligned, "id", "left").select(*self._fixed, *damped)
+        """The ranks one iteration later."""
+        received = self._send(ranks.select(self._id, *self._shares))
+        aligned = received.repartition(self._tasks, self._id).hint("shuffle_hash")
+        return self._pages.join(aligned, "id", "left").select(self._next)
 
     def run(self, ranks: DataFrame, iterations: int) -> DataFrame:
         """The ranks after a number of simultaneous iterations."""

@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.markup import named_targets
 from linkloom.functions.names import canonical_name
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.functions.times import utc_month
 from linkloom.operators.degrees import edge_ends
-from linkloom.operators.indexing import IndexedGraph, index_graph, reverse
-from linkloom.operators.link_graph import page_universe, start_rank
+from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.operators.parsing import page_links, parse_corpus
-from linkloom.operators.propagation import ITERATIONS_PER_CUT, MAX_LANES, Lane, RankFlow, sum_along
+from linkloom.operators.propagation import ITERATIONS_PER_CUT, MAX_LANES, EdgeSum, Lane, RankFlow
 from linkloom.operators.ranking import pagerank
 from linkloom.plans.ordering import value_batches
 from linkloom.plans.scratch import (
@@ -26,7 +26,7 @@ from linkloom.plans.scratch import (
     measure,
     scoped,
 )
-from linkloom.plans.skew import PinnedTable, skew_join
+from linkloom.plans.skew import skew_join
 from linkloom.sources.tables import empty_table
 
 
@@ -39,10 +39,6 @@ def _one_row_per_lane(ranks: DataFrame, label: str, lanes: dict[object, Lane], k
     return ranks.select(keep, F.inline(F.array(*entries)))
 
 
-def _with_names(graph: IndexedGraph, rows: DataFrame) -> DataFrame:
-    return rows.join(graph.pages.select("id", "page"), "id")
-
-
 def rank_by_follows(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
@@ -62,8 +58,10 @@ def rank_canonical_links(
         )
     )
     edges = page_links(canonical).where((F.col("src") != "") & (F.col("dst") != ""))
-    start = start_rank(page_universe(canonical).where(F.col("page") != ""))
-    return pagerank(edges, None, iterations, damping, start=start)
+    # Names on no edge can only be titles, or the targets of lines with a blank title.
+    others = F.when(F.col("page") == "", F.col("targets")).otherwise(F.array("page"))
+    names = canonical.select(F.explode(named_targets(others)).alias("page"))
+    return pagerank(edges, None, iterations, damping, other_names=names)
 
 
 @scoped
@@ -73,9 +71,9 @@ def damping_sweep(
     """``(damping_percent, page, rank)``: one ranking per damping factor, computed together."""
     graph = index_graph(edges)
     lanes = {percent: Lane(f"rank_{percent}", percent / 100) for percent in percents}
-    flow = RankFlow(graph.sources, graph.edges, graph.edge_count, list(lanes.values()))
+    flow = RankFlow(graph.sources, graph.edges.pinned(), lanes.values())
     starts = {lane.rank: F.lit(graph.even_share) for lane in lanes.values()}
-    ranks = _with_names(graph, flow.run(graph.sources.withColumns(starts), iterations))
+    ranks = flow.run(graph.sources.withColumns(starts), iterations).join(graph.names, "id")
     rows = _one_row_per_lane(ranks, "damping_percent", lanes, keep="page")
     return rows.select("damping_percent", "page", "rank")
 
@@ -102,7 +100,7 @@ def _rank_topics(
     pages = graph.sources.join(seeds.groupBy("id").agg(*masses), "id", "left").fillna(
         0.0, [lane.teleport for lane in lanes.values()]
     )
-    flow = RankFlow(pages, graph.edges, graph.edge_count, list(lanes.values()))
+    flow = RankFlow(pages, graph.edges.pinned(), lanes.values())
     starts = {lane.rank: F.col(lane.teleport) for lane in lanes.values()}
     ranks = flow.run(pages.withColumns(starts), iterations)
     return _one_row_per_lane(ranks, "topic", lanes, keep="id").where(F.col("rank") > 0)
@@ -122,9 +120,9 @@ def rank_by_topic(
         listed.join(graph.sources, "page").select("id", "topic")
     )
     masses = entries.groupBy("topic").agg((1.0 / F.count("*")).alias("mass"))
-    seeds = materialize(skew_join(entries, masses, "topic", row_count=entry_count))
+    seeds = materialize(skew_join(entries, masses, "topic", key_rows=entry_count))
     ranks = personalized_ranks(graph, seeds, iterations, damping)
-    return _with_names(graph, ranks).select("topic", "page", "rank")
+    return ranks.join(graph.names, "id").select("topic", "page", "rank")
 
 
 def trusted_pages(topic_pages: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -153,9 +151,9 @@ def trusted_rank_share(
     lanes = [Lane("rank", damping), Lane("trusted_rank", damping, teleport="trust")]
     start = F.lit(graph.even_share)
     first = pages.withColumns({"rank": start, "trusted_rank": start * F.col("trust")})
-    ranks = RankFlow(pages, graph.edges, graph.edge_count, lanes).run(first, iterations)
+    ranks = RankFlow(pages, graph.edges.pinned(), lanes).run(first, iterations)
     share = F.try_divide("trusted_rank", "rank").alias("trusted_share")
-    return _with_names(graph, ranks).select("page", "rank", "trusted_rank", share)
+    return ranks.join(graph.names, "id").select("page", "rank", "trusted_rank", share)
 
 
 @scoped
@@ -171,7 +169,9 @@ def monthly_ranks(
     """
     dated = edges.where(F.col("seen_at").isNotNull())
     graph = index_graph(dated.withColumn("month", utc_month(F.col("seen_at"))), by=["month"])
-    wanted = graph.edges if months is None else graph.edges.where(F.col("month").isin(list(months)))
+    wanted = graph.edges.rows
+    if months is not None:
+        wanted = wanted.where(F.col("month").isin(list(months)))
     ranks = empty_table(edges.sparkSession, "page STRING, month_start DATE, rank DOUBLE")
     for batch in value_batches(wanted, "month", MAX_LANES):
         ranks = ranks.unionByName(_rank_months(graph, batch, iterations, damping))
@@ -191,24 +191,25 @@ def _rank_months(
     def weight_by(month: date, counts: Column) -> Column:
         return F.sum(F.when(counts & (F.col("month") <= month), F.col("weight")))
 
-    edges = graph.edges.groupBy("src", "dst").agg(
+    edges = graph.edges.rows.groupBy("src", "dst").agg(
         *(weight_by(month, F.lit(True)).alias(lane.weight) for month, lane in lanes.items())
     )
     out_weights = [
         weight_by(month, F.col("outgoing")).alias(lane.out_weight) for month, lane in lanes.items()
     ]
     pages, known_names = measure(
-        edge_ends(graph.edges)
+        edge_ends(graph.edges.rows)
         .groupBy(F.col("page").alias("id"))
         .agg(F.min("month").alias("since"), *out_weights),
         **{lane.rank: F.count_if(F.col("since") <= month) for month, lane in lanes.items()},
     )
     first = pages.withColumns({rank: F.lit(1.0 / names) for rank, names in known_names.items()})
-    ranks = RankFlow(pages, edges, graph.edge_count, list(lanes.values())).run(first, iterations)
+    links = graph.edges.with_rows(edges).pinned()
+    ranks = RankFlow(pages, links, lanes.values()).run(first, iterations)
     where_linking = {
         lane.rank: F.when(F.col(lane.out_weight) > 0, F.col(lane.rank)) for lane in lanes.values()
     }
-    named = _with_names(graph, ranks.withColumns(where_linking))
+    named = ranks.withColumns(where_linking).join(graph.names, "id")
     return _one_row_per_lane(named, "month_start", lanes, keep="page").dropna(subset="rank")
 
 
@@ -218,7 +219,8 @@ def normalized_ranks(
 ) -> DataFrame:
     """``(page, rank)`` for all names as probabilities; sinks spread their rank over all pages."""
     graph = index_graph(edges)
-    links = PinnedTable(graph.edges, "src", graph.edge_count)
+    links = graph.edges.pinned()
+    send = EdgeSum(links, {"received": "weight"})
     sources = cached(graph.sources.select("id", "out_weight").repartition(links.tasks, "id"))
     state = LoopState(sources.select("id", F.lit(0.0).alias("received")))
     even_part = graph.even_share
@@ -227,7 +229,7 @@ def normalized_ranks(
         sent = sources.join(state.rows, "id", "left").select(
             "id", ((even_part + linked_part) / F.col("out_weight")).alias("received")
         )
-        totals = state.advance(sum_along(links, sent, {"received": "weight"}), sum=F.sum("received"))
+        totals = state.advance(send(sent), sum=F.sum("received"))
         # The ranks add up to one, so whatever did not arrive by a link is spread evenly.
         even_part = (1.0 - damping * (totals["sum"] or 0.0)) * graph.even_share
     ranked = graph.pages.join(state.rows, "id", "left")
@@ -243,8 +245,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
     if iterations < 1:
         raise ValueError(f"iterations must be positive, not {iterations}")
     graph = index_graph(edges)
-    forward = PinnedTable(graph.edges, "src", graph.edge_count)
-    backward = PinnedTable(reverse(graph.edges), "src", graph.edge_count)
+    forward = EdgeSum(graph.edges.pinned(), {"score": "weight"})
+    backward = EdgeSum(graph.edges.reversed().pinned(), {"score": "weight"})
 
     def scaled(scores: DataFrame) -> DataFrame:
         stored, totals = measure(scores, sum=F.sum("score"))
@@ -252,10 +254,10 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
 
     hubs = graph.sources.select("id", F.lit(1.0).alias("score"))
     for remaining in reversed(range(iterations)):
-        authorities = sum_along(forward, hubs, {"score": "weight"})
+        authorities = forward(hubs)
         if remaining % (ITERATIONS_PER_CUT // 2) == 0:
             authorities = scaled(authorities)
-        hubs = sum_along(backward, authorities, {"score": "weight"})
+        hubs = backward(authorities)
     return (
         graph.pages.join(scaled(hubs).withColumnRenamed("score", "hub"), "id", "left")
         .join(authorities.withColumnRenamed("score", "authority"), "id", "left")

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS, rank_order
-from linkloom.operators.indexing import IndexedGraph, index_graph
-from linkloom.operators.link_graph import link_edges, page_universe, start_rank
-from linkloom.operators.parsing import page_links, parse_corpus
+from linkloom.operators.indexing import IndexedGraph, index_corpus, index_graph
+from linkloom.operators.parsing import parse_corpus
 from linkloom.operators.propagation import ITERATIONS_PER_CUT, Lane, RankFlow
 from linkloom.plans.ordering import top_rows
 from linkloom.plans.scratch import LoopState, materialize, scoped
-from linkloom.plans.skew import skew_join
 
 
 class NotSettledError(RuntimeError):
@@ -32,50 +30,40 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     *,
-    start: float | None = None,
     weight: Column | None = None,
+    other_names: DataFrame | None = None,
 ) -> DataFrame:
     """``(page, rank)`` after a fixed number of simultaneous iterations.
 
-    A page begins at its value in ``ranks``, or else at ``start``, by default one over the number
-    of names on the edges. A positive ``weight`` makes an edge count that many times.
+    A page begins at its value in ``ranks``, or else at 1/N, where N counts the names on the edges
+    and the pages of ``other_names``. A positive ``weight`` makes an edge count that many times.
     """
-    graph = index_graph(edges, weight)
-    return _rank_indexed(graph, ranks, start, iterations, damping).select("page", "rank")
+    graph = index_graph(edges, weight, other_names)
+    return _rank_indexed(graph, ranks, iterations, damping).select("page", "rank")
 
 
 def _rank_indexed(
-    graph: IndexedGraph,
-    ranks: DataFrame | None,
-    start: float | None,
-    iterations: int,
-    damping: float,
+    graph: IndexedGraph, ranks: DataFrame | None, iterations: int, damping: float
 ) -> DataFrame:
     """The graph's sources with their final ``rank``."""
-    first = F.lit(graph.even_share if start is None else start)
-    pages = graph.sources
+    pages, first = graph.sources, F.lit(graph.even_share)
     if ranks is not None:
         pages = pages.join(ranks.select("page", "rank"), "page", "left")
         first = F.coalesce("rank", first)
-    flow = RankFlow(graph.sources, graph.edges, graph.edge_count, [Lane(damping=damping)])
+    flow = RankFlow(graph.sources, graph.edges.pinned(), [Lane(damping=damping)])
     final = flow.run(pages.withColumn("rank", first), iterations)
     return graph.sources.join(final.select("id", "rank"), "id")
 
 
+@scoped
 def rank_parsed(
     parsed: DataFrame,
     ranks: DataFrame | None = None,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
 ) -> DataFrame:
-    """Rank parsed lines. The start rank counts all their titles and targets."""
-    edges, start = _edges_and_start(parsed)
-    return pagerank(edges, ranks, iterations, damping, start=start)
-
-
-def _edges_and_start(parsed: DataFrame) -> tuple[DataFrame, float]:
-    stored = materialize(parsed)
-    return link_edges(page_links(stored)), start_rank(page_universe(stored))
+    """``(page, rank)`` for parsed lines. N counts all their titles and targets."""
+    return _rank_indexed(index_corpus(parsed), ranks, iterations, damping).select("page", "rank")
 
 
 def rank_corpus(
@@ -99,8 +87,7 @@ def top_ranked_pages(
     corpus: DataFrame, count: int, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``(position, page, rank, in_degree, out_degree)`` for the best pages of a corpus."""
-    edges, start = _edges_and_start(parse_corpus(corpus))
-    ranked = _rank_indexed(index_graph(edges), None, start, iterations, damping)
+    ranked = _rank_indexed(index_corpus(parse_corpus(corpus)), None, iterations, damping)
     return top_rows(ranked, rank_order(), count).select(
         "position",
         "page",
@@ -122,14 +109,14 @@ def settled_ranks(
     ``tolerance`` times that yardstick, no page is further than ``tolerance`` from its fixed point.
     """
     graph = index_graph(edges)
-    lanes = [Lane("rank", damping), Lane("yardstick", damping)]
-    flow = RankFlow(graph.sources, graph.edges, graph.edge_count, lanes)
+    links, lanes = graph.edges.pinned(), [Lane("rank", damping), Lane("yardstick", damping)]
     first = graph.sources.withColumns({"rank": F.lit(1.0), "yardstick": F.lit(0.0)})
-    state = LoopState(materialize(flow.run(first, ITERATIONS_PER_CUT)))
+    first_block = RankFlow(graph.sources, links, lanes).run(first, ITERATIONS_PER_CUT)
+    state, flow = LoopState(materialize(first_block)), RankFlow(graph.sources, links, lanes[:1])
     moved = F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("yardstick")
     for _ in range(max_iterations // ITERATIONS_PER_CUT - 1):
         before = state.rows.select("id", "yardstick", F.col("rank").alias("before"))
-        after = flow.run(state.rows.drop("yardstick"), ITERATIONS_PER_CUT)
+        after = flow.run(state.rows, ITERATIONS_PER_CUT)
         if not state.advance(after.join(before, "id"), moving=F.count_if(moved))["moving"]:
             return graph.sources.join(state.rows, "id").select("page", "rank")
     raise NotSettledError(f"ranks not within {tolerance} after {max_iterations} iterations")
@@ -146,17 +133,15 @@ def trace_ranking(
     corpus: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """One row per iteration, from 0: the total and top rank, how much moved, and how much leaks."""
-    edges, start = _edges_and_start(parse_corpus(corpus))
-    graph = index_graph(edges)
-    flow = RankFlow(graph.sources, graph.edges, graph.edge_count, [Lane(damping=damping)])
-    history = [graph.sources.select("id", "out_weight", F.lit(start).alias("rank"))]
+    graph = index_corpus(parse_corpus(corpus))
+    flow = RankFlow(graph.sources, graph.edges.pinned(), [Lane(damping=damping)])
+    history = [graph.sources.select("id", "out_weight", F.lit(graph.even_share).alias("rank"))]
     for _ in range(iterations):
         history.append(materialize(flow.step(history[-1])))
 
     numbered = [ranks.withColumn("step", F.lit(step)) for step, ranks in enumerate(history)]
-    sinks = graph.pages.where(F.col("out_weight") == 0).select(F.col("id").alias("dst"))
     leaks = (
-        skew_join(graph.edges, sinks, "dst", "semi", graph.edge_count)
+        graph.edges.join("dst", graph.sources, "anti")
         .groupBy(F.col("src").alias("id"))
         .agg(F.sum("weight").alias("leaking"))
     )

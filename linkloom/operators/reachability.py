@@ -1,59 +1,145 @@
-"""What can be reached from where, along paths of any length."""
+"""What can be reached from where, along paths of any length.
+
+Labels spread along the edges, one hop per pass, and each id keeps the least that it has seen. Only
+ids whose label has just fallen send it on. Link graphs are shallow but for long thin chains, such
+as calendars and paged lists, so a search that is still going after some hops starts to take
+shortcuts, which cross a chain in a number of passes that grows with the logarithm of its length.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import index_graph, reverse
-from linkloom.operators.link_graph import count_pairs
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.degrees import plain_degrees
+from linkloom.operators.indexing import index_graph
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.scratch import LoopState, materialize_counted, scoped
-from linkloom.plans.skew import HotKeys, PinnedTable, skew_join
+from linkloom.plans.skew import skew_join, tiled_join
 
-# Link graphs are mostly shallow. Beyond this many hops, shortcuts are worth their extra join.
-SHALLOW_HOPS = 12
+SHALLOW_HOPS = 16
 
 
-@scoped
-def spread_minimum(edges: DataFrame, edge_count: int, labels: DataFrame, toll: int = 0) -> DataFrame:
-    """``(id, label)``: the least of the given labels that arrives at each id along the edges.
+class _Spread:
+    """Labels on their way over ``(src, dst, toll)`` arcs, which add their toll to a label."""
 
-    A label grows by ``toll`` on every edge. Only ids whose label has just fallen send it on.
-    Without a toll, a label that equals an id must have started at that id. Whatever reaches that
-    id then also reaches all that bear its label, and this shortcut crosses long chains in a
-    number of passes that grows only with the logarithm of their length.
-    """
-    links = PinnedTable(edges.select("src", "dst"), "src", edge_count)
-    state, labelled = LoopState(labels.withColumn("fell", F.lit(True))), None
-    for hop in count(1):
-        held = state.rows.select("id", "label")
-        senders = state.rows.where("fell").select(F.col("id").alias("src"), "label")
-        offers = links.join(senders).select(
-            F.col("dst").alias("id"), (F.col("label") + toll).alias("offer")
-        )
-        if hop > SHALLOW_HOPS and not toll:
-            shortcuts = skew_join(held, held.toDF("label", "offer"), "label", row_count=labelled)
-            offers = offers.unionByName(shortcuts.select("id", "offer"))
-        least = F.least("label", "offer")
+    def __init__(self, arcs: Arcs, labels: DataFrame) -> None:
+        self._links = arcs.pinned()
+        self._state = LoopState(labels.withColumn("former", F.lit(None).cast("long")))
+        self._fell = ~F.col("label").eqNullSafe(F.col("former"))
+        self.moving = True
+
+    @property
+    def labels(self) -> DataFrame:
+        return self._state.rows.select("id", "label")
+
+    @property
+    def frontier(self) -> DataFrame:
+        """The labels that fell in the last pass, with their ``former`` value."""
+        return self._state.rows.where(self._fell)
+
+    def hop(self, more_offers: DataFrame | None = None) -> None:
+        sent = self._links.join(self.frontier.select(F.col("id").alias("src"), "label"))
+        offer = F.col("label") + F.col("toll")
+        offers = sent.select(F.col("dst").alias("id"), offer.alias("offer"))
+        if more_offers is not None:
+            offers = offers.unionByName(more_offers)
         merged = (
-            held.unionByName(offers, allowMissingColumns=True)
+            self.labels.unionByName(offers, allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.min("label").alias("label"), F.min("offer").alias("offer"))
-            .select("id", least.alias("label"), (~least.eqNullSafe(F.col("label"))).alias("fell"))
+            .agg(F.min(F.coalesce("label", "offer")).alias("label"), F.min("label").alias("former"))
         )
-        totals = state.advance(merged, fell=F.count_if("fell"), labelled=F.count("*"))
-        if not totals["fell"]:
-            break
-        labelled = totals["labelled"]
-    return state.rows.select("id", "label")
+        self.moving = self._state.advance(merged, fell=F.count_if(self._fell))["fell"] > 0
+
+    def run(self, max_hops: float = math.inf) -> DataFrame:
+        hops = 0
+        while self.moving and hops < max_hops:
+            self.hop()
+            hops += 1
+        return self.labels
+
+
+def _tolled(arcs: Arcs, toll: int) -> Arcs:
+    return arcs.with_rows(arcs.rows.select("src", "dst", F.lit(toll).cast("long").alias("toll")))
+
+
+@scoped
+def least_connected(arcs: Arcs, labels: DataFrame, id_count: int) -> DataFrame:
+    """``(id, label)``: the least label that any path, whatever its direction, joins to each id.
+
+    Every id starts with its own id as its label, or with a number that is no id. As a shortcut,
+    an id whose label falls tells the id that the former label came from, and all that still bear
+    that label follow it (Shiloach and Vishkin 1982).
+    """
+    spread = _Spread(_tolled(arcs.both_ways(), 0), labels)
+    held = spread.run(SHALLOW_HOPS // 2)
+    while spread.moving:
+        told = spread.frontier.select(F.col("former").alias("id"), F.col("label").alias("offer"))
+        following = skew_join(held, held.toDF("label", "offer"), "label", key_rows=id_count)
+        spread.hop(told.unionByName(following.drop("label")))
+        held = spread.labels
+    return held
+
+
+@scoped
+def least_ancestors(arcs: Arcs, labels: DataFrame) -> DataFrame:
+    """``(id, label)``: the least of the given labels that reaches each id along the arcs."""
+    spread = _Spread(_tolled(arcs, 0), labels)
+    near = spread.run(SHALLOW_HOPS)
+    return spread_with_shortcuts(arcs, near) if spread.moving else near
+
+
+@scoped
+def search(arcs: Arcs, seeds: DataFrame, toll: int = 0) -> DataFrame:
+    """``(id, label)`` for the ids that the seeds reach, breadth first.
+
+    A label grows by ``toll`` per edge. The seeds' labels must be equal or less than one toll
+    apart, so that the first label to reach an id is final.
+    """
+    spread = _Spread(_tolled(arcs, toll), seeds)
+    near = spread.run(SHALLOW_HOPS)
+    if not spread.moving:
+        return near
+    unexplored = Arcs.stored(arcs.join("dst", near, "anti"))
+    far = spread_with_shortcuts(unexplored, spread.frontier, toll)
+    return near.unionByName(far.join(spread.frontier, "id", "anti"))
+
+
+@scoped
+def spread_with_shortcuts(arcs: Arcs, seeds: DataFrame, toll: int = 0) -> DataFrame:
+    """``(id, label)``: the least that a seed's label plus ``toll`` per arc comes to at each id.
+
+    Shortcuts of 2, 4, 8, ... arcs are laid through the ids where that can't multiply the arcs.
+    Each stands for a real path with its real toll, so the result is the same as without them.
+    """
+    longest, span = _tolled(arcs, toll), 1
+    rows = longest.rows
+    while longest.count and span < arcs.count:
+        longest, span = _doubled(longest), 2 * span
+        rows = rows.unionByName(longest.rows)
+    return _Spread(Arcs.stored(rows), seeds).run()
+
+
+def _doubled(arcs: Arcs) -> Arcs:
+    """The paths of two edges through the ids that have no more such paths than edges."""
+    ways_in, ways_out = F.col("in_degree").cast("double"), F.col("out_degree")
+    thin = plain_degrees(arcs.rows).where(ways_in * ways_out <= ways_in + ways_out)
+    arriving = arcs.rows.withColumnsRenamed({"dst": "page", "toll": "first_toll"})
+    first_half = skew_join(arriving, thin, "page", "semi", arcs.max_degree)
+    return Arcs.stored(
+        tiled_join(first_half, arcs.rows.withColumnRenamed("src", "page"), "page")
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.min(F.col("first_toll") + F.col("toll")).alias("toll"))
+    )
 
 
 @scoped
 def link_depth(edges: DataFrame, entries: DataFrame) -> DataFrame:
-    """``(page, depth, nearest_entry)``: the fewest links from any entry page; null if there's no way.
+    """``(page, depth, nearest_entry)``: the fewest links from any entry page, or null.
 
     Among equally near entries the first by name wins. A label is ``depth * entries + entry``,
     with the entries numbered by name, so the least label gives both.
@@ -63,51 +149,11 @@ def link_depth(edges: DataFrame, entries: DataFrame) -> DataFrame:
     numbered = number_rows(known, ["page"]).withColumn("entry", F.col("position") - 1)
     stride = max(entry_count, 1)
     seeds = numbered.select("id", F.col("entry").alias("label"))
-    reached = spread_minimum(graph.edges, graph.edge_count, seeds, toll=stride).select(
+    reached = search(graph.links, seeds, toll=stride).select(
         "id",
         F.expr(f"label div {stride}").cast("int").alias("depth"),
         F.pmod("label", F.lit(stride)).alias("entry"),
     )
     entry_names = numbered.select("entry", F.col("page").alias("nearest_entry"))
-    named = skew_join(reached, entry_names, "entry", row_count=graph.page_count)
+    named = skew_join(reached, entry_names, "entry", key_rows=graph.page_count)
     return graph.pages.join(named, "id", "left").select("page", "depth", "nearest_entry")
-
-
-@scoped
-def prune_dead_ends(edges: DataFrame) -> DataFrame:
-    """``(page, removed_in, out_degree)``: strip pages without outlinks until none are left.
-
-    ``removed_in`` is the pass that removed the page, or null if it stays, and ``out_degree``
-    counts its edges to pages that stay. A pass only follows the edges into the pages just removed.
-    """
-    graph = index_graph(edges)
-    referrers = PinnedTable(reverse(graph.edges), "src", graph.edge_count)
-    state = LoopState(
-        graph.pages.select(
-            "id",
-            F.col("out_weight").alias("out_degree"),
-            F.when(F.col("out_weight") == 0, 1).alias("removed_in"),
-        )
-    )
-    for finished in count(1):
-        removed = state.rows.where(F.col("removed_in") == finished).select(F.col("id").alias("src"))
-        losses = referrers.join(removed).select(
-            F.col("dst").alias("id"), (-F.col("weight")).alias("out_degree")
-        )
-        stranded = F.when(F.col("out_degree") == 0, finished + 1)
-        updated = (
-            state.rows.unionByName(losses, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.sum("out_degree").alias("out_degree"), F.max("removed_in").alias("removed_in"))
-            .withColumn("removed_in", F.coalesce("removed_in", stranded))
-        )
-        if not state.advance(updated, new=F.count_if(F.col("removed_in") > finished))["new"]:
-            break
-    return graph.pages.join(state.rows, "id").select("page", "removed_in", "out_degree")
-
-
-def surviving_edges(edges: DataFrame, pruned: DataFrame) -> DataFrame:
-    """``(src, dst, edges)`` between the pages that stay. A page that links to one stays as well."""
-    staying = pruned.where(F.col("removed_in").isNull()).select(F.col("page").alias("dst"))
-    kept = HotKeys(edges, "dst").join(count_pairs(edges), staying, "semi")
-    return kept.select("src", "dst", "edges")

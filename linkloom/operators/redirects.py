@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from linkloom.functions.markup import REDIRECT_PATTERN, link_targets
 from linkloom.functions.names import base_name
 from linkloom.functions.ranks import DAMPING, ITERATIONS
-from linkloom.operators.link_graph import count_pairs, link_edges, page_universe, start_rank
-from linkloom.operators.parsing import page_links, page_titles
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.link_graph import count_pairs, link_edges, page_universe
+from linkloom.operators.parsing import page_titles
 from linkloom.operators.ranking import pagerank
 from linkloom.plans.scratch import LoopState, materialize, materialize_counted, scoped
-from linkloom.plans.skew import HotKeys, skew_join
+from linkloom.plans.skew import skew_join
 
 
 def _parse_with_redirects(corpus: DataFrame) -> DataFrame:
@@ -80,17 +81,11 @@ def rank_through_redirects(
 ) -> DataFrame:
     """Rank a corpus without its redirects; links to them count for the pages that they lead to."""
     parsed = materialize(_parse_with_redirects(corpus))
-    redirects = follow_chains(_last_lines(parsed))
-    pairs, pair_count = materialize_counted(count_pairs(link_edges(page_links(parsed))))
-    from_pages = skew_join(
-        pairs, redirects.select(F.col("page").alias("src")), "src", "anti", pair_count
-    )
-    folded = (
-        HotKeys(pairs, "dst", pair_count)
-        .join(from_pages, redirects.select(F.col("page").alias("dst"), "final_page"), "left")
-        .select("src", F.coalesce("final_page", "dst").alias("dst"), "edges")
-    )
-    start = start_rank(page_universe(parsed))
-    return pagerank(
-        materialize(folded), None, iterations, damping, start=start, weight=F.col("edges")
+    redirects = follow_chains(_last_lines(parsed)).select(F.col("page").alias("id"), "final_page")
+    pairs = Arcs.stored(count_pairs(link_edges(parsed)))
+    from_pages = Arcs.stored(pairs.join("src", redirects, "anti"))
+    folded = materialize(
+        from_pages.join("dst", redirects, "left").withColumn("dst", F.coalesce("final_page", "dst"))
     )
+    names = page_universe(parsed)
+    return pagerank(folded, None, iterations, damping, weight=F.col("edges"), other_names=names)

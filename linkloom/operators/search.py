@@ -36,7 +36,7 @@ def backlink_index(edges: DataFrame, chunk_size: int = 500) -> DataFrame:
         .agg(F.sort_array(F.collect_list("src")).alias("referrers"), F.count("*").alias("size"))
     )
     totals = chunks.groupBy("page").agg(F.sum("size").alias("total_referrers"))
-    return skew_join(chunks.drop("size"), totals, "page", row_count=chunk_count)
+    return skew_join(chunks.drop("size"), totals, "page", key_rows=chunk_count)
 
 
 def anchor_text_index(links: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -66,6 +66,6 @@ def ranked_word_index(corpus: DataFrame, ranks: DataFrame, count: int = 10) -> D
     lines, line_count = materialize_counted(
         page_titles(corpus).select("page", line_words.alias("words"))
     )
-    ranked_lines = skew_join(lines, ranks.select("page", "rank"), "page", row_count=line_count)
+    ranked_lines = skew_join(lines, ranks.select("page", "rank"), "page", key_rows=line_count)
     entries = ranked_lines.select(F.explode("words").alias("word"), "page", "rank").distinct()
     return best_pages_per(materialize(entries), "word", count)

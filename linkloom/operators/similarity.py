@@ -12,91 +12,96 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import IndexedGraph, index_graph, join_both_ends
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.degrees import plain_degrees
+from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.ordering import number_within, top_per_group
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
-from linkloom.plans.skew import PinnedTable, skew_join
+from linkloom.plans.skew import skew_join, tiled_join
 
 # A referrer with more targets than this is a hub, kept from proposing pairs wherever possible.
 HUB_TARGETS = 128
 
-# Where rows of one key do have to meet, each task pairs this many of them with the rest.
-_TILE_ROWS = 256
-
-
-def _meet(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many join, with large groups tiled over as many tasks as the result needs."""
-    sizes = left.groupBy(key).count().join(right.groupBy(key).agg(F.count("*").alias("partners")), key)
-    result_rows = sizes.agg(F.sum(F.col("count").cast("double") * F.col("partners"))).first()[0]
-    return PinnedTable(left, key, int(result_rows or 0), _TILE_ROWS).join(right)
-
 
 def _named_pairs(graph: IndexedGraph, pairs: DataFrame, *values: str) -> DataFrame:
     """Turn ``(src, dst)`` ids into ``page_a`` and ``page_b``, in name order."""
-    stored, pair_count = materialize_counted(pairs)
-    named = join_both_ends(stored, graph.pages.select("id", "page"), pair_count)
+    named = Arcs.stored(pairs.select("src", "dst", *values)).join_both_ends(graph.names)
     first, second = F.least("src_page", "dst_page"), F.greatest("src_page", "dst_page")
     return named.select(first.alias("page_a"), second.alias("page_b"), *values)
 
 
 @scoped
-def cocited_pages(edges: DataFrame, min_shared: int = 3, hub_targets: int = HUB_TARGETS) -> DataFrame:
+def cocited_pages(
+    edges: DataFrame, min_shared: int = 3, hub_targets: int = HUB_TARGETS
+) -> DataFrame:
     """``(page_a, page_b, shared, jaccard)`` for pages with ``min_shared`` referrers in common.
 
     Each page holds back its ``min_shared - 1`` largest hubs. A pair with enough common referrers
     still meets through one that neither page holds back, and the hubs are then looked up.
     """
     graph = index_graph(edges)
-    cites = graph.simple_edges.toDF("referrer", "id")
-    hubs = cites.groupBy("referrer").agg(F.count("*").alias("reach")).where(F.col("reach") > hub_targets)
-    from_hubs = skew_join(cites, hubs, "referrer", row_count=graph.edge_count)
-    held = materialize(
-        top_per_group(from_hubs, "id", [F.desc("reach"), F.desc("referrer")], min_shared - 1)
+    degrees = materialize(plain_degrees(graph.links.rows).withColumnRenamed("page", "id"))
+    hubs = degrees.where(F.col("out_degree") > hub_targets).select("id", "out_degree")
+    hub_links = materialize(graph.links.join("src", hubs))
+    # A page's cut is the place, in the order of referrers, from which on it holds them back.
+    held_back = (
+        top_per_group(hub_links, "dst", [F.desc("out_degree"), F.desc("src")], min_shared - 1)
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.collect_list("src").alias("held"), F.min(F.struct("out_degree", "src")).alias("cut"))
     )
-    proposing = materialize(cites.join(held, ["referrer", "id"], "anti"))
-    # A page's cut is the place, in the order of referrers, from which it holds all back.
-    held_lists = held.groupBy("id").agg(
-        F.collect_list("referrer").alias("held"), F.min(F.struct("reach", "referrer")).alias("cut")
+    pages = materialize(
+        degrees.where(F.col("in_degree") >= min_shared)
+        .join(held_back, "id", "left")
+        .select("id", "in_degree", "cut", F.coalesce("held", F.array()).alias("held"))
     )
-    profiles = materialize(
-        cites.groupBy("id").agg(F.count("*").alias("referrers")).join(held_lists, "id", "left")
+    candidates = _propose_cocited(graph.links, pages, min_shared)
+    pairs = (
+        _add_held_hubs(candidates, pages, hub_links)
+        .where(F.col("shared") >= min_shared)
+        .withColumn("jaccard", F.col("shared") / (F.col("together") - F.col("shared")))
     )
-    spare = profiles.select("id", F.coalesce(F.array_size("held"), F.lit(0)).alias("spare"))
+    return _named_pairs(graph, pairs, "shared", "jaccard")
+
+
+def _propose_cocited(links: Arcs, pages: DataFrame, min_shared: int) -> Arcs:
+    """Pairs with the referrers ``shared`` so far, if the held ones could make up the rest."""
     offers = materialize(
-        skew_join(proposing, spare, "id", row_count=graph.edge_count).select("referrer", "id", "spare")
+        links.join("dst", pages)
+        .where(~F.array_contains("held", F.col("src")))
+        .select("src", "dst", F.size("held").alias("spare"))
     )
-    candidates, candidate_count = materialize_counted(
-        _meet(offers.toDF("referrer", "src", "a"), offers.toDF("referrer", "dst", "b"), "referrer")
+    first, second = (offers.toDF("referrer", end, f"{end}_spare") for end in ("src", "dst"))
+    return Arcs.stored(
+        tiled_join(first, second, "referrer")
         .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("shared"), F.max(F.least("a", "b")).alias("spare"))
+        .agg(F.count("*").alias("shared"), F.max(F.least("src_spare", "dst_spare")).alias("spare"))
         .where(F.col("shared") + F.col("spare") >= min_shared)
     )
 
-    # The common referrers not yet counted are all held back by the page with the earlier cut.
-    uncounted = F.when(F.col("src_cut") <= F.col("dst_cut"), F.col("src_held")).when(
-        F.col("src_cut") > F.col("dst_cut"), F.col("dst_held")
-    )
-    partner = F.when(F.col("src_cut") <= F.col("dst_cut"), F.col("dst")).otherwise(F.col("src"))
-    hub_lists = materialize(from_hubs.select("referrer", "id", F.lit(1).alias("cited")))
+
+def _add_held_hubs(candidates: Arcs, pages: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """Complete ``shared``. All that is missing is held back by the page with the earlier cut."""
+    src_first, dst_first = F.col("src_cut") <= F.col("dst_cut"), F.col("src_cut") > F.col("dst_cut")
+    uncounted = F.when(src_first, F.col("src_held")).when(dst_first, F.col("dst_held"))
     lookups, lookup_count = materialize_counted(
-        join_both_ends(candidates, profiles, candidate_count).select(
+        candidates.join_both_ends(pages).select(
             "src",
             "dst",
             "shared",
-            (F.col("src_referrers") + F.col("dst_referrers")).alias("together"),
-            partner.alias("id"),
-            F.explode_outer(uncounted).alias("referrer"),
+            (F.col("src_in_degree") + F.col("dst_in_degree")).alias("together"),
+            F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("partner"),
+            F.explode_outer(uncounted).alias("hub"),
         )
     )
-    pairs = (
-        skew_join(lookups, hub_lists, ["referrer", "id"], "left", lookup_count)
+    known = hub_links.select(
+        F.col("src").alias("hub"), F.col("dst").alias("partner"), F.lit(True).alias("cited")
+    )
+    return (
+        skew_join(lookups, known, ["hub", "partner"], "left", lookup_count)
         .groupBy("src", "dst", "together")
         .agg((F.max("shared") + F.count("cited")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .withColumn("jaccard", F.col("shared") / (F.col("together") - F.col("shared")))
     )
-    return _named_pairs(graph, pairs, "shared", "jaccard")
 
 
 @scoped
@@ -109,31 +114,28 @@ def mirror_pages(edges: DataFrame, threshold: float = 0.8, min_targets: int = 5)
     graph = index_graph(edges)
     fingerprint = [F.bit_xor(F.xxhash64("dst", F.lit(half))).alias(f"hash_{half}") for half in (0, 1)]
     sets = materialize(
-        graph.edges.groupBy(F.col("src").alias("id"))
+        graph.edges.rows.groupBy(F.col("src").alias("id"))
         .agg(F.count("*").alias("size"), *fingerprint)
         .where(F.col("size") >= min_targets)
     )
     identity = ["size", "hash_0", "hash_1"]
     originals = materialize(sets.groupBy(*identity).agg(F.min("id").alias("original")))
     copies = materialize(
-        skew_join(sets, originals, identity, row_count=graph.page_count).select("original", "id")
+        skew_join(sets, originals, identity, key_rows=graph.page_count).select("original", "id")
+    )
+    members = graph.edges.join("src", originals.withColumnRenamed("original", "id")).select(
+        F.col("src").alias("id"), "size", F.col("dst").alias("element")
     )
-    members = skew_join(
-        graph.edges.select("src", "dst"),
-        originals.select(F.col("original").alias("src"), "size"),
-        "src",
-        row_count=graph.edge_count,
-    ).select(F.col("src").alias("id"), "size", F.col("dst").alias("element"))
 
     equal = originals.select("original", F.col("original").alias("other"), F.lit(1.0).alias("jaccard"))
     similar = similar_sets(members, threshold).toDF("original", "other", "jaccard")
     half_expanded = materialize(
-        _meet(copies.toDF("original", "src"), similar.unionByName(equal), "original")
+        tiled_join(copies.toDF("original", "src"), similar.unionByName(equal), "original")
     )
-    pairs = _meet(half_expanded, copies.toDF("other", "dst"), "other").where(
+    pairs = tiled_join(half_expanded, copies.toDF("other", "dst"), "other").where(
         (F.col("original") != F.col("other")) | (F.col("src") < F.col("dst"))
     )
-    return _named_pairs(graph, pairs.select("src", "dst", "jaccard"), "jaccard")
+    return _named_pairs(graph, pairs, "jaccard")
 
 
 @scoped
@@ -146,7 +148,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     needed = Fraction(threshold).limit_denominator(10_000)
     members, member_count = materialize_counted(members)
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
-    counted = materialize(skew_join(members, frequencies, "element", row_count=member_count))
+    counted = materialize(skew_join(members, frequencies, "element", key_rows=member_count))
     placed = materialize(
         number_within(counted, "id", ["frequency", "element"], member_count)
         .where(F.col("frequency") > 1)
@@ -162,7 +164,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     as_large = placed.where(suffices(left, size))
     at_most, together = F.least("small_left", "large_left"), F.col("together")
     candidates = materialize(
-        _meet(
+        tiled_join(
             as_large.toDF("element", "large", "large_size", "large_left"),
             as_small.toDF("element", "small", "small_size", "small_left"),
             "element",
@@ -175,7 +177,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
     elements, overlap = placed.select("id", "element"), F.col("count")
     return (
-        _meet(elements.toDF("small", "element"), candidates, "small")
+        tiled_join(elements.toDF("small", "element"), candidates, "small")
         .join(elements.toDF("large", "element"), ["large", "element"], "semi")
         .groupBy("small", "large", "together")
         .count()

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from linkloom.functions.times import utc_month
 from linkloom.operators.indexing import index_graph
 from linkloom.plans.scratch import materialize, scoped
-from linkloom.plans.skew import PinnedTable
 
 # Sizes of the distinct-count sketches as powers of two. Their standard errors are 0.8% and 4.6%.
 GRAPH_SIZE_PRECISION = 14
 SUPPORTERS_PRECISION = 9
 
+# A sketch of supporters weighs about as much as this many plain rows.
+_ROWS_PER_SKETCH = 16
+
 _MERGE_GROUPS = 256
 
 
@@ -104,17 +106,15 @@ def supporters(edges: DataFrame, hops: int = 3) -> DataFrame:
     ``within_1`` is exact.
     """
     graph = index_graph(edges)
-    loops = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    arcs = graph.simple_edges.unionByName(loops)
-    # A sketch is some thirty times the size of an edge, so the join gets more tasks.
-    links = PinnedTable(arcs, "src", 30 * (graph.edge_count + graph.page_count))
+    arcs = graph.with_loops(graph.links)
+    links = arcs.pinned(load=_ROWS_PER_SKETCH)
     sketches = materialize(
-        arcs.groupBy(F.col("dst").alias("id")).agg(
+        arcs.rows.groupBy(F.col("dst").alias("id")).agg(
             F.hll_sketch_agg("src", SUPPORTERS_PRECISION).alias("sketch"),
             (F.count("*") - 1).alias("within_1"),
         )
     )
-    counts = graph.pages.select("id", "page").join(sketches.drop("sketch"), "id")
+    counts = graph.names.join(sketches.drop("sketch"), "id")
     for hop in range(2, hops + 1):
         sketches = materialize(
             links.join(sketches.select(F.col("id").alias("src"), "sketch"))

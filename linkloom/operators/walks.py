@@ -1,4 +1,4 @@
-"""Where readers go: the pages that they visit from a start, and those that they must pass."""
+"""Where readers go when they follow links at random."""
 
 from __future__ import annotations
 
@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
-from linkloom.operators.indexing import index_graph, reverse, twin, with_reversed_twin
-from linkloom.plans.scratch import LoopState, materialize, materialize_counted, scoped
-from linkloom.plans.skew import PinnedTable, skew_join
+from linkloom.operators.indexing import index_graph
+from linkloom.plans.scratch import LoopState, materialize, scoped
+from linkloom.plans.skew import skew_join
 
 # Typical number of related pages that a page holds while they are computed; it sizes the tasks.
 _RELATED_PER_PAGE = 16
 
-# Search levels after which the set of visited pages is rewritten as one table.
-_LEVELS_PER_CUT = 16
-
 
 @scoped
 def related_pages(
@@ -30,23 +27,19 @@ def related_pages(
     ``min_visits`` appears, and every reported value lies between half the truth and the truth.
     """
     graph = index_graph(edges)
-    out_weights = graph.sources.select(F.col("id").alias("src"), "out_weight")
+    chance = damping * F.col("weight") / F.col("out_weight")
     chances = materialize(
-        skew_join(graph.edges, out_weights, "src", row_count=graph.edge_count).select(
-            F.col("src").alias("id"),
-            F.col("dst").alias("next"),
-            (damping * F.col("weight") / F.col("out_weight")).alias("chance"),
-        )
+        graph.edges.join("src", graph.sources).select("src", "dst", chance.alias("chance"))
     )
-    links = PinnedTable(chances, "next", _RELATED_PER_PAGE * graph.edge_count)
+    referrers = graph.edges.with_rows(chances).reversed().pinned(load=_RELATED_PER_PAGE)
     # What is rounded away k steps before the end would have arrived damped k times.
     negligible = min_visits / 2 / max(sum(damping**step for step in range(1, steps)), 1.0)
 
     first_step = chances.toDF("id", "related", "visits")
     state = LoopState(first_step.where(F.col("visits") >= negligible))
     for _ in range(steps - 1):
-        onward = links.join(state.rows.withColumnRenamed("id", "next")).select(
-            "id", "related", (F.col("chance") * F.col("visits")).alias("visits")
+        onward = referrers.join(state.rows.withColumnRenamed("id", "src")).select(
+            F.col("dst").alias("id"), "related", (F.col("chance") * F.col("visits")).alias("visits")
         )
         state.advance(
             first_step.unionByName(onward)
@@ -58,61 +51,3 @@ def related_pages(
     names = graph.pages.select(F.col("id").alias("related"), F.col("page").alias("name"))
     named = skew_join(found, names, "related").join(graph.pages, "id")
     return named.select("page", F.col("name").alias("related"), "visits")
-
-
-@scoped
-def betweenness(edges: DataFrame, samples: int = 32) -> DataFrame:
-    """``(page, betweenness)``: an estimate of the shortest paths that pass through each page.
-
-    Each pair of other pages counts once, split evenly over its shortest paths. Searches run from
-    and to ``samples`` random pages, all together (Brandes 2001). A path counts more the further a
-    page lies from the sampled end, which keeps the estimate unbiased without inflating the
-    samples' neighbours (Geisberger et al. 2008). With every page sampled the result is exact.
-    """
-    graph = index_graph(edges)
-    drawn = graph.pages.select("id").orderBy(F.xxhash64("id")).limit(samples)
-    roots = drawn.select(F.explode(F.array("id", twin("id"))).alias("id"))
-    arcs = with_reversed_twin(graph.simple_edges)
-    work_rows = samples * graph.edge_count
-    levels = _shortest_path_levels(PinnedTable(arcs, "src", work_rows), roots)
-
-    # "beyond" sums, over the ends that lie behind a page, their weight per path that reaches them.
-    back = PinnedTable(reverse(arcs), "src", work_rows)
-    scores = LoopState(graph.pages.select("id", F.lit(0.0).alias("score")))
-    settled = LoopState(levels[-1].withColumn("beyond", F.lit(0.0)))
-    for depth in range(len(levels) - 2, 0, -1):
-        passed_back = F.col("beyond") + 1.0 / ((depth + 1) * F.col("paths"))
-        behind = (
-            back.join(settled.rows.select(F.col("id").alias("src"), "root", passed_back.alias("beyond")))
-            .groupBy(F.col("dst").alias("id"), "root")
-            .agg(F.sum("beyond").alias("beyond"))
-        )
-        settled.advance(levels[depth].join(behind, ["id", "root"], "left").fillna(0.0, "beyond"))
-        gains = settled.rows.select(
-            F.greatest("id", twin("id")).alias("id"),
-            (depth * F.col("paths") * F.col("beyond")).alias("score"),
-        )
-        scores.advance(scores.rows.unionByName(gains).groupBy("id").agg(F.sum("score").alias("score")))
-
-    scale = max(graph.page_count / samples, 1.0)
-    named = graph.pages.join(scores.rows, "id")
-    return named.select("page", (F.col("score") * scale).alias("betweenness"))
-
-
-def _shortest_path_levels(links: PinnedTable, roots: DataFrame) -> list[DataFrame]:
-    """Per depth, the ``(id, root, paths)`` first reached there, with their number of shortest paths."""
-    level = materialize(roots.select("id", F.col("id").alias("root"), F.lit(1.0).alias("paths")))
-    levels, visited = [level], level
-    while True:
-        level, found = materialize_counted(
-            links.join(level.withColumnRenamed("id", "src"))
-            .groupBy(F.col("dst").alias("id"), "root")
-            .agg(F.sum("paths").alias("paths"))
-            .join(visited, ["id", "root"], "anti")
-        )
-        if not found:
-            return levels
-        levels.append(level)
-        visited = visited.unionByName(level)
-        if len(levels) % _LEVELS_PER_CUT == 0:
-            visited = materialize(visited)

@@ -39,14 +39,14 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame, group: str, order: Order, row_count: int | None = None
+    rows: DataFrame, group: str, order: Order, key_rows: int | None = None
 ) -> DataFrame:
     """Add ``position``, from 1, within each non-null group.
 
     Ordinary groups are numbered by a window. Hot groups are sorted across tasks by range.
     """
     in_window = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long")
-    hot = HotKeys(rows, group, row_count)
+    hot = HotKeys(rows, group, key_rows)
     if not hot:
         return rows.withColumn("position", in_window)
     large, ordinary = hot.separate(rows)

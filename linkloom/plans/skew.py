@@ -1,8 +1,9 @@
 """Joins in which no key, however frequent, lands in a single task.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-rules out joins with an aggregate or a cached table. Link graphs need both, so hot keys are counted
-and salted here. A table without hot keys gets a plain join.
+rules out joins with an aggregate or a cached table. Link graphs need both, so hot keys are found
+and salted here. A table without hot keys gets a plain join. Which keys count as hot only decides
+where rows go; no result depends on it.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import cached, materialize_counted
+from linkloom.plans.scratch import cached, materialize_counted, measure
+
+Key = str | Sequence[str]
 
 SLICE_ROWS_SETTING = "spark.linkloom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -26,6 +29,9 @@ MAX_SLICES = 100_000
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+# Keys are counted on this many rows per slice, which tells their size to about a tenth.
+_PROBES_PER_SLICE = 100
+
 
 def slice_size(spark: SparkSession) -> int:
     """The number of rows above which a key is hot, and the size of the slices it is cut into."""
@@ -39,57 +45,74 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(min(configured, most), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def _slices(rows: Column, size: float) -> Column:
+    return F.least(F.ceil(rows / size), F.lit(MAX_SLICES))
+
+
+def _one_slice(rows: DataFrame, slices: str) -> Column:
+    """A slice chosen by the row's content, so that a repeated task sends the row the same way.
+
+    Floating-point columns take no part, as a recomputed sum may differ in its last digit.
+    """
+    exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    return F.when(F.col(slices) > 1, F.pmod(F.xxhash64(*exact), slices)).otherwise(0)
+
+
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+
+
+def _marked(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Add the columns of a list of at most ``MAX_HOT_KEYS`` hashed keys; null for other keys."""
+    return rows.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("_key"), "left")
+
+
 class HotKeys:
     """The keys of a table that have more rows than one slice holds.
 
-    Finding them takes one aggregation over the key columns. A caller who knows ``row_count``, or
-    an upper bound on it, spares small tables even that.
+    Finding them takes a scan of the key columns, but next to no shuffle. Even the scan is spared
+    if ``key_rows``, a known upper bound on the rows of any one key, is small enough.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str | Sequence[str],
-        row_count: int | None = None,
-        slice_rows: int | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, key: Key, key_rows: int | None = None) -> None:
         self.key = [key] if isinstance(key, str) else list(key)
-        self._slices: DataFrame | None = None
-        size = slice_rows or slice_size(rows.sparkSession)
-        if row_count is not None and row_count <= size:
+        self._list: DataFrame | None = None
+        size = slice_size(rows.sparkSession)
+        if key_rows is not None and key_rows <= size:
             return
-        hottest = (
-            rows.groupBy(F.xxhash64(*self.key).alias("_key"))
-            .count()
-            .where(F.col("count") > size)
-            .orderBy(F.desc("count"))
+        probes = min(_PROBES_PER_SLICE, size)
+        table, found = materialize_counted(
+            rows.select(F.xxhash64(*self.key).alias("_key"))
+            .sample(fraction=probes / size, seed=0)
+            .groupBy("_key")
+            .agg(_slices(F.count("*"), probes).alias("_slices"))
+            .where(F.col("_slices") > 1)
+            .orderBy(F.desc("_slices"))
             .limit(MAX_HOT_KEYS)
         )
-        slices = F.least(F.ceil(F.col("count") / size), F.lit(MAX_SLICES))
-        table, found = materialize_counted(hottest.select("_key", slices.alias("_slices")))
         if found:
-            self._slices = table
+            self._list = table
 
     def __bool__(self) -> bool:
-        return self._slices is not None
+        return self._list is not None
 
     @property
     def join_key(self) -> list[str]:
         return [*self.key, "_slice"] if self else self.key
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key over its slices, by content so that retries agree."""
+        """Deal the rows of each hot key over its slices."""
         if not self:
             return rows
-        chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
-        return self._with_slices(rows).select(*rows.columns, chosen.alias("_slice"))
+        chosen = _one_slice(rows, "_slices").alias("_slice")
+        return _marked(rows, self.key, self._list).select(*rows.columns, chosen)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the other side's rows for a hot key to each of its slices."""
         if not self:
             return rows
-        each = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slices(rows).select(*rows.columns, each.alias("_slice"))
+        each = _every_slice("_slices").alias("_slice")
+        return _marked(rows, self.key, self._list).select(*rows.columns, each)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the key, with the hot keys of ``rows`` spread over their slices."""
@@ -97,46 +120,71 @@ class HotKeys:
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all the others."""
-        marked, is_hot = self._with_slices(rows), F.col("_slices") > 1
-        return marked.where(is_hot).drop("_slices"), marked.where(~is_hot).drop("_slices")
-
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        matched = F.xxhash64(*self.key) == F.col("_key")
-        marked = rows.join(F.broadcast(self._slices), matched, "left")
-        return marked.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
+        marked, is_hot = _marked(rows, self.key, self._list), F.col("_key").isNotNull()
+        return marked.where(is_hot).select(rows.columns), marked.where(~is_hot).select(rows.columns)
 
 
 def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    row_count: int | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner", key_rows: int | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join for ``rows`` whose keys may be hot.
+    """An inner, left, semi or anti join of ``rows``, whose keys may be hot, with a lookup table.
 
     ``rows`` is read twice, so materialize it if it is costly. Identical rows stay in one slice;
     aggregate copies first.
     """
-    return HotKeys(rows, on, row_count).join(rows, lookup, how)
+    return HotKeys(rows, on, key_rows).join(rows, lookup, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which both sides may have many rows for a key. Both are read twice.
+
+    The pairs of a large key are cut into tiles of about one slice, and the number of tasks
+    follows the size of the result rather than that of the inputs.
+    """
+    is_left = F.col("is_left")
+    pairs = F.col("_rows").cast("double") * F.col("_columns")
+    sizes, totals = measure(
+        left.select(on, F.lit(True).alias("is_left"))
+        .union(right.select(on, F.lit(False)))
+        .groupBy(F.xxhash64(on).alias("_key"))
+        .agg(F.count_if(is_left).alias("_rows"), F.count_if(~is_left).alias("_columns")),
+        work=F.sum(pairs + F.col("_rows") + F.col("_columns")),
+        largest=F.max(pairs),
+    )
+    key, size = [on], slice_size(left.sparkSession)
+    if (totals["largest"] or 0) > size:
+        cuts = {side: _slices(F.col(side), math.sqrt(size)) for side in ("_rows", "_columns")}
+        largest = sizes.where(pairs > size).orderBy(pairs.desc(), "_key").limit(MAX_HOT_KEYS)
+        tiles = largest.withColumns(cuts)
+
+        def placed(rows: DataFrame, split: str, copied: str) -> DataFrame:
+            place = [_one_slice(rows, split).alias(split), _every_slice(copied).alias(copied)]
+            return _marked(rows, [on], tiles).select(*rows.columns, *place)
+
+        left, right = placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows")
+        key += ["_rows", "_columns"]
+    tasks = task_count(left.sparkSession, int(totals["work"] or 0))
+    joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
+    return joined.drop("_rows", "_columns")
 
 
 class PinnedTable:
     """A table that is sliced, partitioned by key and cached once, to be joined many times.
 
-    Only the other side of each join moves. ``work_rows`` is the expected size of one join's
-    result and sets the number of tasks. Needs an open scratch scope.
+    Only the other side of each join moves. ``work_rows`` is the expected size of one join and
+    sets the number of tasks. Needs an open scratch scope.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, work_rows: int, slice_rows: int | None = None
+        self, rows: DataFrame, key: str, work_rows: int, key_rows: int | None = None
     ) -> None:
         self.tasks = task_count(rows.sparkSession, work_rows)
-        self._hot = HotKeys(rows, key, work_rows, slice_rows)
-        self._rows = cached(self._hot.split(rows).repartition(self.tasks, *self._hot.join_key))
+        self._hot = HotKeys(rows, key, work_rows if key_rows is None else key_rows)
+        self._key = [F.col(name) for name in self._hot.join_key]
+        self._rows = cached(self._hot.split(rows).repartition(self.tasks, *self._key))
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """Inner join on the key."""
-        key = self._hot.join_key
-        aligned = self._hot.replicate(lookup).repartition(self.tasks, *key)
-        return self._rows.join(aligned.hint("shuffle_hash"), key).drop("_slice")
+        aligned = self._hot.replicate(lookup).repartition(self.tasks, *self._key)
+        joined = self._rows.join(aligned.hint("shuffle_hash"), self._hot.join_key)
+        return joined.drop("_slice") if self._hot else joined

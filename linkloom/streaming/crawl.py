@@ -48,31 +48,39 @@ class CrawlFrontier(StreamJob):
 
 
 class TrendingTargets(StreamJob):
-    """Keeps ``(seen_on, position, page, referrers)``: each UTC day's most widely linked pages."""
+    """Keeps ``(seen_on, position, page, referrers)``: each UTC day's most widely linked pages.
+
+    A batch counts again only for the days and pages that it brings links for. Counts never fall,
+    so a day's new leaders are among those pages and its old leaders.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, count: int = 10) -> None:
         super().__init__(spark, folder)
         self._count = count
+        self._sightings = VersionedTable(
+            spark, f"{folder}/sightings", "seen_on DATE, page STRING, src STRING"
+        )
         schema = "seen_on DATE, position INT, page STRING, referrers BIGINT"
         self._leaders = UpsertTable(spark, f"{folder}/trending", schema, key=["seen_on"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            _dated_links(feed)
-            .select(utc_date(F.col("seen_at")).alias("seen_on"), F.col("dst").alias("page"), "src")
-            .dropDuplicates()
-            .groupBy("seen_on", "page")
-            .agg(F.count("*").alias("referrers"))
-        )
+        seen_on = utc_date(F.col("seen_at")).alias("seen_on")
+        return _dated_links(feed).select(seen_on, F.col("dst").alias("page"), "src")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a day's new leaders are among its old ones and those that grew.
-        grown = self.detach(batch)
-        leaders = self._leaders.read(before=batch_id).drop("position")
+        self._sightings.publish(batch.distinct(), batch_id)
+        key = ["seen_on", "page"]
+        touched, earliest = measure(
+            self._sightings.read(batch_id).select(key).distinct(), day=F.min(F.unix_date("seen_on"))
+        )
+        recent = F.col("seen_on") >= F.date_from_unix_date(F.lit(earliest["day"]))
+        sightings = self._sightings.read_all(before=batch_id + 1).where(recent)
         contenders = (
-            leaders.join(grown.select("seen_on").distinct(), "seen_on")
-            .unionByName(grown)
-            .groupBy("seen_on", "page")
+            skew_join(sightings, touched, key, "semi")
+            .groupBy(key)
+            .agg(F.count_distinct("src").alias("referrers"))
+            .unionByName(self._leaders.read(before=batch_id).where(recent).drop("position"))
+            .groupBy(key)
             .agg(F.max("referrers").alias("referrers"))
         )
         order = [F.desc("referrers"), "page"]
@@ -119,8 +127,13 @@ class LinkBursts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.publish(batch.groupBy("page", "slot", "src").agg(*_span()), batch_id)
-        arrived = self._sightings.read(batch_id).groupBy("page", "slot").agg(*_span())
-        pieces = materialize(self._number_bursts(arrived, self._bursts.read(before=batch_id)))
+        arrived, earliest = measure(
+            self._sightings.read(batch_id).groupBy("page", "slot").agg(*_span()),
+            reach=(F.min("slot") - 1) * self._gap_seconds,
+        )
+        within_reach = F.col("last_seen") >= F.timestamp_seconds(F.lit(earliest["reach"] or 0))
+        stored = self._bursts.read(before=batch_id).where(within_reach)
+        pieces = materialize(self._number_bursts(arrived, stored))
 
         changed = (
             pieces.groupBy("page", "burst")

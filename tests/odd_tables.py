@@ -31,14 +31,14 @@ LINES = [
     page(" A\t", "ÄÖ beta [[b|a label]] [[B#part]] [[B| ]] [[#top]] [[long_name]] [[Loop 1]]"),
     page("B", "[[A]] [[File:x|see [[A]] end]] [[[A]]] [[open"),
     page("B", "[[A]] [[File:x|see [[A]] end]] [[[A]]] [[open"),
-    page("Long name", "[[A B]] [[A]] [[x#!#!#y]] [[Category:Top|key]]"),
+    page("Long name", "[[A\N{LINE SEPARATOR}B]] [[A]] [[x#!#!#y]] [[Category:Top|key]]"),
     page("Blank", "[[ ]] [[\t]]"),
     page("Blank at first", "[[ ]]"),
     page("Empty", "[[]] [[[[]]"),
     page("No links", "only words\u0085 here"),
     page("x#!#!#y", "[[t\tab]] [[No links]]"),
     page("t\tab", "[[\U0001f33f]] [[Ａ]] [[Blank]]"),
-    page(" A", "[[A]]"),
+    page("\N{NO-BREAK SPACE}A", "[[A]]"),
     page("Gone", "[[A]]"),
     page("Hop", "#redirect  [[Skip#part]]"),
     page("Skip", "#REDIRECT[[ B |label]]"),

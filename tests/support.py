@@ -96,3 +96,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def executed_steps(frame: DataFrame) -> list[str]:
+    """Run a query and name the steps of the plan that Spark ended up with."""
+    frame.collect()
+    names, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        names.append(node.nodeName())
+        if names[-1].endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(child) for child in range(node.children().size()))
+    return names

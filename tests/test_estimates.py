@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from linkloom.operators import sketches, walks
+from linkloom.operators import bridges, sketches
 from linkloom.queries import estimates
 from tests import brute_force
 from tests.support import edges_of, keyed, rows_of, stored_edges, stored_rows
@@ -101,8 +101,8 @@ def test_related_pages(spark, request, folder):
 
 
 def test_betweenness_is_exact_when_every_page_is_sampled(spark, hot_keys):
-    edges = brute_force.random_edges(seed=2, pages=25, edges=60)
-    found = keyed(walks.betweenness(edges_of(spark, edges), samples=25))
+    edges = brute_force.random_edges(seed=2, pages=40, edges=130)
+    found = keyed(bridges.betweenness(edges_of(spark, edges), samples=40))
     assert found == pytest.approx(brute_force.betweenness(edges))
 
 

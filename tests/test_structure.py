@@ -2,7 +2,14 @@
 
 import pytest
 
-from linkloom.operators import categories, cohesion, communities, components, reachability
+from linkloom.operators import (
+    categories,
+    cohesion,
+    communities,
+    components,
+    dead_ends,
+    reachability,
+)
 from linkloom.operators.redirects import follow_chains
 from linkloom.queries import structure
 from tests import brute_force
@@ -22,7 +29,7 @@ EXACT = [
     (components.weak_components, structure.weak_components, brute_force.weak_components),
     (components.strong_components, structure.strong_components, brute_force.strong_components),
     (components.bow_tie_regions, structure.bow_tie_regions, brute_force.bow_tie),
-    (reachability.prune_dead_ends, structure.prune_dead_ends, brute_force.dead_ends),
+    (dead_ends.prune_dead_ends, structure.prune_dead_ends, brute_force.dead_ends),
     (cohesion.core_numbers, structure.core_numbers, brute_force.core_numbers),
 ]
 exact = pytest.mark.parametrize(
@@ -106,3 +113,30 @@ def test_communities_separate_two_cliques(spark, hot_keys):
     community = keyed(communities.link_communities(edges_of(spark, edges)))
     check_communities(edges, community)
     assert set(community.values()) == {"l0", "r0", "alone", "x"}
+
+
+# A long way into a long cycle, a long way out of it, and a long paged list that links both ways.
+LONG_WAYS = [
+    *[*chain("in", 150), ("in150", "ring0"), *chain("ring", 200), ("ring200", "ring0")],
+    *[("ring90", "out0"), *chain("out", 250), ("out3", "out120"), ("out40", "leaf")],
+    *[*chain("list", 180), *brute_force.flipped(chain("list", 180)), ("list0", "out200")],
+]
+
+
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        (components.weak_components, brute_force.weak_components),
+        (components.bow_tie_regions, brute_force.bow_tie),
+        (dead_ends.prune_dead_ends, brute_force.dead_ends),
+    ],
+)
+def test_on_paths_hundreds_of_links_long(spark, operator, expected):
+    assert keyed(operator(edges_of(spark, LONG_WAYS))) == expected(LONG_WAYS)
+
+
+def test_link_depth_has_no_limit(spark):
+    entries = ["in0", "list180", "out7"]
+    listed = table(spark, [(entry,) for entry in entries], "page STRING")
+    depths = reachability.link_depth(edges_of(spark, LONG_WAYS), listed)
+    assert keyed(depths) == brute_force.link_depth(LONG_WAYS, entries)
