@@ -14,7 +14,7 @@ from linkloom.operators.arcs import Arcs
 from linkloom.operators.communities import community_labels
 from linkloom.operators.degrees import plain_degrees
 from linkloom.operators.indexing import IndexedGraph, index_graph
-from linkloom.plans.ordering import number_rows, number_within, top_per_group
+from linkloom.plans.ordering import count_up, number_rows, number_within, top_per_group
 from linkloom.plans.scratch import materialize, scoped
 from linkloom.plans.skew import skew_join
 
@@ -101,11 +101,8 @@ def _candidates(
         order,
         graph.edges.count,
     )
-    places = profiles.where(F.col("targets") > 0).select(
-        F.col("id").alias("src"),
-        "community",
-        F.explode(F.sequence(F.lit(1), F.col("targets") + count + 1)).alias("position"),
-    )
+    sources = profiles.where(F.col("targets") > 0).select(F.col("id").alias("src"), "community", "targets")
+    places = count_up(sources, F.col("targets") + count + 1)
     answers = links.where(F.col("dst_targets") > 0).select(
         F.col("dst").alias("src"),
         F.col("src").alias("dst"),

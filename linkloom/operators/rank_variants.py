@@ -18,14 +18,7 @@ from linkloom.operators.parsing import page_links, parse_corpus
 from linkloom.operators.propagation import ITERATIONS_PER_CUT, MAX_LANES, EdgeSum, Lane, RankFlow
 from linkloom.operators.ranking import pagerank
 from linkloom.plans.ordering import value_batches
-from linkloom.plans.scratch import (
-    LoopState,
-    cached,
-    materialize,
-    materialize_counted,
-    measure,
-    scoped,
-)
+from linkloom.plans.scratch import LoopState, cached, materialize, materialize_counted, measure, scoped
 from linkloom.plans.skew import skew_join
 from linkloom.sources.tables import empty_table
 

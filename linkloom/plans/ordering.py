@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import HotKeys
+from linkloom.plans.skew import HotKeys, slice_size
 
 Order = Sequence[Column | str]
 
@@ -27,7 +27,7 @@ def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     runs = stored.groupBy(*run).agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
     last_position = F.sum("_rows").over(Window.orderBy(*run))
-    offsets = runs.select(*run, (last_position - F.col("_last")).alias("_offset"))
+    offsets = materialize(runs.select(*run, (last_position - F.col("_last")).alias("_offset")))
     position = F.col("_row") + F.col("_offset")
     return stored.join(offsets, list(run)).select(*rows.columns, position.alias("position"))
 
@@ -58,6 +58,15 @@ def number_within(
     return ordinary.withColumn("position", in_window).unionByName(restarted)
 
 
+def count_up(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row with ``position`` from 1 to ``last``. A long count is shared among tasks."""
+    size = slice_size(rows.sparkSession)
+    stretches = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(size))))
+    positions = F.sequence("_first", F.least(last, F.col("_first") + size - 1))
+    dealt = stretches.repartition(*stretches.columns)
+    return dealt.select(*rows.columns, F.explode(positions).alias("position"))
+
+
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(count)

@@ -15,8 +15,15 @@ ITERATION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams keep a row of state per page or link, which must not have to fit the executors' heaps.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def open_session(name: str = "linkloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shared folders come from ``spark-submit``."""
     options = {**ITERATION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    return spark

@@ -22,12 +22,10 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def is_file_within(spark: SparkSession, path: str, max_bytes: int) -> bool:

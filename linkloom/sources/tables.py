@@ -74,8 +74,3 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         .parquet(path)
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to this folder ran to its end."""
-    return filesystem.exists(spark, f"{path}/{SUCCESS_MARKER}")

@@ -9,9 +9,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import filesystem
-from linkloom.sources.tables import empty_table, is_complete, write_table
+from linkloom.sources.tables import SUCCESS_MARKER, empty_table, write_table
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{32}")
+_COMPLETE_VERSION = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-[0-9a-f]{32})/" + SUCCESS_MARKER)
 
 
 class VersionedTable:
@@ -29,16 +29,14 @@ class VersionedTable:
 
     def versions(self, after: int | None = None, before: int | None = None) -> dict[int, str]:
         """The folders of the complete versions between two exclusive bounds, oldest first."""
-        complete = {}
-        for name in filesystem.child_names(self.spark, self.path):
-            match = _VERSION_FOLDER.fullmatch(name)
-            if not match:
-                continue
-            version, folder = int(match[1]), f"{self.path}/{name}"
-            wanted = (after is None or version > after) and (before is None or version < before)
-            if wanted and is_complete(self.spark, folder):
-                complete[version] = folder
-        return dict(sorted(complete.items()))
+        markers = filesystem.glob(self.spark, f"{self.path}/v*/{SUCCESS_MARKER}")
+        found = filter(None, map(_COMPLETE_VERSION.fullmatch, markers))
+        folders = {int(match["version"]): match["folder"] for match in found}
+        return {
+            version: folder
+            for version, folder in sorted(folders.items())
+            if (after is None or version > after) and (before is None or version < before)
+        }
 
     def latest(self) -> int | None:
         """The number of the current version, if there is one."""
@@ -64,12 +62,12 @@ class VersionedTable:
         """For versions that are partitioned by a column: each partition from its newest version."""
         rows, seen = empty_table(self.spark, self.schema), set()
         for folder in reversed(self.versions().values()):
-            names = filesystem.child_names(self.spark, folder)
-            current = {name for name in names if name.startswith(f"{column}=")} - seen
-            seen |= current
+            paths = filesystem.glob(self.spark, f"{folder}/{column}=*")
+            current = [path for path in paths if path.removeprefix(folder) not in seen]
+            seen.update(path.removeprefix(folder) for path in current)
             if current:
                 reader = self.spark.read.schema(self.schema).option("basePath", folder)
-                rows = rows.unionByName(reader.parquet(*(f"{folder}/{name}" for name in current)))
+                rows = rows.unionByName(reader.parquet(*current))
         return rows
 
     def publish(

@@ -136,6 +136,7 @@ class LinkChanges(StreamJob):
             f"{folder}/link_changes",
             "edit_id BIGINT, dst STRING, page STRING, edited_at TIMESTAMP, change STRING",
             key=["edit_id"],
+            large_keys=True,
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:

@@ -12,23 +12,26 @@ from linkloom.sources.corpus import write_corpus
 from linkloom.sources.tables import write_table
 from linkloom.streaming.job import StreamJob
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 REPLAY_DELIVERIES = 3
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark would pass over files that are a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+    )
 
 
-def corpus_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def corpus_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The text files arriving in a folder, as a stream of ``line``."""
     return _reader(spark, files_per_batch).text(inbox).toDF("line")
 
 
 def table_feed(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream with a declared schema."""
     return _reader(spark, files_per_batch).schema(schema).parquet(inbox)

@@ -20,6 +20,7 @@ class UpsertTable:
     The rows that a batch brings for a key replace all earlier rows of that key. A row whose
     ``deleted`` column is true replaces them with nothing. Changes are filed under their batch's
     number, so merging a batch again after a restart has no further effect.
+    Set ``large_keys`` if one key may have any number of rows.
     """
 
     def __init__(
@@ -28,9 +29,11 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        large_keys: bool = False,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self._key = list(key)
+        self._join = skew_join if large_keys else DataFrame.join
         self._batches_per_snapshot = batches_per_snapshot
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
         self._changes = VersionedTable(
@@ -54,7 +57,7 @@ class UpsertTable:
         last_change = changes.groupBy(*self._key).agg(F.max("batch_id").alias("last_batch"))
         rows = snapshot.unionByName(changes, allowMissingColumns=True)
         return (
-            skew_join(rows, last_change, self._key, "left")
+            self._join(rows, last_change, self._key, "left")
             .where(F.col("batch_id").eqNullSafe(F.col("last_batch")))
             .where(~F.col("deleted").eqNullSafe(True))
             .select(*snapshot.columns)

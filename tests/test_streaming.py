@@ -6,15 +6,16 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from linkloom import cli
-from linkloom.queries import streams
+from linkloom.queries import stages, streams
 from linkloom.sources.graphs import load_graph
 from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, WIKI_LINES
 from linkloom.streaming.crawl import CrawlFrontier, LinkBursts, TrendingTargets
 from linkloom.streaming.dumps import CorpusEdges
 from linkloom.streaming.edits import EditAlerts, LatestPages, LinkChanges, RankRefresh
-from linkloom.streaming.feeds import corpus_feed, table_feed
+from linkloom.streaming.feeds import corpus_feed, replay_table, table_feed
 from linkloom.streaming.upserts import UpsertTable
 from tests import odd_tables
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, table
@@ -105,3 +106,9 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
         expected += [(key, value) for key, value, deleted in rows if not deleted]
     assert_same_rows(rows_of(stored.read()), expected)
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
+
+
+def test_without_edits_the_dump_s_own_ranking_is_published(spark, odd_dir, empty_dir, tmp_path):
+    job = RankRefresh(spark, str(tmp_path), WIKI_LINES.load(spark, odd_dir))
+    ranks = replay_table(job, PAGE_EDITS.load(spark, empty_dir), F.col("edit_id"))
+    assert_same_rows(rows_of(ranks), rows_of(run_sql(stages.CORPUS_RANKS_SQL, odd_dir)))

@@ -2,14 +2,7 @@
 
 import pytest
 
-from linkloom.operators import (
-    categories,
-    cohesion,
-    communities,
-    components,
-    dead_ends,
-    reachability,
-)
+from linkloom.operators import categories, cohesion, communities, components, dead_ends, reachability
 from linkloom.operators.redirects import follow_chains
 from linkloom.queries import structure
 from tests import brute_force
