@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.operators import rank_steps
 from linkloom.operators.link_graph import build_link_graph
-from linkloom.operators.rank_variants import monthly_ranks
+from linkloom.operators.rank_history import monthly_ranks
 from linkloom.operators.ranking import pagerank, rank_corpus
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.corpus import Paths, read_corpus

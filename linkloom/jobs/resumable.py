@@ -18,7 +18,8 @@ class ResumableRanking:
     """Iterates on a saved graph, saving the ranks of each iteration under its number.
 
     ``folder`` holds that progress and, at the end, the final graph. Only ranks are written along
-    the way; the links are read from the input, which stays as it is.
+    the way; the links are read from the input, which stays as it is. A restart has to be given
+    the same graph and damping.
     """
 
     def __init__(self, spark: SparkSession, graph: str, folder: str, damping: float = DAMPING) -> None:
@@ -40,7 +41,7 @@ class ResumableRanking:
             return
         graph = index_graph(graph_edges(self._graph))
         lanes = [Lane(damping=self._damping)]
-        flow = RankFlow(graph.sources, graph.edges.pinned(), lanes, keep=["page"])
+        flow = RankFlow(graph.sources, graph.pin_for_ranking(), lanes, keep=["page"])
         ranks = graph.sources.join(self._ranks(), "page")
         for iteration in missing:
             self._progress.publish(flow.step(ranks), iteration)

@@ -32,7 +32,8 @@ def ingest_dump(spark: SparkSession, inputs: Paths, lines: str, numbered: bool =
 def validate_dump(spark: SparkSession, lines: str, review: str) -> DataFrame:
     """Set out the lines that ranking would misread, with their text and defects, for review."""
     require_absent(spark, review)
-    return write_table(defective_lines(WIKI_LINES.read(spark, lines)), review)
+    corpus = WIKI_LINES.read(spark, lines, require=["line_id", "line"])
+    return write_table(defective_lines(corpus), review)
 
 
 @scratch_scope()

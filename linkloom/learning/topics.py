@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.indexing import index_graph
-from linkloom.operators.rank_variants import personalized_ranks
+from linkloom.operators.seeded_ranking import personalized_ranks
 from linkloom.plans.scratch import materialize, scoped
 
 SPREAD_ITERATIONS = 5

@@ -86,6 +86,7 @@ def _move_nodes(arcs: Arcs, total: int) -> DataFrame:
             .groupBy("id", "volume", "community", "size")
             .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
         )
+        # Joining a community is worth a node's links into it, less those that chance would give it.
         others = F.col("size") - F.col("is_own") * F.col("volume")
         fit = F.col("weight") - F.col("volume") * (others / total)
         best = F.max_by("community", F.struct(fit, "is_own", F.xxhash64("id", "community")))

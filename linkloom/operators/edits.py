@@ -13,7 +13,7 @@ from linkloom.functions.markup import link_targets, named_targets
 from linkloom.operators.link_graph import adjacency
 from linkloom.operators.parsing import page_links, parse_corpus
 from linkloom.plans.scratch import materialize, materialize_counted
-from linkloom.plans.skew import skew_join
+from linkloom.plans.skew import distinguish, skew_join
 
 # A graph that takes edits. It remembers each page's last edit, and keeps removed pages as rows
 # with null outlinks, so that a repeated or older edit can be recognised and changes nothing.
@@ -38,7 +38,7 @@ def last_edits(edits: DataFrame) -> DataFrame:
 
 def current_pages(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     """Parsed lines after the ``latest`` edits: an edit replaces, or deletes, all lines of its page."""
-    unedited = skew_join(parsed, latest.select("page"), "page", "anti")
+    unedited = skew_join(parsed, latest.select("page"), "page", "anti").select("page", "targets")
     return unedited.unionByName(latest.where(~F.col("is_delete")).select("page", "targets"))
 
 
@@ -80,7 +80,7 @@ def live_pages(graph: DataFrame) -> DataFrame:
 def links_to_deleted_pages(corpus: DataFrame, edits: DataFrame) -> DataFrame:
     """``(src, dst, links, deleted_at)`` for the current links whose target has been deleted."""
     latest = materialize(last_edits(edits))
-    links = page_links(current_pages(materialize(parse_corpus(corpus)), latest))
+    links = page_links(current_pages(materialize(distinguish(parse_corpus(corpus))), latest))
     deleted = latest.where("is_delete").select(
         F.col("page").alias("dst"), F.col("edited_at").alias("deleted_at")
     )

@@ -13,10 +13,14 @@ from linkloom.operators.degrees import edge_ends
 from linkloom.operators.link_graph import count_pairs, link_edges
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.scratch import materialize, measure
+from linkloom.plans.skew import PinnedTable
 
 # Hashed ids lie between 2**HASH_BITS and twice that. The ids below are kept for colliding names.
 HASH_BITS = 62
 
+# Removing the edges into sinks costs about two iterations, which pays from this share of them on.
+_SINK_SHARE_WORTH_A_JOIN = 0.25
+
 
 @dataclass(frozen=True)
 class IndexedGraph:
@@ -24,11 +28,13 @@ class IndexedGraph:
 
     ``pages`` has ``id, page, out_weight, in_weight`` for every name, and ``edges`` has one
     ``src, dst, weight`` row per distinct link. Unless weights were given, they count edges.
+    ``sink_share`` is the part of all edges that leads to pages without outgoing edges.
     """
 
     pages: DataFrame
     page_count: int
     edges: Arcs
+    sink_share: float = 0.0
 
     @property
     def even_share(self) -> float:
@@ -51,6 +57,12 @@ class IndexedGraph:
         rows = self.edges.rows.where(F.col("src") != F.col("dst"))
         return self.edges.with_rows(rows.select("src", "dst"))
 
+    def pin_for_ranking(self) -> PinnedTable:
+        """Cache the edges for a ranking. Those into sinks change no rank, so they go if they are many."""
+        if self.sink_share < _SINK_SHARE_WORTH_A_JOIN:
+            return self.edges.pinned()
+        return self.edges.with_rows(materialize(self.edges.join("dst", self.sources, "semi"))).pinned()
+
     def neighbour_pairs(self) -> Arcs:
         """One arc, with ``src < dst``, per two different pages that a link joins either way."""
         low, high = F.least("src", "dst"), F.greatest("src", "dst")
@@ -91,7 +103,7 @@ def index_graph(
     ends = edge_ends(weighted)
     if other_names is not None:
         ends = ends.unionByName(other_names.select("page"), allowMissingColumns=True)
-    outgoing = F.col("outgoing")
+    outgoing, is_sink = F.col("outgoing"), F.col("out_weight") == 0
     pages, sizes = measure(
         ends.groupBy("page")
         .agg(
@@ -102,13 +114,15 @@ def index_graph(
         .withColumn("id", _hashed_id("page")),
         pages=F.count("*"),
         max_degree=F.max("degree"),
+        sink_share=F.try_divide(2 * F.sum(F.when(is_sink, F.col("degree"))), F.sum("degree")),
     )
     spare_ids = _spare_ids(pages)
     if spare_ids is not None:
         pages = materialize(_encode(pages.withColumn("id", F.col("page")), "id", spare_ids))
     encoded = _encode(_encode(weighted, "src", spare_ids), "dst", spare_ids)
     pairs = encoded.groupBy("src", "dst", *by).agg(F.sum("weight").alias("weight"))
-    return IndexedGraph(pages.drop("degree"), sizes["pages"], Arcs.stored(pairs, sizes["max_degree"]))
+    arcs = Arcs.stored(pairs, sizes["max_degree"])
+    return IndexedGraph(pages.drop("degree"), sizes["pages"], arcs, sizes["sink_share"] or 0.0)
 
 
 def index_corpus(parsed: DataFrame) -> IndexedGraph:

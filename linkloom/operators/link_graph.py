@@ -44,7 +44,7 @@ def adjacency(parsed: DataFrame) -> DataFrame:
 
     This is an export format, in which a page's links have to fit one row. Ranking never builds it.
     """
-    targets = F.flatten(F.collect_list("targets"))
+    targets = F.flatten(F.collect_list(F.when(F.size("targets") > 0, F.col("targets"))))
     return (
         parsed.groupBy("page")
         .agg(targets.alias("targets"))

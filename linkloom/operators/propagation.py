@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,15 @@ class Lane:
         return damp(F.col(self.rank), self.damping, teleport).alias(self.rank)
 
 
+def rows_per_lane(ranks: DataFrame, label: str, lanes: Mapping[Any, Lane], keep: str) -> DataFrame:
+    """Turn a column per lane into rows of ``(keep, label, rank)``."""
+    entries = [
+        F.struct(F.lit(value).alias(label), F.col(lane.rank).alias("rank"))
+        for value, lane in lanes.items()
+    ]
+    return ranks.select(keep, F.inline(F.array(*entries)))
+
+
 class EdgeSum:
     """Sums columns of values at the targets of edges, each times its weight column, if any."""
 

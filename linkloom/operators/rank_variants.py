@@ -1,35 +1,23 @@
-"""Rankings that change the graph, the base rank or the formula of the standard one."""
+"""Rankings that change the graph or the formula of the standard one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import named_targets
 from linkloom.functions.names import canonical_name
 from linkloom.functions.ranks import DAMPING, ITERATIONS
-from linkloom.functions.times import utc_month
-from linkloom.operators.degrees import edge_ends
-from linkloom.operators.indexing import IndexedGraph, index_graph
+from linkloom.operators.indexing import index_graph
 from linkloom.operators.parsing import page_links, parse_corpus
-from linkloom.operators.propagation import ITERATIONS_PER_CUT, MAX_LANES, EdgeSum, Lane, RankFlow
+from linkloom.operators.propagation import EdgeSum, Lane, RankFlow, rows_per_lane
 from linkloom.operators.ranking import pagerank
-from linkloom.plans.ordering import value_batches
-from linkloom.plans.scratch import LoopState, cached, materialize, materialize_counted, measure, scoped
-from linkloom.plans.skew import skew_join
-from linkloom.sources.tables import empty_table
+from linkloom.plans.scratch import LoopState, cached, materialize, measure, scoped
 
-
-def _one_row_per_lane(ranks: DataFrame, label: str, lanes: dict[object, Lane], keep: str) -> DataFrame:
-    """Turn a column per lane into rows of ``(keep, label, rank)``."""
-    entries = [
-        F.struct(F.lit(value).alias(label), F.col(lane.rank).alias("rank"))
-        for value, lane in lanes.items()
-    ]
-    return ranks.select(keep, F.inline(F.array(*entries)))
+# An iteration of hubs and authorities crosses the edges twice, so its lineage is cut more often.
+_HUB_ITERATIONS_PER_CUT = 2
 
 
 def rank_by_follows(
@@ -40,6 +28,7 @@ def rank_by_follows(
     return pagerank(edges, None, iterations, damping, weight=weight)
 
 
+@scoped
 def rank_canonical_links(
     corpus: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
@@ -64,148 +53,13 @@ def damping_sweep(
     """``(damping_percent, page, rank)``: one ranking per damping factor, computed together."""
     graph = index_graph(edges)
     lanes = {percent: Lane(f"rank_{percent}", percent / 100) for percent in percents}
-    flow = RankFlow(graph.sources, graph.edges.pinned(), lanes.values())
+    flow = RankFlow(graph.sources, graph.pin_for_ranking(), lanes.values())
     starts = {lane.rank: F.lit(graph.even_share) for lane in lanes.values()}
     ranks = flow.run(graph.sources.withColumns(starts), iterations).join(graph.names, "id")
-    rows = _one_row_per_lane(ranks, "damping_percent", lanes, keep="page")
+    rows = rows_per_lane(ranks, "damping_percent", lanes, keep="page")
     return rows.select("damping_percent", "page", "rank")
 
 
-def personalized_ranks(
-    graph: IndexedGraph, seeds: DataFrame, iterations: int, damping: float
-) -> DataFrame:
-    """``(id, topic, rank)`` above zero, for rank that enters only at ``(id, topic, mass)`` seeds."""
-    ranks = empty_table(seeds.sparkSession, "id BIGINT, topic STRING, rank DOUBLE")
-    for topics in value_batches(seeds, "topic", MAX_LANES):
-        ranks = ranks.unionByName(_rank_topics(graph, seeds, topics, iterations, damping))
-    return ranks
-
-
-@scoped
-def _rank_topics(
-    graph: IndexedGraph, seeds: DataFrame, topics: list[str], iterations: int, damping: float
-) -> DataFrame:
-    lanes = {topic: Lane(f"rank_{n}", damping, f"mass_{n}") for n, topic in enumerate(topics)}
-    masses = [
-        F.sum(F.when(F.col("topic") == topic, F.col("mass"))).alias(lane.teleport)
-        for topic, lane in lanes.items()
-    ]
-    pages = graph.sources.join(seeds.groupBy("id").agg(*masses), "id", "left").fillna(
-        0.0, [lane.teleport for lane in lanes.values()]
-    )
-    flow = RankFlow(pages, graph.edges.pinned(), lanes.values())
-    starts = {lane.rank: F.col(lane.teleport) for lane in lanes.values()}
-    ranks = flow.run(pages.withColumns(starts), iterations)
-    return _one_row_per_lane(ranks, "topic", lanes, keep="id").where(F.col("rank") > 0)
-
-
-@scoped
-def rank_by_topic(
-    edges: DataFrame, topic_pages: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """``(topic, page, rank)``, with rank flowing out from each topic's entry pages.
-
-    This is topic-sensitive ranking (Haveliwala 2002). Pages that a topic never reaches get no row.
-    """
-    graph = index_graph(edges)
-    listed = topic_pages.select("topic", "page").dropna().distinct()
-    entries, entry_count = materialize_counted(
-        listed.join(graph.sources, "page").select("id", "topic")
-    )
-    masses = entries.groupBy("topic").agg((1.0 / F.count("*")).alias("mass"))
-    seeds = materialize(skew_join(entries, masses, "topic", key_rows=entry_count))
-    ranks = personalized_ranks(graph, seeds, iterations, damping)
-    return ranks.join(graph.names, "id").select("topic", "page", "rank")
-
-
-def trusted_pages(topic_pages: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The listed entry pages, and the pages whose latest decided verdict is that they aren't spam."""
-    latest_verdict = F.max_by("is_spam", F.struct("reviewed_at", "review_id"))
-    cleared = (
-        reviews.where(F.col("is_spam").isNotNull())
-        .groupBy("page")
-        .agg(latest_verdict.alias("is_spam"))
-        .where(~F.col("is_spam"))
-    )
-    return cleared.select("page").union(topic_pages.select("page"))
-
-
-@scoped
-def trusted_rank_share(
-    edges: DataFrame, trusted: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """``(page, rank, trusted_rank, trusted_share)``: how much rank stems from trusted pages.
-
-    A high rank with a low share is the mark of a link farm (Gyöngyi et al. 2006).
-    """
-    graph = index_graph(edges)
-    marks = trusted.select("page").distinct().withColumn("trust", F.lit(1.0))
-    pages = materialize(graph.sources.join(marks, "page", "left").fillna({"trust": 0.0}))
-    lanes = [Lane("rank", damping), Lane("trusted_rank", damping, teleport="trust")]
-    start = F.lit(graph.even_share)
-    first = pages.withColumns({"rank": start, "trusted_rank": start * F.col("trust")})
-    ranks = RankFlow(pages, graph.edges.pinned(), lanes).run(first, iterations)
-    share = F.try_divide("trusted_rank", "rank").alias("trusted_share")
-    return ranks.join(graph.names, "id").select("page", "rank", "trusted_rank", share)
-
-
-@scoped
-def monthly_ranks(
-    edges: DataFrame,
-    months: Sequence[date] | None = None,
-    iterations: int = ITERATIONS,
-    damping: float = DAMPING,
-) -> DataFrame:
-    """``(month_start, page, rank)``: for each UTC month with new edges, rank all edges seen so far.
-
-    ``months`` picks some of those months by their first days. Edges without ``seen_at`` are ignored.
-    """
-    dated = edges.where(F.col("seen_at").isNotNull())
-    graph = index_graph(dated.withColumn("month", utc_month(F.col("seen_at"))), by=["month"])
-    wanted = graph.edges.rows
-    if months is not None:
-        wanted = wanted.where(F.col("month").isin(list(months)))
-    ranks = empty_table(edges.sparkSession, "page STRING, month_start DATE, rank DOUBLE")
-    for batch in value_batches(wanted, "month", MAX_LANES):
-        ranks = ranks.unionByName(_rank_months(graph, batch, iterations, damping))
-    return ranks.select("month_start", "page", "rank")
-
-
-@scoped
-def _rank_months(
-    graph: IndexedGraph, months: list[date], iterations: int, damping: float
-) -> DataFrame:
-    """The months share one edge table, in which a link has a weight for each of them."""
-    lanes = {
-        month: Lane(f"rank_{n}", damping, weight=f"weight_{n}", out_weight=f"out_weight_{n}")
-        for n, month in enumerate(months)
-    }
-
-    def weight_by(month: date, counts: Column) -> Column:
-        return F.sum(F.when(counts & (F.col("month") <= month), F.col("weight")))
-
-    edges = graph.edges.rows.groupBy("src", "dst").agg(
-        *(weight_by(month, F.lit(True)).alias(lane.weight) for month, lane in lanes.items())
-    )
-    out_weights = [
-        weight_by(month, F.col("outgoing")).alias(lane.out_weight) for month, lane in lanes.items()
-    ]
-    pages, known_names = measure(
-        edge_ends(graph.edges.rows)
-        .groupBy(F.col("page").alias("id"))
-        .agg(F.min("month").alias("since"), *out_weights),
-        **{lane.rank: F.count_if(F.col("since") <= month) for month, lane in lanes.items()},
-    )
-    first = pages.withColumns({rank: F.lit(1.0 / names) for rank, names in known_names.items()})
-    links = graph.edges.with_rows(edges).pinned()
-    ranks = RankFlow(pages, links, lanes.values()).run(first, iterations)
-    where_linking = {
-        lane.rank: F.when(F.col(lane.out_weight) > 0, F.col(lane.rank)) for lane in lanes.values()
-    }
-    named = ranks.withColumns(where_linking).join(graph.names, "id")
-    return _one_row_per_lane(named, "month_start", lanes, keep="page").dropna(subset="rank")
-
-
 @scoped
 def normalized_ranks(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
@@ -248,7 +102,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
     hubs = graph.sources.select("id", F.lit(1.0).alias("score"))
     for remaining in reversed(range(iterations)):
         authorities = forward(hubs)
-        if remaining % (ITERATIONS_PER_CUT // 2) == 0:
+        if remaining % _HUB_ITERATIONS_PER_CUT == 0:
             authorities = scaled(authorities)
         hubs = backward(authorities)
     return (

@@ -50,7 +50,7 @@ def _rank_indexed(
     if ranks is not None:
         pages = pages.join(ranks.select("page", "rank"), "page", "left")
         first = F.coalesce("rank", first)
-    flow = RankFlow(graph.sources, graph.edges.pinned(), [Lane(damping=damping)])
+    flow = RankFlow(graph.sources, graph.pin_for_ranking(), [Lane(damping=damping)])
     final = flow.run(pages.withColumn("rank", first), iterations)
     return graph.sources.join(final.select("id", "rank"), "id")
 
@@ -109,7 +109,7 @@ def settled_ranks(
     ``tolerance`` times that yardstick, no page is further than ``tolerance`` from its fixed point.
     """
     graph = index_graph(edges)
-    links, lanes = graph.edges.pinned(), [Lane("rank", damping), Lane("yardstick", damping)]
+    links, lanes = graph.pin_for_ranking(), [Lane("rank", damping), Lane("yardstick", damping)]
     first = graph.sources.withColumns({"rank": F.lit(1.0), "yardstick": F.lit(0.0)})
     first_block = RankFlow(graph.sources, links, lanes).run(first, ITERATIONS_PER_CUT)
     state, flow = LoopState(materialize(first_block)), RankFlow(graph.sources, links, lanes[:1])
@@ -134,7 +134,7 @@ def trace_ranking(
 ) -> DataFrame:
     """One row per iteration, from 0: the total and top rank, how much moved, and how much leaks."""
     graph = index_corpus(parse_corpus(corpus))
-    flow = RankFlow(graph.sources, graph.edges.pinned(), [Lane(damping=damping)])
+    flow = RankFlow(graph.sources, graph.pin_for_ranking(), [Lane(damping=damping)])
     history = [graph.sources.select("id", "out_weight", F.lit(graph.even_share).alias("rank"))]
     for _ in range(iterations):
         history.append(materialize(flow.step(history[-1])))

@@ -65,6 +65,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     )
 
 
+@scoped
 def resolve_redirects(corpus: DataFrame) -> DataFrame:
     """``(page, final_page, hops, status)`` per redirect; the status is ok, broken or loop."""
     titles, title_count = materialize_counted(_last_lines(_parse_with_redirects(corpus)))
@@ -76,6 +77,7 @@ def resolve_redirects(corpus: DataFrame) -> DataFrame:
     return resolved.select("page", "final_page", "hops", status.alias("status"))
 
 
+@scoped
 def rank_through_redirects(
     corpus: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from linkloom.functions.ranks import rank_order
 from linkloom.operators.parsing import page_titles
 from linkloom.plans.ordering import number_within, top_per_group
 from linkloom.plans.scratch import materialize, materialize_counted
-from linkloom.plans.skew import skew_join
+from linkloom.plans.skew import distinguish, skew_join
 
 
 def best_pages_per(entries: DataFrame, key: str, count: int) -> DataFrame:
@@ -64,8 +64,13 @@ def ranked_word_index(corpus: DataFrame, ranks: DataFrame, count: int = 10) -> D
     """``(word, position, page, rank, pages)``: the best ranked pages whose text holds each word."""
     line_words = words(tag_value(F.col("line"), "text"))
     lines, line_count = materialize_counted(
-        page_titles(corpus).select("page", line_words.alias("words"))
+        distinguish(page_titles(corpus).select("page", line_words.alias("words")))
     )
-    ranked_lines = skew_join(lines, ranks.select("page", "rank"), "page", key_rows=line_count)
-    entries = ranked_lines.select(F.explode("words").alias("word"), "page", "rank").distinct()
-    return best_pages_per(materialize(entries), "word", count)
+    pages = lines.groupBy("page").agg((F.count("*") > 1).alias("has_more_lines"))
+    pages = pages.join(ranks.select("page", "rank"), "page")
+    entries = materialize(skew_join(lines, pages, "page", key_rows=line_count)).select(
+        F.explode("words").alias("word"), "page", "rank", "has_more_lines"
+    )
+    # A line's words are distinct, so only the few pages with several lines need a shuffle for it.
+    merged = materialize(entries.where("has_more_lines").distinct())
+    return best_pages_per(entries.where("NOT has_more_lines").unionByName(merged), "word", count)

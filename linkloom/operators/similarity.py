@@ -155,32 +155,40 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .select("element", "id", "size", (F.col("size") - F.col("position") + 1).alias("left"))
     )
 
-    def suffices(overlap: Column, union: Column) -> Column:
-        return overlap * needed.denominator >= union * needed.numerator
+    elements, overlap, together = placed.select("id", "element"), F.col("count"), F.col("together")
+    return (
+        tiled_join(elements.toDF("small", "element"), _propose_similar(placed, needed), "small")
+        .join(elements.toDF("large", "element"), ["large", "element"], "semi")
+        .groupBy("small", "large", "together")
+        .count()
+        .where(_suffices(overlap, together - overlap, needed))
+        .select("small", "large", (overlap / (together - overlap)).alias("jaccard"))
+    )
+
 
-    # Two sets overlap in at most the elements that are left from their first common one.
+def _propose_similar(placed: DataFrame, needed: Fraction) -> DataFrame:
+    """``(small, large, together)`` for the sets that meet early enough, with their summed sizes.
+
+    Two sets overlap in at most the elements that are ``left`` from their first common one on.
+    """
     left, size = F.col("left"), F.col("size")
-    as_small = placed.where(suffices(left, 2 * size - left))
-    as_large = placed.where(suffices(left, size))
-    at_most, together = F.least("small_left", "large_left"), F.col("together")
-    candidates = materialize(
+    as_small = placed.where(_suffices(left, 2 * size - left, needed))
+    as_large = placed.where(_suffices(left, size, needed))
+    at_most = F.least("small_left", "large_left")
+    together = F.col("small_size") + F.col("large_size")
+    return materialize(
         tiled_join(
             as_large.toDF("element", "large", "large_size", "large_left"),
             as_small.toDF("element", "small", "small_size", "small_left"),
             "element",
         )
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
-        .withColumn("together", F.col("small_size") + F.col("large_size"))
-        .where(suffices(at_most, together - at_most))
-        .select("small", "large", "together")
+        .where(_suffices(at_most, together - at_most, needed))
+        .select("small", "large", together.alias("together"))
         .distinct()
     )
-    elements, overlap = placed.select("id", "element"), F.col("count")
-    return (
-        tiled_join(elements.toDF("small", "element"), candidates, "small")
-        .join(elements.toDF("large", "element"), ["large", "element"], "semi")
-        .groupBy("small", "large", "together")
-        .count()
-        .where(suffices(overlap, together - overlap))
-        .select("small", "large", (overlap / (together - overlap)).alias("jaccard"))
-    )
+
+
+def _suffices(overlap: Column, union: Column, needed: Fraction) -> Column:
+    """Compared in integers, so that a pair right at the threshold counts."""
+    return overlap * needed.denominator >= union * needed.numerator

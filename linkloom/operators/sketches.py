@@ -19,6 +19,7 @@ SUPPORTERS_PRECISION = 9
 # A sketch of supporters weighs about as much as this many plain rows.
 _ROWS_PER_SKETCH = 16
 
+# The task that merges sketches last receives at most this many.
 _MERGE_GROUPS = 256
 
 
@@ -64,7 +65,8 @@ def graph_size(edges: DataFrame) -> DataFrame:
 def rank_quantiles(ranks: DataFrame, per_milles: Sequence[int], accuracy: int = 20_000) -> DataFrame:
     """``(per_mille, rank)``: ranks whose place is off by at most one in ``accuracy`` of all pages."""
     fractions = [per_mille / 1000 for per_mille in per_milles]
-    found = ranks.agg(F.percentile_approx("rank", fractions, accuracy).alias("rank"))
+    thresholds = F.percentile_approx("rank", fractions, accuracy)
+    found = ranks.coalesce(_MERGE_GROUPS).agg(thresholds.alias("rank"))
     labelled = found.withColumn("per_mille", F.lit(list(per_milles)))
     return labelled.select(F.inline(F.arrays_zip("per_mille", "rank")))
 

@@ -51,6 +51,7 @@ def number_within(
         return rows.withColumn("position", in_window)
     large, ordinary = hot.separate(rows)
     numbered = number_rows(large, [group, *order])
+    # One row per hot group, so at most MAX_HOT_KEYS.
     starts = numbered.groupBy(group).agg(F.min("position").alias("_start"))
     restarted = numbered.join(F.broadcast(starts), group).select(
         *rows.columns, (F.col("position") - F.col("_start") + 1).alias("position")

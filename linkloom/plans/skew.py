@@ -124,13 +124,18 @@ class HotKeys:
         return marked.where(is_hot).select(rows.columns), marked.where(~is_hot).select(rows.columns)
 
 
+def distinguish(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, so that identical rows can go to different slices once they are stored."""
+    return rows.withColumn("copy_no", F.monotonically_increasing_id())
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner", key_rows: int | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be hot, with a lookup table.
 
     ``rows`` is read twice, so materialize it if it is costly. Identical rows stay in one slice;
-    aggregate copies first.
+    aggregate or :func:`distinguish` them first.
     """
     return HotKeys(rows, on, key_rows).join(rows, lookup, how)
 

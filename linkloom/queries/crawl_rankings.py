@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.ranking import backfill_history
-from linkloom.operators import rank_variants
+from linkloom.operators import rank_variants, seeded_ranking
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
 from linkloom.sources.graphs import load_edges
@@ -74,7 +74,7 @@ WEIGHTED_RANKS_SQL = sql.statement(
 
 def rank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranking per topic, with rank flowing out from the topic's entry pages."""
-    return rank_variants.rank_by_topic(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
+    return seeded_ranking.rank_by_topic(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
 
 
 TOPIC_RANKS_SQL = sql.statement(
@@ -100,10 +100,10 @@ TOPIC_RANKS_SQL = sql.statement(
 
 def trusted_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each page's rank that stems from listed or cleared pages."""
-    trusted = rank_variants.trusted_pages(
+    trusted = seeded_ranking.trusted_pages(
         TOPIC_PAGES.load(spark, data_dir), PAGE_REVIEWS.load(spark, data_dir)
     )
-    return rank_variants.trusted_rank_share(load_edges(spark, data_dir), trusted)
+    return seeded_ranking.trusted_rank_share(load_edges(spark, data_dir), trusted)
 
 
 TRUSTED_SHARES_SQL = sql.statement(

@@ -44,7 +44,7 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """Load a link table's rows that have both ``src`` and ``dst``. Other columns are optional."""
-    links = CRAWL_LINKS.read(spark, path)
+    links = CRAWL_LINKS.read(spark, path, require=["src", "dst"])
     return links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 

@@ -30,7 +30,10 @@ class Table:
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, require: Sequence[str] = ()) -> DataFrame:
+        """Read the table. A column that the files lack is null, unless it is required."""
+        if require and (missing := set(require) - set(spark.read.parquet(path).columns)):
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         rows = spark.read.schema(self.schema).parquet(path)
         if self.spread_by and filesystem.is_file_within(spark, path, _ONE_ROW_GROUP_BYTES):
             return rows.repartition(spark.sparkContext.defaultParallelism, self.spread_by)

@@ -11,7 +11,7 @@ from linkloom.operators.parsing import parse_corpus
 from linkloom.operators.ranking import rank_parsed
 from linkloom.plans.ordering import number_within
 from linkloom.plans.scratch import materialize, materialize_counted
-from linkloom.plans.skew import skew_join
+from linkloom.plans.skew import distinguish, skew_join
 from linkloom.sources.rankings import RANKS_SCHEMA
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.job import StreamJob
@@ -26,9 +26,10 @@ def _distinct_targets(column: str) -> Column:
 
 def _parsed_once(corpus: DataFrame, folder: str) -> DataFrame:
     """The parsed dump, kept in a job's folder so that no batch or restart reads the text again."""
-    stored = VersionedTable(corpus.sparkSession, f"{folder}/dump", "page STRING, targets ARRAY<STRING>")
+    schema = "page STRING, targets ARRAY<STRING>, copy_no BIGINT"
+    stored = VersionedTable(corpus.sparkSession, f"{folder}/dump", schema)
     if stored.latest() is None:
-        stored.publish(parse_corpus(corpus))
+        stored.publish(distinguish(parse_corpus(corpus)))
     return stored.read()
 
 

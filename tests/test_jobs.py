@@ -250,3 +250,9 @@ def test_any_query_runs_by_name(spark, odd_dir, scratch, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(odd_tables.GRAPH)
     assert list(scratch.iterdir()) == []
     assert run("run-query", "no_such_query", odd_dir, tmp_path / "other") == 1
+
+
+def test_a_link_table_with_other_column_names_is_refused(spark, tmp_path):
+    table(spark, EDGES, "source STRING, dst STRING").write.parquet(str(tmp_path / "links"))
+    with pytest.raises(ValueError, match="src"):
+        ranking.rank_links(spark, str(tmp_path / "links"), str(tmp_path / "ranks"))

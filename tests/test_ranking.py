@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators import indexing, rank_steps, rank_variants, ranking
+from linkloom.operators import indexing, rank_history, rank_steps, ranking
 from linkloom.operators.link_graph import build_link_graph
 from linkloom.queries import sql_parts as sql
 from linkloom.queries.dump_rankings import rank_until_converged
@@ -122,7 +122,7 @@ def test_more_months_than_travel_together(spark):
     months = [date(2023 + number // 12, number % 12 + 1, 1) for number in range(len(edges))]
     seen = [(*edge, at(2, month=m.month).replace(year=m.year)) for edge, m in zip(edges, months)]
     links = table(spark, seen, "src STRING, dst STRING, seen_at TIMESTAMP")
-    found = {row[:2]: row[2] for row in rows_of(rank_variants.monthly_ranks(links, iterations=3))}
+    found = {row[:2]: row[2] for row in rows_of(rank_history.monthly_ranks(links, iterations=3))}
     expected = {
         (month, name): rank
         for known, month in enumerate(months, 1)

@@ -18,6 +18,12 @@ TANGLE = [
     *[("\U0001f33f", "Ａ"), ("Ａ", "\U0001f33f"), ("side", "leaf0"), ("", ""), ("x", "y")],
 ]
 
+ISLANDS = [
+    (f"{seed}/{src}", f"{seed}/{dst}")
+    for seed in range(150)
+    for src, dst in random_edges(seed, pages=4 + seed % 17, edges=5 + seed // 4)
+]
+
 EXACT = [
     (components.weak_components, structure.weak_components, brute_force.weak_components),
     (components.strong_components, structure.strong_components, brute_force.strong_components),
@@ -41,9 +47,8 @@ def test_on_a_tangle_with_hot_keys(spark, hot_keys, operator, query, expected):
 
 
 @exact
-def test_on_a_sparse_random_graph(spark, operator, query, expected):
-    edges = random_edges(seed=3, pages=60, edges=75)
-    assert keyed(operator(edges_of(spark, edges))) == expected(edges)
+def test_on_many_random_islands(spark, operator, query, expected):
+    assert keyed(operator(edges_of(spark, ISLANDS))) == expected(ISLANDS)
 
 
 @exact
