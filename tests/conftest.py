@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,3 +60,25 @@ def hot_keys(spark: SparkSession) -> Iterator[None]:
     with setting(spark, SLICE_ROWS_SETTING, "3"):
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             yield
+
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable], Any]:
+    """Call a function with this test case's parameters, and meanwhile with those of its siblings.
+
+    Jobs on small tables leave most cores idle, so running all the
+    cases of a test in threads is several times faster. Each case still passes or fails by itself.
+    """
+
+    def run(function: Callable) -> Any:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(function, **case.callspec.params)
+        return request.node.stash[_OUTCOME].result()
+
+    return run

@@ -1,5 +1,7 @@
 """Graph structure against brute force."""
 
+from functools import partial
+
 import pytest
 
 from linkloom.operators import categories, cohesion, communities, components, dead_ends, reachability
@@ -24,37 +26,53 @@ ISLANDS = [
     for src, dst in random_edges(seed, pages=4 + seed % 17, edges=5 + seed // 4)
 ]
 
-EXACT = [
-    (components.weak_components, structure.weak_components, brute_force.weak_components),
-    (components.strong_components, structure.strong_components, brute_force.strong_components),
-    (components.bow_tie_regions, structure.bow_tie_regions, brute_force.bow_tie),
-    (dead_ends.prune_dead_ends, structure.prune_dead_ends, brute_force.dead_ends),
-    (cohesion.core_numbers, structure.core_numbers, brute_force.core_numbers),
+# A long way into a long cycle, a long way out of it, and a long paged list that links both ways.
+LONG_WAYS = [
+    *[*chain("in", 150), ("in150", "ring0"), *chain("ring", 200), ("ring200", "ring0")],
+    *[("ring90", "out0"), *chain("out", 250), ("out3", "out120"), ("out40", "leaf")],
+    *[*chain("list", 180), *brute_force.flipped(chain("list", 180)), ("list0", "out200")],
 ]
-exact = pytest.mark.parametrize(
-    ("operator", "query", "expected"), EXACT, ids=[case[0].__name__ for case in EXACT]
-)
 
+GRAPHS = {
+    "many random islands": ISLANDS,
+    "paths hundreds of links long": LONG_WAYS,
+    "self-links only": [("b", "b"), ("b", "b"), ("a", "a")],
+}
 
-@exact
-def test_on_the_sample_crawl(spark, small_dir, operator, query, expected):
-    assert keyed(query(spark, small_dir)) == expected(stored_edges(small_dir))
+# An algorithm as an operator, as a query and by brute force.
+ALGORITHMS = {
+    "weak": (components.weak_components, structure.weak_components, brute_force.weak_components),
+    "strong": (components.strong_components, structure.strong_components, brute_force.strong_components),
+    "bow tie": (components.bow_tie_regions, structure.bow_tie_regions, brute_force.bow_tie),
+    "dead ends": (dead_ends.prune_dead_ends, structure.prune_dead_ends, brute_force.dead_ends),
+    "cores": (cohesion.core_numbers, structure.core_numbers, brute_force.core_numbers),
+}
 
 
-@exact
-def test_on_a_tangle_with_hot_keys(spark, hot_keys, operator, query, expected):
-    assert keyed(operator(edges_of(spark, TANGLE))) == expected(TANGLE)
+def check_operator(spark, edges, algorithm):
+    operator, _, expected = ALGORITHMS[algorithm]
+    assert keyed(operator(edges_of(spark, edges))) == expected(edges)
 
 
-@exact
-def test_on_many_random_islands(spark, operator, query, expected):
-    assert keyed(operator(edges_of(spark, ISLANDS))) == expected(ISLANDS)
+def check_query(spark, data_dir, algorithm):
+    _, query, expected = ALGORITHMS[algorithm]
+    assert keyed(query(spark, data_dir)) == expected(stored_edges(data_dir))
 
 
-@exact
-def test_on_self_links_only(spark, operator, query, expected):
-    edges = [("b", "b"), ("b", "b"), ("a", "a")]
-    assert keyed(operator(edges_of(spark, edges))) == expected(edges)
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_on_the_sample_crawl(spark, small_dir, side_by_side, algorithm):
+    side_by_side(partial(check_query, spark, small_dir))
+
+
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_on_a_tangle_with_hot_keys(spark, hot_keys, side_by_side, algorithm):
+    side_by_side(partial(check_operator, spark, TANGLE))
+
+
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+@pytest.mark.parametrize("graph", GRAPHS)
+def test_on_awkward_graphs(spark, side_by_side, graph, algorithm):
+    side_by_side(lambda graph, algorithm: check_operator(spark, GRAPHS[graph], algorithm))
 
 
 def test_link_depth_on_the_sample_crawl(spark, small_dir):
@@ -113,26 +131,6 @@ def test_communities_separate_two_cliques(spark, hot_keys):
     assert set(community.values()) == {"l0", "r0", "alone", "x"}
 
 
-# A long way into a long cycle, a long way out of it, and a long paged list that links both ways.
-LONG_WAYS = [
-    *[*chain("in", 150), ("in150", "ring0"), *chain("ring", 200), ("ring200", "ring0")],
-    *[("ring90", "out0"), *chain("out", 250), ("out3", "out120"), ("out40", "leaf")],
-    *[*chain("list", 180), *brute_force.flipped(chain("list", 180)), ("list0", "out200")],
-]
-
-
-@pytest.mark.parametrize(
-    ("operator", "expected"),
-    [
-        (components.weak_components, brute_force.weak_components),
-        (components.bow_tie_regions, brute_force.bow_tie),
-        (dead_ends.prune_dead_ends, brute_force.dead_ends),
-    ],
-)
-def test_on_paths_hundreds_of_links_long(spark, operator, expected):
-    assert keyed(operator(edges_of(spark, LONG_WAYS))) == expected(LONG_WAYS)
-
-
 def test_link_depth_has_no_limit(spark):
     entries = ["in0", "list180", "out7"]
     listed = table(spark, [(entry,) for entry in entries], "page STRING")
