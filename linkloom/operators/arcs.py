@@ -34,6 +34,10 @@ class Arcs:
         """The same arcs, or some of them, with other columns."""
         return replace(self, rows=rows)
 
+    def union(self, other: Arcs) -> Arcs:
+        rows = self.rows.unionByName(other.rows)
+        return Arcs(rows, self.count + other.count, self.max_degree + other.max_degree)
+
     def reversed(self) -> Arcs:
         return self.with_rows(self.rows.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 

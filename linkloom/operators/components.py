@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.arcs import Arcs, twin
 from linkloom.operators.degrees import plain_degrees
 from linkloom.operators.indexing import IndexedGraph, index_graph
-from linkloom.operators.reachability import least_ancestors, least_connected, search
+from linkloom.operators.reachability import SHALLOW_HOPS, least_arriving, least_connected, search
 from linkloom.plans.scratch import materialize, measure, scoped
 from linkloom.plans.skew import HotKeys, skew_join
 
@@ -98,7 +98,8 @@ def strong_labels(graph: IndexedGraph, marks: DataFrame | None = None) -> DataFr
         if not arcs.count:
             break
         seeds = _own_labels(plain_degrees(arcs.rows).withColumnRenamed("page", "id"))
-        marks = materialize(_marks(least_ancestors(arcs.with_reversed_twin(), _with_twins(seeds))))
+        labels = least_arriving(arcs.with_reversed_twin(), _with_twins(seeds), plain_hops=SHALLOW_HOPS // 2)
+        marks = materialize(_marks(labels))
         found = found.unionByName(marks.where(settled))
     labelled = graph.pages.join(found, "id", "left")
     return labelled.select("id", F.coalesce("above", "id").alias("label"))

@@ -9,7 +9,7 @@ from linkloom.operators.arcs import Arcs
 from linkloom.operators.components import strong_labels
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.operators.link_graph import count_pairs
-from linkloom.operators.reachability import search, spread_with_shortcuts
+from linkloom.operators.reachability import least_arriving, search
 from linkloom.plans.scratch import LoopState, materialize, scoped
 from linkloom.plans.skew import HotKeys
 
@@ -74,7 +74,7 @@ def _measure_heights(graph: IndexedGraph) -> DataFrame:
     staying = search(backwards, materialize(on_cycles))
     doomed = materialize(graph.pages.select("id").join(staying, "id", "anti"))
     among_doomed = Arcs.stored(backwards.join("dst", doomed, "semi"))
-    heights = spread_with_shortcuts(among_doomed, doomed.withColumn("label", F.lit(-1)), toll=-1)
+    heights = least_arriving(among_doomed, doomed.withColumn("label", F.lit(-1)), toll=-1)
     removed = heights.select("id", (-F.col("label")).cast("int").alias("removed_in"))
     kept = (
         graph.edges.join("dst", staying, "semi")

@@ -72,7 +72,7 @@ class IndexedGraph:
     def with_loops(self, arcs: Arcs) -> Arcs:
         """``(src, dst)`` arcs, and one from every page to itself."""
         loops = self.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-        return Arcs(arcs.rows.unionByName(loops), arcs.count + self.page_count, arcs.max_degree + 1)
+        return arcs.union(Arcs(loops, self.page_count, 1))
 
     def undirected(self) -> IndexedGraph:
         """The graph in which each page has one edge to each neighbour and one to itself."""
@@ -90,7 +90,7 @@ def index_graph(
     other_names: DataFrame | None = None,
     by: Sequence[str] = (),
 ) -> IndexedGraph:
-    """Index named edges.
+    """Index named edges. A row that lacks an end is no edge.
 
     ``other_names`` lists more pages, which need not be on any edge. Links that differ in the
     ``by`` columns stay apart.
@@ -99,7 +99,7 @@ def index_graph(
     checked, and names that share one get ids of their own: two pages are never confused.
     """
     weight = F.lit(1) if weight is None else weight
-    weighted = edges.select("src", "dst", *by, weight.alias("weight"))
+    weighted = edges.select("src", "dst", *by, weight.alias("weight")).dropna(subset=["src", "dst"])
     ends = edge_ends(weighted)
     if other_names is not None:
         ends = ends.unionByName(other_names.select("page"), allowMissingColumns=True)

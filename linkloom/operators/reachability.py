@@ -8,8 +8,6 @@ shortcuts, which cross a chain in a number of passes that grows with the logarit
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +22,11 @@ SHALLOW_HOPS = 16
 
 
 class _Spread:
-    """Labels on their way over ``(src, dst, toll)`` arcs, which add their toll to a label."""
+    """Labels on their way along arcs, each of which adds ``toll`` to a label."""
 
-    def __init__(self, arcs: Arcs, labels: DataFrame) -> None:
-        self._links = arcs.pinned()
+    def __init__(self, arcs: Arcs, labels: DataFrame, toll: int = 0) -> None:
+        self._arcs = arcs.with_rows(arcs.rows.select("src", "dst", F.lit(toll).cast("long").alias("toll")))
+        self._links = self._arcs.pinned()
         self._state = LoopState(labels.withColumn("former", F.lit(None).cast("long")))
         self._fell = ~F.col("label").eqNullSafe(F.col("former"))
         self.moving = True
@@ -42,9 +41,8 @@ class _Spread:
         return self._state.rows.where(self._fell)
 
     def hop(self, more_offers: DataFrame | None = None) -> None:
-        sent = self._links.join(self.frontier.select(F.col("id").alias("src"), "label"))
-        offer = F.col("label") + F.col("toll")
-        offers = sent.select(F.col("dst").alias("id"), offer.alias("offer"))
+        """One pass. ``more_offers`` are ``(id, offer)`` rows that arrive by some other way."""
+        offers = _offers(self._links.join(self.frontier.withColumnRenamed("id", "src")))
         if more_offers is not None:
             offers = offers.unionByName(more_offers)
         merged = (
@@ -54,16 +52,42 @@ class _Spread:
         )
         self.moving = self._state.advance(merged, fell=F.count_if(self._fell))["fell"] > 0
 
-    def run(self, max_hops: float = math.inf) -> DataFrame:
-        hops = 0
-        while self.moving and hops < max_hops:
-            self.hop()
-            hops += 1
-        return self.labels
+    def walk(self, max_hops: int) -> None:
+        """Plain passes, until the labels rest or there have been that many."""
+        for _ in range(max_hops):
+            if self.moving:
+                self.hop()
+
+    def leap(self) -> None:
+        """Passes until the labels rest, each with new shortcuts twice as long as the last.
+
+        A shortcut stands for a real path with its real toll, so it never changes the result.
+        """
+        longest, span = self._arcs, 1
+        shortcuts = Arcs(self._arcs.rows.limit(0), 0, 0)
+        while self.moving:
+            if longest.count and span < self._arcs.count:
+                longest, span = _doubled(longest), 2 * span
+                shortcuts = shortcuts.union(longest)
+            self.hop(_offers(shortcuts.join("src", self.frontier)))
+
+
+def _offers(crossings: DataFrame) -> DataFrame:
+    return crossings.select(F.col("dst").alias("id"), (F.col("label") + F.col("toll")).alias("offer"))
 
 
-def _tolled(arcs: Arcs, toll: int) -> Arcs:
-    return arcs.with_rows(arcs.rows.select("src", "dst", F.lit(toll).cast("long").alias("toll")))
+def _doubled(arcs: Arcs) -> Arcs:
+    """The paths of two edges through the ids that have no more such paths than edges."""
+    ways_in, ways_out = F.col("in_degree").cast("double"), F.col("out_degree")
+    thin = plain_degrees(arcs.rows).where(ways_in * ways_out <= ways_in + ways_out)
+    arriving = arcs.rows.withColumnsRenamed({"dst": "page", "toll": "first_toll"})
+    first_half = skew_join(arriving, thin, "page", "semi", arcs.max_degree)
+    return Arcs.stored(
+        tiled_join(first_half, arcs.rows.withColumnRenamed("src", "page"), "page", 2 * arcs.count)
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.min(F.col("first_toll") + F.col("toll")).alias("toll"))
+    )
 
 
 @scoped
@@ -74,67 +98,41 @@ def least_connected(arcs: Arcs, labels: DataFrame, id_count: int) -> DataFrame:
     an id whose label falls tells the id that the former label came from, and all that still bear
     that label follow it (Shiloach and Vishkin 1982).
     """
-    spread = _Spread(_tolled(arcs.both_ways(), 0), labels)
-    held = spread.run(SHALLOW_HOPS // 2)
+    spread = _Spread(arcs.both_ways(), labels)
+    spread.walk(SHALLOW_HOPS // 2)
     while spread.moving:
         told = spread.frontier.select(F.col("former").alias("id"), F.col("label").alias("offer"))
-        following = skew_join(held, held.toDF("label", "offer"), "label", key_rows=id_count)
+        following = skew_join(spread.labels, spread.labels.toDF("label", "offer"), "label", key_rows=id_count)
         spread.hop(told.unionByName(following.drop("label")))
-        held = spread.labels
-    return held
-
-
-@scoped
-def least_ancestors(arcs: Arcs, labels: DataFrame) -> DataFrame:
-    """``(id, label)``: the least of the given labels that reaches each id along the arcs."""
-    spread = _Spread(_tolled(arcs, 0), labels)
-    near = spread.run(SHALLOW_HOPS)
-    return spread_with_shortcuts(arcs, near) if spread.moving else near
+    return spread.labels
 
 
 @scoped
-def search(arcs: Arcs, seeds: DataFrame, toll: int = 0) -> DataFrame:
-    """``(id, label)`` for the ids that the seeds reach, breadth first.
+def least_arriving(arcs: Arcs, labels: DataFrame, toll: int = 0, plain_hops: int = 2) -> DataFrame:
+    """``(id, label)``: the least that any given label, plus ``toll`` per arc, comes to at each id.
 
-    A label grows by ``toll`` per edge. The seeds' labels must be equal or less than one toll
-    apart, so that the first label to reach an id is final.
+    The toll may be negative if the arcs form no cycle. Shortcuts start after ``plain_hops`` passes.
     """
-    spread = _Spread(_tolled(arcs, toll), seeds)
-    near = spread.run(SHALLOW_HOPS)
-    if not spread.moving:
-        return near
-    unexplored = Arcs.stored(arcs.join("dst", near, "anti"))
-    far = spread_with_shortcuts(unexplored, spread.frontier, toll)
-    return near.unionByName(far.join(spread.frontier, "id", "anti"))
+    spread = _Spread(arcs, labels, toll)
+    spread.walk(plain_hops)
+    spread.leap()
+    return spread.labels
 
 
 @scoped
-def spread_with_shortcuts(arcs: Arcs, seeds: DataFrame, toll: int = 0) -> DataFrame:
-    """``(id, label)``: the least that a seed's label plus ``toll`` per arc comes to at each id.
+def search(arcs: Arcs, seeds: DataFrame, toll: int = 0) -> DataFrame:
+    """Like :func:`least_arriving` for seed labels that are equal or less than one toll apart.
 
-    Shortcuts of 2, 4, 8, ... arcs are laid through the ids where that can't multiply the arcs.
-    Each stands for a real path with its real toll, so the result is the same as without them.
+    The first label to reach an id is then final, so a long search can leave behind the part of
+    the graph that it has covered.
     """
-    longest, span = _tolled(arcs, toll), 1
-    rows = longest.rows
-    while longest.count and span < arcs.count:
-        longest, span = _doubled(longest), 2 * span
-        rows = rows.unionByName(longest.rows)
-    return _Spread(Arcs.stored(rows), seeds).run()
-
-
-def _doubled(arcs: Arcs) -> Arcs:
-    """The paths of two edges through the ids that have no more such paths than edges."""
-    ways_in, ways_out = F.col("in_degree").cast("double"), F.col("out_degree")
-    thin = plain_degrees(arcs.rows).where(ways_in * ways_out <= ways_in + ways_out)
-    arriving = arcs.rows.withColumnsRenamed({"dst": "page", "toll": "first_toll"})
-    first_half = skew_join(arriving, thin, "page", "semi", arcs.max_degree)
-    return Arcs.stored(
-        tiled_join(first_half, arcs.rows.withColumnRenamed("src", "page"), "page")
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.min(F.col("first_toll") + F.col("toll")).alias("toll"))
-    )
+    spread = _Spread(arcs, seeds, toll)
+    spread.walk(SHALLOW_HOPS)
+    if not spread.moving:
+        return spread.labels
+    unexplored = Arcs.stored(arcs.join("dst", spread.labels, "anti"), arcs.max_degree)
+    far = least_arriving(unexplored, spread.frontier, toll)
+    return spread.labels.unionByName(far.join(spread.frontier, "id", "anti"))
 
 
 @scoped

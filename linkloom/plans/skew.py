@@ -140,12 +140,16 @@ def skew_join(
     return HotKeys(rows, on, key_rows).join(rows, lookup, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str, result_rows: int | None = None) -> DataFrame:
     """An inner join in which both sides may have many rows for a key. Both are read twice.
 
     The pairs of a large key are cut into tiles of about one slice, and the number of tasks
-    follows the size of the result rather than that of the inputs.
+    follows the size of the result rather than that of the inputs. A join that is known to give at
+    most a slice of ``result_rows`` needs neither.
     """
+    key, size = [on], slice_size(left.sparkSession)
+    if result_rows is not None and result_rows <= size:
+        return left.join(right, on)
     is_left = F.col("is_left")
     pairs = F.col("_rows").cast("double") * F.col("_columns")
     sizes, totals = measure(
@@ -156,7 +160,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
         work=F.sum(pairs + F.col("_rows") + F.col("_columns")),
         largest=F.max(pairs),
     )
-    key, size = [on], slice_size(left.sparkSession)
     if (totals["largest"] or 0) > size:
         cuts = {side: _slices(F.col(side), math.sqrt(size)) for side in ("_rows", "_columns")}
         largest = sizes.where(pairs > size).orderBy(pairs.desc(), "_key").limit(MAX_HOT_KEYS)

@@ -2,6 +2,8 @@
 
 import os
 import random
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom import cli
 from linkloom.queries import stages, streams
-from linkloom.sources.graphs import load_graph
-from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, WIKI_LINES
+from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, SAVED_GRAPH, WIKI_LINES, Table
 from linkloom.streaming.crawl import CrawlFrontier, LinkBursts, TrendingTargets
 from linkloom.streaming.dumps import CorpusEdges
 from linkloom.streaming.edits import EditAlerts, LatestPages, LinkChanges, RankRefresh
@@ -20,22 +21,29 @@ from linkloom.streaming.upserts import UpsertTable
 from tests import odd_tables
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, table
 
-# A job, the table that feeds it, what else it is built on, and the statement of its result.
-JOBS = [
-    (CorpusEdges, WIKI_LINES, None, streams.COUNTED_EDGES_SQL),
-    (LatestPages, PAGE_EDITS, None, streams.LATEST_PAGES_SQL),
-    (LinkChanges, PAGE_EDITS, WIKI_LINES.load, streams.EDIT_LINK_CHANGES_SQL),
-    (RankRefresh, PAGE_EDITS, WIKI_LINES.load, streams.EDITED_RANKS_SQL),
-    (EditAlerts, PAGE_EDITS, load_graph, streams.EDIT_ALERTS_SQL),
-    (TrendingTargets, CRAWL_LINKS, None, streams.DAILY_LEADERS_SQL),
-    (LinkBursts, CRAWL_LINKS, None, streams.LINK_BURSTS_SQL),
-    (CrawlFrontier, CRAWL_LINKS, None, streams.FRONTIER_SQL),
-]
+
+class Case(NamedTuple):
+    command: str
+    feed: Table
+    basis: list[Table]
+    statement: str
+
+
+JOBS = {
+    CorpusEdges: Case("follow-dump", WIKI_LINES, [], streams.COUNTED_EDGES_SQL),
+    LatestPages: Case("follow-pages", PAGE_EDITS, [], streams.LATEST_PAGES_SQL),
+    LinkChanges: Case("follow-link-changes", PAGE_EDITS, [WIKI_LINES], streams.EDIT_LINK_CHANGES_SQL),
+    RankRefresh: Case("follow-ranking", PAGE_EDITS, [WIKI_LINES], streams.EDITED_RANKS_SQL),
+    EditAlerts: Case("follow-alerts", PAGE_EDITS, [SAVED_GRAPH], streams.EDIT_ALERTS_SQL),
+    TrendingTargets: Case("follow-trends", CRAWL_LINKS, [], streams.DAILY_LEADERS_SQL),
+    LinkBursts: Case("follow-bursts", CRAWL_LINKS, [], streams.LINK_BURSTS_SQL),
+    CrawlFrontier: Case("follow-frontier", CRAWL_LINKS, [], streams.FRONTIER_SQL),
+}
 
 
 def deliver(spark, kind, rows, path):
     """Put one file into a folder, and return the feed of that folder."""
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     if kind is WIKI_LINES:
         path.write_text("".join(f"{line or ''}\n" for _, _, line in rows))
         return corpus_feed(spark, str(path.parent))
@@ -43,26 +51,41 @@ def deliver(spark, kind, rows, path):
     return table_feed(spark, str(path.parent), kind.schema)
 
 
-@pytest.mark.parametrize(
-    ("job_class", "kind", "load_basis", "statement"), JOBS, ids=[job[0].__name__ for job in JOBS]
-)
-def test_a_crash_between_storing_and_confirming_a_batch(
-    spark, odd_dir, tmp_path, job_class, kind, load_basis, statement
-):
+def crash_and_restart(spark, data_dir, parent, job_class):
     class Crashing(job_class):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
             raise RuntimeError("power cut")
 
-    rows = random.Random(3).sample(odd_tables.ROWS[kind], len(odd_tables.ROWS[kind]))
-    arguments = [spark, str(tmp_path / "job"), *([load_basis(spark, odd_dir)] if load_basis else [])]
+    case, folder = JOBS[job_class], parent / job_class.__name__
+    rows = random.Random(3).sample(odd_tables.ROWS[case.feed], len(odd_tables.ROWS[case.feed]))
+    arguments = [spark, str(folder / "job"), *(kind.load(spark, data_dir) for kind in case.basis)]
 
-    job_class(*arguments).catch_up(deliver(spark, kind, rows[0::3], tmp_path / "in/first"))
+    job_class(*arguments).catch_up(deliver(spark, case.feed, rows[0::3], folder / "in/first"))
     with pytest.raises(StreamingQueryException, match="power cut"):
-        Crashing(*arguments).catch_up(deliver(spark, kind, rows[1::3], tmp_path / "in/second"))
-    job_class(*arguments).catch_up(deliver(spark, kind, rows[2::3], tmp_path / "in/third"))
+        Crashing(*arguments).catch_up(deliver(spark, case.feed, rows[1::3], folder / "in/second"))
+    job_class(*arguments).catch_up(deliver(spark, case.feed, rows[2::3], folder / "in/third"))
+
+    assert_same_rows(rows_of(job_class(*arguments).result()), rows_of(run_sql(case.statement, data_dir)))
+
+
+@pytest.mark.parametrize("job_class", JOBS)
+def test_a_crash_between_storing_and_confirming_a_batch(spark, odd_dir, tmp_path, side_by_side, job_class):
+    side_by_side(partial(crash_and_restart, spark, odd_dir, tmp_path))
 
-    assert_same_rows(rows_of(job_class(*arguments).result()), rows_of(run_sql(statement, odd_dir)))
+
+def follow_by_command(spark, data_dir, parent, job_class):
+    case, folder = JOBS[job_class], parent / job_class.__name__
+    deliver(spark, case.feed, odd_tables.ROWS[case.feed], folder / "in/all")
+    paths = [kind.path_in(data_dir) for kind in case.basis]
+    assert cli.main([case.command, str(folder / "in"), *paths, str(folder / "job")]) == 0
+    job = job_class(spark, str(folder / "job"), *(kind.load(spark, data_dir) for kind in case.basis))
+    assert_same_rows(rows_of(job.result()), rows_of(run_sql(case.statement, data_dir)))
+
+
+@pytest.mark.parametrize("job_class", JOBS)
+def test_following_a_folder_from_the_command_line(spark, odd_dir, tmp_path, side_by_side, job_class):
+    side_by_side(partial(follow_by_command, spark, odd_dir, tmp_path))
 
 
 def test_a_running_job_picks_up_files_as_they_come(spark, tmp_path):
@@ -75,9 +98,11 @@ def test_a_running_job_picks_up_files_as_they_come(spark, tmp_path):
         query.processAllAvailable()
         assert rows_of(job.result()) == [("A", "", 1)]
         # Files that start with an underscore are not picked up, so this one appears complete.
+        # It is dated years back, as a file copied from an archive would be.
         deliver(spark, WIKI_LINES, lines("[[B]] [[B]]"), tmp_path / "in/_b")
         os.utime(tmp_path / "in/_b", (1e9, 1e9))
         (tmp_path / "in/_b").rename(tmp_path / "in/b")
+        # The first wait may end on a look at the folder that had begun before the file came.
         query.processAllAvailable()
         query.processAllAvailable()
         assert rows_of(job.result()) == [("A", "B", 2)]
@@ -85,13 +110,6 @@ def test_a_running_job_picks_up_files_as_they_come(spark, tmp_path):
         query.stop()
 
 
-def test_following_a_folder_from_the_command_line(spark, odd_dir, tmp_path):
-    deliver(spark, CRAWL_LINKS, odd_tables.ROWS[CRAWL_LINKS], tmp_path / "in/all")
-    assert cli.main(["follow-frontier", str(tmp_path / "in"), str(tmp_path / "job")]) == 0
-    frontier = CrawlFrontier(spark, str(tmp_path / "job")).result()
-    assert_same_rows(rows_of(frontier), rows_of(run_sql(streams.FRONTIER_SQL, odd_dir)))
-
-
 def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), "key INT, value INT", ["key"], batches_per_snapshot=2)
     chance, expected = random.Random(1), []
