@@ -65,7 +65,8 @@ def count_up(rows: DataFrame, last: Column) -> DataFrame:
     stretches = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(size))))
     positions = F.sequence("_first", F.least(last, F.col("_first") + size - 1))
     dealt = stretches.repartition(*stretches.columns)
-    return dealt.select(*rows.columns, F.explode(positions).alias("position"))
+    # Spark takes the result to be no larger than the input, and might otherwise broadcast it.
+    return dealt.select(*rows.columns, F.explode(positions).alias("position")).hint("merge")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

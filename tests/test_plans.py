@@ -69,6 +69,13 @@ def test_a_hot_group_is_numbered_like_any_other(skewed):
     assert numbered.where(F.col("position") == F.col("id") - F.col("key") + 1).count() == ROWS
 
 
+def test_counted_rows_are_complete_and_never_broadcast(spark):
+    with setting(spark, skew.SLICE_ROWS_SETTING, "4"):
+        counted = ordering.count_up(spark.range(1, 10), F.col("id"))
+    assert sorted(rows_of(counted)) == [(last, n) for last in range(1, 10) for n in range(1, last + 1)]
+    assert "Broadcast" not in physical_plan(counted.join(spark.range(10**9).toDF("position"), "position"))
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows_of_a_hot_group(skewed, count):
     best = ordering.top_per_group(skewed, "key", ["id"], count).where("key = 0")
