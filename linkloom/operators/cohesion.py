@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.indexing import index_graph
-from linkloom.plans.scratch import LoopState, materialize, scoped
+from linkloom.plans.scratch import materialize, scoped
 from linkloom.plans.skew import HotKeys
 
 
@@ -28,7 +28,7 @@ def mutual_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _count_neighbours(pairs: Arcs) -> DataFrame:
+def count_neighbours(pairs: Arcs) -> DataFrame:
     """``(id, neighbours)`` for the pages that have any."""
     ends = pairs.both_ways().rows.groupBy(F.col("src").alias("id"))
     return materialize(ends.agg(F.count("*").alias("neighbours")))
@@ -44,7 +44,7 @@ def triangle_clustering(edges: DataFrame) -> DataFrame:
     """
     graph = index_graph(edges)
     pairs = graph.neighbour_pairs()
-    counts = _count_neighbours(pairs)
+    counts = count_neighbours(pairs)
     rising = F.col("src_neighbours") <= F.col("dst_neighbours")
     lists = materialize(
         pairs.join_both_ends(counts)
@@ -71,60 +71,3 @@ def triangle_clustering(edges: DataFrame) -> DataFrame:
         )
         .fillna(0)
     )
-
-
-@scoped
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(page, neighbours, core_number)``: the deepest k-core that holds each page.
-
-    A page's bound starts at its number of neighbours and falls to the greatest k for which k
-    neighbours have a bound of at least k. The bounds stop falling exactly at the core numbers
-    (Montresor et al. 2013). Each page keeps a tally of its neighbours by bound, so only the pages
-    whose bound has just fallen send anything.
-    """
-    graph = index_graph(edges)
-    pairs = graph.neighbour_pairs()
-    counts = _count_neighbours(pairs)
-    links = pairs.both_ways().pinned()
-
-    def votes_of(voters: DataFrame, *ballots: tuple[str, int]) -> DataFrame:
-        """Each voter adds so many votes, at the level in one of its columns, to all its neighbours."""
-        cast = [F.struct(F.col(at).alias("level"), F.lit(n).alias("votes")) for at, n in ballots]
-        sent = links.join(voters.withColumnRenamed("id", "src"))
-        return sent.select(F.col("dst").alias("id"), F.inline(F.array(*cast)))
-
-    state = LoopState(counts.withColumnRenamed("neighbours", "bound"))
-    votes = votes_of(state.rows, ("bound", 1))
-    is_top = F.col("level") == F.col("bound")
-    has_fallen = is_top & (F.col("bound") < F.col("old_bound"))
-    while True:
-        tallies = _lower_bounds(state.rows.unionByName(votes, allowMissingColumns=True))
-        if not state.advance(tallies, fallen=F.count_if(has_fallen))["fallen"]:
-            break
-        votes = votes_of(state.rows.where(has_fallen), ("old_bound", -1), ("bound", 1))
-
-    return (
-        graph.pages.join(counts, "id", "left")
-        .join(state.rows.where(is_top), "id", "left")
-        .select("page", "neighbours", F.col("bound").cast("int").alias("core_number"))
-        .fillna(0)
-    )
-
-
-def _lower_bounds(tallies: DataFrame) -> DataFrame:
-    """Add up ``(id, level, votes, bound)`` rows, and lower each bound to what its votes support.
-
-    The levels from the bound up are pooled into the page's top row. A page has a row per level,
-    not per neighbour, and m pairs allow only about 2 * sqrt(m) levels, so the windows stay small.
-    """
-    page = Window.partitionBy("id")
-    support = F.sum("votes").over(page.orderBy(F.desc("level")))
-    return (
-        tallies.groupBy("id", F.coalesce("level", "bound").alias("level"))
-        .agg(F.sum(F.coalesce("votes", F.lit(0))).alias("votes"), F.max("bound").alias("bound"))
-        .withColumn("supported", F.least("level", support))
-        .withColumns({"old_bound": F.max("bound").over(page), "bound": F.max("supported").over(page)})
-        .groupBy("id", "old_bound", "bound", F.least("level", "bound").alias("level"))
-        .agg(F.sum("votes").alias("votes"))
-        .where(F.col("votes") != 0)
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import tables as jobs
-from linkloom.operators import cohesion, communities, components, reachability, similarity
+from linkloom.operators import cohesion, communities, components, cores, reachability, similarity
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
 from linkloom.sources.graphs import load_edges
@@ -40,7 +40,7 @@ def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each page sits in the densely linked middle of the crawl."""
-    return cohesion.core_numbers(load_edges(spark, data_dir))
+    return cores.core_numbers(load_edges(spark, data_dir))
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from linkloom.operators import categories, cohesion, communities, components, dead_ends, reachability
+from linkloom.operators import categories, communities, components, cores, dead_ends, reachability
 from linkloom.operators.redirects import follow_chains
 from linkloom.queries import structure
 from tests import brute_force
@@ -45,7 +45,7 @@ ALGORITHMS = {
     "strong": (components.strong_components, structure.strong_components, brute_force.strong_components),
     "bow tie": (components.bow_tie_regions, structure.bow_tie_regions, brute_force.bow_tie),
     "dead ends": (dead_ends.prune_dead_ends, structure.prune_dead_ends, brute_force.dead_ends),
-    "cores": (cohesion.core_numbers, structure.core_numbers, brute_force.core_numbers),
+    "cores": (cores.core_numbers, structure.core_numbers, brute_force.core_numbers),
 }
 
 
@@ -75,6 +75,12 @@ def test_on_awkward_graphs(spark, side_by_side, graph, algorithm):
     side_by_side(lambda graph, algorithm: check_operator(spark, GRAPHS[graph], algorithm))
 
 
+def test_toppling_after_every_pass_changes_no_core_number(spark):
+    edges = ISLANDS + random_edges(seed=1, pages=300, edges=1500)
+    found = cores.core_numbers(edges_of(spark, edges), passes_per_toppling=1)
+    assert keyed(found) == brute_force.core_numbers(edges)
+
+
 def test_link_depth_on_the_sample_crawl(spark, small_dir):
     entries = [page for (page,) in stored_rows(small_dir, "topic_pages", "page")]
     expected = brute_force.link_depth(stored_edges(small_dir), entries)
