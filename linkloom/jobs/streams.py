@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from linkloom.sources.corpus import read_lines
 from linkloom.sources.graphs import read_graph
-from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, WIKI_LINES, Table
+from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, Table
 from linkloom.streaming.crawl import CrawlFrontier, LinkBursts, TrendingTargets
 from linkloom.streaming.dumps import CorpusEdges
 from linkloom.streaming.edits import EditAlerts, LatestPages, LinkChanges, RankRefresh
@@ -35,12 +36,12 @@ def follow_link_changes(
     spark: SparkSession, inbox: str, lines: str, folder: str, every: str = ""
 ) -> None:
     """Turn a feed of edits on top of a dump into links added and removed."""
-    _follow(LinkChanges(spark, folder, WIKI_LINES.read(spark, lines)), PAGE_EDITS, inbox, every)
+    _follow(LinkChanges(spark, folder, read_lines(spark, lines)), PAGE_EDITS, inbox, every)
 
 
 def follow_ranking(spark: SparkSession, inbox: str, lines: str, folder: str, every: str = "") -> None:
     """Keep publishing the ranking of a dump while edits arrive."""
-    _follow(RankRefresh(spark, folder, WIKI_LINES.read(spark, lines)), PAGE_EDITS, inbox, every)
+    _follow(RankRefresh(spark, folder, read_lines(spark, lines)), PAGE_EDITS, inbox, every)
 
 
 def follow_alerts(spark: SparkSession, inbox: str, graph: str, folder: str, every: str = "") -> None:

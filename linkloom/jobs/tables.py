@@ -11,7 +11,7 @@ from linkloom.operators.indexing import number_edges, page_dictionary
 from linkloom.operators.link_graph import corpus_edges, weighted_edges
 from linkloom.operators.parsing import corpus_links, defective_lines
 from linkloom.plans.scratch import scratch_scope
-from linkloom.sources.corpus import Paths, read_corpus
+from linkloom.sources.corpus import Paths, read_corpus, read_lines
 from linkloom.sources.filesystem import require_absent
 from linkloom.sources.graphs import read_edges, read_graph
 from linkloom.sources.tables import PAGE_EDITS, WIKI_LINES, write_table
@@ -40,14 +40,14 @@ def validate_dump(spark: SparkSession, lines: str, review: str) -> DataFrame:
 def export_edges(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Write a dump's link graph as a table of distinct links with their weights."""
     require_absent(spark, output)
-    return write_table(weighted_edges(corpus_edges(WIKI_LINES.read(spark, lines))), output)
+    return write_table(weighted_edges(corpus_edges(read_lines(spark, lines))), output)
 
 
 def apply_edits(spark: SparkSession, lines: str, edits: str, store: str) -> DataFrame:
     """Merge page edits into the stored link graph of a dump, storing that graph first if need be."""
     graph = VersionedTable(spark, store, editing.EDITABLE_GRAPH_SCHEMA)
     if graph.latest() is None:
-        graph.publish(editing.editable_graph(WIKI_LINES.read(spark, lines)))
+        graph.publish(editing.editable_graph(read_lines(spark, lines)))
     graph.publish(editing.merge_edits(graph.read(), PAGE_EDITS.read(spark, edits)))
     return editing.live_pages(graph.read())
 
@@ -83,7 +83,7 @@ def index_backlinks(spark: SparkSession, links: str, output: str, chunk_size: in
 def index_anchors(spark: SparkSession, lines: str, graph: str, output: str) -> DataFrame:
     """Write the labels under which each page is linked, weighted by the linking pages' ranks."""
     require_absent(spark, output)
-    links = corpus_links(WIKI_LINES.read(spark, lines))
+    links = corpus_links(read_lines(spark, lines))
     return write_table(search.anchor_text_index(links, read_graph(spark, graph)), output)
 
 
@@ -93,5 +93,5 @@ def index_words(
 ) -> DataFrame:
     """Write, for every word of a dump, the highest-ranked pages that contain it."""
     require_absent(spark, output)
-    corpus = WIKI_LINES.read(spark, lines)
+    corpus = read_lines(spark, lines)
     return write_table(search.ranked_word_index(corpus, read_graph(spark, graph), count), output)

@@ -29,8 +29,9 @@ def monthly_ranks(
 
     ``months`` picks some of those months by their first days. Edges without ``seen_at`` are ignored.
     """
-    dated = edges.where(F.col("seen_at").isNotNull())
-    graph = index_graph(dated.withColumn("month", utc_month(F.col("seen_at"))), by=["month"])
+    month = utc_month(F.col("seen_at"))
+    seen = edges.where(month <= max(months) if months else month.isNotNull())
+    graph = index_graph(seen.withColumn("month", month), by=["month"])
     wanted = graph.edges.rows
     if months is not None:
         wanted = wanted.where(F.col("month").isin(list(months)))

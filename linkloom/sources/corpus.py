@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans.ordering import number_runs
+from linkloom.sources.tables import WIKI_LINES
 
 # A list of paths, or one string of comma-separated paths.
 Paths = str | Sequence[str]
@@ -51,6 +52,11 @@ def read_corpus(spark: SparkSession, paths: Paths, numbered: bool = False) -> Da
     return placed.select(F.col("position").alias("line_id"), *fields)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dump that has been loaded into a table of lines."""
+    return WIKI_LINES.read(spark, path, require=["line"])
+
+
 def write_corpus(lines: DataFrame, path: str) -> None:
     """Write a table of lines as text, kept apart by ``dump_file`` if it has that column."""
     folders = [column for column in lines.columns if column == "dump_file"]

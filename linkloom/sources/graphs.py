@@ -28,8 +28,9 @@ def read_graph(spark: SparkSession, path: str) -> DataFrame:
     A job that uses a missing or non-finite rank fails.
     """
     store = graph_store(spark, path)
-    graph = SAVED_GRAPH.read(spark, path) if store.latest() is None else store.read()
-    return _require_finite(graph, "rank")
+    if store.latest() is not None:
+        return _require_finite(store.read(), "rank")
+    return _require_finite(SAVED_GRAPH.read(spark, path, require=["page", "rank", "outlinks"]), "rank")
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """Load ``(page, new_rank)`` rows. A job that uses a missing or non-finite rank fails."""
-    return _require_finite(RANK_UPDATES.read(spark, path), "new_rank")
+    return _require_finite(RANK_UPDATES.read(spark, path, require=["page", "new_rank"]), "new_rank")
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:

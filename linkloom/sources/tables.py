@@ -31,7 +31,10 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str, require: Sequence[str] = ()) -> DataFrame:
-        """Read the table. A column that the files lack is null, unless it is required."""
+        """Read the table. A column that the files lack is null, unless it is required.
+
+        Requiring any column also refuses the folder without files that a failed write leaves behind.
+        """
         if require and (missing := set(require) - set(spark.read.parquet(path).columns)):
             raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         rows = spark.read.schema(self.schema).parquet(path)

@@ -156,6 +156,9 @@ def test_a_graph_record_without_a_readable_rank_fails_the_job(spark, tmp_path, r
     with pytest.raises(SPARK_FAILURE, match="page 'B' has no readable rank"):
         ranking.compute_updates(spark, graph, str(tmp_path / "updates"))
     assert not (tmp_path / "updates/_SUCCESS").exists()
+    # Taken for an empty table, what the failure left would reset every page to the base rank.
+    assert run("merge-updates", graph, tmp_path / "updates", tmp_path / "store") == 1
+    assert not (tmp_path / "store").exists()
 
 
 def test_a_failed_merge_leaves_the_previous_graph_and_can_be_repeated(spark, tmp_path):
