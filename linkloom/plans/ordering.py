@@ -8,11 +8,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, materialize_counted
 from linkloom.plans.skew import HotKeys, slice_size
 
 Order = Sequence[Column | str]
 
+MAX_BROADCAST_RUNS = 100_000
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _HEATS = 256
 
@@ -27,7 +29,10 @@ def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     runs = stored.groupBy(*run).agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
     last_position = F.sum("_rows").over(Window.orderBy(*run))
-    offsets = materialize(runs.select(*run, (last_position - F.col("_last")).alias("_offset")))
+    offset = last_position - F.col("_last")
+    offsets, run_count = materialize_counted(runs.select(*run, offset.alias("_offset")))
+    if run_count <= MAX_BROADCAST_RUNS:
+        offsets = F.broadcast(offsets)
     position = F.col("_row") + F.col("_offset")
     return stored.join(offsets, list(run)).select(*rows.columns, position.alias("position"))
 

@@ -14,6 +14,8 @@ from tests.support import edges_of, keyed, rows_of, stored_edges, stored_rows
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
 def data_dir(request):
+    if request.param == "odd_dir":
+        request.getfixturevalue("hot_keys")
     return request.getfixturevalue(request.param)
 
 
@@ -88,9 +90,8 @@ def test_supporters(spark, data_dir):
         assert not estimated[true == 0].any()
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_related_pages(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("data_dir", ["small_dir", "odd_dir"], indirect=True)
+def test_related_pages(spark, data_dir):
     true = brute_force.visits(stored_edges(data_dir))
     rows = rows_of(estimates.approx_related_pages(spark, data_dir))
     found = {(page, related): visits for page, related, visits in rows}
