@@ -9,6 +9,7 @@ gain or lose rows are written, and a manifest names the files of all shards.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,13 +50,18 @@ def _literal(spark: SparkSession, **columns: list[int]) -> DataFrame:
     return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
 
 
+def _path_of(file_uri: str) -> str:
+    """The path, in which Spark would expand globs, that names just this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))
+
+
 def _is_stored(docs: DataFrame) -> bool:
     """Whether the rows are exactly those of some Parquet files, which can then serve as shards."""
     files = docs.inputFiles()
     is_plain_read = docs._jdf.queryExecution().analyzed().children().isEmpty()
     if not (is_plain_read and files and files[0].endswith(".parquet")):
         return False
-    return docs.sparkSession.read.parquet(files[0]).dtypes == docs.dtypes
+    return docs.sparkSession.read.parquet(_path_of(files[0])).dtypes == docs.dtypes
 
 
 def _located(docs: DataFrame, keep_copies_together: bool) -> DataFrame:
@@ -225,7 +231,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """``(shard, slot, row)``: each document as a struct, with its place from 0 in its shard's files."""
     manifest, rows = spark.read.parquet(f"{path}/manifest"), spark.read.parquet(f"{path}/columns")
     if files := [entry["file"] for entry in manifest.select("file").collect()]:
-        rows = spark.read.schema(rows.schema).parquet(*map(unquote, files))
+        rows = spark.read.schema(rows.schema).parquet(*map(_path_of, files))
     origin = rows.metadataColumn("_metadata")
     located = rows.select(origin["file_path"].alias("file"), origin["row_index"].alias("index"), F.struct("*").alias("row"))
     return Lookup(manifest).join(located, "file").select("shard", (F.col("first_slot") + F.col("index")).alias("slot"), "row")
