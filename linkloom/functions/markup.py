@@ -11,8 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The markup of a dump: an element without attributes, a link, and the mark of a redirect page.
-TAG_PATTERN = "<{tag}>(.+?)</{tag}>"
+# The markup of a dump: a link, and the mark of a redirect page.
 LINK_PATTERN = r"\[\[.*?\]\]"
 REDIRECT_PATTERN = r"(?i)#redirect *\[\["
 
@@ -23,6 +22,10 @@ BLANKS = "".join(chr(code) for code in range(ord(" ") + 1))
 # linear; otherwise every further "[[" in it would search to the end again.
 _LINK_OR_OPEN_END = rf"({LINK_PATTERN})|\[\[.*"
 
+# The first ``<tag>(.+?)</tag>``. If the first opening tag before a line separator is never closed, no
+# later one is either, so the atomic group tries only that one and the scan stays linear.
+_FIRST_ELEMENT = "(?m)^(?>.*?<{tag}>)(.+?)</{tag}>"
+
 
 def trim(text: Column) -> Column:
     """Strip characters up to U+0020 from both ends. Spark's own ``trim`` would leave tabs."""
@@ -30,8 +33,8 @@ def trim(text: Column) -> Column:
 
 
 def tag_value(markup: Column, tag: str) -> Column:
-    """The content of the first ``<tag>`` element as written, or ``''`` without one."""
-    pattern = TAG_PATTERN.format(tag=re.escape(tag))
+    """The content of the first ``<tag>`` element without attributes, as written, or else ``''``."""
+    pattern = _FIRST_ELEMENT.format(tag=re.escape(tag))
     return F.coalesce(F.regexp_extract(markup, pattern, 1), F.lit(""))
 
 

@@ -90,6 +90,24 @@ def test_a_huge_line_is_read_whole_and_quickly(spark):
     assert time.monotonic() - started < 60
 
 
+TAG_PIECES = ["<t>", "</t>", "<t></t>", "<", "t>", "a", "\n", "\r", "\r\n", *SEPARATORS]
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(TAG_PIECES), min_size=4).map("".join), min_size=40))
+def test_the_linear_tag_scan_agrees_with_the_plain_pattern(spark, lines):
+    plain = re.compile(rf"<t>([^\n\r{SEPARATORS}]+?)</t>")
+    expected = {line: [*plain.findall(line), ""][0] for line in lines}
+    assert evaluate(spark, lambda line: markup.tag_value(line, "t"), lines) == expected
+
+
+def test_a_line_of_unclosed_tags_is_read_whole_and_quickly(spark):
+    line = "<title>" * 300_000 + "\N{LINE SEPARATOR}<title>Last</title>"
+    started = time.monotonic()
+    assert evaluate(spark, markup.page_title, [line]) == {line: "Last"}
+    assert time.monotonic() - started < 30
+
+
 def test_tag_names_are_taken_literally(spark):
     rows = table(spark, [("<aXb>no</aXb><a.b>yes</a.b><dc:id>7</dc:id>",)], "markup STRING")
     tagged = parsing.extract_tags(rows, "markup", ["a.b", "dc:id", "absent"])
