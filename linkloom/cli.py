@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 
 from linkloom.jobs import ranking, resumable, streams, tables
+from linkloom.plans.scratch import allow_local_scratch
 from linkloom.queries import catalog
 from linkloom.session import open_session
 
@@ -70,6 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 0 only if it succeeded."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
+    allow_local_scratch(tempfile.gettempdir())
     try:
         job(open_session(f"linkloom {job.__name__}"), **arguments)
     except (FileExistsError, ValueError, PySparkException) as error:

@@ -7,12 +7,13 @@ they tell Spark their true size, can be read column by column, and can be remove
 from __future__ import annotations
 
 import functools
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,18 +37,24 @@ class _Scope:
 
 
 _open_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
+_local_folder: str | None = None
+
+
+def allow_local_scratch(folder: str) -> None:
+    """Name a folder on this machine for local-mode sessions that set no checkpoint folder."""
+    global _local_folder
+    _local_folder = Path(folder).absolute().as_posix()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach. The session is never changed."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-    return context.getCheckpointDir()
+    if _local_folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        return f"file:{_local_folder}"
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 def _unique_path(parent: str, label: str) -> str:

@@ -146,8 +146,12 @@ def test_a_loop_keeps_only_its_latest_table(spark):
     assert not filesystem.exists(spark, files[1])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(
+    ("master", "local_folder"), [("yarn", "/here"), ("local-cluster[2,1,1024]", "/here"), ("local[2]", None)]
+)
+def test_a_session_must_name_its_shared_folder(monkeypatch, master, local_folder):
+    monkeypatch.setattr(scratch, "_local_folder", local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: "hdfs:///cp/"})
