@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that hold for one piece of work."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,15 +17,31 @@ ITERATION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streams keep a row of state per page or link, which must not have to fit the executors' heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
+# For each session and setting in use: how many blocks use it, and its value before the first of them.
+_settings_in_use: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 def open_session(name: str = "linkloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shared folders come from ``spark-submit``."""
     options = {**ITERATION_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
-    return spark
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value within the block, unless the caller has chosen one. Blocks may overlap."""
+    with _settings_lock:
+        users, chosen = _settings_in_use.get((spark, name)) or (0, spark.conf.get(name, None))
+        _settings_in_use[spark, name] = users + 1, chosen
+        if chosen is None:
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            users, _ = _settings_in_use.pop((spark, name))
+            if users > 1:
+                _settings_in_use[spark, name] = users - 1, chosen
+            elif chosen is None:
+                spark.conf.unset(name)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from linkloom.functions.times import time_slot, utc_date
 from linkloom.operators.degrees import edge_ends
 from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import materialize, measure
+from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import skew_join
-from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.job import StreamJob
+from linkloom.streaming.logs import PartitionedLog, touched_parts
 from linkloom.streaming.upserts import UpsertTable
 
+_DAY_SECONDS = 24 * 60 * 60
+
 
 def _dated_links(feed: DataFrame) -> DataFrame:
     """The rows that have a time and two different ends."""
@@ -57,9 +59,7 @@ class TrendingTargets(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, count: int = 10) -> None:
         super().__init__(spark, folder)
         self._count = count
-        self._sightings = VersionedTable(
-            spark, f"{folder}/sightings", "seen_on DATE, page STRING, src STRING"
-        )
+        self._sightings = PartitionedLog(spark, f"{folder}/sightings", "seen_on DATE, page STRING, src STRING")
         schema = "seen_on DATE, position INT, page STRING, referrers BIGINT"
         self._leaders = UpsertTable(spark, f"{folder}/trending", schema, key=["seen_on"])
 
@@ -68,18 +68,16 @@ class TrendingTargets(StreamJob):
         return _dated_links(feed).select(seen_on, F.col("dst").alias("page"), "src")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.publish(batch.distinct(), batch_id)
-        key = ["seen_on", "page"]
-        touched, earliest = measure(
-            self._sightings.read(batch_id).select(key).distinct(), day=F.min(F.unix_date("seen_on"))
-        )
-        recent = F.col("seen_on") >= F.date_from_unix_date(F.lit(earliest["day"]))
-        sightings = self._sightings.read_all(before=batch_id + 1).where(recent)
+        arrived = self.detach(batch.distinct().withColumn("part", F.unix_date("seen_on")))
+        self._sightings.append(arrived, batch_id)
+        key, days = ["seen_on", "page"], touched_parts(arrived)
+        touched, sightings = arrived.select(key).distinct(), self._sightings.read(days, before=batch_id + 1)
+        leaders = self._leaders.read(before=batch_id).where(F.unix_date("seen_on").isin(days))
         contenders = (
             skew_join(sightings, touched, key, "semi")
             .groupBy(key)
             .agg(F.count_distinct("src").alias("referrers"))
-            .unionByName(self._leaders.read(before=batch_id).where(recent).drop("position"))
+            .unionByName(leaders.drop("position"))
             .groupBy(key)
             .agg(F.max("referrers").alias("referrers"))
         )
@@ -94,7 +92,8 @@ class LinkBursts(StreamJob):
     """Keeps ``(page, first_seen, last_seen, links, referrers)`` for runs of links to one page.
 
     A burst ends at a gap longer than ``gap_minutes`` and is reported once it has ``min_referrers``
-    distinct sources. Smaller ones are stored too, as a late link may extend or join them.
+    distinct sources. A batch finds again the bursts that its links fall into, from the stored links
+    of just the days that those bursts span, so a late link may extend or join any earlier ones.
 
     Time is cut into slots one gap long. All of a page's links in a slot belong to one burst, so
     bursts are found among slots: at most one per gap of elapsed time, however hot the page is.
@@ -108,9 +107,7 @@ class LinkBursts(StreamJob):
         super().__init__(spark, folder)
         self._gap_seconds = 60 * gap_minutes
         self._min_referrers = min_referrers
-        self._sightings = VersionedTable(
-            spark, f"{folder}/sightings", f"{self._SPAN}, slot BIGINT, src STRING"
-        )
+        self._sightings = PartitionedLog(spark, f"{folder}/sightings", f"{self._SPAN}, slot BIGINT, src STRING")
         self._bursts = UpsertTable(
             spark, f"{folder}/bursts", f"{self._SPAN}, referrers BIGINT", key=["page", "first_seen"]
         )
@@ -126,61 +123,60 @@ class LinkBursts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.publish(batch.groupBy("page", "slot", "src").agg(*_span()), batch_id)
-        arrived, earliest = measure(
-            self._sightings.read(batch_id).groupBy("page", "slot").agg(*_span()),
-            reach=(F.min("slot") - 1) * self._gap_seconds,
-        )
-        within_reach = F.col("last_seen") >= F.timestamp_seconds(F.lit(earliest["reach"] or 0))
-        stored = self._bursts.read(before=batch_id).where(within_reach)
-        pieces = materialize(self._number_bursts(arrived, stored))
-
-        changed = (
-            pieces.groupBy("page", "burst")
-            .agg(*_span(), F.count("slot").alias("new_slots"))
-            .where(F.col("new_slots") > 0)
-            .drop("burst", "new_slots")
+        arrived = self.detach(batch.groupBy("page", "slot", "src").agg(*_span()))
+        self._sightings.append(arrived.withColumn("part", self._day_of(F.col("slot"))), batch_id)
+        days, reach = self._days_around(arrived), 1
+        while True:
+            stored = self._sightings.read(days, before=batch_id).withColumn("stored_since", F.col("first_seen"))
+            sightings = skew_join(stored, arrived.select("page").distinct(), "page", "semi").unionByName(
+                arrived, allowMissingColumns=True
+            )
+            slots = materialize(self._changed_slots(sightings))
+            if not (beyond := self._days_around(slots) - days):
+                break
+            days.update(day + step for day in beyond for step in range(1 - reach, reach))
+            reach *= 8
+
+        referrers = (
+            skew_join(sightings.select("page", "slot", "src"), slots.where("is_large"), ["page", "slot"])
+            .groupBy("page", "burst")
+            .agg(F.count_distinct("src").alias("referrers"))
+            .where(F.col("referrers") >= self._min_referrers)
         )
-        absorbed = pieces.where(F.col("slot").isNull() & ~F.col("opens")).select(
-            "page", "first_seen", F.lit(True).alias("deleted")
+        reported = materialize(slots.join(referrers, ["page", "burst"]))
+        bursts = reported.groupBy("page", "burst", "referrers").agg(*_span()).drop("burst")
+        # A burst that was stored before began with the first stored link of one of these slots.
+        absorbed = reported.where(F.col("stored_since") > F.col("burst")).select(
+            "page", F.col("stored_since").alias("first_seen"), F.lit(True).alias("deleted")
         )
-        changes = self._count_referrers(changed, batch_id)
-        self._bursts.merge(changes.unionByName(absorbed, allowMissingColumns=True), batch_id)
+        self._bursts.merge(bursts.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
-        return self._bursts.read().where(F.col("referrers") >= self._min_referrers)
+        return self._bursts.read()
 
-    def _number_bursts(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new slots and their pages' stored bursts, each with the ``burst`` it is now part of."""
-        pieces = arrived.unionByName(
-            stored.drop("referrers").join(arrived.select("page").distinct(), "page"),
-            allowMissingColumns=True,
-        )
-        in_time = Window.partitionBy("page").orderBy("first_seen", "slot")
-        reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.unix_micros("first_seen") - F.unix_micros(reached)
-        opens = F.coalesce(pause > self._gap_seconds * 1_000_000, F.lit(True))
-        return pieces.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_time))
-
-    def _count_referrers(self, bursts: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``referrers``; it stays null for a burst with too few links to be reported."""
-        first_slot = time_slot(F.col("first_seen"), self._gap_seconds)
-        last_slot = time_slot(F.col("last_seen"), self._gap_seconds)
-        bursts, earliest = measure(bursts, slot=F.min(first_slot))
-        slots = bursts.where(F.col("links") >= self._min_referrers).select(
-            "page", "first_seen", F.explode(F.sequence(first_slot, last_slot)).alias("slot")
-        )
-        sightings = (
-            self._sightings.read_all(before=batch_id + 1)
-            .where(F.col("slot") >= F.lit(earliest["slot"]))
-            .select("page", "slot", "src")
+    def _day_of(self, slot: Column) -> Column:
+        return F.floor(slot * self._gap_seconds / _DAY_SECONDS)
+
+    def _days_around(self, slots: DataFrame) -> set[int]:
+        """The days of some slots and of their neighbours."""
+        neighbours = F.array(*(self._day_of(F.col("slot") + step) for step in (-1, 0, 1)))
+        return touched_parts(slots.select(F.explode(neighbours).alias("part")))
+
+    def _changed_slots(self, sightings: DataFrame) -> DataFrame:
+        """The slots of the bursts that have new links; ``burst`` is the time at which one begins."""
+        slots = sightings.groupBy("page", "slot").agg(
+            *_span(), F.min("stored_since").alias("stored_since"), F.bool_or(F.isnull("stored_since")).alias("is_new")
         )
-        referrers = (
-            skew_join(sightings, slots, ["page", "slot"])
-            .groupBy("page", "first_seen")
-            .agg(F.count_distinct("src").alias("referrers"))
+        in_time, burst = Window.partitionBy("page").orderBy("slot"), Window.partitionBy("page", "burst")
+        pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
+        opening = F.when(pause <= self._gap_seconds * 1_000_000, None).otherwise(F.col("first_seen"))
+        return (
+            slots.withColumn("opening", opening)
+            .withColumn("burst", F.max("opening").over(in_time))
+            .withColumn("is_changed", F.bool_or("is_new").over(burst))
+            .withColumn("is_large", F.sum("links").over(burst) >= self._min_referrers)
+            .where("is_changed")
         )
-        return bursts.join(referrers, ["page", "first_seen"], "left")
 
 
 def _span() -> list[Column]:

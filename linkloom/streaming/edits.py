@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import named_targets
+from linkloom.functions.times import utc_date
 from linkloom.operators.edits import current_pages, last_edits, parse_edits
 from linkloom.operators.parsing import parse_corpus
 from linkloom.operators.ranking import rank_parsed
 from linkloom.plans.ordering import number_within
 from linkloom.plans.scratch import materialize, materialize_counted
 from linkloom.plans.skew import distinguish, skew_join
+from linkloom.sources import filesystem
 from linkloom.sources.rankings import RANKS_SCHEMA
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.job import StreamJob
+from linkloom.streaming.logs import PartitionedLog, touched_parts
 from linkloom.streaming.upserts import UpsertTable
 
+PAGE_BUCKETS = 32
+
+_PARSED_SCHEMA = "page STRING, targets ARRAY<STRING>, copy_no BIGINT"
 _LAST_EDIT_SCHEMA = "page STRING, edit_id BIGINT, edited_at TIMESTAMP, is_delete BOOLEAN"
 
 
@@ -26,8 +32,7 @@ def _distinct_targets(column: str) -> Column:
 
 def _parsed_once(corpus: DataFrame, folder: str) -> DataFrame:
     """The parsed dump, kept in a job's folder so that no batch or restart reads the text again."""
-    schema = "page STRING, targets ARRAY<STRING>, copy_no BIGINT"
-    stored = VersionedTable(corpus.sparkSession, f"{folder}/dump", schema)
+    stored = VersionedTable(corpus.sparkSession, f"{folder}/dump", _PARSED_SCHEMA)
     if stored.latest() is None:
         stored.publish(distinguish(parse_corpus(corpus)))
     return stored.read()
@@ -96,25 +101,27 @@ class EditAlerts(StreamJob):
         self._watched = graph.where(F.col("rank") >= min_rank).select(
             "page", "rank", old_targets.alias("old_targets")
         )
-        self._alerts = VersionedTable(spark, f"{folder}/alerts", self._SCHEMA)
+        self._alerts = PartitionedLog(spark, f"{folder}/alerts", self._SCHEMA)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         new_targets = F.size(_distinct_targets("targets")).cast("long")
-        return parse_edits(feed).select("edit_id", "page", "is_delete", new_targets.alias("new_targets"))
+        # Copies of an edit agree in its time, so only the alerts of the same day can repeat one.
+        day = F.unix_date(utc_date(F.col("edited_at"))).alias("part")
+        return parse_edits(feed).select("edit_id", "page", "is_delete", new_targets.alias("new_targets"), day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stripped = 2 * F.col("new_targets") < F.col("old_targets")
         reason = F.when(F.col("is_delete"), "deleted").when(stripped, "links_lost")
-        alerts = (
+        alerts = materialize(
             skew_join(self.detach(batch.distinct()), self._watched, "page")
-            .select("edit_id", "page", "rank", "old_targets", "new_targets", reason.alias("reason"))
+            .select("edit_id", "page", "rank", "old_targets", "new_targets", reason.alias("reason"), "part")
             .dropna(subset="reason")
-            .join(self._alerts.read_all(before=batch_id), "edit_id", "anti")
         )
-        self._alerts.publish(alerts, batch_id)
+        raised = self._alerts.read(touched_parts(alerts), before=batch_id)
+        self._alerts.append(alerts.join(raised, "edit_id", "anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read_all()
+        return self._alerts.read()
 
 
 class LinkChanges(StreamJob):
@@ -122,14 +129,21 @@ class LinkChanges(StreamJob):
 
     An edit is compared with the one before it, or with the dump. A batch works out the rows of
     its own edits, and again those of any stored edit that now comes right after one of them.
+
+    Edits and dump are stored in ``buckets`` by page, and a batch reads only those of its own pages.
+    Choose several times as many as a batch has pages. The number is fixed when the job first runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, corpus: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, corpus: DataFrame, buckets: int = PAGE_BUCKETS) -> None:
         super().__init__(spark, folder)
-        self._corpus = corpus
-        self._history = VersionedTable(
+        logs = f"{folder}/buckets-{buckets}"
+        if filesystem.glob(spark, f"{folder}/buckets-*") and not filesystem.exists(spark, logs):
+            raise ValueError(f"the job in {folder} was not begun with {buckets} buckets")
+        self._corpus, self._bucket = corpus, F.pmod(F.xxhash64("page"), F.lit(buckets)).alias("part")
+        self._dump = PartitionedLog(spark, f"{logs}/dump", _PARSED_SCHEMA)
+        self._history = PartitionedLog(
             spark,
-            f"{folder}/history",
+            f"{logs}/history",
             "edit_id BIGINT, page STRING, edited_at TIMESTAMP, targets ARRAY<STRING>",
         )
         self._changes = UpsertTable(
@@ -142,19 +156,22 @@ class LinkChanges(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         targets = _distinct_targets("targets").alias("targets")
-        return parse_edits(feed).select("edit_id", "page", "edited_at", targets)
+        return parse_edits(feed).select("edit_id", "page", "edited_at", targets, self._bucket)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.detach(batch.dropDuplicates(["edit_id"]))
-        known = self._history.read_all(before=batch_id)
-        self._history.publish(arrived.join(known, "edit_id", "anti"), batch_id)
-        history = self._history.read_all(before=batch_id + 1)
+        if batch_id == 0:
+            self._dump.append(distinguish(parse_corpus(self._corpus)).select("*", self._bucket), batch_id)
+        buckets = touched_parts(arrived)
+        known = self._history.read(buckets, before=batch_id)
+        self._history.append(arrived.join(known, "edit_id", "anti"), batch_id)
+        history = self._history.read(buckets, before=batch_id + 1)
 
         due = materialize(self._edits_to_compare(history, arrived))
         # Clearing every edit that is due also covers those that no longer change anything.
         cleared = due.select("edit_id", F.lit(True).alias("deleted"))
-        changes = self._differences(due, history).unionByName(cleared, allowMissingColumns=True)
-        self._changes.merge(changes, batch_id)
+        changes = self._differences(due, history, self._dump.read(buckets))
+        self._changes.merge(changes.unionByName(cleared, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
         return self._changes.read()
@@ -181,7 +198,8 @@ class LinkChanges(StreamJob):
             .select("edit_id", "page", "edited_at", "previous")
         )
 
-    def _differences(self, due: DataFrame, history: DataFrame) -> DataFrame:
+    @staticmethod
+    def _differences(due: DataFrame, history: DataFrame, dump: DataFrame) -> DataFrame:
         """The targets that stand on only one side of each due edit."""
         edit = ["edit_id", "page", "edited_at"]
 
@@ -191,7 +209,6 @@ class LinkChanges(StreamJob):
 
         versions = history.select("edit_id", "targets")
         first_edits = due.where(F.col("previous").isNull())
-        dump = _parsed_once(self._corpus, self.folder)
         change = F.when(F.bool_and("after"), "added").when(~F.bool_or("after"), "removed")
         return (
             side(due.join(versions, "edit_id"), after=True)

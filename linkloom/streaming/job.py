@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans.scratch import scratch_path, scratch_scope
+from linkloom.session import default_setting
 from linkloom.sources.tables import write_table
 
+# Streams keep a row of state per page or link, which must not have to fit the executors' heaps.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains, all in one folder.
@@ -35,16 +40,20 @@ class StreamJob(ABC):
         """The job's table as of the last stored batch."""
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``; without one, stop when caught up."""
+        """Run a batch at an interval such as ``"1 minute"``; without one, stop when caught up.
+
+        State is kept in RocksDB, unless the session names a state store of its own.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(feed)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with default_setting(feed.sparkSession, STATE_STORE_SETTING, STATE_ON_DISK):
+            return (
+                self.transform(feed)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self._run_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from linkloom.streaming.crawl import CrawlFrontier, LinkBursts, TrendingTargets
 from linkloom.streaming.dumps import CorpusEdges
 from linkloom.streaming.edits import EditAlerts, LatestPages, LinkChanges, RankRefresh
 from linkloom.streaming.feeds import corpus_feed, replay_table, table_feed
+from linkloom.streaming.job import STATE_STORE_SETTING
+from linkloom.streaming.logs import PartitionedLog
 from linkloom.streaming.upserts import UpsertTable
 from tests import odd_tables
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, table
@@ -126,6 +129,39 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_plain_session_keeps_its_state_on_disk_and_is_left_unchanged(spark, tmp_path):
+    plain = spark.newSession()
+    feed = deliver(plain, WIKI_LINES, [(0, "", odd_tables.page("A", "[[B]]"))], tmp_path / "in/a")
+    query = CorpusEdges(plain, str(tmp_path / "job")).start(feed)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert plain.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_the_files_that_a_batch_reads_stay_few_as_a_log_grows(spark, tmp_path):
+    log, files_read = PartitionedLog(spark, str(tmp_path), "batch INT"), []
+    for batch_id in range(40):
+        # Every batch brings a row for its own day, and a late one for day 0. Some run twice.
+        rows = table(spark, [(batch_id, batch_id + 1), (batch_id, 0)], "batch INT, part BIGINT")
+        for _ in range(2 if batch_id % 16 == 0 else 1):
+            log.append(rows, batch_id)
+        assert len(log.read([batch_id + 1]).inputFiles()) == 1
+        files_read.append(len(log.read([0]).inputFiles()))
+    assert max(files_read) <= 8
+    assert sorted(rows_of(log.read([0], before=39))) == [(batch_id,) for batch_id in range(39)]
+    assert log.read().count() == 80
+    assert len(list((tmp_path / "level-0").iterdir())) <= 9
+
+
+def test_a_late_link_joins_two_bursts_that_last_for_days(spark, tmp_path):
+    links = [(f"s{n % 9}", "Home", 0, odd_tables.at(1, 30 * n), date(2025, 7, 1)) for n in range(1000)]
+    job = LinkBursts(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(spark, CRAWL_LINKS, links[:500] + links[501:], tmp_path / "in/first"))
+    assert job.result().count() == 2
+    job.catch_up(deliver(spark, CRAWL_LINKS, [links[500]], tmp_path / "in/late"))
+    assert rows_of(job.result()) == [("Home", links[0][3], links[-1][3], 1000, 9)]
+
+
 def test_without_edits_the_dump_s_own_ranking_is_published(spark, odd_dir, empty_dir, tmp_path):
     job = RankRefresh(spark, str(tmp_path), WIKI_LINES.load(spark, odd_dir))
     ranks = replay_table(job, PAGE_EDITS.load(spark, empty_dir), F.col("edit_id"))
