@@ -48,14 +48,17 @@ class Lookup:
         self.count: int = totals["row_count"]
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self._is_small = (totals["weight"] or 0) <= limit
+        # Hashing each partition of the table spares sorting the other side, if such a partition fits.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._shuffled = self.rows.hint("shuffle_hash" if (totals["weight"] or 0) <= limit * partitions else "merge")
 
     def join(self, rows: DataFrame, on: Key, how: str = "inner", hot_keys: bool = False) -> DataFrame:
         """Join ``rows`` to the table. ``hot_keys`` has a shuffle slice the frequent keys of ``rows``."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), on, how)
         if hot_keys:
-            return skew_join(rows, self.rows.hint("merge"), on, how)
-        return rows.join(self.rows.hint("merge"), on, how)
+            return skew_join(rows, self._shuffled, on, how)
+        return rows.join(self._shuffled, on, how)
 
 
 @contextmanager
