@@ -20,6 +20,7 @@ COMMANDS: tuple[Callable, ...] = (
     ranking.build_graph,
     ranking.compute_updates,
     ranking.merge_updates,
+    ranking.list_superseded,
     ranking.export_ranking,
     resumable.resume_ranking,
     ranking.rank_links,
@@ -27,6 +28,7 @@ COMMANDS: tuple[Callable, ...] = (
     tables.ingest_dump,
     tables.validate_dump,
     tables.export_edges,
+    tables.export_edition,
     tables.apply_edits,
     tables.number_pages,
     tables.prune_links,

@@ -57,10 +57,24 @@ def has_open_link(line: Column) -> Column:
     return F.array_contains(_link_scan(line), "")
 
 
+def link_pieces(line: Column) -> Column:
+    """A line cut into its link matches and the text between them. Joined, the pieces give the line again."""
+    return F.regexp_extract_all(line, F.lit(rf"{_LINK_OR_OPEN_END}|\[?[^\[]*"), 0)
+
+
+def is_link(piece: Column) -> Column:
+    """Whether one of the :func:`link_pieces` is a link match."""
+    return piece.startswith("[[") & piece.endswith("]]")
+
+
+def without_brackets(match: Column) -> Column:
+    """A link match less every ``[[``, and then every ``]]``."""
+    return F.replace(F.replace(match, F.lit("[[")), F.lit("]]"))
+
+
 def link_target(match: Column) -> Column:
     """The name that a link match points to: null for ``[[]]``, but ``''`` for ``[[ ]]``."""
-    inner = F.replace(F.replace(match, F.lit("[[")), F.lit("]]"))
-    return trim(F.nullif(inner, F.lit("")))
+    return trim(F.nullif(without_brackets(match), F.lit("")))
 
 
 def link_targets(line: Column) -> Column:

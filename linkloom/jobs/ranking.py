@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.operators import rank_steps
+from linkloom.operators.indexing import index_graph
 from linkloom.operators.link_graph import build_link_graph
 from linkloom.operators.rank_history import monthly_ranks
-from linkloom.operators.ranking import pagerank, rank_corpus
+from linkloom.operators.ranking import rank_corpus, rank_indexed
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.corpus import Paths, read_corpus
 from linkloom.sources.filesystem import require_absent
-from linkloom.sources.graphs import graph_store, read_edges, read_graph, read_updates, write_graph
+from linkloom.sources.graphs import graph_store, page_ranks, read_edges, read_graph_rows, read_updates, write_graph
 from linkloom.sources.rankings import rank_history, write_ranking
 from linkloom.sources.tables import write_table
 
@@ -38,33 +39,63 @@ def rank_dump(
 
 
 @scratch_scope()
-def build_graph(spark: SparkSession, inputs: Paths, graph: str) -> None:
-    """Save a dump's link graph: each linking page with its start rank and outlinks."""
+def build_graph(spark: SparkSession, inputs: Paths, graph: str, chunk_links: int = 0) -> None:
+    """Save a dump's link graph: each linking page with its start rank and outlinks.
+
+    CHUNK_LINKS, such as 100000, stores large pages in several rows of about that many links each.
+    """
     require_absent(spark, graph)
-    write_graph(build_link_graph(read_corpus(spark, inputs)), graph)
+    write_graph(build_link_graph(read_corpus(spark, inputs), chunk_links), graph)
 
 
-def compute_updates(spark: SparkSession, graph: str, updates: str, damping: float = DAMPING) -> None:
-    """Spread a saved graph's ranks over its links, and write each target's new rank."""
-    totals = rank_steps.incoming_totals(rank_steps.rank_shares(read_graph(spark, graph)))
+def compute_updates(
+    spark: SparkSession, graph: str, updates: str, damping: float = DAMPING, unmarked: bool = False
+) -> None:
+    """Spread a saved graph's ranks over its links, and write each target's new rank.
+
+    UNMARKED accepts a folder without _SUCCESS, as other tools write them.
+    """
+    totals = rank_steps.incoming_totals(rank_steps.rank_shares(read_graph_rows(spark, graph, unmarked)))
     write_table(rank_steps.damped_ranks(totals, damping), updates)
 
 
+@scratch_scope()
 def merge_updates(
-    spark: SparkSession, graph: str, updates: str, store: str, damping: float = DAMPING
+    spark: SparkSession,
+    graph: str,
+    updates: str,
+    store: str,
+    damping: float = DAMPING,
+    unmarked: bool = False,
+    keep: int = 2,
 ) -> None:
     """Merge new ranks into a saved graph, and make the result the current version of a store.
 
     The store can be given wherever a saved graph is expected, also as GRAPH of the next merge.
+    UNMARKED accepts folders without _SUCCESS. Versions before the last KEEP are removed if this
+    process wrote them; list-superseded names the others.
     """
-    merged = rank_steps.merge_ranks(read_graph(spark, graph), read_updates(spark, updates), damping)
-    graph_store(spark, store).publish(merged)
+    pages, new_ranks = read_graph_rows(spark, graph, unmarked), read_updates(spark, updates, unmarked)
+    versions = graph_store(spark, store)
+    current = versions.publish(rank_steps.merge_ranks(pages, new_ranks, damping))
+    versions.retire(before=current + 1 - max(keep, 1))
+
+
+def list_superseded(spark: SparkSession, store: str, keep: int = 2) -> None:
+    """Print the folders of a graph store, or of a run's ranks, that are no longer needed."""
+    for folder in graph_store(spark, store).superseded(keep):
+        print(folder)
 
 
-def export_ranking(spark: SparkSession, graph: str, output: str, single_file: bool = False) -> None:
-    """Write a saved graph's ranks as 'page TAB rank' lines, best page first."""
+def export_ranking(
+    spark: SparkSession, graph: str, output: str, single_file: bool = False, unmarked: bool = False
+) -> None:
+    """Write a saved graph's ranks as 'page TAB rank' lines, best page first.
+
+    UNMARKED accepts a folder without _SUCCESS, as other tools write them.
+    """
     require_absent(spark, output)
-    write_ranking(read_graph(spark, graph), output, single_file)
+    write_ranking(page_ranks(read_graph_rows(spark, graph, unmarked)), output, single_file)
 
 
 @scratch_scope()
@@ -77,8 +108,7 @@ def rank_links(
 ) -> None:
     """Rank a table of src and dst, and write a table of page and rank."""
     require_absent(spark, output)
-    edges = read_edges(spark, links)
-    write_table(pagerank(edges, iterations=iterations, damping=damping), output)
+    write_table(rank_indexed(index_graph(read_edges(spark, links)), None, iterations, damping), output)
 
 
 @scratch_scope()

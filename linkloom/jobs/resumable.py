@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
+from linkloom.operators.arcs import Arcs
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.link_graph import graph_edges
 from linkloom.operators.propagation import Lane, RankFlow
+from linkloom.operators.rank_steps import merge_ranks
 from linkloom.plans.scratch import scratch_scope
-from linkloom.sources.graphs import graph_store, read_graph
-from linkloom.sources.rankings import RANKS_SCHEMA
+from linkloom.sources import filesystem
+from linkloom.sources.graphs import graph_store, page_ranks, read_graph_rows
 from linkloom.sources.versioned import VersionedTable
 
 
 class ResumableRanking:
     """Iterates on a saved graph, saving the ranks of each iteration under its number.
 
-    ``folder`` holds that progress and, at the end, the final graph. Only ranks are written along
-    the way; the links are read from the input, which stays as it is. A restart has to be given
-    the same graph and damping.
+    ``folder`` holds the graph in integer ids, which is worked out once, the ids and ranks of the last
+    finished iteration and, at the end, the final graph. The input stays as it is. The folder also
+    records a checksum of the graph and the damping, and a restart with any others is refused.
     """
 
-    def __init__(self, spark: SparkSession, graph: str, folder: str, damping: float = DAMPING) -> None:
-        self._graph = read_graph(spark, graph)
+    def __init__(
+        self, spark: SparkSession, graph: str, folder: str, damping: float = DAMPING, unmarked: bool = False
+    ) -> None:
+        self._graph = read_graph_rows(spark, graph, unmarked)
         self._damping = damping
-        schema = f"{RANKS_SCHEMA}, id BIGINT, out_weight BIGINT"
-        self._progress = VersionedTable(spark, f"{folder}/ranks", schema)
+        ranks = "id BIGINT, out_weight BIGINT, rank DOUBLE"
+        self._pages = VersionedTable(spark, f"{folder}/pages", f"{ranks}, page STRING")
+        self._edges = VersionedTable(spark, f"{folder}/edges", "src BIGINT, dst BIGINT, weight BIGINT")
+        self._progress = VersionedTable(spark, f"{folder}/ranks", ranks)
         self.final_graph = graph_store(spark, f"{folder}/graph")
+        self._claim(spark, folder)
 
     def finished_iterations(self) -> int:
         """How many iterations are safely stored. A half-written one doesn't count."""
@@ -36,31 +44,44 @@ class ResumableRanking:
     @scratch_scope()
     def advance_to(self, iterations: int) -> None:
         """Run the iterations that are still missing up to that number."""
-        missing = range(self.finished_iterations() + 1, iterations + 1)
-        if not missing:
+        finished = self.finished_iterations()
+        if finished >= iterations:
             return
-        graph = index_graph(graph_edges(self._graph))
-        lanes = [Lane(damping=self._damping)]
-        flow = RankFlow(graph.sources, graph.pin_for_ranking(), lanes, keep=["page"])
-        ranks = graph.sources.join(self._ranks(), "page")
-        for iteration in missing:
-            self._progress.publish(flow.step(ranks), iteration)
+        edges, pages = self._indexed_edges(), self._pages.read()
+        flow = RankFlow(pages, edges.pinned(), [Lane(damping=self._damping)])
+        for iteration in range(finished + 1, iterations + 1):
+            self._progress.publish(flow.step(self._progress.read() if iteration > 1 else pages), iteration)
             self._progress.retire(before=iteration)
-            ranks = self._progress.read()
 
+    @scratch_scope()
     def finish(self, iterations: int = ITERATIONS) -> None:
         """Complete the run and publish its graph. On a finished run this does nothing."""
         if self.finished_iterations() > iterations:
             raise ValueError(f"the run is already past iteration {iterations}")
         self.advance_to(iterations)
         if self.final_graph.latest() != iterations:
-            ranked = self._graph.drop("rank").join(self._ranks(), "page")
-            self.final_graph.publish(ranked.select(self._graph.columns), iterations)
+            named = self._pages.read().select("id", "page").join(self._progress.read(), "id")
+            updates = named.select("page", F.col("rank").alias("new_rank"))
+            self.final_graph.publish(merge_ranks(self._graph, updates) if iterations else self._graph, iterations)
+
+    def _claim(self, spark: SparkSession, folder: str) -> None:
+        """Mark a new folder as this run's, and refuse that of another run."""
+        (checksum,) = self._graph.agg(F.hex(F.bit_xor(F.xxhash64(*self._graph.columns)))).first()
+        mark = f"run-graph-{checksum or 'empty'}-damping-{float(self._damping)}"
+        if others := [path for path in filesystem.folders(spark, f"{folder}/run-*") if not path.endswith(mark)]:
+            raise ValueError(f"{folder} was begun with another graph or damping: {others[0]}, not {mark}")
+        filesystem.make_folder(spark, f"{folder}/{mark}")
 
-    def _ranks(self) -> DataFrame:
-        """The ranks of the last finished iteration, or the saved ones."""
-        latest = self._progress.read() if self.finished_iterations() else self._graph
-        return latest.select("page", "rank")
+    def _indexed_edges(self) -> Arcs:
+        """The stored edges, once they and the pages have been stored."""
+        if self._edges.latest() is not None:
+            count, max_degree = self._pages.read().agg(F.sum("out_weight"), F.max("out_weight")).first()
+            return Arcs(self._edges.read(), count or 0, max_degree or 0)
+        with scratch_scope():
+            graph = index_graph(graph_edges(self._graph))
+            self._pages.publish(graph.sources.join(page_ranks(self._graph), "page").drop("in_weight"))
+            self._edges.publish(graph.ranking_edges())
+        return graph.edges.with_rows(self._edges.read())
 
 
 def resume_ranking(
@@ -69,9 +90,11 @@ def resume_ranking(
     folder: str,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
+    unmarked: bool = False,
 ) -> None:
     """Carry a saved graph through more iterations, going on from the progress kept in a folder.
 
-    The result is FOLDER/graph, which can be given wherever a saved graph is expected.
+    The result is FOLDER/graph, which can be given wherever a saved graph is expected. UNMARKED
+    accepts an input folder without _SUCCESS, as other tools write them.
     """
-    ResumableRanking(spark, graph, folder, damping).finish(iterations)
+    ResumableRanking(spark, graph, folder, damping, unmarked).finish(iterations)

@@ -13,7 +13,7 @@ from linkloom.sources.graphs import read_graph
 from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, Table
 from linkloom.streaming.crawl import CrawlFrontier, LinkBursts, TrendingTargets
 from linkloom.streaming.dumps import CorpusEdges
-from linkloom.streaming.edits import EditAlerts, LatestPages, LinkChanges, RankRefresh
+from linkloom.streaming.edits import PAGE_BUCKETS, EditAlerts, LatestPages, LinkChanges, RankRefresh
 from linkloom.streaming.feeds import corpus_feed, table_feed
 from linkloom.streaming.job import StreamJob
 
@@ -33,10 +33,13 @@ def follow_pages(spark: SparkSession, inbox: str, folder: str, every: str = "")
 
 
 def follow_link_changes(
-    spark: SparkSession, inbox: str, lines: str, folder: str, every: str = ""
+    spark: SparkSession, inbox: str, lines: str, folder: str, every: str = "", buckets: int = PAGE_BUCKETS
 ) -> None:
-    """Turn a feed of edits on top of a dump into links added and removed."""
-    _follow(LinkChanges(spark, folder, read_lines(spark, lines)), PAGE_EDITS, inbox, every)
+    """Turn a feed of edits on top of a dump into links added and removed.
+
+    The history is kept in BUCKETS by page, of which a batch reads only those that it touches.
+    """
+    _follow(LinkChanges(spark, folder, read_lines(spark, lines), buckets), PAGE_EDITS, inbox, every)
 
 
 def follow_ranking(spark: SparkSession, inbox: str, lines: str, folder: str, every: str = "") -> None:
@@ -44,9 +47,11 @@ def follow_ranking(spark: SparkSession, inbox: str, lines: str, folder: str, eve
     _follow(RankRefresh(spark, folder, read_lines(spark, lines)), PAGE_EDITS, inbox, every)
 
 
-def follow_alerts(spark: SparkSession, inbox: str, graph: str, folder: str, every: str = "") -> None:
+def follow_alerts(
+    spark: SparkSession, inbox: str, graph: str, folder: str, every: str = "", unmarked: bool = False
+) -> None:
     """Raise alerts for edits that delete highly ranked pages or strip their links."""
-    _follow(EditAlerts(spark, folder, read_graph(spark, graph)), PAGE_EDITS, inbox, every)
+    _follow(EditAlerts(spark, folder, read_graph(spark, graph, unmarked)), PAGE_EDITS, inbox, every)
 
 
 def follow_trends(spark: SparkSession, inbox: str, folder: str, every: str = "") -> None:

@@ -7,25 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.operators import search
 from linkloom.operators import edits as editing
 from linkloom.operators.dead_ends import prune_dead_ends, surviving_edges
+from linkloom.operators.edition import DEFAULT_SHARE, offline_edition
 from linkloom.operators.indexing import number_edges, page_dictionary
 from linkloom.operators.link_graph import corpus_edges, weighted_edges
-from linkloom.operators.parsing import corpus_links, defective_lines
+from linkloom.operators.parsing import corpus_links, defective_lines, file_statistics
 from linkloom.plans.scratch import scratch_scope
-from linkloom.sources.corpus import Paths, read_corpus, read_lines
+from linkloom.sources.corpus import Paths, corpus_files, read_corpus, read_lines, write_corpus
 from linkloom.sources.filesystem import require_absent
-from linkloom.sources.graphs import read_edges, read_graph
+from linkloom.sources.graphs import page_ranks, read_edges, read_graph_rows
 from linkloom.sources.tables import PAGE_EDITS, WIKI_LINES, write_table
-from linkloom.sources.versioned import VersionedTable
+from linkloom.streaming.upserts import UpsertTable
 
 
 @scratch_scope()
-def ingest_dump(spark: SparkSession, inputs: Paths, lines: str, numbered: bool = False) -> DataFrame:
+def ingest_dump(
+    spark: SparkSession, inputs: Paths, lines: str, numbered: bool = False, report: str = ""
+) -> DataFrame:
     """Load text files, folders and globs, unchanged, into one table of lines.
 
-    Numbered lines get the line_id that validation and redirects need.
+    Numbered lines get the line_id that validation and redirects need. REPORT names a second table,
+    which accounts for the lines and bytes of every file.
     """
-    require_absent(spark, lines)
-    return write_table(read_corpus(spark, inputs, numbered), lines)
+    require_absent(spark, *filter(None, [lines, report]))
+    loaded = write_table(read_corpus(spark, inputs, numbered), lines)
+    if report:
+        write_table(file_statistics(loaded, corpus_files(spark, inputs)), report)
+    return loaded
 
 
 @scratch_scope()
@@ -43,12 +50,36 @@ def export_edges(spark: SparkSession, lines: str, output: str) -> DataFrame:
     return write_table(weighted_edges(corpus_edges(read_lines(spark, lines))), output)
 
 
-def apply_edits(spark: SparkSession, lines: str, edits: str, store: str) -> DataFrame:
-    """Merge page edits into the stored link graph of a dump, storing that graph first if need be."""
-    graph = VersionedTable(spark, store, editing.EDITABLE_GRAPH_SCHEMA)
-    if graph.latest() is None:
-        graph.publish(editing.editable_graph(read_lines(spark, lines)))
-    graph.publish(editing.merge_edits(graph.read(), PAGE_EDITS.read(spark, edits)))
+@scratch_scope()
+def export_edition(
+    spark: SparkSession, lines: str, graph: str, output: str, report: str, share: float = DEFAULT_SHARE, unmarked: bool = False
+) -> DataFrame:
+    """Write the best pages that fit a SHARE of a dump's size as a new dump, with no link leading out.
+
+    OUTPUT gets text files, and REPORT a table of the same lines with their ids and removed links.
+    """
+    require_absent(spark, output, report)
+    corpus = WIKI_LINES.read(spark, lines, require=["line_id", "line"])
+    edition = write_table(offline_edition(corpus, page_ranks(read_graph_rows(spark, graph, unmarked)), share), report)
+    write_corpus(edition.select("line"), output)
+    return edition
+
+
+def edit_store(spark: SparkSession, store: str) -> UpsertTable:
+    """The chunked graph that :func:`apply_edits` maintains."""
+    return UpsertTable(spark, store, editing.EDITABLE_GRAPH_SCHEMA, key=["page"], part="chunk_no")
+
+
+def apply_edits(spark: SparkSession, lines: str, edits: str, store: str, chunk_links: int = 100_000) -> DataFrame:
+    """Merge page edits into the stored link graph of a dump, storing that graph first if need be.
+
+    A batch writes only the pages that it changes. Large pages are stored in rows of about CHUNK_LINKS.
+    """
+    graph = edit_store(spark, store)
+    with scratch_scope():
+        if graph.last_batch() is None:
+            graph.start_from(editing.editable_graph(read_lines(spark, lines), chunk_links))
+        graph.merge(editing.edited_pages(graph.read(), PAGE_EDITS.read(spark, edits)), graph.last_batch() + 1)
     return editing.live_pages(graph.read())
 
 
@@ -80,18 +111,18 @@ def index_backlinks(spark: SparkSession, links: str, output: str, chunk_size: in
 
 
 @scratch_scope()
-def index_anchors(spark: SparkSession, lines: str, graph: str, output: str) -> DataFrame:
+def index_anchors(spark: SparkSession, lines: str, graph: str, output: str, unmarked: bool = False) -> DataFrame:
     """Write the labels under which each page is linked, weighted by the linking pages' ranks."""
     require_absent(spark, output)
-    links = corpus_links(read_lines(spark, lines))
-    return write_table(search.anchor_text_index(links, read_graph(spark, graph)), output)
+    links, ranks = corpus_links(read_lines(spark, lines)), page_ranks(read_graph_rows(spark, graph, unmarked))
+    return write_table(search.anchor_text_index(links, ranks), output)
 
 
 @scratch_scope()
 def index_words(
-    spark: SparkSession, lines: str, graph: str, output: str, count: int = 10
+    spark: SparkSession, lines: str, graph: str, output: str, count: int = 10, unmarked: bool = False
 ) -> DataFrame:
     """Write, for every word of a dump, the highest-ranked pages that contain it."""
     require_absent(spark, output)
-    corpus = read_lines(spark, lines)
-    return write_table(search.ranked_word_index(corpus, read_graph(spark, graph), count), output)
+    corpus, ranks = read_lines(spark, lines), page_ranks(read_graph_rows(spark, graph, unmarked))
+    return write_table(search.ranked_word_index(corpus, ranks, count), output)

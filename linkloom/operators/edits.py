@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import link_targets, named_targets
-from linkloom.operators.link_graph import adjacency
+from linkloom.operators.link_graph import adjacency_chunks
 from linkloom.operators.parsing import page_links, parse_corpus
 from linkloom.plans.scratch import materialize, materialize_counted
 from linkloom.plans.skew import distinguish, skew_join
+from linkloom.sources.graphs import whole_pages
 
-# A graph that takes edits. It remembers each page's last edit, and keeps removed pages as rows
-# with null outlinks, so that a repeated or older edit can be recognised and changes nothing.
+# A graph that takes edits, in chunks. It remembers each page's last edit, and keeps removed pages as
+# rows with null outlinks, so that a repeated or older edit can be recognised and changes nothing.
 EDITABLE_GRAPH_SCHEMA = (
-    "page STRING, outlinks ARRAY<STRING>, in_dump BOOLEAN, "
+    "page STRING, outlinks ARRAY<STRING>, chunk_no INT, in_dump BOOLEAN, "
     "last_edit STRUCT<edited_at: TIMESTAMP, edit_id: BIGINT>"
 )
 
@@ -42,27 +43,32 @@ def current_pages(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     return unedited.unionByName(latest.where(~F.col("is_delete")).select("page", "targets"))
 
 
-def editable_graph(corpus: DataFrame) -> DataFrame:
+def editable_graph(corpus: DataFrame, chunk_links: int) -> DataFrame:
     """The link graph of a dump before any edit."""
     never = F.lit(None).cast("STRUCT<edited_at: TIMESTAMP, edit_id: BIGINT>")
-    return adjacency(parse_corpus(corpus)).withColumns({"in_dump": F.lit(True), "last_edit": never})
+    chunks = adjacency_chunks(materialize(parse_corpus(corpus)), chunk_links).drop("out_degree")
+    return chunks.withColumns({"in_dump": F.lit(True), "last_edit": never})
 
 
-def merge_edits(graph: DataFrame, edits: DataFrame) -> DataFrame:
-    """Insert, replace and remove pages of an editable graph wherever an edit is newer."""
+def edited_pages(graph: DataFrame, edits: DataFrame) -> DataFrame:
+    """The one row that replaces all chunks of a page, for each page with a newer edit.
+
+    The outlinks of the graph are not read.
+    """
     targets = F.col("targets")
     incoming = last_edits(edits).select(
         "page",
-        F.when(F.size(targets) > 0, F.sort_array(named_targets(targets))).alias("new_outlinks"),
-        F.struct("edited_at", "edit_id").alias("edit"),
+        F.when(F.size(targets) > 0, F.sort_array(named_targets(targets))).alias("outlinks"),
+        F.lit(0).alias("chunk_no"),
+        F.struct("edited_at", "edit_id").alias("last_edit"),
     )
-    newest = F.greatest("edit", "last_edit")
-    outlinks = F.when(F.col("edit") == newest, F.col("new_outlinks")).otherwise(F.col("outlinks"))
-    return graph.join(incoming, "page", "full").select(
-        "page",
-        outlinks.alias("outlinks"),
-        F.coalesce("in_dump", F.lit(False)).alias("in_dump"),
-        newest.alias("last_edit"),
+    incoming = materialize(incoming)
+    stored = graph.where("chunk_no = 0").select("page", "in_dump", F.col("last_edit").alias("applied"))
+    return (
+        incoming.join(stored.join(incoming, "page", "semi"), "page", "left")
+        .where(F.col("applied").isNull() | (F.col("applied") < F.col("last_edit")))
+        .drop("applied")
+        .fillna({"in_dump": False})
     )
 
 
@@ -74,7 +80,7 @@ def live_pages(graph: DataFrame) -> DataFrame:
         .otherwise("inserted")
     )
     live = graph.where(F.col("outlinks").isNotNull())
-    return live.select("page", "outlinks", change.alias("change"))
+    return whole_pages(live.select("page", "outlinks", "chunk_no", change.alias("change")))
 
 
 def links_to_deleted_pages(corpus: DataFrame, edits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.degrees import edge_ends
-from linkloom.operators.link_graph import count_pairs, link_edges
+from linkloom.operators.link_graph import blank_edges, count_pairs, named_links
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.scratch import materialize, measure
 from linkloom.plans.skew import PinnedTable
@@ -57,11 +57,16 @@ class IndexedGraph:
         rows = self.edges.rows.where(F.col("src") != F.col("dst"))
         return self.edges.with_rows(rows.select("src", "dst"))
 
-    def pin_for_ranking(self) -> PinnedTable:
-        """Cache the edges for a ranking. Those into sinks change no rank, so they go if they are many."""
+    def ranking_edges(self) -> DataFrame:
+        """The edges that a ranking needs. Those into sinks change no rank, so they go if they are many."""
         if self.sink_share < _SINK_SHARE_WORTH_A_JOIN:
-            return self.edges.pinned()
-        return self.edges.with_rows(materialize(self.edges.join("dst", self.sources, "semi"))).pinned()
+            return self.edges.rows
+        return self.edges.join("dst", self.sources, "semi")
+
+    def pin_for_ranking(self) -> PinnedTable:
+        """Cache the :meth:`ranking_edges`."""
+        rows = self.ranking_edges()
+        return self.edges.with_rows(rows if rows is self.edges.rows else materialize(rows)).pinned()
 
     def neighbour_pairs(self) -> Arcs:
         """One arc, with ``src < dst``, per two different pages that a link joins either way."""
@@ -127,9 +132,17 @@ def index_graph(
 
 def index_corpus(parsed: DataFrame) -> IndexedGraph:
     """Index the edges of parsed lines. All titles and targets are pages, also those on no edge."""
-    stored = materialize(parsed)
-    blank = stored.where(F.array_contains("targets", "")).select(F.lit("").alias("page"))
-    return index_graph(link_edges(stored), other_names=stored.select("page").union(blank))
+    stored, blanks = measure(
+        parsed,
+        in_any_line=F.bool_or(F.array_contains("targets", "")),
+        fill_a_line=F.bool_or(F.array_max("targets") == ""),
+    )
+    edges, names = named_links(stored), stored.select("page")
+    if blanks["in_any_line"]:
+        names = names.union(stored.sparkSession.range(1, numPartitions=1).select(F.lit("")))
+    if blanks["fill_a_line"]:
+        edges = edges.union(materialize(blank_edges(stored)))
+    return index_graph(edges, other_names=names)
 
 
 def _hashed_id(name: str) -> Column:

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import named_targets
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.parsing import page_links, parse_corpus
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, materialize_counted
+from linkloom.plans.skew import distinguish, skew_join
+from linkloom.sources.graphs import is_chunked
 
 
-def link_edges(parsed: DataFrame) -> DataFrame:
-    """The links that carry rank: the non-blank ones, or one edge to ``''`` if all are blank."""
-    only_blank = (
+def named_links(parsed: DataFrame) -> DataFrame:
+    """``(src, dst)`` for the links that are not blank."""
+    return page_links(parsed).where(F.col("dst") != "")
+
+
+def blank_edges(parsed: DataFrame) -> DataFrame:
+    """``(src, dst)``: one edge to ``''`` from each page whose links are all blank."""
+    return (
         parsed.groupBy(F.col("page").alias("src"))
         .agg(F.bool_and(F.array_max("targets") == "").alias("only_blank"))
         .where("only_blank")
         .select("src", F.lit("").alias("dst"))
     )
-    return page_links(parsed).where(F.col("dst") != "").unionByName(only_blank)
+
+
+def link_edges(parsed: DataFrame) -> DataFrame:
+    """The links that carry rank: the non-blank ones, or one edge to ``''`` if all are blank."""
+    return named_links(parsed).union(blank_edges(parsed))
 
 
 def corpus_edges(corpus: DataFrame) -> DataFrame:
@@ -28,28 +39,52 @@ def corpus_edges(corpus: DataFrame) -> DataFrame:
 
 
 def graph_edges(graph: DataFrame) -> DataFrame:
-    """The edges of a saved graph, each with its source's ``rank`` and ``out_degree``.
+    """The edges of a saved graph in either layout, each with its source's ``rank`` and ``out_degree``.
 
     An empty list of outlinks stands for a page with only blank links, and so for an edge to ``''``.
     """
-    pages = graph.select("page", "rank", F.array_compact("outlinks").alias("targets"))
-    sized = pages.withColumn("out_degree", F.greatest(F.size("targets"), F.lit(1)).cast("long"))
-    return sized.select(
+    pages = graph.withColumn("targets", F.array_compact("outlinks"))
+    if not is_chunked(graph):
+        pages = pages.withColumn("out_degree", F.greatest(F.size("targets"), F.lit(1)).cast("long"))
+    return pages.select(
         F.col("page").alias("src"), F.explode_outer("targets").alias("dst"), "rank", "out_degree"
     ).fillna({"dst": ""})
 
 
+def _linking_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.size("targets") > 0).select("page", named_targets(F.col("targets")).alias("outlinks"))
+
+
+def _gathered() -> Column:
+    return F.sort_array(F.flatten(F.collect_list("outlinks"))).alias("outlinks")
+
+
 def adjacency(parsed: DataFrame) -> DataFrame:
     """``(page, outlinks)`` for each page with any link: its non-blank targets, sorted, with repeats.
 
-    This is an export format, in which a page's links have to fit one row. Ranking never builds it.
+    A page's links have to fit one row. :func:`adjacency_chunks` has no such limit.
     """
-    targets = F.flatten(F.collect_list(F.when(F.size("targets") > 0, F.col("targets"))))
+    return _linking_lines(parsed).groupBy("page").agg(_gathered())
+
+
+def adjacency_chunks(parsed: DataFrame, chunk_links: int) -> DataFrame:
+    """``(page, outlinks, chunk_no, out_degree)`` for stored lines, in chunks of about that many links.
+
+    The lines of a large page are dealt over its chunks before any are gathered, so a title with a
+    third of all links needs no larger row or task than any other. A single line is never split.
+    """
+    lines, line_count = materialize_counted(distinguish(_linking_lines(parsed)))
+    pages = lines.groupBy("page").agg(
+        F.greatest(F.sum(F.size("outlinks")), F.lit(1)).alias("out_degree"),
+        F.max_by("copy_no", F.struct(F.size("outlinks"), "copy_no")).alias("longest"),
+    )
+    is_first = (F.col("copy_no") == F.col("longest")) | (F.size("outlinks") == 0)
+    drawn = F.pmod(F.xxhash64("copy_no"), F.ceil(F.col("out_degree") / chunk_links))
     return (
-        parsed.groupBy("page")
-        .agg(targets.alias("targets"))
-        .where(F.size("targets") > 0)
-        .select("page", F.sort_array(named_targets(F.col("targets"))).alias("outlinks"))
+        skew_join(lines, pages, "page", key_rows=line_count)
+        .groupBy("page", F.when(is_first, 0).otherwise(drawn).cast("int").alias("chunk_no"), "out_degree")
+        .agg(_gathered())
+        .select("page", "outlinks", "chunk_no", "out_degree")
     )
 
 
@@ -92,8 +127,9 @@ def start_rank(universe: DataFrame) -> float:
     return 1.0 / max(page_count(universe).first()["n_pages"], 1)
 
 
-def build_link_graph(corpus: DataFrame) -> DataFrame:
-    """The graph of a corpus before any iteration: ``(page, rank, outlinks)``."""
+def build_link_graph(corpus: DataFrame, chunk_links: int | None = None) -> DataFrame:
+    """The graph of a corpus before any iteration: ``(page, rank, outlinks)``, on request in chunks."""
     parsed = materialize(parse_corpus(corpus))
     rank = F.lit(start_rank(page_universe(parsed)))
-    return adjacency(parsed).select("page", rank.alias("rank"), "outlinks")
+    lists = adjacency_chunks(parsed, chunk_links) if chunk_links else adjacency(parsed)
+    return lists.select("page", rank.alias("rank"), *lists.columns[1:])

@@ -62,14 +62,20 @@ def page_links(parsed: DataFrame) -> DataFrame:
     return links.where(F.col("dst").isNotNull())
 
 
-def file_statistics(lines: DataFrame) -> DataFrame:
-    """Account for each ``dump_file``: its lines, the empty ones, and their total and longest size."""
-    size = F.octet_length(F.coalesce("line", F.lit(""))).cast("long")
-    return lines.groupBy("dump_file").agg(
-        F.count("*").alias("lines"),
-        F.count_if(size == 0).alias("empty_lines"),
-        F.sum(size).alias("total_bytes"),
-        F.max(size).alias("longest_bytes"),
+def file_statistics(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Account for each of some files: its lines, the empty ones, and their total and longest size."""
+    length, size = F.octet_length(F.coalesce("line", F.lit(""))).cast("long"), F.col("size")
+    return (
+        lines.select("dump_file", length.alias("size"))
+        .unionByName(files.select("dump_file"), allowMissingColumns=True)
+        .groupBy("dump_file")
+        .agg(
+            F.count(size).alias("lines"),
+            F.count_if(size == 0).alias("empty_lines"),
+            F.sum(size).alias("total_bytes"),
+            F.max(size).alias("longest_bytes"),
+        )
+        .fillna(0)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, damp, rank_order
 from linkloom.operators.link_graph import graph_edges, start_rank
+from linkloom.sources.graphs import is_chunked
 
 
 def initial_ranks(universe: DataFrame) -> DataFrame:
@@ -39,8 +40,11 @@ def merge_ranks(pages: DataFrame, updates: DataFrame, damping: float = DAMPING)
     Updates for other names are dropped, and all other columns pass through.
     """
     rank = F.coalesce("new_rank", damp(F.lit(0.0), damping))
-    merged = pages.join(updates.select("page", "new_rank"), "page", "left")
-    return merged.withColumn("rank", rank).drop("new_rank")
+    key, updates = ["page"], updates.select("page", "new_rank")
+    if is_chunked(pages):
+        # The update travels to each chunk, so that the chunks of a large page need not meet.
+        key, updates = ["page", "chunk_no"], pages.select("page", "chunk_no").join(updates, "page")
+    return pages.join(updates, key, "left").withColumn("rank", rank).drop("new_rank")
 
 
 def sort_ranks(ranks: DataFrame, limit: int | None = None) -> DataFrame:

@@ -39,20 +39,22 @@ def pagerank(
     and the pages of ``other_names``. A positive ``weight`` makes an edge count that many times.
     """
     graph = index_graph(edges, weight, other_names)
-    return _rank_indexed(graph, ranks, iterations, damping).select("page", "rank")
+    return rank_indexed(graph, ranks, iterations, damping)
 
 
-def _rank_indexed(
-    graph: IndexedGraph, ranks: DataFrame | None, iterations: int, damping: float
-) -> DataFrame:
-    """The graph's sources with their final ``rank``."""
+def rank_indexed(graph: IndexedGraph, ranks: DataFrame | None, iterations: int, damping: float) -> DataFrame:
+    """The plan of :func:`pagerank`, for a caller that writes it within an open scratch scope."""
+    return graph.sources.join(_rank_ids(graph, ranks, iterations, damping), "id").select("page", "rank")
+
+
+def _rank_ids(graph: IndexedGraph, ranks: DataFrame | None, iterations: int, damping: float) -> DataFrame:
+    """``(id, rank)`` for the graph's sources."""
     pages, first = graph.sources, F.lit(graph.even_share)
     if ranks is not None:
         pages = pages.join(ranks.select("page", "rank"), "page", "left")
         first = F.coalesce("rank", first)
     flow = RankFlow(graph.sources, graph.pin_for_ranking(), [Lane(damping=damping)])
-    final = flow.run(pages.withColumn("rank", first), iterations)
-    return graph.sources.join(final.select("id", "rank"), "id")
+    return flow.run(pages.withColumn("rank", first), iterations).select("id", "rank")
 
 
 @scoped
@@ -63,7 +65,7 @@ def rank_parsed(
     damping: float = DAMPING,
 ) -> DataFrame:
     """``(page, rank)`` for parsed lines. N counts all their titles and targets."""
-    return _rank_indexed(index_corpus(parsed), ranks, iterations, damping).select("page", "rank")
+    return rank_indexed(index_corpus(parsed), ranks, iterations, damping)
 
 
 def rank_corpus(
@@ -87,8 +89,12 @@ def top_ranked_pages(
     corpus: DataFrame, count: int, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``(position, page, rank, in_degree, out_degree)`` for the best pages of a corpus."""
-    ranked = _rank_indexed(index_corpus(parse_corpus(corpus)), None, iterations, damping)
-    return top_rows(ranked, rank_order(), count).select(
+    graph = index_corpus(parse_corpus(corpus))
+    ranks = materialize(_rank_ids(graph, None, iterations, damping))
+    # Only the pages at or above the last place need their names, which break the ties.
+    (last_rank,) = ranks.orderBy(F.desc("rank")).limit(count).agg(F.min("rank")).first()
+    contenders = materialize(ranks.where(F.col("rank") >= F.lit(last_rank)))
+    return top_rows(graph.sources.join(contenders, "id"), rank_order(), count).select(
         "position",
         "page",
         "rank",

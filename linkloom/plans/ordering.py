@@ -43,6 +43,16 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return number_runs(ranged.withColumn("_range", F.spark_partition_id()), ["_range"]).drop("_range")
 
 
+def running_total(rows: DataFrame, order: Order, column: str) -> DataFrame:
+    """Add ``total``: the sum of a column up to each row in a total order. Reads rows twice."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # This window sees one row per range.
+    before = F.sum(F.sum(column)).over(Window.orderBy("_range")) - F.sum(column)
+    starts = ranged.groupBy("_range").agg(before.alias("_before"))
+    total = F.col("_before") + F.sum(column).over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(starts, "_range").select(*rows.columns, total.alias("total"))
+
+
 def number_within(
     rows: DataFrame, group: str, order: Order, key_rows: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from linkloom.jobs import tables as jobs
 from linkloom.operators import degrees, link_graph, parsing
 from linkloom.plans.scratch import scratch_path, scratch_scope
 from linkloom.queries import sql_parts as sql
-from linkloom.sources.corpus import write_corpus
+from linkloom.sources.corpus import corpus_files, write_corpus
 from linkloom.sources.tables import WEB_PAGES, WIKI_LINES
 
 # The tags of a dumped page, and the columns that they become.
@@ -24,7 +24,8 @@ def ingest_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         files = scratch_path(spark, "dump")
         write_corpus(WIKI_LINES.load(spark, data_dir), files)
-        return parsing.file_statistics(jobs.ingest_dump(spark, [files], table))
+        lines = jobs.ingest_dump(spark, [files], table)
+        return parsing.file_statistics(lines, corpus_files(spark, [files]))
 
 
 FILE_STATISTICS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import ranking as jobs
-from linkloom.jobs.resumable import ResumableRanking
+from linkloom.jobs.resumable import ResumableRanking, resume_ranking
 from linkloom.operators import rank_steps
 from linkloom.operators.link_graph import page_universe
 from linkloom.operators.parsing import parse_corpus
@@ -85,7 +85,7 @@ INCOMING_TOTALS_SQL = sql.statement(
 def compute_rank_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half of an iteration: every target's new rank, as written to a table."""
     updates = scratch_path(spark, "updates")
-    jobs.compute_updates(spark, SAVED_GRAPH.path_in(data_dir), updates)
+    jobs.compute_updates(spark, SAVED_GRAPH.path_in(data_dir), updates, unmarked=True)
     return read_updates(spark, updates)
 
 
@@ -95,7 +95,8 @@ RANK_UPDATES_SQL = f"SELECT page, 0.15 + 0.85 * total AS new_rank FROM ({INCOMIN
 def merge_rank_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second half of an iteration: the saved graph with the waiting updates merged in."""
     store = scratch_path(spark, "graph")
-    jobs.merge_updates(spark, SAVED_GRAPH.path_in(data_dir), RANK_UPDATES.path_in(data_dir), store)
+    graph, updates = SAVED_GRAPH.path_in(data_dir), RANK_UPDATES.path_in(data_dir)
+    jobs.merge_updates(spark, graph, updates, store, unmarked=True)
     return read_graph(spark, store)
 
 
@@ -116,7 +117,7 @@ SORTED_RANKS_SQL = "SELECT page, rank FROM saved_graph ORDER BY rank DESC, page"
 def export_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved ranks as sorted text, and read the lines back with their places."""
     output = scratch_path(spark, "ranking")
-    jobs.export_ranking(spark, SAVED_GRAPH.path_in(data_dir), output)
+    jobs.export_ranking(spark, SAVED_GRAPH.path_in(data_dir), output, unmarked=True)
     return read_ranking(spark, output, numbered=True)
 
 
@@ -127,10 +128,10 @@ SELECT row_number() OVER (ORDER BY rank DESC, page) AS position, page, rank FROM
 
 def resume_saved_ranking(spark: SparkSession, data_dir: str, pause_after: int = 4) -> DataFrame:
     """Ten more iterations on the saved graph, stopped once and taken up from the stored progress."""
-    run = ResumableRanking(spark, SAVED_GRAPH.path_in(data_dir), scratch_path(spark, "run"))
-    run.advance_to(pause_after)
-    run.finish()
-    return run.final_graph.read()
+    graph, folder = SAVED_GRAPH.path_in(data_dir), scratch_path(spark, "run")
+    ResumableRanking(spark, graph, folder, unmarked=True).advance_to(pause_after)
+    resume_ranking(spark, graph, folder, unmarked=True)
+    return read_graph(spark, f"{folder}/graph")
 
 
 RESUMED_GRAPH_SQL = sql.statement(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,11 @@ Paths = str | Sequence[str]
 # Spark's folder name for an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Spark's row ids start at a multiple of this in every task.
+_IDS_PER_TASK = 1 << 33
+
 
 def split_paths(paths: Paths) -> list[str]:
     """Split a comma-separated list of paths. Commas inside braces belong to a glob."""
@@ -33,45 +39,81 @@ def split_paths(paths: Paths) -> list[str]:
     return found
 
 
+def _read_text(spark: SparkSession, paths: Paths) -> tuple[DataFrame, int]:
+    """The lines under some paths, and the number of leading path steps that all their files share."""
+    text = spark.read.text(split_paths(paths), recursiveFileLookup=True)
+    folders = [[step for step in file.split("/")[:-1] if step] for file in text.inputFiles()]
+    return text, len(os.path.commonprefix(folders))
+
+
 def read_corpus(spark: SparkSession, paths: Paths, numbered: bool = False) -> DataFrame:
     """Read files, folders and globs as ``(dump_file, line)``.
 
     Folders are read with all that lies below them, and compressed files are unpacked. A path that
-    matches nothing is an error. ``dump_file`` is the name of the line's file or, for the parts
-    that :func:`write_corpus` leaves in a ``dump_file=NAME`` folder, that name.
+    matches nothing is an error. A byte order mark at the start of a file is no part of its text.
+    ``dump_file`` is the file's path below the folder that all files share or, for the parts that
+    :func:`write_corpus` leaves in a ``dump_file=NAME`` folder, that name.
 
     ``numbered`` adds ``line_id``, counting by file path and place in the file. It costs a scratch
     copy of the text.
     """
-    text = spark.read.text(split_paths(paths), recursiveFileLookup=True)
+    text, shared_steps = _read_text(spark, paths)
     lines = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-    fields = [_dump_file(F.col("file_path")).alias("dump_file"), F.col("value").alias("line")]
+    fields = [_dump_file(F.col("file_path"), shared_steps), F.col("value").alias("line")]
     if not numbered:
         return lines.select(*fields)
     placed = number_runs(lines, ["file_path", "file_block_start"])
     return placed.select(F.col("position").alias("line_id"), *fields)
 
 
+def corpus_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``dump_file`` of everything that :func:`read_corpus` would read, empty files included."""
+    text, shared_steps = _read_text(spark, paths)
+    uris = F.regexp_extract_all(F.lit(" ".join(text.inputFiles())), F.lit("[^ ]+"), 0)
+    listed = spark.range(1).select(F.explode(uris).alias("uri"))
+    return listed.select(_dump_file(F.col("uri"), shared_steps))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a dump that has been loaded into a table of lines."""
     return WIKI_LINES.read(spark, path, require=["line"])
 
 
 def write_corpus(lines: DataFrame, path: str) -> None:
-    """Write a table of lines as text, kept apart by ``dump_file`` if it has that column."""
-    folders = [column for column in lines.columns if column == "dump_file"]
-    text = lines.select(*folders, F.coalesce("line", F.lit("")).alias("line"))
-    text.write.mode("errorifexists").partitionBy(*folders).text(path)
+    """Write a stored table of lines as text, kept apart by ``dump_file`` if it has that column.
 
-
-def _dump_file(file_uri: Column) -> Column:
+    Readers drop a byte order mark from the start of a file. A part whose first line begins with
+    that character therefore gets a mark of its own, and reads back unchanged.
+    """
+    line, row = F.coalesce("line", F.lit("")), F.monotonically_increasing_id()
+    if "dump_file" not in lines.columns:
+        needs_mark = (row % _IDS_PER_TASK == 0) & line.startswith(BYTE_ORDER_MARK)
+        lines.select(_marked(line, needs_mark)).write.mode("errorifexists").text(path)
+        return
+    folder = F.coalesce(F.nullif("dump_file", F.lit("")), F.lit(_EMPTY_PARTITION))
+    placed = lines.select(folder.alias("dump_file"), line.alias("line"), row.alias("row"))
+    first = F.min(F.struct("row", F.col("line").startswith(BYTE_ORDER_MARK).alias("needs_mark")))
+    parts = placed.groupBy("dump_file", F.expr(f"row div {_IDS_PER_TASK}")).agg(first.alias("first"))
+    # At most one number for each file that is about to be written.
+    rows = [part["row"] for part in parts.select("first.*").where("needs_mark").collect()]
+    text = placed.withColumn("line", _marked(F.col("line"), F.col("row").isin(rows)))
+    ordered = text.sortWithinPartitions("dump_file", "row").drop("row")
+    ordered.write.mode("errorifexists").partitionBy("dump_file").text(path)
+
+
+def _marked(line: Column, needs_mark: Column) -> Column:
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def _dump_file(file_uri: Column, shared_steps: int) -> Column:
     folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
     # A partition value is escaped once in the folder's name, and that name again in the URI.
     partition_value = _unescape(_unescape(F.substring_index(folder, "=", -1)))
     return (
         F.when(folder == f"dump_file={_EMPTY_PARTITION}", "")
         .when(folder.startswith("dump_file="), partition_value)
-        .otherwise(_unescape(F.substring_index(file_uri, "/", -1)))
+        .otherwise(_unescape(F.regexp_replace(file_uri, f"^([^/]+/+){{{shared_steps}}}", "")))
+        .alias("dump_file")
     )
 
 

@@ -28,10 +28,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def is_file_within(spark: SparkSession, path: str, max_bytes: int) -> bool:
-    """Whether the path names one file of at most that size."""
-    system, location = _resolve(spark, path)
-    return system.isFile(location) and system.getFileStatus(location).getLen() <= max_bytes
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted folders that match a pattern."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sorted(status.getPath().toString() for status in matches if status.isDirectory())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
 
 
 def remove(spark: SparkSession, folder: str) -> None:

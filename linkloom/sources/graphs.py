@@ -1,6 +1,10 @@
 """Stored graphs: a table of links, or one row of ``(page, rank, outlinks)`` per linking page.
 
 Typed columns need no delimiters, so any string is a valid page name.
+
+A graph may also be stored in chunks, so that no page is too large for one row. A page then has one
+or more rows, which all carry its ``rank`` and ``out_degree`` and differ in ``chunk_no``. Every page has
+a chunk 0, and no other chunk is empty.
 """
 
 from __future__ import annotations
@@ -8,13 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.tables import CRAWL_LINKS, RANK_UPDATES, SAVED_GRAPH, write_table
+from linkloom.sources.tables import CRAWL_LINKS, RANK_UPDATES, SAVED_GRAPH, require_complete, write_table
 from linkloom.sources.versioned import VersionedTable
 
+_CHUNK_SCHEMA = "chunk_no INT, out_degree BIGINT"
+
+
+def is_chunked(graph: DataFrame) -> bool:
+    return "chunk_no" in graph.columns
+
+
+def page_ranks(graph: DataFrame) -> DataFrame:
+    """``(page, rank)`` of a graph in either layout."""
+    return (graph.where("chunk_no = 0") if is_chunked(graph) else graph).select("page", "rank")
+
+
+def whole_pages(graph: DataFrame) -> DataFrame:
+    """One row per page, with the outlinks of its chunks gathered in code point order."""
+    if not is_chunked(graph):
+        return graph
+    pages = graph.drop("chunk_no", "out_degree")
+    outlinks = F.sort_array(F.flatten(F.collect_list("outlinks"))).alias("outlinks")
+    return pages.groupBy(pages.drop("outlinks").columns).agg(outlinks).select(pages.columns)
+
 
 def write_graph(graph: DataFrame, path: str) -> None:
-    """Save a graph. A path that exists is refused."""
-    write_table(graph.select("page", F.col("rank").cast("double"), "outlinks"), path)
+    """Save a graph in the layout that it has. A path that exists is refused."""
+    chunk_columns = ["chunk_no", "out_degree"] if is_chunked(graph) else []
+    write_table(graph.select("page", F.col("rank").cast("double"), "outlinks", *chunk_columns), path)
 
 
 def graph_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -22,24 +47,33 @@ def graph_store(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SAVED_GRAPH.schema)
 
 
-def read_graph(spark: SparkSession, path: str) -> DataFrame:
-    """Load a saved graph, or the current version of a graph store.
+def read_graph_rows(spark: SparkSession, path: str, unmarked: bool = False) -> DataFrame:
+    """Load a saved graph, or the current version of a graph store, in the layout that it has.
 
-    A job that uses a missing or non-finite rank fails.
+    A partly written folder is refused, and a job that uses a missing or non-finite rank fails.
     """
-    store = graph_store(spark, path)
-    if store.latest() is not None:
-        return _require_finite(store.read(), "rank")
-    return _require_finite(SAVED_GRAPH.read(spark, path, require=["page", "rank", "outlinks"]), "rank")
+    path = [path, *graph_store(spark, path).versions().values()][-1]
+    require_complete(spark, path, unmarked)
+    stored = spark.read.parquet(path)
+    if missing := {"page", "rank", "outlinks"} - set(stored.columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    schema = f"{SAVED_GRAPH.schema}, {_CHUNK_SCHEMA}" if is_chunked(stored) else SAVED_GRAPH.schema
+    return _require_finite(spark.read.schema(schema).parquet(path), "rank")
+
+
+def read_graph(spark: SparkSession, path: str, unmarked: bool = False) -> DataFrame:
+    """Like :func:`read_graph_rows`, but always with one row per page."""
+    return whole_pages(read_graph_rows(spark, path, unmarked))
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved graph from a folder that holds it under its usual name."""
-    return read_graph(spark, SAVED_GRAPH.path_in(data_dir))
+    """Load the saved graph from a folder of tables, which any tool may have written."""
+    return read_graph(spark, SAVED_GRAPH.path_in(data_dir), unmarked=True)
 
 
-def read_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Load ``(page, new_rank)`` rows. A job that uses a missing or non-finite rank fails."""
+def read_updates(spark: SparkSession, path: str, unmarked: bool = False) -> DataFrame:
+    """Load ``(page, new_rank)`` rows, with the same checks as for a graph."""
+    require_complete(spark, path, unmarked)
     return _require_finite(RANK_UPDATES.read(spark, path, require=["page", "new_rank"]), "new_rank")
 
 

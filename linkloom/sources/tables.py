@@ -11,21 +11,16 @@ from linkloom.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# A Parquet file of up to this size may be a single row group, which only one task can read.
-_ONE_ROW_GROUP_BYTES = 256 * 1024 * 1024
+# The folder that a write keeps while it runs, and leaves behind if it dies.
+_UNFINISHED_MARKER = "_temporary"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of input table: its usual name and the columns that jobs read from it.
-
-    ``spread_by`` names the key of a table whose rows are costly to parse. If such a table is one
-    small file, its rows are dealt out over all cores first.
-    """
+    """A kind of input table: its usual name and the columns that jobs read from it."""
 
     name: str
     schema: str
-    spread_by: str | None = None
 
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -37,17 +32,14 @@ class Table:
         """
         if require and (missing := set(require) - set(spark.read.parquet(path).columns)):
             raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-        rows = spark.read.schema(self.schema).parquet(path)
-        if self.spread_by and filesystem.is_file_within(spark, path, _ONE_ROW_GROUP_BYTES):
-            return rows.repartition(spark.sparkContext.defaultParallelism, self.spread_by)
-        return rows
+        return spark.read.schema(self.schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds it under its usual name."""
         return self.read(spark, self.path_in(data_dir))
 
 
-WIKI_LINES = Table("wiki_lines", "line_id BIGINT, dump_file STRING, line STRING", "line_id")
+WIKI_LINES = Table("wiki_lines", "line_id BIGINT, dump_file STRING, line STRING")
 SAVED_GRAPH = Table("saved_graph", "page STRING, rank DOUBLE, outlinks ARRAY<STRING>")
 RANK_UPDATES = Table("rank_updates", "page STRING, new_rank DOUBLE")
 PAGE_EDITS = Table(
@@ -66,6 +58,18 @@ PAGE_REVIEWS = Table(
 WEB_PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING")
 
 
+def require_complete(spark: SparkSession, path: str, unmarked: bool = False) -> None:
+    """Refuse a folder that a write has not marked as finished. Single files need no mark.
+
+    ``unmarked`` accepts the folders of tools that leave no mark, unless a write is visibly unfinished.
+    """
+    for folder in filesystem.folders(spark, path):
+        if filesystem.exists(spark, f"{folder}/{_UNFINISHED_MARKER}"):
+            raise ValueError(f"{folder} is only partly written")
+        if not unmarked and not filesystem.exists(spark, f"{folder}/{SUCCESS_MARKER}"):
+            raise ValueError(f"{folder} has no {SUCCESS_MARKER} and may be only partly written")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows. The limit lets the optimizer see that, and drop the table from any plan."""
     return spark.createDataFrame([], schema).limit(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.sources import filesystem
 from linkloom.sources.tables import SUCCESS_MARKER, empty_table, write_table
 
-_COMPLETE_VERSION = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-[0-9a-f]{32})/" + SUCCESS_MARKER)
+_VERSION = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-[0-9a-f]{32})")
+_COMPLETE_VERSION = re.compile(f"{_VERSION.pattern}/{SUCCESS_MARKER}")
+
+# The version folders that this process has made, by the path of their table. No others are ever removed.
+_written: defaultdict[str, dict[str, int]] = defaultdict(dict)
 
 
 class VersionedTable:
@@ -25,7 +30,6 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._written: list[tuple[int, str]] = []
 
     def versions(self, after: int | None = None, before: int | None = None) -> dict[int, str]:
         """The folders of the complete versions between two exclusive bounds, oldest first."""
@@ -77,13 +81,19 @@ class VersionedTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex}"
-        self._written.append((version, folder))
+        _written[self.path][folder] = version
         write_table(rows, folder, partition_by)
         return version
 
     def retire(self, before: int) -> None:
-        """Remove the older versions that this object wrote. What other runs wrote is left alone."""
-        for version, folder in self._written:
+        """Remove the older versions that this process wrote. What others wrote is left alone."""
+        for folder, version in list(_written[self.path].items()):
             if version < before:
                 filesystem.remove(self.spark, folder)
-        self._written = [entry for entry in self._written if entry[0] >= before]
+                del _written[self.path][folder]
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders, complete or not, that are older than the last ``keep`` complete versions."""
+        oldest_kept = min(list(self.versions())[-max(keep, 1) :], default=0)
+        found = map(_VERSION.fullmatch, filesystem.folders(self.spark, f"{self.path}/v*"))
+        return [match["folder"] for match in found if match and int(match["version"]) < oldest_kept]

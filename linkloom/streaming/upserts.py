@@ -20,7 +20,8 @@ class UpsertTable:
     The rows that a batch brings for a key replace all earlier rows of that key. A row whose
     ``deleted`` column is true replaces them with nothing. Changes are filed under their batch's
     number, so merging a batch again after a restart has no further effect.
-    Set ``large_keys`` if one key may have any number of rows.
+    Set ``large_keys`` if one key may have any number of rows. If it has few but heavy ones, name the
+    ``part`` column that tells them apart.
     """
 
     def __init__(
@@ -31,8 +32,9 @@ class UpsertTable:
         key: Sequence[str],
         large_keys: bool = False,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        part: str | None = None,
     ) -> None:
-        self._key = list(key)
+        self._key, self._part = list(key), part
         self._join = skew_join if large_keys else DataFrame.join
         self._batches_per_snapshot = batches_per_snapshot
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
@@ -40,6 +42,14 @@ class UpsertTable:
             spark, f"{path}/changes", f"{schema}, deleted BOOLEAN, batch_id BIGINT"
         )
 
+    def last_batch(self) -> int | None:
+        """The number of the last stored batch, if there is one."""
+        return max([*self._snapshots.versions(), *self._changes.versions()], default=None)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill an empty table, as batch 0."""
+        self._snapshots.publish(rows, 0)
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Readers see all of it or none."""
         self._compact(before=batch_id)
@@ -56,8 +66,11 @@ class UpsertTable:
         changes = self._changes.read_folders(pending.values())
         last_change = changes.groupBy(*self._key).agg(F.max("batch_id").alias("last_batch"))
         rows = snapshot.unionByName(changes, allowMissingColumns=True)
+        key = [*self._key, self._part] if self._part else self._key
+        if self._part:
+            last_change = rows.select(key).join(last_change, self._key).distinct()
         return (
-            self._join(rows, last_change, self._key, "left")
+            self._join(rows, last_change, key, "left")
             .where(F.col("batch_id").eqNullSafe(F.col("last_batch")))
             .where(~F.col("deleted").eqNullSafe(True))
             .select(*snapshot.columns)

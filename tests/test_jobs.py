@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -13,13 +14,13 @@ from linkloom import cli
 from linkloom.jobs import ranking, tables
 from linkloom.jobs.resumable import ResumableRanking
 from linkloom.plans.scratch import CHECKPOINT_SETTING
-from linkloom.sources.corpus import read_corpus, split_paths
-from linkloom.sources.graphs import read_graph
+from linkloom.sources.corpus import read_corpus, split_paths, write_corpus
+from linkloom.sources.graphs import read_graph, read_graph_rows, read_updates
 from linkloom.sources.rankings import read_rank_history, read_ranking, write_ranking
 from linkloom.sources.tables import CRAWL_LINKS, PAGE_EDITS, RANK_UPDATES, SAVED_GRAPH, WIKI_LINES
 from tests import brute_force, odd_tables
 from tests.odd_tables import at, page
-from tests.support import assert_same_rows, keyed, rows_of, setting, stored_edges, table
+from tests.support import arrow_table, assert_same_rows, keyed, rows_of, setting, stored_edges, table
 
 LINES = [
     page("A", "[[B]] [[C#]]"),
@@ -180,7 +181,7 @@ def test_a_restart_goes_on_from_the_last_finished_iteration(spark, dump, tmp_pat
     graph, folder = str(tmp_path / "graph"), tmp_path / "run"
     ranking.build_graph(spark, dump, graph)
     ResumableRanking(spark, graph, str(folder)).advance_to(4)
-    (fourth,) = (folder / "ranks").iterdir()
+    indexed, saved = contents(folder / "edges"), contents(graph)
     # Made up for the test: what a run that died while writing would leave behind.
     half_written = folder / "ranks" / f"v00000005-{'0' * 32}"
     half_written.mkdir()
@@ -191,14 +192,91 @@ def test_a_restart_goes_on_from_the_last_finished_iteration(spark, dump, tmp_pat
     restarted.finish()
     ranks = restarted.final_graph.read().select("page", "rank")
     assert keyed(ranks) == pytest.approx(brute_force.ranks(EDGES), rel=1e-12)
-    (own,) = set((folder / "ranks").iterdir()) - {fourth, half_written}
-    assert own.name.startswith("v00000010-")
+    foreign, own = sorted((folder / "ranks").iterdir())
+    assert (foreign, own.name[:10]) == (half_written, "v00000010-")
+    assert (contents(folder / "edges"), contents(graph)) == (indexed, saved)
 
     finished = contents(folder)
     ResumableRanking(spark, graph, str(folder)).finish()
     assert contents(folder) == finished
 
 
+def test_a_restart_with_another_graph_or_damping_is_refused(spark, tmp_path):
+    graph, other = (save(spark, [("A", 1.0, [name])], SAVED_GRAPH, tmp_path / name) for name in "AB")
+    folder = str(tmp_path / "run")
+    ResumableRanking(spark, graph, folder).finish(iterations=0)
+    for arguments in [(other, folder), (graph, folder, 0.5)]:
+        with pytest.raises(ValueError, match="another graph or damping"):
+            ResumableRanking(spark, *arguments)
+    assert rows_of(read_graph(spark, f"{folder}/graph")) == [("A", 1.0, ["A"])]
+
+
+@pytest.mark.parametrize(("kind", "row", "read"), [(SAVED_GRAPH, ("A", 1.0, []), read_graph), (RANK_UPDATES, ("A", 1.0), read_updates)])
+def test_a_half_written_folder_is_refused(spark, tmp_path, kind, row, read):
+    pq.write_table(arrow_table([row], kind.schema), tmp_path / "part-0.parquet")
+    with pytest.raises(ValueError, match="partly written"):
+        read(spark, str(tmp_path))
+    assert rows_of(read(spark, str(tmp_path), unmarked=True)) == rows_of(read(spark, f"{tmp_path}/part-*")) == [row]
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(ValueError, match="partly written"):
+        read(spark, str(tmp_path), unmarked=True)
+
+
+def test_repeated_merges_keep_two_versions_and_list_what_others_left(spark, tmp_path, capsys):
+    store, updates = tmp_path / "store", save(spark, [("A", 2.0)], RANK_UPDATES, tmp_path / "updates")
+    foreign = save(spark, [("A", 1.0, [])], SAVED_GRAPH, store / f"v00000000-{'0' * 32}")
+    for _ in range(4):
+        ranking.merge_updates(spark, str(store), updates, str(store))
+    assert sorted(path.name[:9] for path in store.iterdir()) == ["v00000000", "v00000003", "v00000004"]
+    assert run("list-superseded", store) == 0
+    assert capsys.readouterr().out == f"file:{foreign}\n"
+
+
+def test_a_title_with_a_third_of_all_links_is_built_ranked_and_edited_in_chunks(spark, hot_keys, tmp_path):
+    edges = [("" if number % 3 == 0 else f"p{number % 50}", f"p{number % 41}") for number in range(600)]
+    lines = [page(src, f"[[{dst}]]") for src, dst in edges] + [page("", "[[ ]]"), page("Blank", "[[ ]]")]
+    (tmp_path / "dump").write_text("\n".join(lines))
+    graph, store, edited = tmp_path / "graph", tmp_path / "store", str(tmp_path / "edited")
+    assert run("build-graph", tmp_path / "dump", graph, "--chunk-links", 10) == 0
+    assert max(len(row[2]) for row in rows_of(read_graph_rows(spark, str(graph)))) < 30
+    outlinks = {src: sorted(dst for other, dst in edges if other == src) for src, _ in edges} | {"Blank": []}
+    assert keyed(read_graph(spark, str(graph)).drop("rank")) == outlinks
+
+    assert run("compute-updates", graph, tmp_path / "updates") == 0
+    assert run("merge-updates", graph, tmp_path / "updates", store) == 0
+    assert run("resume-ranking", store, tmp_path / "run", "--iterations", 1) == 0
+    assert run("export-ranking", tmp_path / "run/graph", tmp_path / "out") == 0
+    check_ranking(tmp_path / "out", brute_force.ranks([*edges, ("Blank", "")], iterations=2))
+
+    dumped = save(spark, [(number, "dump", line) for number, line in enumerate(lines)], WIKI_LINES, tmp_path / "lines")
+    for number, name in enumerate(["p1", ""], 1):
+        edits = save(spark, [(number, name, False, at(1), at(1), "[[new]]")], PAGE_EDITS, tmp_path / f"edits{number}")
+        outlinks[name] = ["new"]
+        assert keyed(tables.apply_edits(spark, dumped, edits, edited, chunk_links=10).drop("change")) == outlinks
+        assert spark.read.parquet(f"{edited}/changes/v*").count() == number
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+@pytest.mark.parametrize("columns", [["line"], ["dump_file", "line"]])
+def test_lines_that_begin_with_a_byte_order_mark_keep_it(spark, tmp_path, columns, tasks):
+    rows = [(n, f"file {n % 3}", "\ufeff" * (n % 4) + "x" * (n % 5)) for n in range(1, 41)]
+    lines = spark.read.parquet(save(spark, rows, WIKI_LINES, tmp_path / "lines")).coalesce(tasks).select(columns)
+    write_corpus(lines, str(tmp_path / "text"))
+    assert_same_rows(rows_of(read_corpus(spark, str(tmp_path / "text")).select(columns)), rows_of(lines))
+
+
+def test_files_of_the_same_name_and_empty_files_are_accounted_for(spark, tmp_path):
+    for name, text in {"2025-05/part-0": "a\n\n", "2025-06/part-0": "bcd\n", "2025-06/a b": ""}.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    assert run("ingest-dump", f"{tmp_path}/in/2025-0{{5,6}}/*", tmp_path / "lines", "--report", tmp_path / "report") == 0
+    assert keyed(spark.read.parquet(str(tmp_path / "report"))) == {
+        "2025-05/part-0": (2, 1, 1, 1),
+        "2025-06/part-0": (1, 0, 3, 3),
+        "2025-06/a b": (0, 0, 0, 0),
+    }
+
+
 def test_ranking_one_month_again_replaces_only_that_month(spark, tmp_path):
     def crawl(name, january, february):
         seen = zip([january, february], [at(5, month=1), at(5, month=2)])
