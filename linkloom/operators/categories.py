@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.names import CATEGORY_PREFIX, categories
+from linkloom.operators.components import strong_labels
+from linkloom.operators.indexing import index_graph
 from linkloom.operators.search import best_pages_per
 from linkloom.plans.scratch import LoopState, materialize, materialize_counted, scoped
-from linkloom.plans.skew import skew_join
+from linkloom.plans.skew import skew_join, tiled_join
 
 
 def memberships(graph: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         known = state.rows
         longest = known.where(F.col("steps") == span).select("category", F.col("ancestor").alias("via"))
         onward = known.withColumnRenamed("category", "via")
-        extended = skew_join(longest, onward, "via", key_rows=longest_count).select(
+        extended = tiled_join(longest, onward, "via").select(
             "category", "ancestor", (F.col("steps") + span).alias("steps")
         )
         span *= 2
@@ -51,29 +53,32 @@ def ancestors(parents: DataFrame) -> DataFrame:
 def category_tree_rank(graph: DataFrame) -> DataFrame:
     """``(category, direct_members, pages, total_rank)`` over everything under each category.
 
-    Pages with the same categories lie under the same ancestors, so they are pooled first and
-    climb the hierarchy as one row.
+    The categories of a circle all have the same pages under them, so each strong component of the
+    hierarchy is rolled up as one. Pages in the same components are pooled, and climb as one row.
     """
-    parents = memberships(graph.where(F.col("page").startswith(CATEGORY_PREFIX))).select(
-        F.col("page").alias("category"), F.col("category").alias("ancestor")
-    )
+    members = materialize(memberships(graph))
+    direct = materialize(members.groupBy("category").agg(F.count("*").alias("direct_members")))
+    subcategories = members.where(F.col("page").startswith(CATEGORY_PREFIX)).select("page", "category")
+    hierarchy = index_graph(subcategories.toDF("src", "dst"), other_names=direct.toDF("page", "members"))
+    labels = strong_labels(hierarchy)
+    components = materialize(hierarchy.names.join(labels, "id").select(F.col("page").alias("category"), "label"))
+    parents = hierarchy.links.join_both_ends(labels).where(F.col("src_label") != F.col("dst_label"))
+    above = ancestors(parents.select("src_label", "dst_label").distinct().toDF("category", "ancestor"))
+
     pools = materialize(
-        graph.groupBy(categories(F.col("outlinks")).alias("categories"))
+        skew_join(members, components, "category")
+        .groupBy("page", "rank")
+        .agg(F.sort_array(F.collect_set("label")).alias("labels"))
+        .groupBy("labels")
         .agg(F.min("page").alias("pool"), F.count("*").alias("pages"), F.sum("rank").alias("rank"))
-        .select("pool", "pages", "rank", F.explode("categories").alias("category"))
+        .select("pool", "pages", "rank", F.explode("labels").alias("label"))
     )
-    inherited = skew_join(pools, ancestors(parents), "category").select(
-        "pool", "pages", "rank", F.col("ancestor").alias("category"), F.lit(False).alias("direct")
-    )
-    return (
-        pools.withColumn("direct", F.lit(True))
-        .unionByName(inherited)
-        .groupBy("category", "pool", "pages", "rank")
-        .agg(F.bool_or("direct").alias("direct"))
-        .groupBy("category")
-        .agg(
-            F.sum(F.when(F.col("direct"), F.col("pages"))).alias("direct_members"),
-            F.sum("pages").alias("pages"),
-            F.sum("rank").alias("total_rank"),
-        )
+    inherited = tiled_join(pools, above.toDF("label", "ancestor"), "label").select("pool", "pages", "rank", "ancestor")
+    totals = (
+        pools.union(inherited)
+        .distinct()
+        .groupBy("label")
+        .agg(F.sum("pages").alias("pages"), F.sum("rank").alias("total_rank"))
     )
+    rolled_up = skew_join(components, totals, "label", key_rows=hierarchy.page_count)
+    return direct.join(rolled_up.drop("label"), "category")

@@ -22,6 +22,9 @@ from linkloom.plans.skew import skew_join, tiled_join
 # A referrer with more targets than this is a hub, kept from proposing pairs wherever possible.
 HUB_TARGETS = 128
 
+# Pages with at most this many referrers have few enough subsets of them to list: 56 of three.
+FEW_REFERRERS = 8
+
 
 def _named_pairs(graph: IndexedGraph, pairs: DataFrame, *values: str) -> DataFrame:
     """Turn ``(src, dst)`` ids into ``page_a`` and ``page_b``, in name order."""
@@ -32,12 +35,14 @@ def _named_pairs(graph: IndexedGraph, pairs: DataFrame, *values: str) -> DataFra
 
 @scoped
 def cocited_pages(
-    edges: DataFrame, min_shared: int = 3, hub_targets: int = HUB_TARGETS
+    edges: DataFrame, min_shared: int = 3, hub_targets: int = HUB_TARGETS, few_referrers: int = FEW_REFERRERS
 ) -> DataFrame:
     """``(page_a, page_b, shared, jaccard)`` for pages with ``min_shared`` referrers in common.
 
-    Each page holds back its ``min_shared - 1`` largest hubs. A pair with enough common referrers
-    still meets through one that neither page holds back, and the hubs are then looked up.
+    Two pages with few referrers meet on a whole set of ``min_shared`` of them, so only true pairs do.
+    A page with more meets the others on single referrers, of which each page holds back its
+    ``min_shared - 1`` largest hubs. A pair with enough common referrers still meets through one that
+    neither page holds back, and the hubs are then looked up.
     """
     graph = index_graph(edges)
     degrees = materialize(plain_degrees(graph.links.rows).withColumnRenamed("page", "id"))
@@ -53,27 +58,49 @@ def cocited_pages(
         degrees.where(F.col("in_degree") >= min_shared)
         .join(held_back, "id", "left")
         .select("id", "in_degree", "cut", F.coalesce("held", F.array()).alias("held"))
+        .withColumn("has_few", F.col("in_degree") <= few_referrers)
     )
     candidates = _propose_cocited(graph.links, pages, min_shared)
     pairs = (
         _add_held_hubs(candidates, pages, hub_links)
+        .unionByName(_pair_by_subsets(graph.links.join("dst", pages.where("has_few"), "semi"), min_shared))
         .where(F.col("shared") >= min_shared)
         .withColumn("jaccard", F.col("shared") / (F.col("together") - F.col("shared")))
     )
     return _named_pairs(graph, pairs, "shared", "jaccard")
 
 
+def _pair_by_subsets(links: DataFrame, min_shared: int) -> DataFrame:
+    """``(src, dst, together, shared)`` for the targets that have ``min_shared`` of these links' sources in common."""
+    referrers, subset = F.col("referrers"), F.col("subset")
+    subsets = links.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("referrers"))
+    subsets = subsets.withColumn("subset", F.array().cast("array<long>"))
+    for _ in range(min_shared):
+        later = F.filter(referrers, lambda referrer: F.forall(subset, lambda chosen: chosen < referrer))
+        subsets = subsets.withColumn("next", F.explode(later)).withColumn("subset", F.array_append(subset, F.col("next")))
+    listed = materialize(subsets.select("subset", "dst", "referrers"))
+    first, second = (listed.toDF("subset", end, f"{end}_referrers") for end in ("src", "dst"))
+    common = F.array_intersect("src_referrers", "dst_referrers")
+    together = F.size("src_referrers") + F.size("dst_referrers")
+    # A pair meets on every subset of its common referrers, and counts only on the first.
+    return (
+        tiled_join(first, second, "subset")
+        .where((F.col("src") < F.col("dst")) & (F.slice(common, 1, min_shared) == subset))
+        .select("src", "dst", together.alias("together"), F.size(common).alias("shared"))
+    )
+
+
 def _propose_cocited(links: Arcs, pages: DataFrame, min_shared: int) -> Arcs:
-    """Pairs with the referrers ``shared`` so far, if the held ones could make up the rest."""
+    """The pairs of a much cited page with the referrers ``shared`` so far, if the held ones could make up the rest."""
     offers = materialize(
         links.join("dst", pages)
         .where(~F.array_contains("held", F.col("src")))
-        .select("src", "dst", F.size("held").alias("spare"))
+        .select("src", "dst", F.size("held").alias("spare"), "has_few")
     )
-    first, second = (offers.toDF("referrer", end, f"{end}_spare") for end in ("src", "dst"))
+    first, second = (offers.toDF("referrer", end, f"{end}_spare", f"{end}_has_few") for end in ("src", "dst"))
     return Arcs.stored(
-        tiled_join(first, second, "referrer")
-        .where(F.col("src") < F.col("dst"))
+        tiled_join(first.where("NOT src_has_few"), second, "referrer")
+        .where((F.col("src") < F.col("dst")) | F.col("dst_has_few"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("shared"), F.max(F.least("src_spare", "dst_spare")).alias("spare"))
         .where(F.col("shared") + F.col("spare") >= min_shared)

@@ -5,11 +5,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
+import pyarrow.dataset
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.plans import scratch
 from linkloom.plans.skew import SLICE_ROWS_SETTING
 from linkloom.session import open_session
+from linkloom.sources.tables import write_table
 from tests import odd_tables
 from tests.support import setting
 
@@ -72,6 +75,20 @@ def hot_keys(spark: SparkSession) -> Iterator[None]:
             yield
 
 
+@pytest.fixture
+def largest_scratch_table(monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """A function that tells the most rows that any scratch table of this test has had."""
+    sizes = []
+
+    def write_and_count(rows: DataFrame, path: str) -> DataFrame:
+        written = write_table(rows, path)
+        sizes.append(pyarrow.dataset.dataset(path).count_rows())
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", write_and_count)
+    return lambda: max(sizes)
+
+
 _OUTCOME = pytest.StashKey[Future]()
 
 

@@ -24,6 +24,13 @@ def test_cocitation_is_exact_wherever_hubs_begin(spark, hot_keys, min_shared, hu
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[2] >= min_shared])
 
 
+def test_a_grid_of_hubs_stores_no_more_rows_than_it_has_edges(spark, largest_scratch_table):
+    cells = [(row, column) for row in range(130) for column in range(130)]
+    edges = [(hub, f"{r}/{c}") for r, c in cells for hub in (f"row{r}", f"column{c}", f"diagonal{(r + c) % 130}")]
+    assert similarity.cocited_pages(edges_of(spark, edges)).isEmpty()
+    assert largest_scratch_table() <= len(edges)
+
+
 def test_two_index_pages_do_not_pair_up_all_their_targets(spark):
     edges = [(hub, f"p{page}") for hub in ("index", "sitemap") for page in range(60_000)]
     edges += [("reader", "p1"), ("reader", "p2")]
