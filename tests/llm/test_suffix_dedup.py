@@ -76,7 +76,7 @@ def test_only_whole_windows_of_earlier_documents_count(spark):
         (1, letters[:60]),
         (2, letters[60:120]),
         (3, letters[30:90]),
-        (4, f"<{letters[:49]}>"),
+        (4, f"({letters[:49]})"),
         (5, f"<{letters[:50]}|{letters[65:120]}>"),
         (6, letters[120:] * 2),
         (7, letters[:60] + "é"),
