@@ -7,19 +7,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.learning.fitting import MAX_FITTING_STEPS, warn_not_converged
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.scratch import materialize, measure, scoped
 
 REGULARIZATION = 0.01
-MAX_TRAINING_STEPS = 30
 
 
 @scoped
-def spam_scores(edges: DataFrame, reviews: DataFrame) -> DataFrame:
+def spam_scores(
+    edges: DataFrame, reviews: DataFrame, tolerance: float = 1e-5, max_steps: int = MAX_FITTING_STEPS
+) -> DataFrame:
     """``(page, spam_score)`` between 0 and 1 for every page, by logistic regression.
 
     Each reviewed page weighs the same; if its verdicts disagree, its weight is split between them.
+    Fitting ends when the loss changes by less than ``tolerance``, or with a warning at ``max_steps``.
     """
     graph = index_graph(edges)
     verdicts = reviews.groupBy("page").agg(F.avg(F.col("is_spam").cast("double")).alias("spam"))
@@ -38,8 +41,10 @@ def spam_scores(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     examples = vectors.select("features", F.inline(outcomes)).where(F.col("weight") > 0)
     model = LogisticRegression(
-        weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_TRAINING_STEPS
+        weightCol="weight", regParam=REGULARIZATION, tol=tolerance, maxIter=max_steps
     ).fit(examples)
+    if model.summary.totalIterations >= max_steps:
+        warn_not_converged("the spam model", tolerance, max_steps)
     terms = [F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients)]
     margin = sum(terms, F.lit(model.intercept))
     return described.select("page", (1.0 / (1.0 + F.exp(-margin))).alias("spam_score"))

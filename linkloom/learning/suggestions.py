@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.learning.fitting import MAX_FITTING_STEPS, warn_not_converged
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.communities import community_labels
 from linkloom.operators.degrees import plain_degrees
@@ -19,12 +20,14 @@ from linkloom.plans.scratch import materialize, scoped
 from linkloom.plans.skew import skew_join
 
 CAUSES = ("community", "popular", "returned", "random")
-FITTING_STEPS = 4
 
 
 @scoped
-def link_suggestions(edges: DataFrame, count: int = 10) -> DataFrame:
-    """``(page, position, suggested)``: for each linking page, its likeliest new targets."""
+def link_suggestions(edges: DataFrame, count: int = 10, tolerance: float = 1e-3) -> DataFrame:
+    """``(page, position, suggested)``: for each linking page, its likeliest new targets.
+
+    Fitting ends when a step changes no cause's share by more than ``tolerance``.
+    """
     graph = index_graph(edges.where(F.col("src") != F.col("dst")))
     profiles = _profiles(graph)
     links = materialize(graph.links.join_both_ends(profiles))
@@ -35,7 +38,7 @@ def link_suggestions(edges: DataFrame, count: int = 10) -> DataFrame:
             F.max("dst_referrers").alias("referrers"),
         )
     )
-    weights = _fit_causes(graph, links, favourites)
+    weights = _fit_causes(graph, links, favourites, tolerance)
     candidates = _candidates(graph, profiles, links, favourites, weights, count)
     best = Arcs.stored(top_per_group(candidates, "src", [F.desc("chance"), "dst"], count))
     return best.join_both_ends(graph.names).select(
@@ -51,7 +54,7 @@ def _profiles(graph: IndexedGraph) -> DataFrame:
     return materialize(skew_join(pages, totals, "community", key_rows=graph.page_count))
 
 
-def _fit_causes(graph: IndexedGraph, links: DataFrame, favourites: DataFrame) -> dict[str, float]:
+def _fit_causes(graph: IndexedGraph, links: DataFrame, favourites: DataFrame, tolerance: float) -> dict[str, float]:
     """The share of links due to each cause. A link is left out of the counts that explain it."""
     weights = dict.fromkeys(CAUSES, 1.0 / len(CAUSES))
     if not graph.edges.count:
@@ -69,11 +72,14 @@ def _fit_causes(graph: IndexedGraph, links: DataFrame, favourites: DataFrame) ->
         )
         .fillna(0.0)
     )
-    for _ in range(FITTING_STEPS):
+    for _ in range(MAX_FITTING_STEPS):
         total = sum(F.col(cause) * weight for cause, weight in weights.items())
         shares = [F.avg(F.col(cause) * weight / total) for cause, weight in weights.items()]
         # Rounding hides the order of summation, so that every run makes the same suggestions.
-        weights = {c: round(share, 6) for c, share in zip(CAUSES, chances.agg(*shares).first())}
+        before, weights = weights, {c: round(share, 6) for c, share in zip(CAUSES, chances.agg(*shares).first())}
+        if all(abs(weights[cause] - before[cause]) <= tolerance for cause in CAUSES):
+            return weights
+    warn_not_converged("the link model", tolerance, MAX_FITTING_STEPS)
     return weights
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.indexing import index_graph
+from linkloom.operators.arcs import Arcs
+from linkloom.operators.indexing import IndexedGraph, index_graph
+from linkloom.operators.reachability import search
 from linkloom.operators.seeded_ranking import personalized_ranks
-from linkloom.plans.scratch import materialize, scoped
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.scratch import materialize, materialize_counted, scoped
+from linkloom.plans.skew import skew_join
 
 SPREAD_ITERATIONS = 5
 SPREAD_DAMPING = 0.8
@@ -17,8 +21,9 @@ SPREAD_DAMPING = 0.8
 def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(page, topic)`` for every page, by label spreading (Zhou et al. 2004).
 
-    Links count in both directions. A page with no reviewed page nearby gets the commonest topic,
-    and null only if no review names a topic.
+    Links count in both directions. Reviews within a few links of a page vote on its topic, and pages
+    beyond those take the topic of the nearest that has one, however far away. Only islands without a
+    review get the commonest topic, and that is null only if no review names a topic.
     """
     graph = index_graph(edges).undirected()
     votes = materialize(reviews.dropna(subset="topic").groupBy("page", "topic").count())
@@ -35,10 +40,26 @@ def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     # Single precision hides the order of summation, so that true ties always go by name.
     best = F.min_by("topic", F.struct(-F.col("rank").cast("float"), "topic"))
-    chosen = (
+    voted = materialize(
         personalized_ranks(graph, seeds, SPREAD_ITERATIONS, SPREAD_DAMPING)
         .groupBy("id")
         .agg(best.alias("topic"))
     )
     topic = F.coalesce("topic", F.lit(commonest["topic"] if commonest else None))
+    chosen = voted.union(_nearest_topics(graph, voted))
     return graph.pages.join(chosen, "id", "left").select("page", topic.alias("topic"))
+
+
+def _nearest_topics(graph: IndexedGraph, voted: DataFrame) -> DataFrame:
+    """``(id, topic)`` for the other pages that a path reaches. Of equally near topics the first by name wins."""
+    outward = Arcs.stored(graph.links.join("dst", voted, "anti"), graph.edges.max_degree)
+    border, border_size = materialize_counted(voted.join(outward.rows.select("src").distinct().toDF("id"), "id"))
+    if not border_size:
+        return border
+    numbers = number_rows(border.select("topic").distinct(), ["topic"]).select(
+        "topic", (F.col("position") - 1).alias("label")
+    )
+    seeds = skew_join(border, numbers, "topic", key_rows=border_size).select("id", "label")
+    reached = search(outward, materialize(seeds), toll=border_size).where(F.col("label") >= border_size)
+    numbered = reached.withColumn("label", F.col("label") % border_size)
+    return skew_join(numbered, numbers, "label", key_rows=graph.page_count).select("id", "topic")

@@ -15,30 +15,35 @@ from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.scratch import LoopState, materialize_counted, scoped
 from linkloom.plans.skew import skew_join
 
-SWEEPS_PER_LEVEL = 5
-MIN_MODULARITY_GAIN = 0.02
+MODULARITY_TOLERANCE = 0.005
 
 # Nodes that all move at once keep swapping places, so in each sweep one in four sits still.
 _ONE_RESTS_IN = 4
 
 
 @scoped
-def link_communities(edges: DataFrame) -> DataFrame:
-    """``(page, community)``, each community named after its first page."""
+def link_communities(edges: DataFrame, tolerance: float = MODULARITY_TOLERANCE) -> DataFrame:
+    """``(page, community)``, each community named after its first page.
+
+    Nodes move until two sweeps together raise the modularity by less than ``tolerance``, and
+    communities are merged until a whole level does.
+    """
     graph = index_graph(edges)
-    groups = name_groups(graph, community_labels(graph))
+    groups = name_groups(graph, community_labels(graph, tolerance))
     return groups.select("page", F.col("component").alias("community"))
 
 
 @scoped
-def community_labels(graph: IndexedGraph) -> DataFrame:
+def community_labels(graph: IndexedGraph, tolerance: float = MODULARITY_TOLERANCE) -> DataFrame:
     """``(id, label)`` for all pages. The result depends on neither row order nor partitioning."""
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     pairs = graph.neighbour_pairs()
     arcs = pairs.with_rows(pairs.rows.withColumn("weight", F.lit(1).cast("long"))).both_ways()
     labels = LoopState(graph.pages.select("id", F.col("id").alias("label")))
     total, modularity = arcs.count, -1.0
     while arcs.count:
-        moves = _move_nodes(arcs, total)
+        moves = _move_nodes(arcs, total, tolerance)
         arcs = Arcs.stored(
             arcs.join_both_ends(moves)
             .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
@@ -50,7 +55,7 @@ def community_labels(graph: IndexedGraph) -> DataFrame:
                 labels.rows, moves.toDF("label", "community"), "label", "left", graph.page_count
             )
             labels.advance(moved.select("id", F.coalesce("community", "label").alias("label")))
-        if gain < MIN_MODULARITY_GAIN:
+        if gain < tolerance:
             break
         modularity += gain
     return labels.rows
@@ -64,8 +69,8 @@ def _modularity(arcs: DataFrame, total: int) -> float:
 
 
 @scoped
-def _move_nodes(arcs: Arcs, total: int) -> DataFrame:
-    """``(id, community)`` after some sweeps over weighted arcs that are listed both ways."""
+def _move_nodes(arcs: Arcs, total: int, tolerance: float) -> DataFrame:
+    """``(id, community)`` after as many sweeps as pay, over weighted arcs that are listed both ways."""
     volumes, node_count = materialize_counted(
         arcs.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("volume"))
     )
@@ -73,9 +78,11 @@ def _move_nodes(arcs: Arcs, total: int) -> DataFrame:
     links = arcs.with_rows(between.withColumnRenamed("dst", "id")).pinned()
 
     state = LoopState(volumes.withColumn("community", F.col("id")))
-    for sweep in range(SWEEPS_PER_LEVEL):
+    modularities: list[float] = []
+    while len(modularities) < 3 or modularities[-1] - modularities[-3] >= tolerance:
+        sweep = len(modularities)
         sizes = state.rows.groupBy("community").agg(F.sum("volume").alias("size"))
-        members = skew_join(state.rows, sizes, "community", key_rows=node_count)
+        members = skew_join(state.rows.drop("fit"), sizes, "community", key_rows=node_count)
         may_move = F.pmod(F.xxhash64("id", "volume", F.lit(sweep)), F.lit(_ONE_RESTS_IN)) != 0
         invitations = links.join(members.select(F.col("id").alias("src"), "community", "size"))
         staying = members.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})
@@ -90,5 +97,7 @@ def _move_nodes(arcs: Arcs, total: int) -> DataFrame:
         others = F.col("size") - F.col("is_own") * F.col("volume")
         fit = F.col("weight") - F.col("volume") * (others / total)
         best = F.max_by("community", F.struct(fit, "is_own", F.xxhash64("id", "community")))
-        state.advance(options.groupBy("id", "volume").agg(best.alias("community")))
+        chosen = options.groupBy("id", "volume").agg(best.alias("community"), F.sum(fit * F.col("is_own")).alias("fit"))
+        # Up to a constant, the nodes' fit where they were is the modularity before this sweep.
+        modularities.append(round(state.advance(chosen, modularity=F.sum("fit") / total)["modularity"], 9))
     return state.rows.select("id", "community")

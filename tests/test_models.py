@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from linkloom.learning.fitting import NotConvergedWarning
 from linkloom.learning.spam import link_features, spam_scores
 from linkloom.learning.topics import page_topics
 from linkloom.operators.indexing import index_graph
@@ -18,6 +19,8 @@ from tests.support import edges_of, keyed, rows_of, stored_edges, stored_rows, t
 
 REVIEWS = "page STRING, is_spam BOOLEAN, topic STRING"
 
+pytestmark = pytest.mark.filterwarnings("error::linkloom.learning.fitting.NotConvergedWarning")
+
 
 def later_verdicts(data_dir, column, pages):
     """The verdicts after the cut-off on those pages that had no review before it."""
@@ -78,6 +81,22 @@ def test_many_topics_spread_and_unreached_pages_get_the_commonest(spark):
     assert keyed(found) == {**expected, "far": "t7"}
 
 
+def test_a_topic_reaches_the_end_of_a_long_chain(spark):
+    edges = brute_force.chain("a", 20) + brute_force.chain("b", 31)
+    reviews = [("a20", None, "rare"), ("b0", None, "left"), ("b31", None, "right"), *[("absent", None, "common")] * 3]
+    assert keyed(page_topics(edges_of(spark, edges), table(spark, reviews, REVIEWS))) == {
+        **{f"a{number}": "rare" for number in range(21)},
+        **{f"b{number}": "left" if number < 16 else "right" for number in range(32)},
+    }
+
+
+def test_a_fit_that_is_cut_short_says_so(spark):
+    edges = edges_of(spark, brute_force.random_edges(seed=1, pages=30, edges=90))
+    reviews = table(spark, [(f"p{number}", number % 3 == 0, None) for number in range(1, 30)], REVIEWS)
+    with pytest.warns(NotConvergedWarning):
+        spam_scores(edges, reviews, max_steps=2)
+
+
 def checked_suggestions(spark, data_dir, old):
     """The suggested pairs, once every page is seen to have all the proper suggestions it can."""
     lists = defaultdict(list)
