@@ -19,8 +19,9 @@ from linkloom.operators.arcs import Arcs
 from linkloom.operators.cohesion import count_neighbours
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.reachability import least_arriving
-from linkloom.plans.scratch import LoopState, scoped
+from linkloom.plans.scratch import scoped
 from linkloom.plans.skew import PinnedTable
+from linkloom.plans.sparse import SparseState
 
 # A fall moves one link per pass. After every so many passes it is carried along whole chains at once.
 PASSES_PER_TOPPLING = 32
@@ -34,15 +35,14 @@ def core_numbers(edges: DataFrame, passes_per_toppling: int = PASSES_PER_TOPPLIN
     counts, arcs = count_neighbours(pairs), pairs.both_ways()
     links = arcs.pinned()
 
-    state = LoopState(counts.withColumnRenamed("neighbours", "bound"))
+    state = SparseState(counts.withColumnRenamed("neighbours", "bound"))
     votes = _cast_votes(links, state.rows, bound=1)
     for number in count(1):
-        tallies = _lower_bounds(state.rows.unionByName(votes, allowMissingColumns=True))
-        if not state.advance(tallies, fallen=F.count_if(_has_fallen()))["fallen"]:
+        if not state.deliver(votes, _lower_bounds, _has_fallen()):
             break
         if number % passes_per_toppling == 0:
-            state.advance(_topple(arcs, state.rows))
-        votes = _cast_votes(links, _top_rows(state.rows).where(_has_fallen()), old_bound=-1, bound=1)
+            state.replace(_topple(arcs, state.rows))
+        votes = _cast_votes(links, _top_rows(state.awake).where(_has_fallen()), old_bound=-1, bound=1)
 
     return (
         graph.pages.join(counts, "id", "left")

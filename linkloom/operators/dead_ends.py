@@ -10,7 +10,7 @@ from linkloom.operators.components import strong_labels
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.operators.link_graph import count_pairs
 from linkloom.operators.reachability import least_arriving, search
-from linkloom.plans.scratch import LoopState, materialize, scoped
+from linkloom.plans.scratch import LoopState, materialize, materialize_counted, scoped
 from linkloom.plans.skew import HotKeys
 
 # After this many layers, working the rest out from the graph's cycles is quicker than peeling on.
@@ -25,14 +25,17 @@ def prune_dead_ends(edges: DataFrame, peeled_layers: int = PEELED_LAYERS) -> Dat
     ``out_degree`` counts its edges to pages that stay.
     """
     graph = index_graph(edges)
-    fates = _peel(graph, peeled_layers)
-    if fates is None:
-        fates = _measure_heights(graph)
+    fates, is_finished = _peel(graph, peeled_layers)
+    if not is_finished:
+        peeled = fates.where(F.col("removed_in") <= peeled_layers)
+        pages, count = materialize_counted(graph.pages.join(peeled, "id", "anti"))
+        rest = IndexedGraph(pages, count, Arcs.stored(graph.edges.join("dst", pages, "semi"), graph.edges.max_degree))
+        fates = peeled.unionByName(_measure_heights(rest).withColumn("removed_in", F.col("removed_in") + peeled_layers))
     return graph.pages.join(fates, "id").select("page", "removed_in", "out_degree")
 
 
-def _peel(graph: IndexedGraph, layers: int) -> DataFrame | None:
-    """Remove layer after layer, following only the edges into the last; None if there are more."""
+def _peel(graph: IndexedGraph, layers: int) -> tuple[DataFrame, bool]:
+    """Remove layer after layer, following only the edges into the last, and tell if that was all."""
     referrers = graph.edges.reversed().pinned()
     state = LoopState(
         graph.pages.select(
@@ -54,8 +57,8 @@ def _peel(graph: IndexedGraph, layers: int) -> DataFrame | None:
             .withColumn("removed_in", F.coalesce("removed_in", stranded))
         )
         if not state.advance(updated, new=F.count_if(F.col("removed_in") > layer))["new"]:
-            return state.rows
-    return None
+            return state.rows, True
+    return state.rows, False
 
 
 def _measure_heights(graph: IndexedGraph) -> DataFrame:

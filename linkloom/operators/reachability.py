@@ -15,8 +15,9 @@ from linkloom.operators.arcs import Arcs
 from linkloom.operators.degrees import plain_degrees
 from linkloom.operators.indexing import index_graph
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.scratch import LoopState, materialize_counted, scoped
+from linkloom.plans.scratch import materialize_counted, scoped
 from linkloom.plans.skew import skew_join, tiled_join
+from linkloom.plans.sparse import SparseState
 
 SHALLOW_HOPS = 16
 
@@ -27,7 +28,7 @@ class _Spread:
     def __init__(self, arcs: Arcs, labels: DataFrame, toll: int = 0) -> None:
         self._arcs = arcs.with_rows(arcs.rows.select("src", "dst", F.lit(toll).cast("long").alias("toll")))
         self._links = self._arcs.pinned()
-        self._state = LoopState(labels.withColumn("former", F.lit(None).cast("long")))
+        self._state = SparseState(labels.withColumn("former", F.lit(None).cast("long")))
         self._fell = ~F.col("label").eqNullSafe(F.col("former"))
         self.moving = True
 
@@ -38,19 +39,14 @@ class _Spread:
     @property
     def frontier(self) -> DataFrame:
         """The labels that fell in the last pass, with their ``former`` value."""
-        return self._state.rows.where(self._fell)
+        return self._state.awake.where(self._fell)
 
     def hop(self, more_offers: DataFrame | None = None) -> None:
         """One pass. ``more_offers`` are ``(id, offer)`` rows that arrive by some other way."""
         offers = _offers(self._links.join(self.frontier.withColumnRenamed("id", "src")))
         if more_offers is not None:
             offers = offers.unionByName(more_offers)
-        merged = (
-            self.labels.unionByName(offers, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.min(F.coalesce("label", "offer")).alias("label"), F.min("label").alias("former"))
-        )
-        self.moving = self._state.advance(merged, fell=F.count_if(self._fell))["fell"] > 0
+        self.moving = self._state.deliver(offers, _take_least, self._fell) > 0
 
     def walk(self, max_hops: int) -> None:
         """Plain passes, until the labels rest or there have been that many."""
@@ -72,6 +68,10 @@ class _Spread:
             self.hop(_offers(shortcuts.join("src", self.frontier)))
 
 
+def _take_least(offered: DataFrame) -> DataFrame:
+    return offered.groupBy("id").agg(F.min(F.coalesce("label", "offer")).alias("label"), F.min("label").alias("former"))
+
+
 def _offers(crossings: DataFrame) -> DataFrame:
     return crossings.select(F.col("dst").alias("id"), (F.col("label") + F.col("toll")).alias("offer"))
 
