@@ -52,7 +52,13 @@ def export_edges(spark: SparkSession, lines: str, output: str) -> DataFrame:
 
 @scratch_scope()
 def export_edition(
-    spark: SparkSession, lines: str, graph: str, output: str, report: str, share: float = DEFAULT_SHARE, unmarked: bool = False
+    spark: SparkSession,
+    lines: str,
+    graph: str,
+    output: str,
+    report: str,
+    share: float = DEFAULT_SHARE,
+    unmarked: bool = False,
 ) -> DataFrame:
     """Write the best pages that fit a SHARE of a dump's size as a new dump, with no link leading out.
 

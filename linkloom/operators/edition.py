@@ -53,4 +53,5 @@ def offline_edition(corpus: DataFrame, ranks: DataFrame, share: float = DEFAULT_
     others = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "staying")
     rewritten = F.sort_array(F.concat(at_places(F.col("staying"), lambda piece: piece), at_places(others, unlink)))
     unlinked = (F.size(F.filter("pieces", markup.is_link)) - F.size("staying")).cast("long")
-    return split.select("line_id", "page", F.array_join(rewritten["text"], "").alias("line"), unlinked.alias("unlinked"))
+    line = F.array_join(rewritten["text"], "")
+    return split.select("line_id", "page", line.alias("line"), unlinked.alias("unlinked"))

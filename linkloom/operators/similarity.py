@@ -77,7 +77,8 @@ def _pair_by_subsets(links: DataFrame, min_shared: int) -> DataFrame:
     subsets = subsets.withColumn("subset", F.array().cast("array<long>"))
     for _ in range(min_shared):
         later = F.filter(referrers, lambda referrer: F.forall(subset, lambda chosen: chosen < referrer))
-        subsets = subsets.withColumn("next", F.explode(later)).withColumn("subset", F.array_append(subset, F.col("next")))
+        subsets = subsets.withColumn("next", F.explode(later))
+        subsets = subsets.withColumn("subset", F.array_append(subset, F.col("next")))
     listed = materialize(subsets.select("subset", "dst", "referrers"))
     first, second = (listed.toDF("subset", end, f"{end}_referrers") for end in ("src", "dst"))
     common = F.array_intersect("src_referrers", "dst_referrers")

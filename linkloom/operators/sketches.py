@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.times import utc_month
 from linkloom.operators.indexing import index_graph
 from linkloom.plans.scratch import materialize, scoped
+from linkloom.plans.sparse import SparseState
 
-# Sizes of the distinct-count sketches as powers of two. Their standard errors are 0.8% and 4.6%.
+# Sizes of the distinct-count sketches as powers of two. Their standard errors are 0.8%, 2.3% and 4.6%.
 GRAPH_SIZE_PRECISION = 14
+CENTRALITY_PRECISION = 11
 SUPPORTERS_PRECISION = 9
 
 # A sketch of supporters weighs about as much as this many plain rows.
@@ -62,12 +64,17 @@ def graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
-def rank_quantiles(ranks: DataFrame, per_milles: Sequence[int], accuracy: int = 20_000) -> DataFrame:
-    """``(per_mille, rank)``: ranks whose place is off by at most one in ``accuracy`` of all pages."""
-    fractions = [per_mille / 1000 for per_mille in per_milles]
-    thresholds = F.percentile_approx("rank", fractions, accuracy)
-    found = ranks.coalesce(_MERGE_GROUPS).agg(thresholds.alias("rank"))
-    labelled = found.withColumn("per_mille", F.lit(list(per_milles)))
+def rank_quantiles(ranks: DataFrame, per_milles: Sequence[int], size: int = 32_768) -> DataFrame:
+    """``(per_mille, rank)`` from KLL sketches: ranks whose place is off by at most about ``3 / size``."""
+    sketches = ranks.select("rank", _merge_group()).groupBy("merge_group")
+    merged = (
+        sketches.agg(F.kll_sketch_agg_double("rank", size).alias("sketch"))
+        # With a constant key, an empty table gives no row instead of an empty sketch.
+        .groupBy(F.lit(True))
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    )
+    thresholds = F.kll_sketch_get_quantile_double("sketch", F.lit([per_mille / 1000 for per_mille in per_milles]))
+    labelled = merged.select(F.lit(list(per_milles)).alias("per_mille"), thresholds.alias("rank"))
     return labelled.select(F.inline(F.arrays_zip("per_mille", "rank")))
 
 
@@ -130,3 +137,35 @@ def supporters(edges: DataFrame, hops: int = 3) -> DataFrame:
             .drop("others")
         )
     return counts.drop("id")
+
+
+@scoped
+def harmonic_centrality(edges: DataFrame, precision: int = CENTRALITY_PRECISION) -> DataFrame:
+    """``(page, centrality)``: an estimate of the sum of 1 / distance over all pages that reach a page.
+
+    In pass d, a page's sketch of supporters grows by those exactly d links away (Boldi and Vigna 2013).
+    Only sketches that have just grown are passed on, until none does. Small sets are counted exactly.
+    """
+    graph = index_graph(edges)
+    links = graph.links.pinned(load=_ROWS_PER_SKETCH << max(precision - SUPPORTERS_PRECISION, 0))
+    own = graph.pages.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+    state = SparseState(materialize(own.withColumns({"size": F.lit(1), "growth": F.lit(1), "centrality": F.lit(0.0)})))
+    has_grown, distance = F.col("growth") != 0, 1
+
+    def absorb(sketches: DataFrame) -> DataFrame:
+        united = sketches.groupBy("id").agg(
+            F.hll_union_agg("sketch").alias("sketch"),
+            F.max("size").alias("size"),
+            F.max("centrality").alias("centrality"),
+        )
+        grown = united.withColumn("growth", F.hll_sketch_estimate("sketch") - F.col("size"))
+        centrality = F.col("centrality") + F.col("growth") / distance
+        return grown.withColumns({"size": F.col("size") + F.col("growth"), "centrality": centrality})
+
+    def passed_on() -> DataFrame:
+        senders = state.awake.where(has_grown).select(F.col("id").alias("src"), "sketch")
+        return links.join(senders).select(F.col("dst").alias("id"), "sketch")
+
+    while state.deliver(passed_on(), absorb, has_grown):
+        distance += 1
+    return graph.names.join(state.rows, "id").select("page", "centrality")

@@ -9,6 +9,7 @@ where rows go; no result depends on it.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +53,10 @@ def _slices(rows: Column, size: float) -> Column:
 def _one_slice(rows: DataFrame, slices: str) -> Column:
     """A slice chosen by the row's content, so that a repeated task sends the row the same way.
 
-    Floating-point columns take no part, as a recomputed sum may differ in its last digit.
+    Floating-point columns take no part, as a recomputed sum may differ in its last digit. Nor do
+    those with maps or variants, which have no hash.
     """
-    exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    exact = [name for name, kind in rows.dtypes if not re.search("^float$|^double$|map<|variant", kind)]
     return F.when(F.col(slices) > 1, F.pmod(F.xxhash64(*exact), slices)).otherwise(0)
 
 

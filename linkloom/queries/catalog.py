@@ -14,6 +14,7 @@ from linkloom.queries import (
     crawl_rankings,
     dump,
     dump_rankings,
+    editorial,
     estimates,
     models,
     reports,
@@ -32,6 +33,7 @@ _MODULES = (
     dump_rankings,
     changes,
     reports,
+    editorial,
     crawl,
     crawl_rankings,
     structure,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import tables as jobs
-from linkloom.operators import cohesion, communities, components, cores, reachability, similarity
+from linkloom.operators import cohesion, communities, components, cores, gateways, reachability, similarity
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
 from linkloom.sources.graphs import load_edges
@@ -38,6 +38,11 @@ def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.link_depth(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
 
 
+def gateway_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose loss would cut others off from all entry pages, and how many."""
+    return gateways.gateway_pages(load_edges(spark, data_dir), TOPIC_PAGES.load(spark, data_dir))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each page sits in the densely linked middle of the crawl."""
     return cores.core_numbers(load_edges(spark, data_dir))

@@ -154,18 +154,29 @@ def visits(edges: Edges, steps: int = 10) -> dict[tuple[str, str], float]:
 
 
 def betweenness(edges: Edges) -> dict[str, float]:
-    names, targets = names_of(edges), targets_of(edges)
-    index = {name: n for n, name in enumerate(names)}
-    length, paths = np.full((len(names), len(names)), np.nan), np.eye(len(names))
-    for row, start in enumerate(names):
-        found = distances(targets, start)
-        for page, depth in found.items():
-            length[row, index[page]] = depth or np.nan
-            for target in targets[page]:
-                if found[target] == depth + 1:
-                    paths[row, index[target]] += paths[row, index[page]]
-    scores = {}
-    for name, via in index.items():
-        on_the_way = np.add.outer(length[:, via], length[via]) == length
-        scores[name] = (np.outer(paths[:, via], paths[via])[on_the_way] / paths[on_the_way]).sum()
+    targets, scores = targets_of(edges), dict.fromkeys(names_of(edges), 0.0)
+    for start in scores:
+        depth, paths, behind = distances(targets, start), Counter({start: 1}), Counter()
+        steps = [(page, target) for page in depth for target in targets[page] if depth[target] > depth[page]]
+        for page, target in steps:
+            paths[target] += paths[page]
+        for page, target in reversed(steps):
+            behind[page] += paths[page] / paths[target] * (1 + behind[target])
+        for page in behind.keys() - {start}:
+            scores[page] += behind[page]
     return scores
+
+
+def gateways(edges: Edges, entries: list[str | None]) -> dict[str, tuple[str | None, int]]:
+    """Take each page away in turn, and see which others can no longer be reached."""
+    rooted = edges + [(None, entry) for entry in set(entries) & set(names_of(edges))]
+    reached = distances(targets_of(rooted), None).keys() - {None}
+    guarded = {
+        page: reached - distances(targets_of([edge for edge in rooted if edge[0] != page]), None).keys()
+        for page in reached
+    }
+    nearest_first = sorted(reached, key=lambda page: len(guarded[page]))
+    return {
+        page: (next((guard for guard in nearest_first if page in guarded[guard]), None), len(guarded[page]))
+        for page in reached
+    }

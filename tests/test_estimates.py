@@ -101,16 +101,31 @@ def test_related_pages(spark, data_dir):
         assert max(0.1, true[pair] / 2) <= visits <= true[pair] + 1e-9
 
 
-def test_betweenness_is_exact_when_every_page_is_sampled(spark, hot_keys):
+def test_betweenness_is_exact_when_no_error_is_allowed(spark, hot_keys):
     edges = brute_force.random_edges(seed=2, pages=40, edges=130)
-    found = keyed(bridges.betweenness(edges_of(spark, edges), samples=40))
-    assert found == pytest.approx(brute_force.betweenness(edges))
+    found = bridges.betweenness(edges_of(spark, edges), error=0)
+    assert keyed(found.where("margin = 0").drop("margin")) == pytest.approx(brute_force.betweenness(edges))
 
 
-def test_sampled_betweenness_finds_the_bridges(spark, small_dir):
-    true = brute_force.betweenness(stored_edges(small_dir))
-    found = keyed(estimates.approx_betweenness(spark, small_dir))
+def test_sampled_betweenness_meets_its_accuracy_target(spark, medium_dir):
+    true = brute_force.betweenness(stored_edges(medium_dir))
+    found = keyed(estimates.approx_betweenness(spark, medium_dir).drop("margin"))
     assert found.keys() == true.keys()
+    tenth = sorted(true.values())[-10]
+    assert all(abs(found[page] - exact) <= 0.2 * max(exact, tenth) for page, exact in true.items())
     best, best_found = (set(sorted(scores, key=scores.get)[-20:]) for scores in (true, found))
-    assert len(best & best_found) >= 15
-    assert sum(found.values()) == pytest.approx(sum(true.values()), rel=0.2)
+    assert len(best & best_found) >= 17
+    assert sum(found.values()) == pytest.approx(sum(true.values()), rel=0.1)
+
+
+def check_harmonic_centrality(found, edges):
+    referrers = brute_force.targets_of(brute_force.flipped(edges))
+    assert sorted(found) == brute_force.names_of(edges)
+    true = np.array([sum(1 / d for d in brute_force.distances(referrers, page).values() if d) for page in found])
+    estimated = np.array(list(found.values()))
+    assert np.mean(abs(estimated - true) <= 0.1 * true) >= 0.99
+    assert not estimated[true == 0].any()
+
+
+def test_harmonic_centrality(spark, data_dir):
+    check_harmonic_centrality(keyed(estimates.approx_harmonic_centrality(spark, data_dir)), stored_edges(data_dir))

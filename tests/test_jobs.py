@@ -211,7 +211,9 @@ def test_a_restart_with_another_graph_or_damping_is_refused(spark, tmp_path):
     assert rows_of(read_graph(spark, f"{folder}/graph")) == [("A", 1.0, ["A"])]
 
 
-@pytest.mark.parametrize(("kind", "row", "read"), [(SAVED_GRAPH, ("A", 1.0, []), read_graph), (RANK_UPDATES, ("A", 1.0), read_updates)])
+@pytest.mark.parametrize(
+    ("kind", "row", "read"), [(SAVED_GRAPH, ("A", 1.0, []), read_graph), (RANK_UPDATES, ("A", 1.0), read_updates)]
+)
 def test_a_half_written_folder_is_refused(spark, tmp_path, kind, row, read):
     pq.write_table(arrow_table([row], kind.schema), tmp_path / "part-0.parquet")
     with pytest.raises(ValueError, match="partly written"):
@@ -269,7 +271,8 @@ def test_files_of_the_same_name_and_empty_files_are_accounted_for(spark, tmp_pat
     for name, text in {"2025-05/part-0": "a\n\n", "2025-06/part-0": "bcd\n", "2025-06/a b": ""}.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(text)
-    assert run("ingest-dump", f"{tmp_path}/in/2025-0{{5,6}}/*", tmp_path / "lines", "--report", tmp_path / "report") == 0
+    inputs = f"{tmp_path}/in/2025-0{{5,6}}/*"
+    assert run("ingest-dump", inputs, tmp_path / "lines", "--report", tmp_path / "report") == 0
     assert keyed(spark.read.parquet(str(tmp_path / "report"))) == {
         "2025-05/part-0": (2, 1, 1, 1),
         "2025-06/part-0": (1, 0, 3, 3),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.propagation import Lane, RankFlow
 from linkloom.plans import ordering, scratch, skew
-from linkloom.queries import crawl, dump, stages
+from linkloom.plans.sparse import SparseState
+from linkloom.queries import crawl, dump, estimates, stages
 from linkloom.sources import filesystem
 from tests import brute_force
 from tests.support import edges_of, executed_steps, keyed, physical_plan, rows_of, setting, table
@@ -146,6 +147,24 @@ def test_a_loop_keeps_only_its_latest_table(spark):
     assert not filesystem.exists(spark, files[1])
 
 
+def test_passes_that_change_few_rows_write_few(spark, hot_keys):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("value").alias("value"), (F.count("*") > 1).alias("changed"))
+
+    with scratch.scratch_scope():
+        state, written = SparseState(spark.range(1000).withColumn("value", F.lit(0))), []
+        for number in (5, 6, 5, 7):
+            assert state.deliver(table(spark, [(number, 1)], "id BIGINT, value INT"), add_up, F.col("changed")) == 1
+            written.append(state.awake.count())
+        assert written == [1000, 1, 2, 3]
+        assert keyed(state.rows.drop("changed")) == {**dict.fromkeys(range(1000), 0), 5: 2, 6: 1, 7: 1}
+
+
+def test_scans_keep_their_own_tasks_at_every_size(spark, small_dir):
+    assert "Coalesce" not in physical_plan(estimates.approx_rank_quantiles(spark, small_dir))
+    assert "Exchange" not in physical_plan(dump.page_titles(spark, small_dir))
+
+
 @pytest.mark.parametrize(
     ("master", "local_folder"), [("yarn", "/here"), ("local-cluster[2,1,1024]", "/here"), ("local[2]", None)]
 )

@@ -5,8 +5,10 @@ from functools import partial
 import pytest
 
 from linkloom.operators import categories, communities, components, cores, dead_ends, reachability
+from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.redirects import follow_chains
 from linkloom.queries import structure
+from linkloom.sources.tables import SAVED_GRAPH
 from tests import brute_force
 from tests.brute_force import chain, random_edges
 from tests.support import edges_of, keyed, rows_of, stored_edges, stored_rows, table
@@ -115,6 +117,36 @@ def test_ancestors_through_a_deep_hierarchy_with_a_circle(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_a_huge_circle_of_categories_is_rolled_up_as_one(spark, largest_scratch_table):
+    size = 20_000
+    graph = [(f"Category:{n}", 0.5, [f"Category:{(n + step) % size}" for step in (1, n * n)]) for n in range(size)]
+    graph += [("Page", 2.0, ["Category:7", "Category:8", "Category:Other"])]
+    found = keyed(categories.category_tree_rank(table(spark, graph, SAVED_GRAPH.schema)).drop("direct_members"))
+    assert found == {"Category:Other": (1, 2.0), **{f"Category:{n}": (size + 1, size / 2 + 2) for n in range(size)}}
+    assert largest_scratch_table() <= 5 * size
+
+
+ENTERED = {
+    "a tangle": (TANGLE, ["fan3", "fan1", "fan1", "m1", "", None, "absent"]),
+    "many random islands": (ISLANDS, [f"{seed}/p{1 + seed % 3}" for seed in range(150)] + ["149/p5", "90/p3"]),
+    "a long list entered from both ends": (
+        [*chain("list", 60), *brute_force.flipped(chain("list", 60)), ("door", "list0"), ("door", "list60")]
+        + [("list9", "out0"), *chain("out", 40), ("out3", "out20")],
+        ["door"],
+    ),
+}
+
+
+@pytest.mark.parametrize("graph", ENTERED)
+def test_gateways_are_the_pages_whose_loss_cuts_others_off(spark, side_by_side, graph):
+    def check(graph):
+        edges, entries = ENTERED[graph]
+        listed = table(spark, [(entry,) for entry in entries], "page STRING")
+        assert keyed(gateway_pages(edges_of(spark, edges), listed)) == brute_force.gateways(edges, entries)
+
+    side_by_side(check)
+
+
 def check_communities(edges, community):
     islands = brute_force.weak_components(edges)
     assert community.keys() == islands.keys()
