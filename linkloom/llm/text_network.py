@@ -21,7 +21,7 @@ from linkloom.llm.arrays import SubstringHasher, WordFinder, ranges
 STEM_CHARACTERS = 5
 HASHES_PER_WORD = 2
 
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 13
 # A hash is judged as if it had also been seen in this many average texts.
 _PRIOR_TEXTS = 12
 
@@ -87,17 +87,21 @@ class TextNetwork:
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
         """The probability of label 1 for each text. One without words reads as one unknown word."""
         rows, bounds = self._padded(self._looked_up(texts))
-        pooled = np.full((len(self.weights), len(bounds) - 1), -np.inf, np.float32)
+        pooled = np.full((len(self.weights), len(bounds) - 1), -np.inf)
         for first in range(0, bounds[-1], _WORDS_AT_ONCE):
             some = rows[first : first + _WORDS_AT_ONCE + self._gap]
-            responses = self._convolve(self._embed(some, self.odds.take(some)))
-            inside = slice(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, first + responses.shape[1]))
+            responses = self._convolve(self._embed(some, self.odds.take(some)).astype(float))
+            end = first + responses.shape[1]
+            inside = slice(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, end))
             maxima = np.maximum.reduceat(responses, np.maximum(bounds[inside] - first, 0), axis=1)
             pooled[:, inside] = np.maximum(pooled[:, inside], maxima)
-        return self._decide(pooled)
+        # Rounding hides the last digits, which depend on where in a matrix a text happens to lie.
+        return self._decide(pooled).round(9)
 
     @classmethod
-    def fit(cls, texts: HashedTexts, labels: np.ndarray, importance: np.ndarray, settings: NetworkSettings) -> TextNetwork:
+    def fit(
+        cls, texts: HashedTexts, labels: np.ndarray, importance: np.ndarray, settings: NetworkSettings
+    ) -> TextNetwork:
         """Minimise the weighted log loss, by Adam for the filters and plain descent for embeddings."""
         hashes, positives, negatives = _count_texts(texts, labels)
         network = cls(hashes, settings)

@@ -46,7 +46,7 @@ def test_a_score_depends_on_the_whole_text_and_on_no_other():
     long_text = "kalo " * 150_000
     texts = ["", long_text, "snarfle", long_text + "snarfle", "", ROWS[301][1]]
     together = network.probabilities(hashed(texts))
-    assert together == pytest.approx([network.probabilities(hashed([text]))[0] for text in texts], rel=1e-4)
+    assert list(together) == [network.probabilities(hashed([text]))[0] for text in texts]
     assert list(together >= 0.7) == [False, False, True, True, False, False]
 
 
