@@ -10,7 +10,6 @@ Digests and hashes are shuffled in place of the text, which is fetched only for
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,7 +64,7 @@ def banded_distance(first: str, second: str, limit: int) -> int | None:
 
 
 def _segment_keys(
-    codes: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher, max_edits: int, min_length: int
+    codes: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher, max_edits: int, min_length: int, step: int
 ) -> pa.Array:
     """Each line's own segments, then the substrings where it may hold those of a line no longer.
 
@@ -80,7 +79,7 @@ def _segment_keys(
     number, shift = np.array(sorted(probes, key=lambda probe: abs(probe[1]))).T
 
     def width_at(length: np.ndarray) -> np.ndarray:
-        return length // ((max_edits + 1) * _LENGTH_STEP) * _LENGTH_STEP
+        return length // ((max_edits + 1) * step) * step
 
     widths = np.stack([width_at(lengths), width_at(np.maximum(lengths - max_edits, min_length))], axis=1)
     from_end = lengths[:, None] - (max_edits + 1 - number) * widths
@@ -107,8 +106,8 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("text", F.lit(" \t\v\f\r")) != "")
 
 
-def _describe(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The lines with all that the join needs in place of their text."""
+def _describe(lines: DataFrame, max_edits: int, min_length: int, step: int = _LENGTH_STEP) -> DataFrame:
+    """Replace ``text`` by all that the join needs of it: ``length``, ``parities`` and ``keys``."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         hasher = SubstringHasher()
@@ -119,66 +118,109 @@ def _describe(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
                 chunk.drop_columns("text")
                 .append_column("length", pa.array(np.diff(bounds) - 1, pa.int32()))
                 .append_column("parities", pa.array(_pair_parities(codes, bounds)))
-                .append_column("keys", _segment_keys(codes, bounds, hasher, max_edits, min_length))
+                .append_column("keys", _segment_keys(codes, bounds, hasher, max_edits, min_length, step))
             )
 
         for batch in batches:
             yield pa.concat_batches([described(chunk) for chunk in text_chunks([batch])])
 
-    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
-    return lines.select("doc_id", "line_no", digest, F.col("text").cast("binary")).mapInArrow(
-        describe, "doc_id BIGINT, line_no INT, digest BINARY, length INT, parities BIGINT, keys ARRAY<BIGINT>"
-    )
+    schema = f"{lines.drop('text').schema.toDDL()}, length INT, parities BIGINT, keys ARRAY<BIGINT>"
+    return lines.withColumn("text", F.col("text").cast("binary")).mapInArrow(describe, schema)
 
 
-def _with_text(lines: DataFrame, distinct: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, length, parities, text)`` for some of the distinct lines."""
-    columns = distinct.select("id", "doc_id", "line_no", "length", "parities")
-    wanted = Lookup(Lookup(ids.select("id").distinct()).join(columns, "id", "semi"))
+def _texts(lines: DataFrame, distinct: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, text)`` for some of the distinct lines."""
+    wanted = Lookup(Lookup(ids.select("id").distinct()).join(distinct.select("id", "doc_id", "line_no"), "id", "semi"))
     fetched = wanted.join(lines, ["doc_id", "line_no"])
-    return materialize(fetched.groupBy("id", "length", "parities").agg(F.min("text").alias("text")))
+    return materialize(fetched.groupBy("id").agg(F.make_valid_utf8(F.min("text")).alias("text")))
+
+
+def _segment_postings(described: DataFrame, max_edits: int, bucket: Column) -> DataFrame:
+    """``(id, length, parities, key, own)`` for each segment that a line owns or probes for in a bucket."""
+    keys = described.select("*", F.posexplode("keys").alias("number", "segment"))
+    key, own = F.xxhash64(bucket, "segment"), F.col("number") <= max_edits
+    return keys.select("id", "length", "parities", key.alias("key"), own.alias("own"))
 
 
-def _deletion_postings(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Index lines under all that is left of them after up to ``max_edits`` deletions."""
-    left = texts.withColumn("place", F.lit(1))
+def _deletion_postings(cores: DataFrame, max_edits: int) -> DataFrame:
+    """Postings for all that is left of each text after up to ``max_edits`` deletions."""
+    left = cores.withColumns({"place": F.lit(1), "length": F.length("text")})
     for _ in range(max_edits):
         # The place after the end stands for deleting nothing.
         left = left.withColumn("place", F.explode(F.sequence("place", F.length("text") + 1)))
         left = left.withColumn("text", F.overlay("text", F.lit(""), "place", 1))
-    return left.select("id", "length", "parities", F.xxhash64("text").alias("key"), F.lit(True).alias("own")).distinct()
+    posting = {"parities": F.lit(0), "key": F.xxhash64("bucket", "text"), "own": F.lit(True)}
+    return left.withColumns(posting).select("id", "length", *posting).distinct()
 
 
-def _candidates(lines: DataFrame, distinct: DataFrame, max_edits: int, crowding: float) -> DataFrame:
-    """``(src, dst)`` ids of the pairs that share a key and that no cheap test rules out."""
-    postings = distinct.select("id", "length", "parities", F.posexplode("keys").alias("number", "key"))
-    postings = postings.withColumn("own", F.col("number") <= max_edits).drop("number")
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings that can meet another, with the number of lines ``owning`` their key."""
     tally = postings.groupBy("key").agg(F.count("*").alias("probing"), F.count_if("own").alias("owning"))
     shared = Lookup(tally.where((F.col("probing") > 1) & (F.col("owning") > 0)).drop("probing"))
-    hits, count = materialize_counted(shared.join(postings, "key", hot_keys=True))
-
-    # Lines made from one template crowd under the same segment. Where pairing them would cost more
-    # than listing their deletions, which lines within reach also share, they meet on those instead.
-    deletions = F.pow(F.max("length"), max_edits) / math.factorial(max_edits)
-    loads = hits.groupBy("key").agg((F.max("owning") > crowding * deletions).alias("is_crowded"))
-    crowded, hits = Lookup(loads.where("is_crowded").select("key")), hits.drop("owning")
-    if crowded.count:
-        texts = _with_text(lines, distinct, crowded.join(hits, "key", "semi", hot_keys=True))
-        others = crowded.join(hits, "key", "anti", hot_keys=True)
-        hits, count = materialize_counted(others.unionByName(_deletion_postings(texts, max_edits)))
+    return shared.join(postings, "key", hot_keys=True)
+
+
+def _common_start(texts: Column) -> Column:
+    """An aggregate: the number of characters with which all texts begin."""
+    agree = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
+def _cores(members: DataFrame) -> DataFrame:
+    """``(bucket, id, text)`` without the start and end that a whole bucket shares, which changes no distance."""
+    text = F.col("text")
+    ends = members.groupBy("bucket").agg(
+        _common_start(text).alias("head"),
+        F.least(_common_start(F.reverse(text)), F.min(F.length(text)) - _common_start(text)).alias("tail"),
+    )
+    core = F.substr(text, F.col("head") + 1, F.length(text) - F.col("head") - F.col("tail"))
+    return Lookup(ends).join(members, "bucket", hot_keys=True).select("bucket", "id", core.alias("text"))
+
+
+def _dispersed(cores: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
+    """Finer postings for lines that crowd under one segment, as those made from a template do.
+
+    What varies among them is cut into segments again. Where that is too short, or so crowded still
+    that pairs would cost more, they meet on their deletions, which lines within reach also share.
+    """
+    shortest = (max_edits + 1) * _LENGTH_STEP
+    described = materialize(_describe(cores, max_edits, shortest, step=1))
+    hits = materialize(_shared(_segment_postings(described, max_edits, F.col("bucket"))))
+    deletions = F.pow(F.max("length") / shortest, max_edits)
+    loads = hits.groupBy("key").agg((F.max("owning") > crowd_size * deletions).alias("is_crowded"))
+    crowded = Lookup(loads.where("is_crowded").select("key"))
+    keys = described.withColumn("segment", F.explode("keys")).withColumn("key", F.xxhash64("bucket", "segment"))
+    crowding = cores.join(crowded.join(keys, "key", "semi", hot_keys=True), ["bucket", "id"], "semi")
+    listed = materialize(cores.where(F.length("text") < shortest + max_edits).union(crowding).distinct())
+    others = crowded.join(hits.drop("owning"), "key", "anti", hot_keys=True)
+    return others.unionByName(_deletion_postings(listed, max_edits))
+
+
+def _candidates(lines: DataFrame, distinct: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
+    """``(src, dst)`` ids of the pairs that share a key and that no cheap test rules out."""
+    is_crowded = F.col("owning") > crowd_size
+    hits, sizes = measure(
+        _shared(_segment_postings(distinct, max_edits, F.lit(0))), crowded=F.count_if(is_crowded), pairs=F.sum("owning")
+    )
+    pair_count = sizes["pairs"] or 0
+    if sizes["crowded"]:
+        crowds = hits.where(is_crowded).select(F.col("key").alias("bucket"), "id").distinct()
+        cores = materialize(_cores(materialize(crowds.join(_texts(lines, distinct, crowds), "id"))))
+        others = hits.where(~is_crowded).drop("owning")
+        hits, pair_count = materialize(others.unionByName(_dispersed(cores, max_edits, crowd_size))), None
 
     line = F.struct("length", "id", "parities")
     index, probes = hits.where("own").select("key", line.alias("a")), hits.select("key", line.alias("b"))
     return (
-        tiled_join(index, probes, "key", count * count)
-        .where((F.col("a") < F.col("b")) & (F.col("b.length") - F.col("a.length") <= max_edits))
+        tiled_join(index, probes, "key", pair_count)
         .where(F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= _PAIRS_PER_EDIT * max_edits)
+        .where((F.col("a") < F.col("b")) & (F.col("b.length") - F.col("a.length") <= max_edits))
         .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
         .distinct()
     )
 
 
-def _links(lines: DataFrame, distinct: DataFrame, max_edits: int, crowding: float) -> DataFrame:
+def _links(lines: DataFrame, distinct: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
     """``(src, dst)``: every pair of distinct long lines within ``max_edits``, once."""
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -187,8 +229,8 @@ def _links(lines: DataFrame, distinct: DataFrame, max_edits: int, crowding: floa
             is_close = [banded_distance(first, second, max_edits) is not None for first, second in pairs]
             yield batch.select(["src", "dst"]).filter(pa.array(is_close, pa.bool_()))
 
-    candidates, count = materialize_counted(_candidates(lines, distinct, max_edits, crowding))
-    texts = _with_text(lines, distinct, candidates.select(F.explode(F.array("src", "dst")).alias("id")))
+    candidates, count = materialize_counted(_candidates(lines, distinct, max_edits, crowd_size))
+    texts = _texts(lines, distinct, candidates.select(F.explode(F.array("src", "dst")).alias("id")))
     for end in ("src", "dst"):
         named = texts.select(F.col("id").alias(end), F.col("text").cast("binary").alias(f"{end}_text"))
         candidates = skew_join(candidates, named, end, key_rows=count)
@@ -196,7 +238,7 @@ def _links(lines: DataFrame, distinct: DataFrame, max_edits: int, crowding: floa
 
 
 @scoped
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, crowding: float = 16.0) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, crowd_size: int = 2000) -> DataFrame:
     """``(doc_id, line_no, first_doc_id, first_line_no, n_links)`` for each line that is not alone in its class.
 
     Lines end at line feeds and count from 0. Equal lines are in one class. So are lines of at least
@@ -205,21 +247,21 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, cr
     by its first line, and ``n_links`` counts the different lines that a line links to. Blank lines and
     documents without an id take no part.
 
-    A segment counts as crowded once it has ``crowding`` times as many lines as a line has deletions.
-    That keeps the work on any family of lines linear, and does not change the result.
+    The lines of a segment that more than ``crowd_size`` own are not paired, but told apart by finer
+    keys. That does not change the result.
     """
     if max_edits < 0 or min_length < (max_edits + 1) * _LENGTH_STEP:
         raise ValueError(f"min_length must leave {_LENGTH_STEP} characters for each of max_edits + 1 segments")
-    lines = split_lines(docs)
+    lines, digest = split_lines(docs), F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
     with brief_shuffles(docs.sparkSession):
-        described = materialize(_describe(lines, max_edits, min_length))
+        described = materialize(_describe(lines.withColumn("digest", digest), max_edits, min_length))
         first = F.min(F.struct("doc_id", "line_no", "length", "parities", "keys")).alias("first")
         grouped = described.groupBy("digest").agg(first, F.count("*").alias("copies"))
         distinct, totals = measure(
             grouped.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first.*"),
             lines=F.count("*"),
         )
-        links = _links(lines, distinct, max_edits, crowding)
+        links = _links(lines, distinct, max_edits, crowd_size)
     degrees = links.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").count()
     members = materialize(
         Lookup(connected_groups(links).join(degrees, "id"))
@@ -237,7 +279,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, cr
     return Lookup(classes).join(described.select("doc_id", "line_no", "digest"), "digest", hot_keys=True).drop("digest")
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, **tuning: float) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, **tuning: int) -> DataFrame:
     """``(doc_id, n_lines, n_removed, repeats, text)``: each document with only the first line of a class.
 
     ``repeats`` lists the document's :func:`repeated_lines` in order, kept ones included. Blank lines

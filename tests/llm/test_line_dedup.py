@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linkloom.llm import queries
-from linkloom.llm.line_dedup import banded_distance, remove_repeated_lines
+from linkloom.llm.line_dedup import banded_distance, remove_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, groups_of, prose
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -57,24 +58,35 @@ def mistyped_corpus():
                 line = line[:place] + chance.choice(["", "x", "\U0001f33f"]) + line[place + chance.randint(0, 1) :]
             lines.append(line)
     lines += [f"Posted in the forum by user {chance.randrange(20_000)}" for _ in range(80)] + ["", " ", "ok", "oh"] * 9
+    lines += [f"Log entry {chance.randrange(300)} was written at {chance.randrange(300)}" for _ in range(80)]
     chance.shuffle(lines)
     return [(number, "\n".join(lines[number::50])) for number in range(50)]
 
 
-def check(spark, edits, crowding):
-    rows = mistyped_corpus() + (ODD_TEXTS if crowding > 1 else [])
-    cleaned = remove_repeated_lines(documents(spark, rows), edits, crowding=crowding)
+def check(spark, edits, crowd_size):
+    rows = mistyped_corpus() + ODD_TEXTS
+    cleaned = remove_repeated_lines(documents(spark, rows), edits, crowd_size=crowd_size)
     found = [(i, gone, sum(r["n_links"] for r in repeats), text) for i, _, gone, repeats, text in rows_of(cleaned)]
     assert_same_rows(found, plain_dedup(rows, edits))
 
 
-@pytest.mark.parametrize(("edits", "crowding"), [(0, 16), (1, 16), (2, 16), (3, 16), (2, 0.02)])
-def test_no_link_is_lost_at_any_threshold_or_in_a_crowd(spark, side_by_side, edits, crowding):
+@pytest.mark.parametrize(("edits", "crowd_size"), [(0, 999), (1, 1), (2, 1), (2, 6), (3, 999)])
+def test_no_link_is_lost_at_any_threshold_or_in_a_crowd(spark, side_by_side, edits, crowd_size):
     side_by_side(lambda **case: check(spark, **case))
 
 
 def test_hot_lines_without_any_broadcast(spark, as_if_huge):
-    check(spark, edits=2, crowding=16)
+    check(spark, edits=2, crowd_size=999)
+
+
+def test_a_template_with_a_hundred_thousand_lines_is_not_paired_up(spark, largest_scratch_table):
+    def line(number):
+        return F.concat(F.lit("This page was served under the request number "), F.substring(F.md5(number), 1, 20))
+
+    lines = spark.range(100_000).select(F.col("id").alias("doc_id"), line(F.col("id").cast("string")).alias("text"))
+    typo = spark.range(1).select(F.lit(100_000), F.overlay(line(F.lit("7")), F.lit("x"), 55, 2))
+    assert sorted(rows_of(repeated_lines(lines.union(typo)))) == [(7, 0, 7, 0, 1), (100_000, 0, 7, 0, 1)]
+    assert largest_scratch_table() <= 3 * 100_001
 
 
 def test_the_query_on_the_sample_corpus(spark, small_dir):
