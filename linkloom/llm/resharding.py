@@ -2,8 +2,9 @@
 
 Each file is an old shard. A minimum-cost flow over the shards' sizes says how many bytes go where. The
 rows of an old shard are lined up by hash, so that each transfer is one block of that line and a row
-finds its shard from a short list of cuts. Only the rows that move are shuffled, only the shards that
-gain or lose rows are written, and a manifest names the files of all shards.
+finds its shard from a short list of cuts. A block needs no shuffle, as the task that reads it writes it
+to its new shard. Only the shards that gain or lose rows are written, and a manifest names the files of
+all shards.
 """
 
 from __future__ import annotations
@@ -122,11 +123,12 @@ class _Plan:
     cuts: Lookup
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``old_shard`` and ``shard`` to located rows."""
+        """Add ``old_shard`` and ``shard`` to located rows, and whether a row ``strays`` from its file's line."""
         housed = _housed(self.numbers.join(rows, "file_key", hot_keys=True), self.homes)
         shard = F.element_at(F.filter("cuts", lambda cut: cut["key"] <= F.col("key")), -1)["shard"]
         placed = self.cuts.join(housed, "home", hot_keys=True)
-        return placed.select(*rows.columns, "old_shard", shard.cast("int").alias("shard"))
+        strays = (F.col("home") != F.col("file_key")).alias("strays")
+        return placed.select(*rows.columns, "old_shard", shard.cast("int").alias("shard"), strays)
 
 
 def _housed(rows: DataFrame, homes: Lookup) -> DataFrame:
@@ -174,8 +176,9 @@ def _plan(weighed: DataFrame, shares: Sequence[float], tolerance: float) -> _Pla
 
 def _write_shards(placed: DataFrame, path: str) -> DataFrame:
     """Write rows to a folder for each shard, and return ``(shard, file, count)``."""
-    stays = F.col("old_shard") == F.col("shard")
-    rows = placed.where(stays).union(placed.where(~stays).hint("rebalance", "shard"))
+    # Copies that join their group go to all shards. Unless gathered, they would make countless tiny files.
+    scatters = F.col("strays") & (F.col("old_shard") != F.col("shard"))
+    rows = placed.where(~scatters).union(placed.where(scatters).hint("rebalance", "shard"))
     folder, taken = "shard", {name.lower() for name in placed.select("row.*").columns}
     while folder in taken:
         folder += "_"
