@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, Batches, SubstringHasher, WordFinder, ranges, scramble, text_chunks
 from linkloom.llm.documents import DOC_KEY_TYPE, doc_key, text_bytes, without
-from linkloom.llm.plans import Lookup
+from linkloom.llm.plans import Lookup, lean
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
 from linkloom.plans.skew import skew_join
 
@@ -170,6 +170,7 @@ def _tile(pairs: DataFrame, min_match: int) -> DataFrame:
     return pairs.mapInArrow(tile, f"doc {DOC_KEY_TYPE}, item BIGINT, tiles {tiles_type}")
 
 
+@lean
 @scoped
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.6, stock_items: int = 16

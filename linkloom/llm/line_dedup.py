@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, Batches, SubstringHasher, code_points, decoded, text_chunks
 from linkloom.llm.documents import doc_id, whole_text
-from linkloom.llm.plans import Lookup, brief_shuffles, connected_groups
+from linkloom.llm.plans import Lookup, connected_groups, lean
 from linkloom.plans.scratch import materialize, materialize_counted, measure, scoped
 from linkloom.plans.skew import skew_join, tiled_join
 
@@ -237,6 +237,7 @@ def _links(lines: DataFrame, distinct: DataFrame, max_edits: int, crowd_size: in
     return materialize(candidates.mapInArrow(verify, "src BIGINT, dst BIGINT"))
 
 
+@lean
 @scoped
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, crowd_size: int = 2000) -> DataFrame:
     """``(doc_id, line_no, first_doc_id, first_line_no, n_links)`` for each line that is not alone in its class.
@@ -253,15 +254,13 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, cr
     if max_edits < 0 or min_length < (max_edits + 1) * _LENGTH_STEP:
         raise ValueError(f"min_length must leave {_LENGTH_STEP} characters for each of max_edits + 1 segments")
     lines, digest = split_lines(docs), F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    with brief_shuffles(docs.sparkSession):
-        described = materialize(_describe(lines.withColumn("digest", digest), max_edits, min_length))
-        first = F.min(F.struct("doc_id", "line_no", "length", "parities", "keys")).alias("first")
-        grouped = described.groupBy("digest").agg(first, F.count("*").alias("copies"))
-        distinct, totals = measure(
-            grouped.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first.*"),
-            lines=F.count("*"),
-        )
-        links = _links(lines, distinct, max_edits, crowd_size)
+    described = materialize(_describe(lines.withColumn("digest", digest), max_edits, min_length))
+    first = F.min(F.struct("doc_id", "line_no", "length", "parities", "keys")).alias("first")
+    grouped = described.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    distinct, count = materialize_counted(
+        grouped.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first.*")
+    )
+    links = _links(lines, distinct, max_edits, crowd_size)
     degrees = links.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").count()
     members = materialize(
         Lookup(connected_groups(links).join(degrees, "id"))
@@ -275,7 +274,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, cr
         )
     )
     heads = members.groupBy("label").agg(F.min("place").alias("head"))
-    classes = skew_join(members, heads, "label", key_rows=totals["lines"]).select("digest", "head.*", "n_links")
+    classes = skew_join(members, heads, "label", key_rows=count).select("digest", "head.*", "n_links")
     return Lookup(classes).join(described.select("doc_id", "line_no", "digest"), "digest", hot_keys=True).drop("digest")
 
 

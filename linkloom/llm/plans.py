@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
+from typing import ParamSpec, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -14,11 +16,20 @@ from linkloom.operators.arcs import Arcs
 from linkloom.operators.reachability import least_connected
 from linkloom.plans.scratch import materialize, measure
 from linkloom.plans.skew import Key, skew_join, slice_size
+from linkloom.session import default_setting
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
 
 BROADCAST_BYTES_SETTING = "spark.linkloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Both the executor and its Python worker hold several copies of a batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Once a step has been written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _HASH_ENTRY_BYTES = 32
 
 
@@ -61,15 +72,17 @@ class Lookup:
         return rows.join(self._shuffled, on, how)
 
 
-@contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block as soon as that write is done."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def lean(operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run an operator, whose first argument is a table, with settings that spare memory and disk."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args: object, **kwargs: object) -> Result:
+        with ExitStack() as settings:
+            for name, value in _LEAN_SETTINGS.items():
+                settings.enter_context(default_setting(rows.sparkSession, name, value))
+            return operator(rows, *args, **kwargs)
+
+    return run
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

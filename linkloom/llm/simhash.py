@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from linkloom.llm.arrays import GOLDEN, Batches, text_chunks
 from linkloom.llm.documents import DOC_KEY_TYPE, distinct_rows, doc_key, text_bytes
-from linkloom.llm.plans import Lookup, connected_groups
+from linkloom.llm.plans import Lookup, connected_groups, lean
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
 from linkloom.plans.skew import skew_join
 
@@ -170,6 +170,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, bucket_variant
     return reduce(DataFrame.union, links).distinct()
 
 
+@lean
 @scoped
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, **tuning: int

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, Batches, binary_column, flat_bytes, over_runs, ranges, scramble
 from linkloom.llm.documents import doc_id, text_bytes
-from linkloom.llm.plans import Lookup, brief_shuffles
+from linkloom.llm.plans import Lookup, lean
 from linkloom.llm.string_sort import TOKEN_BYTES, multikey_quicksort
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
@@ -274,6 +274,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     return maximal.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+@lean
 @scoped
 def repeated_spans(
     docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 100_000, passes: int = 2
@@ -291,11 +292,10 @@ def repeated_spans(
     texts = docs.select(doc_id(), text_bytes()).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     splitters, count = _draw_splitters(texts, layout, bucket_suffixes)
     step = min(math.ceil(count / passes), MAX_BUCKETS_PER_PASS)
-    with brief_shuffles(docs.sparkSession):
-        parts = [
-            materialize(_sort_buckets(texts, layout, splitters, range(first, min(first + step, count))))
-            for first in range(0, count, step)
-        ]
+    parts = [
+        materialize(_sort_buckets(texts, layout, splitters, range(first, min(first + step, count))))
+        for first in range(0, count, step)
+    ]
     found = reduce(DataFrame.union, parts)
     undecided = found.where(F.col("open").isNotNull())
     earliest = undecided.groupBy("open").agg(F.min("doc_id").alias("first_doc_id"))

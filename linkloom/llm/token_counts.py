@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import Batches, decoded, flat_bytes, text_chunks
 from linkloom.llm.documents import distinct_rows, doc_id, doc_key, whole_text
-from linkloom.llm.plans import Lookup
+from linkloom.llm.plans import Lookup, lean
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
 from linkloom.plans.skew import skew_join
 from linkloom.sources.versioned import VersionedTable
@@ -140,6 +140,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.select(_digest("text"), F.col("text").cast("binary")).mapInArrow(encode, "digest BINARY, n_tokens BIGINT")
 
 
+@lean
 @scoped
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, cache_path: str, normalise: Callable[[Column], Column] = F.make_valid_utf8

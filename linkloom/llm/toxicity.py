@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, Batches, flat_bytes, scramble, text_chunks
 from linkloom.llm.documents import DOC_KEY_TYPE, distinct_rows, doc_id, doc_key, text_bytes, without
-from linkloom.llm.plans import Lookup
+from linkloom.llm.plans import Lookup, lean
 from linkloom.llm.text_network import HASHES_PER_WORD, HashedTexts, NetworkSettings, TextNetwork, WordHasher
 from linkloom.plans.scratch import materialize, measure, scoped, scratch_scope
 
@@ -50,6 +50,7 @@ def _one_of_each_family(texts: HashedTexts, labels: np.ndarray) -> np.ndarray:
     return np.array(list(families.values()), np.int64)
 
 
+@lean
 @scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
@@ -135,6 +136,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
     return outcomes.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
 
 
+@lean
 @scoped
 def judge_toxicity(docs: DataFrame, labels: DataFrame, network: TextNetwork | None = None) -> DataFrame:
     """``(doc, score, threshold, rejected)`` for every row, also for those without an id.
