@@ -35,7 +35,7 @@ def core_numbers(edges: DataFrame, passes_per_toppling: int = PASSES_PER_TOPPLIN
     counts, arcs = count_neighbours(pairs), pairs.both_ways()
     links = arcs.pinned()
 
-    state = SparseState(counts.withColumnRenamed("neighbours", "bound"))
+    state = SparseState(counts.withColumnRenamed("neighbours", "bound"), old_bound=F.col("bound"))
     votes = _cast_votes(links, state.rows, bound=1)
     for number in count(1):
         if not state.deliver(votes, _lower_bounds, _has_fallen()):

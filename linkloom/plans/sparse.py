@@ -19,10 +19,11 @@ class SparseState:
 
     While many rows change, every pass rewrites the table. Once few of a large table do, it is laid to
     rest, and passes shuffle and write only the ids that messages have woken since. No result depends
-    on when that happens.
+    on when that happens. ``at_rest`` resets the columns that must not stay as that pass left them.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, **at_rest: Column) -> None:
+        self._at_rest = at_rest
         self._awake, self._messages = LoopState(rows), LoopState(rows)
         self._resting: LoopState | None = None
         self._may_rest = False
@@ -53,7 +54,7 @@ class SparseState:
             addressed = messages.select("id").distinct()
             if self._may_rest:
                 whole, self._resting = self.rows, self._resting or LoopState(rows)
-                self._resting.advance(whole)
+                self._resting.advance(whole.withColumns(self._at_rest))
                 rows = self._resting.rows.join(addressed, "id", "semi")
             else:
                 rows = self._with_awake(self._resting.rows.join(addressed, "id", "semi"))

@@ -7,11 +7,12 @@ import pytest
 from linkloom.operators import categories, communities, components, cores, dead_ends, reachability
 from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.redirects import follow_chains
+from linkloom.plans.skew import SLICE_ROWS_SETTING
 from linkloom.queries import structure
 from linkloom.sources.tables import SAVED_GRAPH
 from tests import brute_force
 from tests.brute_force import chain, random_edges
-from tests.support import edges_of, keyed, rows_of, stored_edges, stored_rows, table
+from tests.support import edges_of, keyed, rows_of, setting, stored_edges, stored_rows, table
 
 # The busiest page is in no cycle, two cycles tie for the largest, and one page only links to itself.
 TANGLE = [
@@ -83,6 +84,14 @@ def test_toppling_after_every_pass_changes_no_core_number(spark):
     assert keyed(found) == brute_force.core_numbers(edges)
 
 
+def test_toppling_counts_no_fall_twice_among_resting_pages(spark):
+    edges = [*chain("ring", 900), ("ring900", "ring0"), ("ring0", "long0"), *chain("long", 8)]
+    edges += [edge for size in (1, 2, 3) for edge in [(f"ring{size}00", f"t{size}-0"), *chain(f"t{size}-", size)]]
+    with setting(spark, SLICE_ROWS_SETTING, "500"):
+        found = cores.core_numbers(edges_of(spark, edges), passes_per_toppling=5)
+    assert keyed(found) == brute_force.core_numbers(edges)
+
+
 def test_link_depth_on_the_sample_crawl(spark, small_dir):
     entries = [page for (page,) in stored_rows(small_dir, "topic_pages", "page")]
     expected = brute_force.link_depth(stored_edges(small_dir), entries)
