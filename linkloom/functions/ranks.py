@@ -14,11 +14,16 @@ DAMPING = 0.85
 ITERATIONS = 10
 
 
-def damp(received: Column, damping: float = DAMPING, teleport: Column | float = 1.0) -> Column:
-    """A page's next rank. Null counts as nothing received; ``teleport`` scales the base rank."""
+def checked_damping(damping: float) -> float:
     if not 0.0 <= damping <= 1.0:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    return F.lit(1.0 - damping) * teleport + F.lit(float(damping)) * F.coalesce(received, F.lit(0.0))
+    return float(damping)
+
+
+def damp(received: Column, damping: float = DAMPING, teleport: Column | float = 1.0) -> Column:
+    """A page's next rank. Null counts as nothing received; ``teleport`` scales the base rank."""
+    damping = checked_damping(damping)
+    return F.lit(1.0 - damping) * teleport + F.lit(damping) * F.coalesce(received, F.lit(0.0))
 
 
 def rank_order() -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.ranks import DAMPING, ITERATIONS
+from linkloom.functions.ranks import DAMPING, ITERATIONS, checked_damping
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.link_graph import graph_edges
@@ -29,7 +29,7 @@ class ResumableRanking:
         self, spark: SparkSession, graph: str, folder: str, damping: float = DAMPING, unmarked: bool = False
     ) -> None:
         self._graph = read_graph_rows(spark, graph, unmarked)
-        self._damping = damping
+        self._damping = checked_damping(damping)
         ranks = "id BIGINT, out_weight BIGINT, rank DOUBLE"
         self._pages = VersionedTable(spark, f"{folder}/pages", f"{ranks}, page STRING")
         self._edges = VersionedTable(spark, f"{folder}/edges", "src BIGINT, dst BIGINT, weight BIGINT")
@@ -67,7 +67,7 @@ class ResumableRanking:
     def _claim(self, spark: SparkSession, folder: str) -> None:
         """Mark a new folder as this run's, and refuse that of another run."""
         (checksum,) = self._graph.agg(F.hex(F.bit_xor(F.xxhash64(*self._graph.columns)))).first()
-        mark = f"run-graph-{checksum or 'empty'}-damping-{float(self._damping)}"
+        mark = f"run-graph-{checksum or 'empty'}-damping-{self._damping}"
         if others := [path for path in filesystem.folders(spark, f"{folder}/run-*") if not path.endswith(mark)]:
             raise ValueError(f"{folder} was begun with another graph or damping: {others[0]}, not {mark}")
         filesystem.make_folder(spark, f"{folder}/{mark}")
