@@ -151,11 +151,16 @@ def test_vectors_place_future_targets_near_their_source(spark, medium_dir):
         (models.learn_page_vectors, "crawl_links", "seen_at"),
     ],
 )
-def test_rows_from_the_cut_off_on_have_no_effect(spark, odd_dir, tmp_path, query, name, time):
-    for table_name in ("crawl_links", "page_reviews"):
-        earlier = pc.field(time) < models.CUTOFF if table_name == name else None
-        rows = pq.read_table(f"{odd_dir}/{table_name}.parquet", filters=earlier)
-        pq.write_table(rows, tmp_path / f"{table_name}.parquet")
-    full, cut = (sorted(rows_of(query(spark, folder))) for folder in (odd_dir, str(tmp_path)))
+def test_rows_from_the_cut_off_on_have_no_effect(spark, odd_dir, tmp_path, side_by_side, query, name, time):
+    def with_and_without_later_rows(query, name, time):
+        cut_dir = tmp_path / query.__name__
+        cut_dir.mkdir()
+        for table_name in ("crawl_links", "page_reviews"):
+            earlier = pc.field(time) < models.CUTOFF if table_name == name else None
+            rows = pq.read_table(f"{odd_dir}/{table_name}.parquet", filters=earlier)
+            pq.write_table(rows, cut_dir / f"{table_name}.parquet")
+        return [sorted(rows_of(query(spark, folder))) for folder in (odd_dir, str(cut_dir))]
+
+    full, cut = side_by_side(with_and_without_later_rows)
     assert [row[:-1] for row in full] == [row[:-1] for row in cut] != []
     assert [row[-1] for row in full] == [pytest.approx(row[-1], abs=1e-6) for row in cut]

@@ -1,6 +1,7 @@
 """Pair searches against comparing every pair."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -16,11 +17,11 @@ def mirrors(edges, threshold=0.8):
 
 
 @pytest.mark.parametrize(("min_shared", "hub_targets"), [(3, 0), (3, 7), (2, 7), (1, 7)])
-def test_cocitation_is_exact_wherever_hubs_begin(spark, hot_keys, min_shared, hub_targets):
+def test_cocitation_is_exact_wherever_hubs_begin(spark, hot_keys, side_by_side, min_shared, hub_targets):
     edges = brute_force.random_edges(seed=5, pages=30, edges=220)
     edges += [(f"hub{hub}", f"p{page}") for hub in range(3) for page in range(1, 30, hub + 1)]
     pairs = brute_force.overlaps([(dst, src) for src, dst in edges if src != dst])
-    found = similarity.cocited_pages(edges_of(spark, edges), min_shared, hub_targets)
+    found = side_by_side(partial(similarity.cocited_pages, edges_of(spark, edges)))
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[2] >= min_shared])
 
 
