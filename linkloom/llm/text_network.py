@@ -9,7 +9,9 @@ in a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +34,13 @@ class HashedTexts(NamedTuple):
     words: np.ndarray
     bounds: np.ndarray
 
-    def take(self, texts: np.ndarray) -> HashedTexts:
-        sizes = np.diff(self.bounds)[texts]
-        return HashedTexts(self.words[ranges(self.bounds[texts], sizes)], np.cumsum([0, *sizes]))
+    @staticmethod
+    def join(texts: Sequence[np.ndarray]) -> HashedTexts:
+        return HashedTexts(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+
+    def split(self) -> list[np.ndarray]:
+        """The words of each text."""
+        return np.split(self.words, self.bounds[1:-1])
 
 
 class WordHasher:
@@ -100,7 +106,7 @@ class TextNetwork:
 
     @classmethod
     def fit(
-        cls, texts: HashedTexts, labels: np.ndarray, importance: np.ndarray, settings: NetworkSettings
+        cls, texts: Sequence[np.ndarray], labels: np.ndarray, importance: np.ndarray, settings: NetworkSettings
     ) -> TextNetwork:
         """Minimise the weighted log loss, by Adam for the filters and plain descent for embeddings."""
         hashes, positives, negatives = _count_texts(texts, labels)
@@ -115,12 +121,12 @@ class TextNetwork:
         odds_by_label = np.zeros((2, len(hashes) + 1), np.float32)
         odds_by_label[0, :-1] = _log_odds(positives, np.maximum(negatives - 1, 0), prior)
         odds_by_label[1, :-1] = _log_odds(np.maximum(positives - 1, 0), negatives, prior)
-        texts, random = network._looked_up(texts), np.random.default_rng(settings.seed)
+        random = np.random.default_rng(settings.seed)
         optimizer = _Adam([*network.filters, network.weights, network.bias])
         steps = max(settings.min_steps, settings.epochs * len(labels) // settings.batch_texts)
         for step in range(steps):
             batch, pace = random.integers(len(labels), size=settings.batch_texts), 1 - step / steps
-            rows, bounds = network._padded(texts.take(batch))
+            rows, bounds = network._padded(network._looked_up(HashedTexts.join([texts[text] for text in batch])))
             row_labels = np.pad(np.repeat(labels[batch], np.diff(bounds)), (0, network._gap))
             inputs = network._embed(rows, odds_by_label[row_labels[:, None], rows])
             pooled, peaks = network._pool(inputs, bounds)
@@ -185,15 +191,22 @@ class TextNetwork:
         return gradients, np.concatenate(places), np.concatenate(input_gradients)
 
 
-def _count_texts(texts: HashedTexts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_texts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes that several texts hold, with the number of positive and of negative texts."""
-    held = [pd.unique(texts.words[first:end].ravel()) for first, end in zip(texts.bounds, texts.bounds[1:])]
-    none = np.empty(0, np.uint32)
-    hashes, counts = np.unique(np.concatenate([none, *held]), return_counts=True)
-    hashes, counts = hashes[counts > 1], counts[counts > 1]
-    votes = np.sort(np.concatenate([none, *(some for some, label in zip(held, labels) if label)]))
-    positives = np.searchsorted(votes, hashes, "right") - np.searchsorted(votes, hashes)
-    return hashes, positives, counts - positives
+
+    def votes_of(some: Iterable[np.ndarray]) -> np.ndarray:
+        votes = np.concatenate([np.empty(0, np.uint32), *(pd.unique(text.ravel()) for text in some)])
+        votes.sort()
+        return votes
+
+    def tally(votes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(votes, hashes, "right") - np.searchsorted(votes, hashes)
+
+    all_votes = votes_of(texts)
+    repeats = all_votes[1:] == all_votes[:-1]
+    hashes = all_votes[1:][repeats & np.diff(repeats, prepend=False)]
+    positives = tally(votes_of(compress(texts, labels)))
+    return hashes, positives, tally(all_votes) - positives
 
 
 def _log_odds(positives: np.ndarray, negatives: np.ndarray, prior: float) -> np.ndarray:

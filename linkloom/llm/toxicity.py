@@ -6,7 +6,7 @@ scan of the text without a shuffle. Thresholds are calibrated on all labelled do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, Batches, flat_bytes, scramble, text_chunks
+from linkloom.llm.arrays import GOLDEN, Batches, scramble, text_chunks
 from linkloom.llm.documents import DOC_KEY_TYPE, distinct_rows, doc_id, doc_key, text_bytes, without
 from linkloom.llm.plans import Lookup, lean
-from linkloom.llm.text_network import HASHES_PER_WORD, HashedTexts, NetworkSettings, TextNetwork, WordHasher
+from linkloom.llm.text_network import HASHES_PER_WORD, NetworkSettings, TextNetwork, WordHasher
 from linkloom.plans.scratch import materialize, measure, scoped, scratch_scope
 
 DEFAULT_THRESHOLD = 0.7
@@ -39,15 +39,15 @@ def _hash_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield chunk.drop_columns("text").append_column("words", pa.array(packed, pa.binary()))
 
 
-def _one_of_each_family(texts: HashedTexts, labels: np.ndarray) -> np.ndarray:
+def _one_of_each_family(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
     """Thin out near copies by their least phrase hash, lest their words pass for evidence."""
     families = {}
-    for text, (first, end) in enumerate(zip(texts.bounds, texts.bounds[1:])):
-        phrases = texts.words[first:end, 0].astype(np.uint64)
+    for text, hashes in enumerate(texts):
+        phrases = hashes[:, 0].astype(np.uint64)
         for words in (1, 2, 4):
             phrases = scramble(phrases[:-words] * GOLDEN + phrases[words:])
         families.setdefault((labels[text], phrases.min() if len(phrases) else text), text)
-    return np.array(list(families.values()), np.int64)
+    return list(families.values())
 
 
 @lean
@@ -81,15 +81,15 @@ def fit_toxicity(
         .select("label", "lot", "row.text")
         .mapInArrow(_hash_words, "label INT, lot BIGINT, words BINARY")
         .toArrow()
-        .sort_by("lot")
     )
 
-    data, bounds = flat_bytes(sample["words"].combine_chunks())
-    texts = HashedTexts(data.view(np.uint32).reshape(-1, HASHES_PER_WORD), bounds // (4 * HASHES_PER_WORD))
-    kept = _one_of_each_family(texts, sample["label"].to_numpy())
-    targets = sample["label"].to_numpy()[kept]
+    order = np.argsort(sample["lot"].to_numpy())
+    buffers = (sample["words"][row].as_buffer() for row in order.tolist())
+    texts = [np.frombuffer(buffer, np.uint32).reshape(-1, HASHES_PER_WORD) for buffer in buffers]
+    kept = _one_of_each_family(texts, sample["label"].to_numpy()[order])
+    targets = sample["label"].to_numpy()[order[kept]]
     importance = np.array([totals["clean"], totals["toxic"]])[targets] / np.bincount(targets)[targets]
-    return TextNetwork.fit(texts.take(kept), targets, importance, settings)
+    return TextNetwork.fit([texts[text] for text in kept], targets, importance, settings)
 
 
 def score_toxicity(docs: DataFrame, network: TextNetwork) -> DataFrame:

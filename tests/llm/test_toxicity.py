@@ -36,13 +36,14 @@ def test_wide_filters_learn_what_no_single_word_tells():
     fillers = [" ".join(chance.choices(prose(1, 30).split(), k=6)) for _ in range(1201)]
     phrases = ["mud you", "you mud"]
     texts = [f"{fillers[n]} {phrases[label]} {fillers[n + 1]}" for n, label in enumerate(labels)]
-    network = TextNetwork.fit(hashed(texts[:1000]), labels[:1000], np.ones(1000), NetworkSettings())
+    network = TextNetwork.fit(hashed(texts[:1000]).split(), labels[:1000], np.ones(1000), NetworkSettings())
     assert np.mean((network.probabilities(hashed(texts[1000:])) >= 0.7) == labels[1000:]) >= 0.98
 
 
 def test_a_score_depends_on_the_whole_text_and_on_no_other():
     labels = np.array([label for _, label in VERDICTS])
-    network = TextNetwork.fit(hashed([text for _, text in ROWS[:300]]), labels, np.ones(300), NetworkSettings())
+    examples = hashed([text for _, text in ROWS[:300]]).split()
+    network = TextNetwork.fit(examples, labels, np.ones(300), NetworkSettings())
     long_text = "kalo " * 150_000
     texts = ["", long_text, "snarfle", long_text + "snarfle", "", ROWS[301][1]]
     together = network.probabilities(hashed(texts))
