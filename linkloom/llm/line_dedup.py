@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, Batches, SubstringHasher, code_points, decoded, text_chunks
 from linkloom.llm.documents import doc_id, whole_text
-from linkloom.llm.plans import Lookup, connected_groups, lean
+from linkloom.llm.groups import connected_groups
+from linkloom.llm.plans import Lookup, lean
 from linkloom.plans.scratch import materialize, materialize_counted, measure, scoped
 from linkloom.plans.skew import skew_join, tiled_join
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from typing import ParamSpec, TypeVar
@@ -12,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from linkloom.operators.arcs import Arcs
-from linkloom.operators.reachability import least_connected
-from linkloom.plans.scratch import materialize, measure
+from linkloom.plans.scratch import measure
 from linkloom.plans.skew import Key, skew_join, slice_size
 from linkloom.session import default_setting
 
@@ -85,13 +82,6 @@ def lean(operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
     return run
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """``(id, label)`` for every end of some ``(src, dst)`` link: the least id that it is joined to."""
-    arcs = Arcs.stored(links.select("src", "dst"))
-    ends = arcs.rows.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return least_connected(arcs, materialize(ends.withColumn("label", F.col("id"))), 2 * arcs.count)
-
-
 def lay_end_to_end(rows: DataFrame, group: str, order: list[str], row_count: int) -> DataFrame:
     """Add ``offset``: the total ``size`` of the rows that come earlier in the same non-null group.
 

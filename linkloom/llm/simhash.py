@@ -25,7 +25,8 @@ from xxhash import xxh64_intdigest
 
 from linkloom.llm.arrays import GOLDEN, Batches, text_chunks
 from linkloom.llm.documents import DOC_KEY_TYPE, distinct_rows, doc_key, text_bytes
-from linkloom.llm.plans import Lookup, connected_groups, lean
+from linkloom.llm.groups import connected_groups, star_links
+from linkloom.llm.plans import Lookup, lean
 from linkloom.plans.scratch import materialize, materialize_counted, scoped
 from linkloom.plans.skew import skew_join
 
@@ -126,21 +127,7 @@ def _meet(bucket: pa.Table, bits: int, max_distance: int) -> pa.Table:
     src, dst = np.concatenate(pairs, axis=1)
     distance = np.bitwise_count((src ^ dst).view(np.uint64))
     verified = (distance > 0) & (distance <= max_distance)
-    return _spanning_links(src[verified], dst[verified])
-
-
-def _spanning_links(src: np.ndarray, dst: np.ndarray) -> pa.Table:
-    """Drop repeated and redundant pairs: each end keeps one link, to the least that it is joined to."""
-    nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    follows = nodes != nodes[root]
-    return pa.table({"src": nodes[follows], "dst": nodes[root][follows]})
+    return star_links(src[verified], dst[verified])
 
 
 def _links_in(variants: DataFrame, bits: int, max_distance: int) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from linkloom.llm import queries
+from linkloom.llm.groups import connected_groups
 from linkloom.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from linkloom.plans.scratch import scratch_scope
 from tests.llm.corpus import ODD_TEXTS, documents, groups_of, prose
-from tests.support import assert_same_rows, rows_of, stored_rows, table
+from tests.support import assert_same_rows, keyed, rows_of, stored_rows, table
 
 ALL_BITS = 2**64 - 1
 
@@ -64,6 +65,15 @@ def test_links_connect_what_all_close_pairs_would(spark, side_by_side, distance,
     side_by_side(lambda **case: check_links(spark, **case))
 
 
+@pytest.mark.parametrize("links_per_task", [5, 1000])
+def test_groups_do_not_depend_on_how_many_links_a_task_sees(spark, links_per_task):
+    chance = random.Random(8)
+    links = [tuple(chance.sample(range(-40, 40), 2)) for _ in range(50)]
+    with scratch_scope():
+        found = keyed(connected_groups(table(spark, links, "src BIGINT, dst BIGINT"), links_per_task))
+    assert found == {node: min(group) for node, group in groups_of(sum(links, ()), links).items()}
+
+
 FAMILY = [(number, f"{prose(1, 600)} {prose(number, 3).upper()}") for number in range(60)]
 ROWS = [*ODD_TEXTS, *FAMILY, (None, prose(7, 9)), *((100 + number, prose(2, 20)) for number in range(40))]
 
