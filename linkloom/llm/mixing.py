@@ -107,11 +107,11 @@ class Mix:
         """``(shard, slot, source, n_tokens, doc_ids, text)``: packed blocks, with a line feed between documents."""
         spans = F.array(F.struct("first_token", "n_tokens")).alias("spans")
         takes = self.pieces.select("doc", F.struct("shard", "slot", "origin.source", "place", spans).alias("take"))
-        part = F.struct("place", "row.doc_id", "text")
+        parts = F.sort_array(F.collect_list(F.struct("place", "row.doc_id", "text")))
         packed = (
             self._fetched(self.docs.select(doc_id(), whole_text()), takes)
             .groupBy("shard", "slot", "source")
-            .agg(F.sum(F.col("spans")[0]["n_tokens"]).alias("n_tokens"), F.sort_array(F.collect_list(part)).alias("parts"))
+            .agg(F.sum(F.col("spans")[0]["n_tokens"]).alias("n_tokens"), parts.alias("parts"))
         )
         texts = {"doc_ids": F.col("parts.doc_id"), "text": F.array_join("parts.text", "\n")}
         return packed.withColumns(texts).drop("parts")
@@ -163,8 +163,8 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     drawn = drawn.withColumns({"epoch": _quotient("draw", blocks_for(size)), "turn": F.col("draw") % blocks_for(size)})
     # A source's short last block ends every epoch, so the tokens drawn before any turn are known.
     turn, full_blocks = F.col("turn"), _quotient(size, block_tokens)
-    shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(seed), "origin", "epoch"))
-    block = F.when(turn < full_blocks, shuffled).otherwise(turn)
+    drawn = drawn.withColumn("key", F.xxhash64(F.lit(seed), "origin", "epoch"))
+    block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.col("key"))).otherwise(turn)
     length = F.least(F.lit(block_tokens), F.least(size, quota - F.col("epoch") * size) - turn * block_tokens)
     return drawn.select("shard", "slot", "origin", "epoch", block.alias("block"), length.alias("length"))
 
@@ -208,6 +208,7 @@ def mix_sources(
         "first_token": (first - start).cast("int"),
         "n_tokens": (F.least(end, block_start + F.col("length")) - first).cast("int"),
     }
-    slots = _draw_slots(sources.rows, block_tokens, shard_blocks, seed)
+    # Both sides grow with the corpus, and compress so well that Spark might take one for small.
+    slots = materialize(_draw_slots(sources.rows, block_tokens, shard_blocks, seed)).hint("merge")
     pieces = slots.join(blocks, ["origin", "block"]).withColumns(span).where(F.col("n_tokens") > 0)
     return Mix(docs, entries, sources, pieces.drop("offset", "length"))

@@ -86,10 +86,11 @@ def lay_end_to_end(rows: DataFrame, group: str, order: list[str], row_count: int
     """Add ``offset``: the total ``size`` of the rows that come earlier in the same non-null group.
 
     The first ``order`` column is a 64-bit hash. Its leading bits cut every group into stretches of
-    at most about one slice, which are summed apart; only one row per stretch meets its group.
-    ``rows`` is read twice.
+    at most about one slice, and at least one for each task. They are summed apart, and only one row per
+    stretch meets its group. ``rows`` is read twice.
     """
-    bits = max(1, math.ceil(math.log2(1 + row_count / slice_size(rows.sparkSession))))
+    spark = rows.sparkSession
+    bits = max(row_count // slice_size(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     placed = rows.withColumn("_stretch", F.shiftright(order[0], 64 - bits))
 
     def size_before(groups: list[str], columns: list[str]) -> Column:
