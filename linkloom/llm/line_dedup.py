@@ -288,7 +288,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     found = repeated_lines(docs, max_edits, min_length, **tuning)
     repeat = F.struct("line_no", "first_doc_id", "first_line_no", "n_links")
     by_document = Lookup(found.groupBy("doc_id").agg(F.sort_array(F.collect_set(repeat)).alias("repeats")))
-    marked = by_document.join(docs.select(doc_id(), whole_text()), "doc_id", "left").select(
+    marked = by_document.shuffle_join(docs.select(doc_id(), whole_text()), "doc_id", "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("repeats", F.array()).alias("repeats")
     )
     later = F.filter("repeats", lambda r: (r["first_doc_id"] != F.col("doc_id")) | (r["first_line_no"] != r["line_no"]))

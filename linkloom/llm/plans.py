@@ -66,6 +66,10 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), on, how)
         if hot_keys:
             return skew_join(rows, self._shuffled, on, how)
+        return self.shuffle_join(rows, on, how)
+
+    def shuffle_join(self, rows: DataFrame, on: Key, how: str = "inner") -> DataFrame:
+        """Join with one plan at every size, as suits a table that has a row for most documents."""
         return rows.join(self._shuffled, on, how)
 
 
