@@ -119,7 +119,7 @@ class Mix:
     def _fetched(self, docs: DataFrame, takes: DataFrame) -> DataFrame:
         """The fields and text of each ``take`` beside its document's ``row``, which is copied only after the join."""
         by_document = Lookup(takes.groupBy("doc").agg(F.collect_list("take").alias("takes")))
-        rows = by_document.join(distinct_rows(docs, self.entries), "doc")
+        rows = by_document.shuffle_join(distinct_rows(docs, self.entries), "doc")
         return rows.select("row", F.inline_outer(_with_passages(F.col("row.text"), F.col("takes"))))
 
 
