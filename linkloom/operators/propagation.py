@@ -55,11 +55,14 @@ def rows_per_lane(ranks: DataFrame, label: str, lanes: Mapping[Any, Lane], keep:
 
 
 class EdgeSum:
-    """Sums columns of values at the targets of edges, each times its weight column, if any."""
+    """Sums columns of values at the targets of edges, each times its weight column, if any.
 
-    def __init__(self, edges: PinnedTable, weights: Mapping[str, str | None]) -> None:
+    Rows that differ in the ``by`` columns are summed apart.
+    """
+
+    def __init__(self, edges: PinnedTable, weights: Mapping[str, str | None], by: Iterable[str] = ()) -> None:
         self._edges = edges
-        self._target = F.col("dst").alias("id")
+        self._target = [F.col("dst").alias("id"), *by]
         self._sums = [
             F.sum(F.col(name) * F.col(weight) if weight else name).alias(name)
             for name, weight in weights.items()
