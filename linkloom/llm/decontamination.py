@@ -128,8 +128,8 @@ def _read_items(benchmark: DataFrame, min_match: int) -> DataFrame:
 def _likely_seeds(docs: DataFrame, seeds: DataFrame, seed_count: int, min_match: int) -> DataFrame:
     """``(doc, seed, doc_starts)`` for every seed of a document that the benchmark has, and a few others."""
     bits = min(MAX_FILTER_BITS, seed_count.bit_length() + 11)
-    slot = F.col("seed").bitwiseAND((1 << bits) - 1)
-    cells = seeds.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits"))
+    cell = F.shiftright(F.col("seed").bitwiseAND((1 << bits) - 1), 6)
+    cells = seeds.groupBy(cell.alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits"))
     filled, sieve = cells.toArrow(), np.zeros(1 << bits - 6, np.int64)
     sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(sieve)
@@ -221,6 +221,8 @@ def find_leaks(
     return leaks.where(F.col("coverage") >= min_coverage)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.6) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.6
+) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing."""
     return without(docs, find_leaks(docs, benchmark, min_match, min_coverage))

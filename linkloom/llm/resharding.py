@@ -190,7 +190,11 @@ def _write_shards(placed: DataFrame, path: str) -> DataFrame:
 
 @scratch_scope()
 def reshard(
-    docs: DataFrame, path: str, shares: int | Sequence[float], tolerance: float = 0.0, keep_copies_together: bool = False
+    docs: DataFrame,
+    path: str,
+    shares: int | Sequence[float],
+    tolerance: float = 0.0,
+    keep_copies_together: bool = False,
 ) -> Resharding:
     """Deal the documents into shards by :func:`row_size`, to be read with :func:`read_shards`.
 
@@ -211,9 +215,8 @@ def reshard(
     weighed = materialize(rows.drop("row"))
     plan = _plan(weighed, shares, tolerance)
 
-    moves = materialize(
-        plan.apply(weighed).groupBy("file", "old_shard", "shard").agg(F.sum("size").alias("size"), F.count("*").alias("count"))
-    )
+    routes = plan.apply(weighed).groupBy("file", "old_shard", "shard")
+    moves = materialize(routes.agg(F.sum("size").alias("size"), F.count("*").alias("count")))
     moved = moves.where(F.col("old_shard") != F.col("shard"))
     touched = (moved if is_stored else moves).select(F.explode(F.array("old_shard", "shard")).alias("shard"))
     affected = Lookup(touched.where(F.col("shard") < len(shares)).select(F.col("shard").cast("int")).distinct())
@@ -236,5 +239,6 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     if files := [entry["file"] for entry in manifest.select("file").collect()]:
         rows = spark.read.schema(rows.schema).parquet(*map(_path_of, files))
     origin = rows.metadataColumn("_metadata")
-    located = rows.select(origin["file_path"].alias("file"), origin["row_index"].alias("index"), F.struct("*").alias("row"))
-    return Lookup(manifest).join(located, "file").select("shard", (F.col("first_slot") + F.col("index")).alias("slot"), "row")
+    place = [origin["file_path"].alias("file"), origin["row_index"].alias("index")]
+    listed = Lookup(manifest).join(rows.select(*place, F.struct("*").alias("row")), "file")
+    return listed.select("shard", (F.col("first_slot") + F.col("index")).alias("slot"), "row")

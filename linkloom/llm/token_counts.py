@@ -137,7 +137,8 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             count = count or Vocabulary(*shared.value).counter()
             yield pa.record_batch({"digest": chunk["digest"], "n_tokens": pa.array(count(chunk["text"]), pa.int64())})
 
-    return texts.select(_digest("text"), F.col("text").cast("binary")).mapInArrow(encode, "digest BINARY, n_tokens BIGINT")
+    digested = texts.select(_digest("text"), F.col("text").cast("binary"))
+    return digested.mapInArrow(encode, "digest BINARY, n_tokens BIGINT")
 
 
 @lean

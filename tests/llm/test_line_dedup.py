@@ -40,7 +40,8 @@ def plain_dedup(rows, edits=2, min_length=24):
         for number, line in enumerate(lines):
             if line.strip(" \t\v\f\r"):
                 first.setdefault(line, (doc_id, number))
-    links = [pair for pair in combinations((line for line in first if len(line) >= min_length), 2) if within(*pair, edits)]
+    long_lines = [line for line in first if len(line) >= min_length]
+    links = [pair for pair in combinations(long_lines, 2) if within(*pair, edits)]
     groups, degrees = groups_of(first, links), Counter(line for pair in links for line in pair)
     for doc_id, lines in split:
         heads = {line: min(map(first.get, groups[line])) for line in lines if line in first and doc_id is not None}

@@ -17,7 +17,9 @@ from tests.support import arrow_table, assert_same_rows, rows_of, stored_rows
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(0, 30), max_size=6), st.lists(st.tuples(st.integers(0, 15), st.integers(0, 40)), max_size=6))
+@given(
+    st.lists(st.integers(0, 30), max_size=6), st.lists(st.tuples(st.integers(0, 15), st.integers(0, 40)), max_size=6)
+)
 def test_transfers_move_no_more_than_any_plan_must(sizes, ranges):
     capacities = [(least, least + extra) for least, extra in ranges]
     assume(sum(least for least, _ in capacities) <= sum(sizes) <= sum(most for _, most in capacities))
@@ -80,7 +82,9 @@ def check_moves(spark, parent, counts, shares, tolerance, sizes, moved, rewritte
         ([38, 42], 2, 0.1, [380, 420], 0, []),
     ],
 )
-def test_only_affected_shards_are_written(spark, tmp_path, side_by_side, counts, shares, tolerance, sizes, moved, rewritten):
+def test_only_affected_shards_are_written(
+    spark, tmp_path, side_by_side, counts, shares, tolerance, sizes, moved, rewritten
+):
     side_by_side(lambda **case: check_moves(spark, tmp_path, **case))
 
 

@@ -94,7 +94,10 @@ def test_the_scan_finds_what_running_every_rule_everywhere_finds(spark, as_if_hu
 
 @pytest.mark.parametrize(
     ("rules", "redacted"),
-    [(RULES, "Passwd=[assign], secret=[assign]"), ([Rule("digits", r"\d+")], SECRETS[2].replace("0123456789", "[digits]"))],
+    [
+        (RULES, "Passwd=[assign], secret=[assign]"),
+        ([Rule("digits", r"\d+")], SECRETS[2].replace("0123456789", "[digits]")),
+    ],
 )
 def test_overlapping_secrets_are_redacted_once(spark, rules, redacted):
     scanned = scan_secrets(documents(spark, [(1, SECRETS[2]), (2, "harmless")]), rules)
