@@ -319,7 +319,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, **tuning: int) -
     earlier nor later than any other: it stays whole and causes no removal.
     """
     found = Lookup(repeated_spans(docs, min_bytes, **tuning))
-    marked = found.join(docs.select(doc_id(), text_bytes()), "doc_id", "left")
+    marked = found.shuffle_join(docs.select(doc_id(), text_bytes()), "doc_id", "left")
     cut = marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
