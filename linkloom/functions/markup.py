@@ -21,6 +21,9 @@ BLANKS = "".join(chr(code) for code in range(ord(" ") + 1))
 # A link, or else the text after a "[[" that is never closed. Consuming that text keeps the scan
 # linear; otherwise every further "[[" in it would search to the end again.
 _LINK_OR_OPEN_END = rf"({LINK_PATTERN})|\[\[.*"
+# The same scan, whose group lacks the opening brackets. A pattern that starts with plain characters
+# passes over the text between links much faster than one that starts with a choice.
+_REST_OF_LINK_OR_OPEN_END = r"\[\[(?:(.*?\]\])|.*)"
 
 # The first ``<tag>(.+?)</tag>``. If the first opening tag before a line separator is never closed, no
 # later one is either, so the atomic group tries only that one and the scan stays linear.
@@ -43,18 +46,18 @@ def page_title(line: Column) -> Column:
     return trim(tag_value(line, "title"))
 
 
-def _link_scan(line: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(line, F.lit("")), F.lit(_LINK_OR_OPEN_END), 1)
+def _link_scan(line: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(line, F.lit("")), F.lit(pattern), 1)
 
 
 def link_matches(line: Column) -> Column:
     """Every ``[[...]]`` of a line with its brackets, left to right. Nesting is not understood."""
-    return F.array_remove(_link_scan(line), "")
+    return F.array_remove(_link_scan(line, _LINK_OR_OPEN_END), "")
 
 
 def has_open_link(line: Column) -> Column:
     """Whether a ``[[`` stands outside all link matches."""
-    return F.array_contains(_link_scan(line), "")
+    return F.array_contains(_link_scan(line, _REST_OF_LINK_OR_OPEN_END), "")
 
 
 def link_pieces(line: Column) -> Column:
@@ -79,7 +82,8 @@ def link_target(match: Column) -> Column:
 
 def link_targets(line: Column) -> Column:
     """The targets of a line's links in order, with repeats and blank targets."""
-    return F.array_compact(F.transform(link_matches(line), link_target))
+    names = F.transform(_link_scan(line, _REST_OF_LINK_OR_OPEN_END), without_brackets)
+    return F.transform(F.array_remove(names, ""), trim)
 
 
 def named_targets(targets: Column) -> Column:

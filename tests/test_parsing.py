@@ -82,6 +82,16 @@ def test_the_linear_link_scan_agrees_with_the_plain_pattern(spark, lines):
     assert evaluate(spark, scan, lines) == expected
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(PIECES), min_size=4).map("".join), min_size=30))
+def test_targets_are_the_plain_matches_without_brackets(spark, lines):
+    def targets(line):
+        matches = re.findall(rf"\[\[[^{SEPARATORS}]*?\]\]", line)
+        return [name.strip(" \t") for match in matches if (name := match.replace("[[", "").replace("]]", ""))]
+
+    assert evaluate(spark, markup.link_targets, lines) == {line: targets(line) for line in lines}
+
+
 def test_a_huge_line_is_read_whole_and_quickly(spark):
     line = "[[a]]" * 100_000 + "<title>Last</title>" + "[[ " * 300_000
     started = time.monotonic()
