@@ -6,14 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.jobs.ranking import rank_links
+from linkloom.operators import ranking
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.propagation import Lane, RankFlow
 from linkloom.plans import ordering, scratch, skew
 from linkloom.plans.sparse import SparseState
 from linkloom.queries import crawl, dump, estimates, stages
 from linkloom.sources import filesystem
+from linkloom.sources.tables import write_table
 from tests import brute_force
-from tests.support import edges_of, executed_steps, keyed, physical_plan, rows_of, setting, table
+from tests.support import corpus_of, edges_of, executed_steps, keyed, physical_plan, rows_of, setting, table
 
 ROWS = 120_000
 
@@ -136,6 +139,42 @@ def test_a_line_is_searched_for_links_once(spark, small_dir, query):
     assert physical_plan(query(spark, small_dir)).count("regexp_extract_all") == 1
 
 
+@pytest.fixture
+def scratch_writes(monkeypatch):
+    """The plan, the columns and the number of rows of each scratch table that the test writes."""
+    writes = []
+
+    def write_and_record(rows, path):
+        written = write_table(rows, path)
+        writes.append(SimpleNamespace(plan=physical_plan(rows), columns=rows.columns, rows=written.count()))
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", write_and_record)
+    return writes
+
+
+def test_a_ranking_parses_its_lines_and_finds_blank_pages_once(spark, scratch_writes):
+    # Stored lines, as the optimizer would parse literal ones before there is any plan to see.
+    corpus = scratch.materialize(corpus_of(spark, ["<title>A</title>[[B]]", "<title>B</title>[[ ]]"]))
+    ranking.rank_corpus(corpus, iterations=1)
+    for step in ("regexp_extract_all", "only_blank"):
+        assert sum(step in write.plan for write in scratch_writes) == 1
+
+
+def test_only_the_best_pages_are_joined_to_their_names(spark, scratch_writes):
+    lines = [f"<title>P{number}</title>[[P0]] [[P0]] [[P1]]" for number in range(30)]
+    best = ranking.top_ranked_pages(corpus_of(spark, lines), count=2, iterations=1)
+    assert keyed(best.select("position", "page")) == {1: "P0", 2: "P1"}
+    assert [write.rows for write in scratch_writes if "rank" in write.columns] == [30, 2, 2]
+
+
+def test_the_ranks_of_a_link_table_go_straight_to_the_output(spark, scratch_writes, tmp_path):
+    write_table(edges_of(spark, [("A", "B"), ("B", "A")]), f"{tmp_path}/links")
+    rank_links(spark, f"{tmp_path}/links", f"{tmp_path}/ranks", iterations=1)
+    assert spark.read.parquet(f"{tmp_path}/ranks").count() == 2
+    assert scratch_writes and not any("rank" in write.columns for write in scratch_writes)
+
+
 def test_a_loop_keeps_only_its_latest_table(spark):
     with scratch.scratch_scope():
         state, files = scratch.LoopState(spark.range(3)), []
