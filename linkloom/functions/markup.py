@@ -21,8 +21,8 @@ BLANKS = "".join(chr(code) for code in range(ord(" ") + 1))
 # A link, or else the text after a "[[" that is never closed. Consuming that text keeps the scan
 # linear; otherwise every further "[[" in it would search to the end again.
 _LINK_OR_OPEN_END = rf"({LINK_PATTERN})|\[\[.*"
-# The same scan, whose group lacks the opening brackets. A pattern that starts with plain characters
-# passes over the text between links much faster than one that starts with a choice.
+# The same scan, whose group lacks the opening brackets. As it starts with plain characters, the
+# text between links is passed over without trying both alternatives at every place.
 _REST_OF_LINK_OR_OPEN_END = r"\[\[(?:(.*?\]\])|.*)"
 
 # The first ``<tag>(.+?)</tag>``. If the first opening tag before a line separator is never closed, no
