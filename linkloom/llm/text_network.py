@@ -2,9 +2,10 @@
 
 Each word is hashed whole and by its stem, and each hash has an embedding with two channels. The
 static one is the smoothed log-odds that the hash gives a text; the other is trained. Filters of
-several widths slide over the words, each filter's maximum over the whole text is kept, and a logistic
-unit turns the maxima into a probability. One bad phrase therefore counts as much in a long text as
-in a short one.
+several widths slide over the words, each filter's few highest responses over the whole text are kept
+(k-max pooling, Kalchbrenner et al. 2014), and a logistic unit turns these maxima into a probability.
+One bad phrase therefore counts as much in a long text as in a short one, and several milder ones add
+up. A phrase that is merely repeated counts once.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ class NetworkSettings:
 
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 4
     dimensions: int = 6
     epochs: int = 3
     min_steps: int = 300
@@ -84,23 +86,25 @@ class TextNetwork:
         self.embeddings = np.zeros((len(hashes) + 1, settings.dimensions), np.float32)
         self.embeddings[:-1] = random.normal(0, 0.01, (len(hashes), settings.dimensions))
         self.filters = [np.float32(random.normal(0, 0.1, (w, settings.filters, channels))) for w in settings.widths]
-        self.weights = np.float32(random.normal(0, 0.1, settings.filters * len(settings.widths)))
+        self.weights = np.float32(random.normal(0, 0.1, (settings.maxima, settings.filters * len(settings.widths))))
         self.centre = np.zeros_like(self.weights)
         self.bias = np.zeros(1, np.float32)
-        # One filter starts out as a detector of the most telling word.
-        self.filters[0][0, 0, :HASHES_PER_WORD] = self.weights[0] = 1
+        # One filter starts out as a detector of the most telling words.
+        self.filters[0][0, 0, :HASHES_PER_WORD] = self.weights[:, 0] = 1
 
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
         """The probability of label 1 for each text. One without words reads as one unknown word."""
         rows, bounds = self._padded(self._looked_up(texts))
-        pooled = np.full((len(self.weights), len(bounds) - 1), -np.inf)
+        pooled = np.zeros((*self.weights.shape, len(bounds) - 1), np.float32)
         for first in range(0, bounds[-1], _WORDS_AT_ONCE):
             some = rows[first : first + _WORDS_AT_ONCE + self._gap]
             responses = self._convolve(self._embed(some, self.odds.take(some)).astype(float))
             end = first + responses.shape[1]
             inside = slice(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, end))
-            maxima = np.maximum.reduceat(responses, np.maximum(bounds[inside] - first, 0), axis=1)
-            pooled[:, inside] = np.maximum(pooled[:, inside], maxima)
+            # The first text may have begun earlier, so its maxima until now compete again.
+            responses = np.hstack([pooled[:, :, inside.start].T, responses], dtype=np.float32)
+            starts = np.append(0, bounds[inside][1:] - first + len(pooled))
+            pooled[:, :, inside] = [_take_maxima(responses, starts) for _ in pooled]
         # Rounding hides the last digits, which depend on where in a matrix a text happens to lie.
         return self._decide(pooled).round(9)
 
@@ -130,7 +134,7 @@ class TextNetwork:
             row_labels = np.pad(np.repeat(labels[batch], np.diff(bounds)), (0, network._gap))
             inputs = network._embed(rows, odds_by_label[row_labels[:, None], rows])
             pooled, peaks = network._pool(inputs, bounds)
-            network.centre += (pooled.mean(axis=1) - network.centre) * max(1 / (step + 1), 0.05 * pace)
+            network.centre += (pooled.mean(axis=2) - network.centre) * max(1 / (step + 1), 0.05 * pace)
             errors = (network._decide(pooled) - labels[batch]) * importance[batch] / importance[batch].sum()
             gradients, places, input_gradients = network._backpropagate(inputs, pooled, peaks, errors)
             for gradient, values in zip(gradients[:-1], optimizer.parameters):
@@ -166,31 +170,40 @@ class TextNetwork:
         return np.vstack([sum(tap @ inputs[i : i + count].T for i, tap in enumerate(taps)) for taps in self.filters])
 
     def _pool(self, inputs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response in each text, and the word where it occurs."""
-        responses = self._convolve(inputs)
-        peaks = np.stack([first + responses[:, first:end].argmax(axis=1) for first, end in zip(bounds, bounds[1:])], 1)
-        return np.take_along_axis(responses, peaks, axis=1), peaks
+        """The highest responses by rank, filter and text, and the words where they occur."""
+        responses, pooled, peaks = self._convolve(inputs), [], []
+        for _ in self.weights:
+            peaks.append([first + responses[:, first:end].argmax(axis=1) for first, end in zip(bounds, bounds[1:])])
+            pooled.append(_take_maxima(responses, bounds[:-1]))
+        return np.array(pooled), np.swapaxes(peaks, 1, 2)
 
     def _decide(self, pooled: np.ndarray) -> np.ndarray:
-        logits = self.weights.astype(float) @ (pooled - self.centre[:, None]) + self.bias
-        return np.exp(-np.logaddexp(0, -logits))
+        by_rank = np.einsum("kf,kft->kt", self.weights.astype(float), pooled - self.centre[:, :, None])
+        return np.exp(-np.logaddexp(0, -by_rank.mean(axis=0) - self.bias))
 
     def _backpropagate(
         self, inputs: np.ndarray, pooled: np.ndarray, peaks: np.ndarray, errors: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradients of filters, weights and bias, then the words under the peaks and theirs."""
         by_width = len(self.filters)
-        blames = np.split(np.outer(self.weights, errors), by_width)
+        blames = np.split(np.hstack(self.weights[:, :, None] * errors / len(pooled)), by_width)
         gradients, places, input_gradients = [], [], []
-        for taps, blame, starts in zip(self.filters, blames, np.split(peaks, by_width)):
+        for taps, blame, starts in zip(self.filters, blames, np.split(np.hstack(peaks), by_width)):
             under = starts + np.arange(len(taps))[:, None, None]
             gradients.append(np.einsum("ft,wftc->wfc", blame, inputs[under]))
             places.append(under.ravel())
             input_gradients.append(np.einsum("ft,wfc->wftc", blame, taps).reshape(under.size, -1))
-        gradients += [(pooled - self.centre[:, None]) @ errors, errors.sum(keepdims=True)]
+        gradients += [(pooled - self.centre[:, :, None]) @ errors / len(pooled), errors.sum(keepdims=True)]
         return gradients, np.concatenate(places), np.concatenate(input_gradients)
 
 
+def _take_maxima(responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each filter's highest response in each text, at least 0. It is cleared wherever it occurs there."""
+    maxima = np.maximum(np.maximum.reduceat(responses, starts, axis=1), 0)
+    responses[responses == np.repeat(maxima, np.diff(starts, append=responses.shape[1]), axis=1)] = 0
+    return maxima
+
+
 def _count_texts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes that several texts hold, with the number of positive and of negative texts."""
 

@@ -40,6 +40,19 @@ def test_wide_filters_learn_what_no_single_word_tells():
     assert np.mean((network.probabilities(hashed(texts[1000:])) >= 0.7) == labels[1000:]) >= 0.98
 
 
+def test_mild_words_add_up_however_far_apart_but_a_repeated_one_does_not():
+    chance, mild, plain = random.Random(2), [f"{letter}rumpish" for letter in "bcdfghjk"], prose(1, 40).split()
+
+    def among_plain_words(words, gap):
+        return " ".join(f"{word} {' '.join(chance.choices(plain, k=gap))}" for word in words)
+
+    labels = np.arange(900) % 3 // 2
+    texts = [among_plain_words(chance.sample(mild, 4) if label else [chance.choice(mild)] * 4, 6) for label in labels]
+    network = TextNetwork.fit(hashed(texts).split(), labels, np.ones(900), NetworkSettings())
+    unseen = [among_plain_words(words, gap) for gap in (6, 10_000) for words in (mild[:4], mild[:1] * 4)]
+    assert list(network.probabilities(hashed(unseen)) >= 0.7) == [True, False, True, False]
+
+
 def test_a_score_depends_on_the_whole_text_and_on_no_other():
     labels = np.array([label for _, label in VERDICTS])
     examples = hashed([text for _, text in ROWS[:300]]).split()
