@@ -5,7 +5,8 @@ Cut two vectors into segments of length w. Their squared distance is at least th
 that is also an upper bound on the inner product. Shorter segments cost more and bound more tightly, so
 pairs are tested from coarse to fine, and only the survivors are scored exactly.
 
-Queries and candidates meet in blocks of bounded size. Nothing is broadcast.
+Queries and candidates meet in blocks of bounded size, however often an id or a vector is repeated.
+Nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import ranges
 from linkloom.plans.ordering import top_per_group
 from linkloom.plans.scratch import materialize_counted
+from linkloom.plans.skew import distinguish
 
 # The score of two vectors with smaller squared norms fits 64 bits under either metric.
 MAX_SQUARED_NORM = 2.0**60
@@ -132,12 +134,13 @@ def top_k(
     """
     if metric not in _METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {_METRICS}")
-    asking, query_count = materialize_counted(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    offered, candidate_count = materialize_counted(_usable(candidates))
+    once_each = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asking, query_count = materialize_counted(distinguish(once_each))
+    offered, candidate_count = materialize_counted(distinguish(_usable(candidates)))
     blocks = {"row": query_count // query_block + 1, "column": candidate_count // candidate_block + 1}
 
     def dealt(vectors: DataFrame, own: str, other: str) -> DataFrame:
-        placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])))
+        placed = vectors.withColumn(own, F.pmod(F.xxhash64("copy_no"), F.lit(blocks[own])))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         tiled = copied.select((F.col("row") * blocks["column"] + F.col("column")).alias("tile"), "vec_id", "vector")
         return tiled.repartition(tasks, "tile")

@@ -44,6 +44,20 @@ def test_search_is_exact_among_ties_copies_and_odd_vectors(spark, side_by_side,
     side_by_side(lambda **case: check_search(spark, **case))
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_blocks(spark, monkeypatch):
+    search_block = vector_search._search_block
+
+    def search_small_block(asking, candidates, k, metric):
+        if len(candidates.ids) > 200:
+            raise MemoryError(f"a block of {len(candidates.ids)} candidates")
+        return search_block(asking, candidates, k, metric)
+
+    monkeypatch.setattr(vector_search, "_search_block", search_small_block)
+    rows = vectors_of(spark, [(n, [n % 50]) for n in range(2000)] + [(-1, [60])] * 1000)
+    found = top_k(rows.where("vec_id = 2"), rows, 3, candidate_block=100)
+    assert_same_rows(rows_of(found), [(2, rank, -1, 120) for rank in (1, 2, 3)])
+
+
 def test_bounds_spare_most_exact_scores(monkeypatch):
     chance, exact_pairs, products = np.random.default_rng(0), [], vector_search._products
     vectors = chance.integers(-99, 99, (20, 64)).repeat(100, axis=0) + chance.integers(-9, 9, (2000, 64))
