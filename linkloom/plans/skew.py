@@ -22,8 +22,9 @@ Key = str | Sequence[str]
 SLICE_ROWS_SETTING = "spark.linkloom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list has under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+# The room in the broadcast list of hot keys, which grows with a join's tasks between these bounds.
+MIN_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 1_000_000
 # More slices than a cluster has tasks would spread a key no further.
 MAX_SLICES = 100_000
 
@@ -39,11 +40,19 @@ def slice_size(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """The session's shuffle partitions, unless they are far too many or too few for the rows."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = max(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    return max(min(configured, most), math.ceil(rows / MAX_ROWS_PER_TASK))
+    return max(min(_shuffle_partitions(spark), most), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def _list_room(tasks: int) -> int:
+    """So many of the largest keys that any other has under a quarter of one task's even share."""
+    return min(max(4 * tasks, MIN_HOT_KEYS), MAX_HOT_KEYS)
 
 
 def _slices(rows: Column, size: float) -> Column:
@@ -90,7 +99,7 @@ class HotKeys:
             .agg(_slices(F.count("*"), probes).alias("_slices"))
             .where(F.col("_slices") > 1)
             .orderBy(F.desc("_slices"))
-            .limit(MAX_HOT_KEYS)
+            .limit(_list_room(_shuffle_partitions(rows.sparkSession)))
         )
         if found:
             self._list = table
@@ -162,9 +171,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, result_rows: int | No
         work=F.sum(pairs + F.col("_rows") + F.col("_columns")),
         largest=F.max(pairs),
     )
+    tasks = task_count(left.sparkSession, int(totals["work"] or 0))
     if (totals["largest"] or 0) > size:
         cuts = {side: _slices(F.col(side), math.sqrt(size)) for side in ("_rows", "_columns")}
-        largest = sizes.where(pairs > size).orderBy(pairs.desc(), "_key").limit(MAX_HOT_KEYS)
+        largest = sizes.where(pairs > size).orderBy(pairs.desc(), "_key").limit(_list_room(tasks))
         tiles = largest.withColumns(cuts)
 
         def placed(rows: DataFrame, split: str, copied: str) -> DataFrame:
@@ -173,7 +183,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, result_rows: int | No
 
         left, right = placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows")
         key += ["_rows", "_columns"]
-    tasks = task_count(left.sparkSession, int(totals["work"] or 0))
     joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
     return joined.drop("_rows", "_columns")
 

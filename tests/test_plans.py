@@ -46,6 +46,13 @@ def test_a_hot_key_is_joined_across_tasks(spark, skewed):
     assert_even(skew.PinnedTable(skewed, "key", ROWS).join(lookup), ROWS)
 
 
+def test_a_wider_shuffle_slices_more_hot_keys(spark, hot_keys):
+    rows = spark.range(60_000).select((F.col("id") % 12_000).alias("key"), "id")
+    with setting(spark, "spark.sql.shuffle.partitions", "3000"):
+        _, unsliced = skew.HotKeys(rows, "key").separate(rows)
+    assert unsliced.isEmpty()
+
+
 def test_a_key_that_is_large_on_both_sides_is_tiled(spark, skewed):
     left = skewed.where(F.col("id").between(ROWS // 3 - 400, ROWS // 3 + 9))
     pairs = skew.tiled_join(left, left.toDF("key", "other"), "key")
