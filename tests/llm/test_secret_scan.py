@@ -35,7 +35,7 @@ SECRETS = [
 
 def base_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -104,6 +104,14 @@ def test_overlapping_secrets_are_redacted_once(spark, rules, redacted):
     assert keyed(scanned.drop("spans")) == {1: redacted, 2: None}
 
 
+def test_an_assignment_s_span_starts_at_its_name(spark):
+    rows = [(1, "\U0001f33f Token = 0123456789abcdef"), (2, "password = example")]
+    assert keyed(scan_secrets(documents(spark, rows)).drop("redacted")) == {
+        1: [{"kind": "assign", "start": 2, "end": 26}, {"kind": "hex", "start": 10, "end": 26}],
+        2: [],
+    }
+
+
 def test_the_query_on_the_sample_corpus(spark, medium_dir):
     expected = []
     for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text"):
