@@ -157,7 +157,7 @@ CATEGORY_TOTALS_SQL = sql.statement(
 def anchor_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of the labels under which each page is linked."""
     lines, graph = WIKI_LINES.path_in(data_dir), SAVED_GRAPH.path_in(data_dir)
-    return jobs.index_anchors(spark, lines, graph, scratch_path(spark, "index"))
+    return jobs.index_anchors(spark, lines, graph, scratch_path(spark, "index"), unmarked=True)
 
 
 ANCHOR_TEXTS_SQL = sql.statement(
