@@ -181,7 +181,7 @@ ANCHOR_TEXTS_SQL = sql.statement(
 def ranked_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of the ten highest-ranked pages for every word."""
     lines, graph = WIKI_LINES.path_in(data_dir), SAVED_GRAPH.path_in(data_dir)
-    return jobs.index_words(spark, lines, graph, scratch_path(spark, "index"))
+    return jobs.index_words(spark, lines, graph, scratch_path(spark, "index"), unmarked=True)
 
 
 WORD_LEADERS_SQL = sql.statement(

@@ -23,3 +23,7 @@ def unmarked_dir(tmp_path):
 
 def test_anchors_are_indexed_from_unmarked_folders(spark, unmarked_dir):
     assert rows_of(reports.anchor_text_index(spark, unmarked_dir)) == [("B", "b", 1, 1, 0.5)]
+
+
+def test_words_are_indexed_from_unmarked_folders(spark, unmarked_dir):
+    assert rows_of(reports.ranked_word_index(spark, unmarked_dir)) == [("b", 1, "A", 0.5, 1)]
