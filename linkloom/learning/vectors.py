@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.block_ranks import iterate_ranks, rank_blocks
 from linkloom.operators.indexing import index_graph
-from linkloom.operators.propagation import Lane, RankFlow
-from linkloom.plans.scratch import scoped
+from linkloom.operators.propagation import Lane
+from linkloom.plans.scratch import scoped, tidy
 
 DIMENSIONS = 32
 SMOOTHING_ITERATIONS = 5
 
 
+@tidy
 @scoped
 def page_vectors(
     edges: DataFrame, dimensions: int = DIMENSIONS, iterations: int = SMOOTHING_ITERATIONS
@@ -22,13 +25,14 @@ def page_vectors(
     Each page starts with a random vector and repeatedly shares it with its neighbours. That is a
     random projection of where short walks from the page end (Chen et al. 2019), and it tends
     towards the graph's leading eigenvectors. The start depends only on the page's name.
+    The vectors travel in single precision, which is that of the result.
     """
     graph = index_graph(edges).undirected()
     lanes = [Lane(f"x{n}", damping=1.0) for n in range(dimensions)]
     scale = F.sqrt("out_weight") / float(1 << 63)
-    starts = {lane.rank: F.xxhash64("id", F.lit(n)) * scale for n, lane in enumerate(lanes)}
-    flow = RankFlow(graph.pages, graph.edges.pinned(load=dimensions // 4 + 1), lanes)
-    smoothed = flow.run(graph.pages.withColumns(starts), iterations)
+    starts = {lane.rank: (F.xxhash64("id", F.lit(n)) * scale).cast("float") for n, lane in enumerate(lanes)}
+    blocks = rank_blocks(graph.pages, graph.page_count, graph.edges, lanes, np.float32)
+    smoothed = iterate_ranks(blocks, lanes, graph.pages.withColumns(starts), iterations, np.float32)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
