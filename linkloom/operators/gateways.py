@@ -7,6 +7,9 @@ its referrers, until no page moves (Cooper, Harvey and Kennedy 2001).
 Common ancestors are read off addresses. An address names only the places where the way down from the
 root leaves a node's largest subtree, so it has at most log n entries however deep the tree is, and
 addresses sort in the order of a depth-first walk.
+
+Addresses are large, and most pages need none: referrers in two branches of the root have only the root
+in common. Such pages are lifted first, and leave the search together with the arcs into them.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ _ROOT = 0
 # Most graphs have settled after this many climbs. Further ones are carried along whole chains at once.
 _PLAIN_CLIMBS = 3
 
+# After as many lifts, the next one is worth its cost only if the last left at most this share of the arcs.
+_SHARE_WORTH_A_LIFT = 0.75
+
 
 @scoped
 def gateway_pages(edges: DataFrame, entries: DataFrame) -> DataFrame:
@@ -39,21 +45,55 @@ def gateway_pages(edges: DataFrame, entries: DataFrame) -> DataFrame:
     """
     graph = index_graph(edges)
     doors = materialize(graph.pages.join(entries, "page", "semi").select("id", F.lit(1).cast("long").alias("label")))
-    steps = graph.links.join_both_ends(search(graph.links, doors, toll=1)).select("src", "dst", "src_label")
+    steps = graph.links.join("src", search(graph.links, doors, toll=1)).select("src", "dst", "label")
     root = F.lit(_ROOT).cast("long")
     arcs = Arcs.stored(steps.union(doors.select(root, "id", F.lit(0))))
-    nearest_referrer = F.min_by("src", F.struct("src_label", "src")).alias("parent")
-    parents = LoopState(materialize(arcs.rows.groupBy(F.col("dst").alias("id")).agg(nearest_referrer)))
+    nearest_referrer = F.min_by("src", F.struct("label", "src")).alias("parent")
+    tree = materialize(arcs.rows.groupBy(F.col("dst").alias("id")).agg(nearest_referrer))
+
+    lower, arcs = _lift(tree.where(F.col("parent") != _ROOT), arcs, graph.page_count)
+    tops = Arcs.stored(lower.select("parent").subtract(lower.select("id")).select(root, "parent").toDF("src", "dst"))
+    parents, arcs = LoopState(lower.union(tops.rows.select("dst", "src"))), arcs.union(tops)
 
     for climbs in count(1):
-        moved = _climb(parents.rows.select("id", "parent"), arcs, graph.page_count, climbs > _PLAIN_CLIMBS)
+        moved = _climb(parents.rows.select("id", "parent"), arcs, arcs.count, climbs > _PLAIN_CLIMBS)
         if not parents.advance(moved, moved=F.count_if("has_moved"))["moved"]:
             break
 
-    named = skew_join(parents.rows, graph.names.toDF("parent", "gateway"), "parent", "left", graph.page_count)
+    placed = materialize(tree.select("id").join(parents.rows, "id", "left").fillna({"parent": _ROOT, "size": 1}))
+    named = skew_join(placed, graph.names.toDF("parent", "gateway"), "parent", "left", graph.page_count)
     return graph.names.join(named, "id").select("page", "gateway", (F.col("size") - 1).alias("cut_off"))
 
 
+def _lift(lower: DataFrame, arcs: Arcs, node_count: int) -> tuple[DataFrame, Arcs]:
+    """Of the ``(id, parent)`` rows below the root's children, those that stay there for now, and the arcs into them."""
+    state = LoopState(lower)
+    for lifts in count(1):
+        branch = F.coalesce("branch", "src")
+        staying = (
+            arcs.join("src", _branches(state.rows, node_count), "left")
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.min(branch) == F.max(branch)).alias("stays"))
+            .where("stays")
+        )
+        node_count = state.advance(state.rows.join(staying, "id", "semi"), nodes=F.count("*"))["nodes"]
+        before, arcs = arcs.count, Arcs.stored(arcs.join("dst", state.rows, "semi").select("src", "dst"))
+        if arcs.count == before or (lifts >= _PLAIN_CLIMBS and arcs.count > _SHARE_WORTH_A_LIFT * before):
+            return state.rows, arcs
+
+
+@scoped
+def _branches(lower: DataFrame, node_count: int) -> DataFrame:
+    """``(id, branch)``: the child of the root above each of the lower nodes, by pointer doubling."""
+    state, is_deeper = LoopState(lower.toDF("id", "branch")), True
+    while is_deeper:
+        ups = state.rows.select("id", "branch").toDF("branch", "up")
+        joined = skew_join(state.rows, ups, "branch", "left", node_count)
+        doubled = joined.select("id", F.coalesce("up", "branch").alias("branch"), F.isnotnull("up").alias("has_moved"))
+        is_deeper = state.advance(doubled, moved=F.count_if("has_moved"))["moved"] > 0
+    return state.rows.select("id", "branch")
+
+
 @scoped
 def _climb(parents: DataFrame, arcs: Arcs, node_count: int, along_chains: bool) -> DataFrame:
     """``(id, parent, has_moved, size)`` after one climb, with the subtree sizes from before it."""
