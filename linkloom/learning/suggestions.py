@@ -95,20 +95,22 @@ def _candidates(
 
     Apart from its own referrers, a page rates targets just as its whole community does. So it is
     enough to read the community's list and the overall list from the top, as far as needed to get
-    past the page itself and the targets that it already has.
+    past the page itself and the targets that it already has. Nothing that is less likely than the last
+    entry read from the community's list can be among the best.
     """
     popular = weights["popular"] * F.col("referrers") / max(graph.edges.count, 1)
     local = weights["community"] * F.col("votes") / F.col("community_links")
     order = [F.desc("chance"), "dst"]
-    overall_list = number_rows(profiles.select(F.col("id").alias("dst"), popular.alias("chance")), order)
-    community_lists = number_within(
-        favourites.select("community", "dst", (local + popular).alias("chance")),
-        "community",
-        order,
-        graph.edges.count,
-    )
-    sources = profiles.where(F.col("targets") > 0).select(F.col("id").alias("src"), "community", "targets")
-    places = count_up(sources, F.col("targets") + count + 1)
+    depth = F.col("targets") + count + 1
+    is_read = F.col("position") <= (profiles.agg(F.max(depth)).first()[0] or 0)
+    overall = profiles.select(F.col("id").alias("dst"), popular.alias("chance"))
+    overall_list = materialize(number_rows(overall, order).where(is_read))
+    rated = favourites.select("community", "dst", (local + popular).alias("chance"))
+    community_lists = materialize(number_within(rated, "community", order, graph.edges.count).where(is_read))
+    sources = profiles.where(F.col("targets") > 0).select(F.col("id").alias("src"), "community", depth.alias("depth"))
+    floors = community_lists.select("community", F.col("position").alias("depth"), F.col("chance").alias("floor"))
+    floored = materialize(skew_join(sources, floors, ["community", "depth"], "left", graph.page_count))
+    places = count_up(floored, F.col("depth"))
     answers = links.where(F.col("dst_targets") > 0).select(
         F.col("dst").alias("src"),
         F.col("src").alias("dst"),
@@ -122,7 +124,8 @@ def _candidates(
 
     pages, columns = graph.page_count, ["src", "dst", "chance"]
     from_community = skew_join(places, community_lists, ["community", "position"], key_rows=pages)
-    from_everywhere = skew_join(places, overall_list, "position", key_rows=pages)
+    may_be_best = F.col("chance") >= F.coalesce("floor", F.lit(0.0))
+    from_everywhere = skew_join(places, overall_list, "position", key_rows=pages).where(may_be_best)
     return (
         rated_answers.select(columns)
         .union(from_community.select(columns))
