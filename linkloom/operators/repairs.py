@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from linkloom.functions.names import base_name
 from linkloom.operators.link_graph import page_universe
 from linkloom.operators.parsing import parse_corpus
-from linkloom.plans.scratch import materialize, scoped
-from linkloom.plans.skew import tiled_join
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.scratch import materialize, measure, scoped
+from linkloom.plans.skew import HotKeys, skew_join, task_count, tiled_join
 
 MAX_DISTANCE = 2
 
 # Broken names of up to this many characters are searched by their deletions.
 SHORT_NAME = 32
 
+# A task holds its deletions in hash tables, where each weighs as much as this many plain rows.
+_ROWS_PER_DELETION = 4
+
 
 @scoped
 def link_repairs(corpus: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -55,23 +59,61 @@ def link_repairs(corpus: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
-def _deletions(names: DataFrame) -> DataFrame:
-    """Each name with every ``key`` that deleting up to two characters leaves, and their ``places``."""
-    left = names.repartition("name").withColumns({"key": F.col("name"), "places": F.array(F.lit(1))})
+def _deletions(names: DataFrame, tasks: int) -> DataFrame:
+    """``(key, mark, position)`` for every string that deleting up to two characters of a numbered name leaves.
+
+    The string is told by a 96-bit fingerprint: ``key``, and the high bits of ``mark``. The two low bytes
+    of ``mark`` are the gaps that the deletions leave in it, in order and from 1, or 0 for none.
+    """
+    left = names.repartition(tasks, "name").withColumns({"key": F.col("name"), "place": F.lit(1), "gaps": F.lit(0)})
+    gaps = F.col("gaps")
     for _ in range(MAX_DISTANCE):
         # The place after the end stands for deleting nothing.
-        left = left.withColumn("place", F.explode(F.sequence(F.element_at("places", -1), F.length("key") + 1)))
-        left = left.withColumns(
-            {"key": F.overlay("key", F.lit(""), "place", 1), "places": F.array_append("places", F.col("place"))}
-        )
-    return left
+        left = left.withColumn("place", F.explode(F.sequence("place", F.length("key") + 1)))
+        gap = F.col("place") % (F.length("key") + 1)
+        left = left.withColumns({"key": F.overlay("key", F.lit(""), "place", 1), "gaps": gaps * 256 + gap})
+    mark = F.shiftleft(F.hash("key").cast("long"), 16) + gaps
+    return left.select(F.xxhash64("key").alias("key"), mark.alias("mark"), "position")
+
+
+def _edits(mark: str, other: str) -> Column:
+    """The edits between two names that leave the same string. A deletion from both in one gap is a single edit."""
+    (a, b), (c, d) = ([F.shiftright(name, bits).bitwiseAND(255) for bits in (8, 0)] for name in (mark, other))
+    share_one = (a > 0) & ((a == c) | (a == d)) | (b > 0) & ((b == c) | (b == d))
+    shared = F.when((b > 0) & (a == c) & (b == d), 2).when(share_one, 1).otherwise(0)
+    return sum((gap > 0).cast("int") for gap in (a, b, c, d)) - shared
 
 
 def _by_deletions(broken: DataFrame, titles: DataFrame) -> DataFrame:
-    """``(name, merit)`` candidates. Of the titles that differ only in the deleted places, the best stands for all."""
-    index = _deletions(titles).groupBy("key", "places", F.length("name")).agg(F.min("merit").alias("merit"))
-    probes = _deletions(broken).select("key", "name")
-    return tiled_join(materialize(probes), materialize(index.select("key", "merit")), "key").select("name", "merit")
+    """``(name, merit)``: each name's best title. Only numbers stand for the names among their many deletions."""
+
+    def best_titles(index: DataFrame) -> DataFrame:
+        """Of the titles that differ only in the deleted places, the best stands for all."""
+        return index.groupBy("key", "mark").agg(F.min("position").alias("position"))
+
+    deletions = F.coalesce(F.sum((F.length("name") + 1) ** 2 / 2), F.lit(0.0))
+    titles, of_titles = measure(number_rows(titles, ["merit"]), keys=deletions, count=F.count("*"))
+    broken, of_broken = measure(broken.withColumn("position", F.monotonically_increasing_id()), keys=deletions)
+    tasks = task_count(titles.sparkSession, _ROWS_PER_DELETION * int(of_titles["keys"] + of_broken["keys"]))
+    index, probes = _deletions(titles, tasks), _deletions(broken, tasks).toDF("key", "probe_mark", "probe")
+
+    crowded = None
+    if hot := HotKeys(index.union(probes), "key"):
+        (hot_index, index), (hot_probes, probes) = hot.separate(index), hot.separate(probes)
+        crowded = tiled_join(materialize(hot_probes), materialize(best_titles(hot_index)), "key")
+    lookup = best_titles(index.repartition(tasks, "key")).hint("shuffle_hash")
+    met = probes.repartition(tasks, "key").join(lookup, "key")
+    if crowded is not None:
+        met = met.unionByName(crowded)
+
+    edits, stride = _edits("mark", "probe_mark"), of_titles["count"] + 1
+    nearest = materialize(
+        met.where((F.shiftright("mark", 16) == F.shiftright("probe_mark", 16)) & (edits <= MAX_DISTANCE))
+        .groupBy("probe")
+        .agg((F.min(edits.cast("long") * stride + F.col("position")) % stride).alias("position"))
+    )
+    named = skew_join(nearest, titles.select("position", "merit"), "position")
+    return broken.withColumnRenamed("position", "probe").join(named, "probe").select("name", "merit")
 
 
 def _by_thirds(broken: DataFrame, titles: DataFrame) -> DataFrame:
