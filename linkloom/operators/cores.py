@@ -3,29 +3,37 @@
 A page's bound starts at its number of neighbours and falls to the greatest k for which k neighbours
 have a bound of at least k. The bounds stop falling exactly at the core numbers (Montresor et al. 2013).
 
-Each page keeps a tally of ``(id, level, votes, bound, old_bound)`` rows, which counts its neighbours by
-their bound, so only the pages whose bound has just fallen send anything. The levels from the page's own
-bound up are pooled in its top row.
+At first all pages tell their bounds in every pass, packed by block. Most graphs settle that way.
+
+If bounds go on falling, as along chains, each page keeps a tally of ``(id, level, votes, bound, old_bound)``
+rows, which counts its neighbours by their bound, so only the pages whose bound has just fallen send
+anything. The levels from the page's own bound up are pooled in its top row.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.arcs import Arcs
+from linkloom.operators.block_lists import MIN_POOLED_LISTS, Lists, received_lists, send_lists
+from linkloom.operators.blocks import Block, BlockGraph, on_shelf
 from linkloom.operators.cohesion import count_neighbours
 from linkloom.operators.indexing import index_graph
 from linkloom.operators.reachability import least_arriving
-from linkloom.plans.scratch import scoped
+from linkloom.plans.scratch import LoopState, materialize, scoped
 from linkloom.plans.skew import PinnedTable
 from linkloom.plans.sparse import SparseState
 
 # A fall moves one link per pass. After every so many passes it is carried along whole chains at once.
 PASSES_PER_TOPPLING = 32
 
+_PASSES_PER_CUT = 4
+_BYTES_PER_VOTE = 96
+
 
 @scoped
 def core_numbers(edges: DataFrame, passes_per_toppling: int = PASSES_PER_TOPPLING) -> DataFrame:
@@ -33,9 +41,55 @@ def core_numbers(edges: DataFrame, passes_per_toppling: int = PASSES_PER_TOPPLIN
     graph = index_graph(edges)
     pairs = graph.neighbour_pairs()
     counts, arcs = count_neighbours(pairs), pairs.both_ways()
-    links = arcs.pinned()
+    bounds, is_settled = _lower_in_blocks(counts, graph.page_count, arcs, 2 * passes_per_toppling)
+    if not is_settled:
+        bounds = _lower_by_tallies(bounds, arcs, passes_per_toppling)
+    return (
+        graph.pages.join(counts, "id", "left")
+        .join(bounds, "id", "left")
+        .select("page", "neighbours", F.col("bound").cast("int").alias("core_number"))
+        .fillna(0)
+    )
+
+
+def _lower_in_blocks(counts: DataFrame, page_count: int, arcs: Arcs, max_passes: int) -> tuple[DataFrame, bool]:
+    """``(id, bound)`` after at most so many passes, and whether the last one left them all as they were."""
+    blocks = BlockGraph(counts, page_count, arcs, _BYTES_PER_VOTE, min_pooled=MIN_POOLED_LISTS)
+    parcels = blocks.start(counts, lambda block, pages: _tell_bounds(block, pages["neighbours"], 0))
+    state, is_settled = LoopState(parcels), False
+    for number in range(1, max_passes + 1):
+        parcels = blocks.step(parcels, _lower_block)
+        if number % _PASSES_PER_CUT == 0 or number == max_passes:
+            is_settled = not state.advance(parcels, fallen=F.sum("tally"))["fallen"]
+            parcels = state.rows
+            if is_settled:
+                break
+    bounds = blocks.finish(
+        parcels.where(on_shelf(0)), lambda block: {"id": block.ids, "bound": block.kept()[0]}, "id BIGINT, bound BIGINT"
+    )
+    return materialize(bounds), is_settled
+
 
-    state = SparseState(counts.withColumnRenamed("neighbours", "bound"), old_bound=F.col("bound"))
+def _tell_bounds(block: Block, bounds: np.ndarray, fallen: int) -> None:
+    block.keep(bounds, tally=fallen)
+    send_lists(block, Lists.votes(bounds))
+
+
+def _lower_block(block: Block) -> None:
+    (before,) = block.kept()
+    bounds = before.copy()
+    for pages, levels, votes in received_lists(block):
+        firsts = np.flatnonzero(np.diff(pages, prepend=-1))
+        sizes, so_far = np.diff(firsts, append=len(pages)), np.cumsum(votes)
+        support = np.repeat(so_far[firsts + sizes - 1], sizes) - so_far + votes
+        bounds[pages[firsts]] = np.maximum.reduceat(np.minimum(levels, support), firsts)
+    _tell_bounds(block, bounds, int(np.count_nonzero(bounds < before)))
+
+
+def _lower_by_tallies(bounds: DataFrame, arcs: Arcs, passes_per_toppling: int) -> DataFrame:
+    """``(id, bound)`` once no bound falls any further."""
+    links = arcs.pinned()
+    state = SparseState(bounds, old_bound=F.col("bound"))
     votes = _cast_votes(links, state.rows, bound=1)
     for number in count(1):
         if not state.deliver(votes, _lower_bounds, _has_fallen()):
@@ -43,13 +97,7 @@ def core_numbers(edges: DataFrame, passes_per_toppling: int = PASSES_PER_TOPPLIN
         if number % passes_per_toppling == 0:
             state.replace(_topple(arcs, state.rows))
         votes = _cast_votes(links, _top_rows(state.awake).where(_has_fallen()), old_bound=-1, bound=1)
-
-    return (
-        graph.pages.join(counts, "id", "left")
-        .join(_top_rows(state.rows), "id", "left")
-        .select("page", "neighbours", F.col("bound").cast("int").alias("core_number"))
-        .fillna(0)
-    )
+    return _top_rows(state.rows).select("id", "bound")
 
 
 def _has_fallen() -> Column:
