@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,25 +127,24 @@ class LinkBursts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.detach(batch.groupBy("page", "slot", "src").agg(*_span()))
         self._sightings.append(arrived.withColumn("part", self._day_of(F.col("slot"))), batch_id)
-        days, reach = self._days_around(arrived), 1
+        days, reach, found = self._days_around(arrived), 1, []
+        pages = arrived.select("page").distinct()
         while True:
             stored = self._sightings.read(days, before=batch_id).withColumn("stored_since", F.col("first_seen"))
-            sightings = skew_join(stored, arrived.select("page").distinct(), "page", "semi").unionByName(
-                arrived, allowMissingColumns=True
-            )
-            slots = materialize(self._changed_slots(sightings))
+            sightings = skew_join(stored, pages, "page", "semi").unionByName(arrived, allowMissingColumns=True)
+            slots = materialize(self._changed_slots(sightings, days))
+            large = slots.where("is_large")
             if not (beyond := self._days_around(slots) - days):
+                found.append(self._reported_slots(sightings, large))
                 break
+            # Only the pages whose bursts may go on beyond these days are looked at again.
+            pages = materialize(slots.where(self._is_at_edge(days)).select("page").distinct())
+            found.append(self._reported_slots(sightings, skew_join(large, pages, "page", "anti")))
+            arrived = materialize(skew_join(arrived, pages, "page", "semi"))
             days.update(day + step for day in beyond for step in range(1 - reach, reach))
             reach *= 8
 
-        referrers = (
-            skew_join(sightings.select("page", "slot", "src"), slots.where("is_large"), ["page", "slot"])
-            .groupBy("page", "burst")
-            .agg(F.count_distinct("src").alias("referrers"))
-            .where(F.col("referrers") >= self._min_referrers)
-        )
-        reported = materialize(slots.join(referrers, ["page", "burst"]))
+        reported = reduce(DataFrame.unionByName, found)
         bursts = reported.groupBy("page", "burst", "referrers").agg(*_span()).drop("burst")
         # A burst that was stored before began with the first stored link of one of these slots.
         absorbed = reported.where(F.col("stored_since") > F.col("burst")).select(
@@ -162,8 +163,27 @@ class LinkBursts(StreamJob):
         neighbours = F.array(*(self._day_of(F.col("slot") + step) for step in (-1, 0, 1)))
         return touched_parts(slots.select(F.explode(neighbours).alias("part")))
 
-    def _changed_slots(self, sightings: DataFrame) -> DataFrame:
-        """The slots of the bursts that have new links; ``burst`` is the time at which one begins."""
+    def _is_at_edge(self, days: set[int]) -> Column:
+        """Whether a slot has a neighbour outside some days."""
+        before, after = (self._day_of(F.col("slot") + step).isin(sorted(days)) for step in (-1, 1))
+        return ~(before & after)
+
+    def _reported_slots(self, sightings: DataFrame, slots: DataFrame) -> DataFrame:
+        """The slots of those bursts that have enough ``referrers``, with that number."""
+        slots = materialize(slots)
+        referrers = (
+            skew_join(sightings.select("page", "slot", "src"), slots, ["page", "slot"])
+            .groupBy("page", "burst")
+            .agg(F.count_distinct("src").alias("referrers"))
+            .where(F.col("referrers") >= self._min_referrers)
+        )
+        return materialize(slots.join(referrers, ["page", "burst"]))
+
+    def _changed_slots(self, sightings: DataFrame, days: set[int]) -> DataFrame:
+        """The slots of the bursts that have new links; ``burst`` is the time at which one begins.
+
+        Of a burst with too few links to be reported, only the slots at the edge of the ``days`` are given.
+        """
         slots = sightings.groupBy("page", "slot").agg(
             *_span(), F.min("stored_since").alias("stored_since"), F.bool_or(F.isnull("stored_since")).alias("is_new")
         )
@@ -175,7 +195,7 @@ class LinkBursts(StreamJob):
             .withColumn("burst", F.max("opening").over(in_time))
             .withColumn("is_changed", F.bool_or("is_new").over(burst))
             .withColumn("is_large", F.sum("links").over(burst) >= self._min_referrers)
-            .where("is_changed")
+            .where(F.col("is_changed") & (F.col("is_large") | self._is_at_edge(days)))
         )
 
 

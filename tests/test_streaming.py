@@ -162,6 +162,24 @@ def test_a_late_link_joins_two_bursts_that_last_for_days(spark, tmp_path):
     assert rows_of(job.result()) == [("Home", links[0][3], links[-1][3], 1000, 9)]
 
 
+def test_a_long_burst_does_not_bring_back_other_pages_history(spark, tmp_path, monkeypatch):
+    day = date(2025, 7, 1)
+    links = [(f"s{n % 9}", "Home", 0, odd_tables.at(1, 30 * n), day) for n in range(300)]
+    quiet = [("s", f"quiet{page}", 0, odd_tables.at(1, 300 * n), day) for n in range(30) for page in range(40)]
+    job = LinkBursts(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(spark, CRAWL_LINKS, links[:-1] + quiet[:-40], tmp_path / "in/first"))
+    changed_slots, searched = job._changed_slots, []
+
+    def count_and_search(sightings, *days):
+        searched.append(sightings.where("page != 'Home'").count())
+        return changed_slots(sightings, *days)
+
+    monkeypatch.setattr(job, "_changed_slots", count_and_search)
+    job.catch_up(deliver(spark, CRAWL_LINKS, links[-1:] + quiet[-40:], tmp_path / "in/last"))
+    assert rows_of(job.result()) == [("Home", links[0][3], links[-1][3], 300, 9)]
+    assert len(searched) > 1 and not any(searched[1:])
+
+
 def test_without_edits_the_dump_s_own_ranking_is_published(spark, odd_dir, empty_dir, tmp_path):
     job = RankRefresh(spark, str(tmp_path), WIKI_LINES.load(spark, odd_dir))
     ranks = replay_table(job, PAGE_EDITS.load(spark, empty_dir), F.col("edit_id"))
