@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
+from linkloom.operators.block_ranks import iterate_ranks, rank_blocks
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.operators.propagation import MAX_LANES, Lane, RankFlow, rows_per_lane
 from linkloom.plans.ordering import value_batches
@@ -36,9 +37,9 @@ def _rank_topics(
     pages = graph.sources.join(seeds.groupBy("id").agg(*masses), "id", "left").fillna(
         0.0, [lane.teleport for lane in lanes.values()]
     )
-    flow = RankFlow(pages, graph.pin_for_ranking(), lanes.values())
+    blocks = rank_blocks(graph.sources, graph.page_count, graph.edges.with_rows(graph.ranking_edges()), lanes.values())
     starts = {lane.rank: F.col(lane.teleport) for lane in lanes.values()}
-    ranks = flow.run(pages.withColumns(starts), iterations)
+    ranks = iterate_ranks(blocks, lanes.values(), pages.withColumns(starts), iterations)
     return rows_per_lane(ranks, "topic", lanes, keep="id").where(F.col("rank") > 0)
 
 
