@@ -73,13 +73,23 @@ def cocited_pages(
 def _pair_by_subsets(links: DataFrame, min_shared: int) -> DataFrame:
     """``(src, dst, together, shared)`` for the targets that have ``min_shared`` of these links' sources in common."""
     referrers, subset = F.col("referrers"), F.col("subset")
-    subsets = links.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("referrers"))
-    subsets = subsets.withColumn("subset", F.array().cast("array<long>"))
-    for _ in range(min_shared):
-        later = F.filter(referrers, lambda referrer: F.forall(subset, lambda chosen: chosen < referrer))
-        subsets = subsets.withColumn("next", F.explode(later))
-        subsets = subsets.withColumn("subset", F.array_append(subset, F.col("next")))
-    listed = materialize(subsets.select("subset", "dst", "referrers"))
+
+    def subsets_of(pages: DataFrame) -> DataFrame:
+        subsets = pages.withColumn("subset", F.array().cast("array<long>"))
+        for _ in range(min_shared):
+            later = F.filter(referrers, lambda referrer: F.forall(subset, lambda chosen: chosen < referrer))
+            subsets = subsets.withColumn("next", F.explode(later))
+            subsets = subsets.withColumn("subset", F.array_append(subset, F.col("next")))
+        return subsets
+
+    pages = materialize(links.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("referrers")))
+    # Nearly all subsets belong to one page alone. Their hashes tell that before any is shuffled whole.
+    hashes, hash_count = materialize_counted(subsets_of(pages).select(F.xxhash64(subset).alias("hash"), "dst"))
+    repeated = materialize(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    holders = skew_join(hashes, repeated, "hash", "semi", hash_count)
+    wanted = holders.groupBy("dst").agg(F.collect_set("hash").alias("hashes"))
+    shared = subsets_of(pages.join(wanted, "dst")).where(F.array_contains("hashes", F.xxhash64(subset)))
+    listed = materialize(shared.select("subset", "dst", "referrers"))
     first, second = (listed.toDF("subset", end, f"{end}_referrers") for end in ("src", "dst"))
     common = F.array_intersect("src_referrers", "dst_referrers")
     together = F.size("src_referrers") + F.size("dst_referrers")
