@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.functions.times import utc_month
+from linkloom.operators.block_ranks import iterate_ranks, rank_blocks
 from linkloom.operators.degrees import edge_ends
 from linkloom.operators.indexing import IndexedGraph, index_graph
-from linkloom.operators.propagation import MAX_LANES, Lane, RankFlow, rows_per_lane
+from linkloom.operators.propagation import MAX_LANES, Lane, rows_per_lane
 from linkloom.plans.ordering import value_batches
 from linkloom.plans.scratch import measure, scoped
 from linkloom.sources.tables import empty_table
@@ -67,8 +68,8 @@ def _rank_months(
         **{lane.rank: F.count_if(F.col("since") <= month) for month, lane in lanes.items()},
     )
     first = pages.withColumns({rank: F.lit(1.0 / names) for rank, names in known_names.items()})
-    links = graph.edges.with_rows(edges).pinned()
-    ranks = RankFlow(pages, links, lanes.values()).run(first, iterations)
+    blocks = rank_blocks(pages, graph.page_count, graph.edges.with_rows(edges), lanes.values())
+    ranks = iterate_ranks(blocks, lanes.values(), first, iterations)
     where_linking = {
         lane.rank: F.when(F.col(lane.out_weight) > 0, F.col(lane.rank)) for lane in lanes.values()
     }
