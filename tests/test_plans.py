@@ -53,6 +53,13 @@ def test_a_wider_shuffle_slices_more_hot_keys(spark, hot_keys):
     assert unsliced.isEmpty()
 
 
+def test_a_wider_shuffle_does_not_thin_out_a_pinned_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", "3000"), scratch.scratch_scope():
+        tasks = [skew.PinnedTable(spark.range(9), "id", cores * rows, key_rows=1).tasks for rows in (10**6, 10**7)]
+    assert tasks == [cores, 5 * cores]
+
+
 def test_a_key_that_is_large_on_both_sides_is_tiled(spark, skewed):
     left = skewed.where(F.col("id").between(ROWS // 3 - 400, ROWS // 3 + 9))
     pairs = skew.tiled_join(left, left.toDF("key", "other"), "key")
