@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import utc_month
+from linkloom.operators.block_sketches import harmonic_sums
 from linkloom.operators.indexing import index_graph
-from linkloom.plans.scratch import materialize, scoped
-from linkloom.plans.sparse import SparseState
+from linkloom.plans.scratch import materialize, scoped, tidy
 
 # Sizes of the distinct-count sketches as powers of two. Their standard errors are 0.8%, 2.3% and 4.6%.
 GRAPH_SIZE_PRECISION = 14
@@ -139,33 +139,17 @@ def supporters(edges: DataFrame, hops: int = 3) -> DataFrame:
     return counts.drop("id")
 
 
+@tidy
 @scoped
 def harmonic_centrality(edges: DataFrame, precision: int = CENTRALITY_PRECISION) -> DataFrame:
     """``(page, centrality)``: an estimate of the sum of 1 / distance over all pages that reach a page.
 
     In pass d, a page's sketch of supporters grows by those exactly d links away (Boldi and Vigna 2013).
-    Only sketches that have just grown are passed on, until none does. Small sets are counted exactly.
+    Only what has just been added is passed on, until no sketch grows. Small sets are counted exactly.
     """
     graph = index_graph(edges)
-    links = graph.links.pinned(load=_ROWS_PER_SKETCH << max(precision - SUPPORTERS_PRECISION, 0))
-    own = graph.pages.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-    state = SparseState(materialize(own.withColumns({"size": F.lit(1), "growth": F.lit(1), "centrality": F.lit(0.0)})))
-    has_grown, distance = F.col("growth") != 0, 1
-
-    def absorb(sketches: DataFrame) -> DataFrame:
-        united = sketches.groupBy("id").agg(
-            F.hll_union_agg("sketch").alias("sketch"),
-            F.max("size").alias("size"),
-            F.max("centrality").alias("centrality"),
-        )
-        grown = united.withColumn("growth", F.hll_sketch_estimate("sketch") - F.col("size"))
-        centrality = F.col("centrality") + F.col("growth") / distance
-        return grown.withColumns({"size": F.col("size") + F.col("growth"), "centrality": centrality})
-
-    def passed_on() -> DataFrame:
-        senders = state.awake.where(has_grown).select(F.col("id").alias("src"), "sketch")
-        return links.join(senders).select(F.col("dst").alias("id"), "sketch")
-
-    while state.deliver(passed_on(), absorb, has_grown):
-        distance += 1
-    return graph.names.join(state.rows, "id").select("page", "centrality")
+    # The page in the middle of the most two-link paths spares the most traffic. No result depends on the choice.
+    paths = F.col("in_weight").cast("double") * F.col("out_weight")
+    hub = graph.pages.orderBy(paths.desc(), "id").select("id").first()
+    sums = harmonic_sums(graph, hub["id"] if hub else 0, precision)
+    return graph.names.join(sums, "id").select("page", "centrality")
