@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS, rank_order
-from linkloom.operators.block_ranks import iterate_ranks, rank_blocks
+from linkloom.operators.block_ranks import rank_blocks
 from linkloom.operators.indexing import IndexedGraph, index_corpus, index_graph
 from linkloom.operators.parsing import parse_corpus
-from linkloom.operators.propagation import ITERATIONS_PER_CUT, Lane, RankFlow
+from linkloom.operators.propagation import Lane, RankFlow
+from linkloom.operators.settling import settle_ranks
 from linkloom.plans.ordering import top_rows
-from linkloom.plans.scratch import LoopState, materialize, scoped, tidy
+from linkloom.plans.scratch import materialize, scoped, tidy
 
 
 class NotSettledError(RuntimeError):
@@ -117,17 +118,11 @@ def settled_ranks(
     ``tolerance`` times that yardstick, no page is further than ``tolerance`` from its fixed point.
     """
     graph = index_graph(edges)
-    lanes = [Lane("rank", damping), Lane("yardstick", damping)]
-    blocks = rank_blocks(graph.sources, graph.page_count, graph.edges.with_rows(graph.ranking_edges()), lanes)
-    first = graph.sources.withColumns({"rank": F.lit(1.0), "yardstick": F.lit(0.0)})
-    state = LoopState(materialize(iterate_ranks(blocks, lanes, first, ITERATIONS_PER_CUT)))
-    moved = F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("yardstick")
-    for _ in range(max_iterations // ITERATIONS_PER_CUT - 1):
-        before = state.rows.select("id", "yardstick", F.col("rank").alias("before"))
-        after = iterate_ranks(blocks, lanes[:1], state.rows, ITERATIONS_PER_CUT)
-        if not state.advance(after.join(before, "id"), moving=F.count_if(moved))["moving"]:
-            return graph.sources.join(state.rows, "id").select("page", "rank")
-    raise NotSettledError(f"ranks not within {tolerance} after {max_iterations} iterations")
+    blocks = rank_blocks(graph.sources, graph.page_count, graph.edges.with_rows(graph.ranking_edges()), [Lane()])
+    ranks = settle_ranks(blocks, graph.sources, tolerance, damping, max_iterations)
+    if ranks is None:
+        raise NotSettledError(f"ranks not within {tolerance} after {max_iterations} iterations")
+    return graph.sources.join(ranks, "id").select("page", "rank")
 
 
 def estimate_top_ranks(edges: DataFrame, count: int, tolerance: float = 0.1) -> DataFrame:
