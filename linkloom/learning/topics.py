@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.arcs import Arcs
+from linkloom.operators.blocks import BlockGraph
 from linkloom.operators.indexing import IndexedGraph, index_graph
+from linkloom.operators.propagation import MAX_LANES
 from linkloom.operators.reachability import search
 from linkloom.operators.seeded_ranking import personalized_ranks
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.scratch import materialize, materialize_counted, scoped
+from linkloom.plans.scratch import materialize, materialize_counted, scoped, tidy
 from linkloom.plans.skew import skew_join
 
 SPREAD_ITERATIONS = 5
 SPREAD_DAMPING = 0.8
 
+# Scores travel in single precision and are rounded three times an iteration. Equal ones stay this close.
+_TIED = 1 - 3 * SPREAD_ITERATIONS * float(np.finfo(np.float32).eps)
+
+# Links are sieved by this many residues of ids before they are shuffled. It bounds what is broadcast.
+_SIEVE_RESIDUES = 1 << 20
 
+
+@tidy
 @scoped
 def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(page, topic)`` for every page, by label spreading (Zhou et al. 2004).
@@ -25,7 +37,7 @@ def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     beyond those take the topic of the nearest that has one, however far away. Only islands without a
     review get the commonest topic, and that is null only if no review names a topic.
     """
-    graph = index_graph(edges).undirected()
+    graph, blocks = _undirected_blocks(index_graph(edges))
     votes = materialize(reviews.dropna(subset="topic").groupBy("page", "topic").count())
     commonest = (
         votes.groupBy("topic").agg(F.sum("count").alias("votes")).orderBy(F.desc("votes"), "topic")
@@ -38,21 +50,43 @@ def page_topics(edges: DataFrame, reviews: DataFrame) -> DataFrame:
         .join(graph.pages, "page")
         .select("id", "topic", mass.alias("mass"))
     )
-    # Single precision hides the order of summation, so that true ties always go by name.
-    best = F.min_by("topic", F.struct(-F.col("rank").cast("float"), "topic"))
+    scores = personalized_ranks(graph, seeds, SPREAD_ITERATIONS, SPREAD_DAMPING, blocks, np.float32, near_best=_TIED)
     voted = materialize(
-        personalized_ranks(graph, seeds, SPREAD_ITERATIONS, SPREAD_DAMPING)
+        scores.withColumn("best", F.max("rank").over(Window.partitionBy("id")))
+        .where(F.col("rank") >= _TIED * F.col("best"))
         .groupBy("id")
-        .agg(best.alias("topic"))
+        .agg(F.min("topic").alias("topic"))
     )
     topic = F.coalesce("topic", F.lit(commonest["topic"] if commonest else None))
     chosen = voted.union(_nearest_topics(graph, voted))
     return graph.pages.join(chosen, "id", "left").select("page", topic.alias("topic"))
 
 
+def _undirected_blocks(graph: IndexedGraph) -> tuple[IndexedGraph, BlockGraph]:
+    """Blocks in which each page has one arc to each neighbour and one to itself; ``out_weight`` now counts those."""
+    arcs = graph.with_loops(graph.links)
+    arcs = arcs.with_rows(arcs.rows.withColumn("weight", F.lit(1)))
+    arc_bytes = MAX_LANES * np.dtype(np.float32).itemsize
+    blocks = BlockGraph(graph.pages, graph.page_count, arcs, arc_bytes, ["weight"], both_ways=True)
+    degrees = blocks.finish(
+        blocks.start(graph.pages.select("id"), lambda block, _: block.send(np.ones((1, len(block.ids))), [0])),
+        lambda block: {"id": block.ids, "out_weight": block.received([0])[0]},
+        "id BIGINT, out_weight DOUBLE",
+    )
+    return replace(graph, pages=materialize(graph.names.join(degrees, "id"))), blocks
+
+
+def _links_into(graph: IndexedGraph, pages: DataFrame) -> Arcs:
+    """One arc to each of some pages from each of its neighbours. If they are few, few links are shuffled."""
+    links = graph.links.both_ways()
+    sieve = F.broadcast(pages.select(F.pmod("id", F.lit(_SIEVE_RESIDUES)).alias("residue")).distinct())
+    likely = links.rows.join(sieve, F.pmod("dst", F.lit(_SIEVE_RESIDUES)) == F.col("residue"), "semi")
+    return Arcs.stored(links.with_rows(likely).join("dst", pages, "semi").distinct(), links.max_degree)
+
+
 def _nearest_topics(graph: IndexedGraph, voted: DataFrame) -> DataFrame:
     """``(id, topic)`` for the other pages that a path reaches. Of equally near topics the first by name wins."""
-    outward = Arcs.stored(graph.links.join("dst", voted, "anti"), graph.edges.max_degree)
+    outward = _links_into(graph, materialize(graph.pages.select("id").join(voted, "id", "anti")))
     border, border_size = materialize_counted(voted.join(outward.rows.select("src").distinct().toDF("id"), "id"))
     if not border_size:
         return border

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.operators.block_ranks import iterate_ranks, rank_blocks
+from linkloom.operators.blocks import BlockGraph
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.operators.propagation import MAX_LANES, Lane, RankFlow, rows_per_lane
 from linkloom.plans.ordering import value_batches
@@ -16,18 +18,35 @@ from linkloom.sources.tables import empty_table
 
 
 def personalized_ranks(
-    graph: IndexedGraph, seeds: DataFrame, iterations: int, damping: float
+    graph: IndexedGraph,
+    seeds: DataFrame,
+    iterations: int,
+    damping: float,
+    blocks: BlockGraph | None = None,
+    precision: type = np.float64,
+    near_best: float = 0.0,
 ) -> DataFrame:
-    """``(id, topic, rank)`` above zero, for rank that enters only at ``(id, topic, mass)`` seeds."""
+    """``(id, topic, rank)`` above zero, for rank that enters only at ``(id, topic, mass)`` seeds.
+
+    Rank flows along the graph's edges, or along the arcs of ``blocks`` that the caller has packed.
+    Ranks below ``near_best`` times their page's highest may be left out.
+    """
     ranks = empty_table(seeds.sparkSession, "id BIGINT, topic STRING, rank DOUBLE")
     for topics in value_batches(seeds, "topic", MAX_LANES):
-        ranks = ranks.unionByName(_rank_topics(graph, seeds, topics, iterations, damping))
+        ranks = ranks.unionByName(_rank_topics(graph, seeds, topics, iterations, damping, blocks, precision, near_best))
     return ranks
 
 
 @scoped
 def _rank_topics(
-    graph: IndexedGraph, seeds: DataFrame, topics: list[str], iterations: int, damping: float
+    graph: IndexedGraph,
+    seeds: DataFrame,
+    topics: list[str],
+    iterations: int,
+    damping: float,
+    blocks: BlockGraph | None,
+    precision: type,
+    near_best: float,
 ) -> DataFrame:
     lanes = {topic: Lane(f"rank_{n}", damping, f"mass_{n}") for n, topic in enumerate(topics)}
     masses = [
@@ -37,9 +56,14 @@ def _rank_topics(
     pages = graph.sources.join(seeds.groupBy("id").agg(*masses), "id", "left").fillna(
         0.0, [lane.teleport for lane in lanes.values()]
     )
-    blocks = rank_blocks(graph.sources, graph.page_count, graph.edges.with_rows(graph.ranking_edges()), lanes.values())
+    if blocks is None:
+        edges = graph.edges.with_rows(graph.ranking_edges())
+        blocks = rank_blocks(graph.sources, graph.page_count, edges, lanes.values(), precision)
     starts = {lane.rank: F.col(lane.teleport) for lane in lanes.values()}
-    ranks = iterate_ranks(blocks, lanes.values(), pages.withColumns(starts), iterations)
+    ranks = iterate_ranks(blocks, lanes.values(), pages.withColumns(starts), iterations, precision)
+    if near_best:
+        ranks = ranks.withColumn("bar", near_best * F.array_max(F.array(*starts)))
+        ranks = ranks.withColumns({name: F.when(F.col(name) >= F.col("bar"), F.col(name)) for name in starts})
     return rows_per_lane(ranks, "topic", lanes, keep="id").where(F.col("rank") > 0)
 
 

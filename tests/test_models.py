@@ -90,6 +90,12 @@ def test_a_topic_reaches_the_end_of_a_long_chain(spark):
     }
 
 
+def test_tied_topics_go_by_name_however_often_and_whichever_way_pages_link(spark):
+    edges = [("middle", "left"), ("right", "middle"), ("middle", "right"), ("middle", "right"), ("left", "left")]
+    reviews = table(spark, [("left", None, "arts"), ("right", None, "zoology")], REVIEWS)
+    assert keyed(page_topics(edges_of(spark, edges), reviews)) == {"left": "arts", "middle": "arts", "right": "zoology"}
+
+
 def test_a_fit_that_is_cut_short_says_so(spark):
     edges = edges_of(spark, brute_force.random_edges(seed=1, pages=30, edges=90))
     reviews = table(spark, [(f"p{number}", number % 3 == 0, None) for number in range(1, 30)], REVIEWS)
