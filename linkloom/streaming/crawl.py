stream_link_bursts: fetch each stored day once per batch

Symptom: A batch that extended a long burst read and shuffled the same stored links again and again.
Evidence: Every step back in time reread all days so far, probed them for hot keys and recounted sources; 2.28 million links cost 43.6 million rows read in 302 stages.
Fix: A step now fetches only unread days for the bursts still open and reuses the slots it has; sources are counted once, and the batch's days and largest slot are noted while writing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 1074 s, shuffle 5.20 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 4.83 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4056 -> 3108 s, shuffle 31.55 -> 27.52 GB, spill 0.00 -> 0.00 GB, read 61.46 -> 29.84 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1184 -> 799 s, shuffle 4.76 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 4.51 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import time_slot, utc_date
 from linkloom.operators.degrees import edge_ends
 from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, materialize_counted, measure
 from linkloom.plans.skew import skew_join
 from linkloom.streaming.job import StreamJob
 from linkloom.streaming.logs import PartitionedLog, touched_parts
@@ -18,6 +18,9 @@ from linkloom.streaming.upserts import UpsertTable
 
 _DAY_SECONDS = 24 * 60 * 60
 
+# Up to this many page names are sent to the stored links, which then need no shuffle and no search for hot keys.
+MAX_BROADCAST_PAGES = 10_000
+
 
 def _dated_links(feed: DataFrame) -> DataFrame:
     """The rows that have a time and two different ends."""
@@ -96,6 +99,7 @@ class LinkBursts(StreamJob):
     A burst ends at a gap longer than ``gap_minutes`` and is reported once it has ``min_referrers``
     distinct sources. A batch finds again the bursts that its links fall into, from the stored links
     of just the days that those bursts span, so a late link may extend or join any earlier ones.
+    It fetches each of those days once, and counts sources once, when all bursts are complete.
 
     Time is cut into slots one gap long. All of a page's links in a slot belong to one burst, so
     bursts are found among slots: at most one per gap of elapsed time, however hot the page is.
@@ -125,26 +129,28 @@ class LinkBursts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.detach(batch.groupBy("page", "slot", "src").agg(*_span()))
+        arrived, days = self._arrivals(batch)
         self._sightings.append(arrived.withColumn("part", self._day_of(F.col("slot"))), batch_id)
-        days, reach, found = self._days_around(arrived), 1, []
-        pages = arrived.select("page").distinct()
+        stored = self._stored_links(arrived, days, batch_id)
+        sightings = arrived.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+
+        # Slots that a search leaves out have fewer links than a burst needs referrers.
+        searched, reach, found, most_links = sightings, 1, [], self._min_referrers
         while True:
-            stored = self._sightings.read(days, before=batch_id).withColumn("stored_since", F.col("first_seen"))
-            sightings = skew_join(stored, pages, "page", "semi").unionByName(arrived, allowMissingColumns=True)
-            slots = materialize(self._changed_slots(sightings, days))
-            large = slots.where("is_large")
-            if not (beyond := self._days_around(slots) - days):
-                found.append(self._reported_slots(sightings, large))
+            slots, largest = measure(self._changed_slots(searched, days), links=F.max("links"))
+            most_links = max(most_links, largest["links"] or 0)
+            found.append(slots.where("is_changed AND NOT is_open"))
+            going_on = slots.where("is_changed AND is_open")
+            if not (beyond := self._days_around(going_on) - days):
                 break
-            # Only the pages whose bursts may go on beyond these days are looked at again.
-            pages = materialize(slots.where(self._is_at_edge(days)).select("page").distinct())
-            found.append(self._reported_slots(sightings, skew_join(large, pages, "page", "anti")))
-            arrived = materialize(skew_join(arrived, pages, "page", "semi"))
-            days.update(day + step for day in beyond for step in range(1 - reach, reach))
-            reach *= 8
-
-        reported = reduce(DataFrame.unionByName, found)
+            # Only the open bursts are looked at again, together with the days that have not been read yet.
+            further = {day + step for day in beyond for step in range(1 - reach, reach)} - days
+            stored = self._stored_links(going_on, further, batch_id)
+            sightings = sightings.unionByName(stored)
+            searched = slots.where("is_open").unionByName(stored, allowMissingColumns=True)
+            days, reach = days | further, 8 * reach
+
+        reported = self._reported_slots(sightings, reduce(DataFrame.unionByName, found), most_links)
         bursts = reported.groupBy("page", "burst", "referrers").agg(*_span()).drop("burst")
         # A burst that was stored before began with the first stored link of one of these slots.
         absorbed = reported.where(F.col("stored_since") > F.col("burst")).select(
@@ -158,44 +164,71 @@ class LinkBursts(StreamJob):
     def _day_of(self, slot: Column) -> Column:
         return F.floor(slot * self._gap_seconds / _DAY_SECONDS)
 
+    def _nearby_days(self) -> list[Column]:
+        """The days of the slot before, of the slot itself and of the slot after."""
+        return [self._day_of(F.col("slot") + step) for step in (-1, 0, 1)]
+
     def _days_around(self, slots: DataFrame) -> set[int]:
         """The days of some slots and of their neighbours."""
-        neighbours = F.array(*(self._day_of(F.col("slot") + step) for step in (-1, 0, 1)))
-        return touched_parts(slots.select(F.explode(neighbours).alias("part")))
+        return touched_parts(slots.select(F.explode(F.array(*self._nearby_days())).alias("part")))
 
     def _is_at_edge(self, days: set[int]) -> Column:
         """Whether a slot has a neighbour outside some days."""
-        before, after = (self._day_of(F.col("slot") + step).isin(sorted(days)) for step in (-1, 1))
-        return ~(before & after)
-
-    def _reported_slots(self, sightings: DataFrame, slots: DataFrame) -> DataFrame:
+        before, _, after = self._nearby_days()
+        return ~(before.isin(sorted(days)) & after.isin(sorted(days)))
+
+    def _arrivals(self, batch: DataFrame) -> tuple[DataFrame, set[int]]:
+        """A batch's links by page, slot and source, and the days around them, from one pass."""
+        observation, days = Observation(), F.concat(*map(F.collect_set, self._nearby_days()))
+        spans = batch.groupBy("page", "slot", "src").agg(*_span())
+        return self.detach(spans.observe(observation, days.alias("days"))), set(observation.get["days"])
+
+    def _stored_links(self, wanted: DataFrame, days: set[int], batch_id: int) -> DataFrame:
+        """The links that earlier batches brought for some days and the pages of the ``wanted`` rows."""
+        stored = self._sightings.read(days, before=batch_id)
+        if stored.inputFiles():
+            pages, page_count = materialize_counted(wanted.select("page").distinct())
+            if page_count <= MAX_BROADCAST_PAGES:
+                stored = materialize(stored.join(F.broadcast(pages), "page", "semi"))
+            else:
+                stored = materialize(skew_join(stored, pages, "page", "semi"))
+        return stored.withColumns({"is_new": F.lit(False), "stored_since": F.col("first_seen")})
+
+    def _reported_slots(self, sightings: DataFrame, slots: DataFrame, most_links: int) -> DataFrame:
         """The slots of those bursts that have enough ``referrers``, with that number."""
-        slots = materialize(slots)
+        bursts = materialize(slots.select("page", "slot", "burst"))
         referrers = (
-            skew_join(sightings.select("page", "slot", "src"), slots, ["page", "slot"])
+            skew_join(sightings.select("page", "slot", "src"), bursts, ["page", "slot"], key_rows=most_links)
             .groupBy("page", "burst")
             .agg(F.count_distinct("src").alias("referrers"))
             .where(F.col("referrers") >= self._min_referrers)
         )
-        return materialize(slots.join(referrers, ["page", "burst"]))
+        spans = slots.select("page", "burst", "first_seen", "last_seen", "links", "stored_since")
+        return materialize(spans.join(referrers, ["page", "burst"]))
 
     def _changed_slots(self, sightings: DataFrame, days: set[int]) -> DataFrame:
-        """The slots of the bursts that have new links; ``burst`` is the time at which one begins.
+        """The slots of the bursts that are open or have enough links; ``burst`` is the time at which one begins.
 
-        Of a burst with too few links to be reported, only the slots at the edge of the ``days`` are given.
+        A burst ``is_changed`` if it has new links, and ``is_open`` if it may go on beyond the ``days``.
+        An open one without new links may yet turn out to be part of one with some.
         """
         slots = sightings.groupBy("page", "slot").agg(
-            *_span(), F.min("stored_since").alias("stored_since"), F.bool_or(F.isnull("stored_since")).alias("is_new")
+            *_span(), F.min("stored_since").alias("stored_since"), F.bool_or("is_new").alias("is_new")
         )
         in_time, burst = Window.partitionBy("page").orderBy("slot"), Window.partitionBy("page", "burst")
         pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
         opening = F.when(pause <= self._gap_seconds * 1_000_000, None).otherwise(F.col("first_seen"))
+        marks = {
+            "is_changed": F.bool_or("is_new").over(burst),
+            "is_open": F.bool_or(self._is_at_edge(days)).over(burst),
+            "is_large": F.sum("links").over(burst) >= self._min_referrers,
+        }
         return (
             slots.withColumn("opening", opening)
             .withColumn("burst", F.max("opening").over(in_time))
-            .withColumn("is_changed", F.bool_or("is_new").over(burst))
-            .withColumn("is_large", F.sum("links").over(burst) >= self._min_referrers)
-            .where(F.col("is_changed") & (F.col("is_large") | self._is_at_edge(days)))
+            .withColumns(marks)
+            .where("is_open OR is_large")
+            .drop("opening", "is_large")
         )
 
 

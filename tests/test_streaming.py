@@ -180,6 +180,42 @@ def test_a_long_burst_does_not_bring_back_other_pages_history(spark, tmp_path, m
     assert len(searched) > 1 and not any(searched[1:])
 
 
+def test_a_batch_fetches_each_stored_day_once(spark, tmp_path, monkeypatch):
+    links = [(f"s{n % 9}", "Home", 0, odd_tables.at(1, 30 * n), date(2025, 7, 1)) for n in range(300)]
+    job = LinkBursts(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(spark, CRAWL_LINKS, links[:-1], tmp_path / "in/first"))
+    read, fetched = job._sightings.read, []
+
+    def note_and_read(days, before):
+        fetched.extend(days)
+        return read(days, before)
+
+    monkeypatch.setattr(job._sightings, "read", note_and_read)
+    job.catch_up(deliver(spark, CRAWL_LINKS, links[-1:], tmp_path / "in/last"))
+    assert rows_of(job.result()) == [("Home", links[0][3], links[-1][3], 300, 9)]
+    assert len(fetched) == len(set(fetched))
+
+
+def test_bursts_that_reach_across_unread_days_among_odd_rows(spark, tmp_path, monkeypatch):
+    def link(src, dst, minutes):
+        return src, dst, 0, None if minutes is None else odd_tables.at(1, minutes), date(2025, 7, 1)
+
+    # One source keeps a burst going for four days. The others come on its last day and, late, on its first.
+    first = [link("s", "", 30 * n) for n in range(190)] + [link(f"t{n}", "", 5600) for n in range(3)]
+    # This burst has too few links on either side of midnight.
+    first += [link(f"s{n}", "Night", 1440 + minutes) for n, minutes in enumerate((-20, -5, 5, 30))]
+    late = [link("late", "", 100), link("late", "", 100), link("late", "", 101), link("late", "Night", 1440 + 55)]
+    late += [link("s", "Other", 5000)]
+    ignored = [link(None, "", 100), link("s", None, 100), link("Night", "Night", 1440), link("u", "", None)]
+    monkeypatch.setattr("linkloom.streaming.crawl.MAX_BROADCAST_PAGES", 1)
+    job = LinkBursts(spark, str(tmp_path / "job"))
+    # The second delivery leaves the first day unread, and the third leaves a hole in the long burst.
+    for number, rows in enumerate([first, late[3:4] + ignored, late[:3] + late[4:], ignored]):
+        job.catch_up(deliver(spark, CRAWL_LINKS, rows, tmp_path / f"in/{number}"))
+    at = partial(odd_tables.at, 1)
+    assert sorted(rows_of(job.result())) == [("", at(0), at(5670), 196, 5), ("Night", at(1420), at(1495), 5, 5)]
+
+
 def test_without_edits_the_dump_s_own_ranking_is_published(spark, odd_dir, empty_dir, tmp_path):
     job = RankRefresh(spark, str(tmp_path), WIKI_LINES.load(spark, odd_dir))
     ranks = replay_table(job, PAGE_EDITS.load(spark, empty_dir), F.col("edit_id"))
