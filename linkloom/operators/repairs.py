suggest_link_repairs: match names on two whole quarters

Symptom: Finding the nearest titles shuffled 906 MB for 0.04 GB of input.
Evidence: 860 MB of that was one join, on every string that deleting up to two characters leaves of each title and broken name.
Fix: Two edits leave two quarters of a title whole, so names now meet titles on those, with 6 keys a title and 42 a name; deletions remain for very short names and for quarters that many titles share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 482 s, shuffle 9.72 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 113 MB; at 6 GB of input CPU 5109 -> 3234 s, shuffle 60.77 -> 28.24 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.64 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 201 -> 268 MB; with hot keys, at 1 GB of input CPU 1069 -> 448 s, shuffle 9.72 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 113 MB.

@@ -1,12 +1,16 @@
 """Suggest, for each link to a page that does not exist, the title that was most likely meant.
 
-The search is exact, and never compares all names with all titles. Short names within two edits of each
-other leave the same string after at most two deletions each (Bocek et al. 2007). Long names have too
-many such strings, but one of them keeps a whole third of the other, at most one place away.
+The search is exact, and never compares all names with all titles. Two edits leave two quarters of a title
+whole, so a short name is compared with the titles that it shares two quarters with. Where those are too many, or
+quarters too small to tell titles apart, names meet on the string that at most two deletions from each leave
+(Bocek et al. 2007). That takes far more keys. A long name keeps a whole third of the title, at most one place away.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +18,21 @@ from linkloom.functions.names import base_name
 from linkloom.operators.link_graph import page_universe
 from linkloom.operators.parsing import parse_corpus
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.scratch import materialize, measure, scoped
+from linkloom.plans.scratch import materialize, materialize_counted, measure, scoped
 from linkloom.plans.skew import HotKeys, skew_join, task_count, tiled_join
 
 MAX_DISTANCE = 2
 
-# Broken names of up to this many characters are searched by their deletions.
+# Broken names of up to this many characters have fewer deletions than pairs of quarters to look up.
+TINY_NAME = 7
+# Broken names of up to this many characters are searched by their quarters or their deletions.
 SHORT_NAME = 32
 
-# A task holds its deletions in hash tables, where each weighs as much as this many plain rows.
-_ROWS_PER_DELETION = 4
+# Two quarters that more titles than this share are crowded: comparing with them all would cost more than deletions.
+CROWD_TITLES = 128
+
+# A key in a task's hash table, or one with a name beside it, weighs as much as this many plain rows.
+_ROWS_PER_KEY = 4
 
 
 @scoped
@@ -36,8 +45,8 @@ def link_repairs(corpus: DataFrame, ranks: DataFrame) -> DataFrame:
     names = materialize(page_universe(parse_corpus(corpus)))
     titles = names.where((F.col("title_lines") > 0) & (F.col("page") != "")).join(ranks, "page", "left")
     merit = F.struct((0.0 - F.coalesce("rank", F.lit(0.0))).alias("lowness"), F.col("page").alias("title"))
-    titles = materialize(titles.select(F.col("page").alias("name"), merit.alias("merit")))
-    broken = materialize(
+    titles, title_count = materialize_counted(titles.select(F.col("page").alias("name"), merit.alias("merit")))
+    broken, broken_count = materialize_counted(
         names.where(F.col("title_lines") == 0)
         .groupBy(base_name(F.col("page")).alias("name"))
         .agg(F.sum("inlinks").alias("links"))
@@ -45,10 +54,20 @@ def link_repairs(corpus: DataFrame, ranks: DataFrame) -> DataFrame:
         .join(titles, "name", "anti")
     )
     length = F.length("name")
-    short = _by_deletions(broken.where(length <= SHORT_NAME), titles.where(length <= SHORT_NAME + MAX_DISTANCE))
+    short, crowded_names, crowded_titles = _by_quarters(
+        broken.where(length.between(TINY_NAME + 1, SHORT_NAME)).select("name"),
+        titles.where(length.between(TINY_NAME + 1 - MAX_DISTANCE, SHORT_NAME + MAX_DISTANCE)),
+        broken_count,
+        title_count,
+    )
+    tiny_or_crowded = _by_deletions(
+        broken.where(length <= TINY_NAME).select("name").union(crowded_names),
+        titles.where(length <= TINY_NAME + MAX_DISTANCE).union(crowded_titles),
+    )
     long = _by_thirds(broken.where(length > SHORT_NAME), titles.where(length > SHORT_NAME - MAX_DISTANCE))
     best = (
-        short.union(long)
+        short.union(tiny_or_crowded)
+        .union(long)
         .withColumn("distance", F.levenshtein("name", "merit.title", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
         .groupBy("name")
@@ -59,6 +78,62 @@ def link_repairs(corpus: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
+def _damages(growths: Sequence[int]) -> list[tuple[int, int, int, int]]:
+    """``(first, second, growth, shift)``: two edited quarters, their joint growth and how far the text between moves.
+
+    Each grows by one of ``growths``. Two edits in one quarter are like one in it and one in its neighbour.
+    """
+    return sorted(
+        {
+            (first, second, early + late, early if second > first + 1 else 0)
+            for first, second in combinations(range(4), 2)
+            for early, late in product(growths, repeat=2)
+        }
+    )
+
+
+def _whole_quarters(names: DataFrame, damages: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Each row with a ``key`` for each damage: the length of the title that it would stem from, and what is whole."""
+    fields = ("first", "second", "growth", "shift")
+    listed = F.array(*(F.struct(*map(F.lit, damage)) for damage in damages))
+    first, second, growth, shift = map(F.col, fields)
+    size = F.length("name") - growth
+
+    def before(quarter: Column) -> Column:
+        return (size * quarter / 4).cast("int")
+
+    head, tail = F.left("name", before(first)), F.right("name", size - before(second + 1))
+    between = F.substr("name", before(first + 1) + 1 + shift, before(second) - before(first + 1))
+    key = F.xxhash64(size, first, second, head, between, tail)
+    return names.select("*", F.inline(listed).alias(*fields)).select(key.alias("key"), *names.columns)
+
+
+def _by_quarters(
+    broken: DataFrame, titles: DataFrame, broken_count: int, title_count: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(name, merit)`` candidates that share two quarters, and the names and the titles with crowded ones.
+
+    Crowded quarters give no candidates, so the search among those names and titles is still to be done.
+    The counts are upper bounds on the rows of the two tables.
+    """
+    unedited, edited = _damages([0]), _damages([-1, 0, 1])
+    index, probes = _whole_quarters(titles, unedited), _whole_quarters(broken, edited)
+    crowds, crowd_count = materialize_counted(
+        index.groupBy("key").count().where(F.col("count") > CROWD_TITLES).select("key")
+    )
+    crowded_names, crowded_titles = broken.limit(0), titles.limit(0)
+    if crowd_count:
+        crowded_names = materialize(probes.join(crowds, "key", "semi").drop("key").distinct())
+        crowded_titles = materialize(index.join(crowds, "key", "semi").drop("key").distinct())
+        index = index.join(crowds, "key", "anti")
+
+    tasks = task_count(titles.sparkSession, _ROWS_PER_KEY * (len(unedited) * title_count + len(edited) * broken_count))
+    hot = HotKeys(probes, "key", broken_count)
+    lookup = hot.replicate(index.select("key", "merit")).repartition(tasks, *hot.join_key)
+    met = hot.split(probes).repartition(tasks, *hot.join_key).join(lookup.hint("merge"), hot.join_key)
+    return met.select("name", "merit"), crowded_names, crowded_titles
+
+
 def _deletions(names: DataFrame, tasks: int) -> DataFrame:
     """``(key, mark, position)`` for every string that deleting up to two characters of a numbered name leaves.
 
@@ -94,7 +169,7 @@ def _by_deletions(broken: DataFrame, titles: DataFrame) -> DataFrame:
     deletions = F.coalesce(F.sum((F.length("name") + 1) ** 2 / 2), F.lit(0.0))
     titles, of_titles = measure(number_rows(titles, ["merit"]), keys=deletions, count=F.count("*"))
     broken, of_broken = measure(broken.withColumn("position", F.monotonically_increasing_id()), keys=deletions)
-    tasks = task_count(titles.sparkSession, _ROWS_PER_DELETION * int(of_titles["keys"] + of_broken["keys"]))
+    tasks = task_count(titles.sparkSession, _ROWS_PER_KEY * int(of_titles["keys"] + of_broken["keys"]))
     index, probes = _deletions(titles, tasks), _deletions(broken, tasks).toDF("key", "probe_mark", "probe")
 
     crowded = None

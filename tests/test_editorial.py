@@ -1,8 +1,12 @@
 """Link repairs and offline editions. The misspelled names and broken markup are made up for the tests."""
 
 import random
+from itertools import combinations_with_replacement, product
+
+import pytest
 
 from linkloom.jobs.tables import export_edition
+from linkloom.operators import repairs
 from linkloom.operators.repairs import link_repairs
 from linkloom.sources.corpus import read_corpus
 from linkloom.sources.tables import SAVED_GRAPH
@@ -45,6 +49,51 @@ def test_repairs_are_the_nearest_titles_at_every_length(spark, hot_keys):
     assert keyed(found) == expected
 
 
+@pytest.fixture
+def searched_by_deletions(monkeypatch):
+    """The names and titles whose deletions are listed."""
+    deletions, names = repairs._deletions, set()
+
+    def note_and_list(rows, tasks):
+        names.update(name for (name,) in rows_of(rows.select("name")))
+        return deletions(rows, tasks)
+
+    monkeypatch.setattr(repairs, "_deletions", note_and_list)
+    return names
+
+
+def test_any_two_edits_are_found_without_listing_deletions(spark, searched_by_deletions):
+    def edited(name, place, kind):
+        letter = {"insert": "+", "replace": "\U0001f33f", "delete": ""}[kind]
+        return name[:place] + letter + name[place + (kind != "insert") :]
+
+    titles, expected = ["abcdefghij", "KLMNOPQRSTU", "абвгдежзийкл", "0123456789vwx"], {}
+    for title, (early_kind, late_kind) in product(titles, product(["insert", "replace", "delete"], repeat=2)):
+        for early, late in combinations_with_replacement(range(len(title) + 1), 2):
+            name = edited(edited(title, late, late_kind), early, early_kind)
+            if name != title:
+                expected[name] = (1, title, edit_distance(name, title))
+    lines = [page(title, "") for title in titles] + [f"[[{name}]]" for name in expected]
+    assert keyed(link_repairs(corpus_of(spark, lines), table(spark, [], "page STRING, rank DOUBLE"))) == expected
+    assert not searched_by_deletions
+
+
+def test_crowded_titles_and_odd_lines_are_repaired_exactly(spark, searched_by_deletions):
+    crowd = [f"Timetable {number:03}" for number in range(repairs.CROWD_TITLES + 20)]
+    titles = [*crowd, "Tomotable x07", "Lone heron", "Ox"]
+    broken = ["Timetable 7", "Timetable x07", "Tomotable x08", "Timetable xyz", "Timetble 14", "Lone herons", "Fox"]
+    ranks = [("Timetable 107", 2.0), ("Timetable 107", 2.0), ("Timetable 007", None), (None, 9.0)]
+    lines = 2 * [None, "", "[[ ]]", *(page(title, "") for title in titles), *(f"[[{name}]]" for name in broken)]
+
+    expected = {}
+    for name in broken:
+        distance, _, title = min((edit_distance(name, title), title != "Timetable 107", title) for title in titles)
+        expected[name] = (2, title, distance) if distance <= 2 else (2, None, None)
+    assert keyed(link_repairs(corpus_of(spark, lines), table(spark, ranks, "page STRING, rank DOUBLE"))) == expected
+    assert searched_by_deletions >= {*crowd, "Timetable x07", "Fox"}
+    assert searched_by_deletions.isdisjoint({"Lone heron", "Lone herons"})
+
+
 def test_an_edition_stops_at_its_budget_and_links_only_to_itself(spark, tmp_path):
     lines = [
         page("Best", "[[C#]] [[ Best #top|x]] [[Big]] [[]] [[ ]] [[a[[Best]] [x] [[open"),
