cocited_pages: stop rereading links, offers and subset hashes

Symptom: Pairing the targets of 2.28 million links read 41.2 million rows.
Evidence: The indexed links were scanned seven times, three of them only to find hot keys; the stored offers were read four times and the subset hashes three times.
Fix: Hot keys now come from the degrees already counted, ordinary referrers are paired from one shared shuffle with tiles kept for large ones, and repeated subsets are found in the pass that lists them.
Effect: at 1 GB of input CPU 1155 -> 1136 s, shuffle 6.62 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5017 -> 4425 s, shuffle 43.13 -> 38.90 GB, spill 2.68 -> 0.00 GB, read 31.08 -> 19.55 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1110 -> 1025 s, shuffle 5.57 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.arcs import Arcs
 from linkloom.operators.degrees import plain_degrees
 from linkloom.operators.indexing import IndexedGraph, index_graph
 from linkloom.plans.ordering import number_within, top_per_group
-from linkloom.plans.scratch import materialize, materialize_counted, scoped
-from linkloom.plans.skew import skew_join, tiled_join
+from linkloom.plans.scratch import materialize, materialize_counted, measure, scoped
+from linkloom.plans.skew import HotKeys, skew_join, slice_size, task_count, tiled_join
 
 # A referrer with more targets than this is a hub, kept from proposing pairs wherever possible.
 HUB_TARGETS = 128
@@ -45,9 +45,21 @@ def cocited_pages(
     neither page holds back, and the hubs are then looked up.
     """
     graph = index_graph(edges)
-    degrees = materialize(plain_degrees(graph.links.rows).withColumnRenamed("page", "id"))
-    hubs = degrees.where(F.col("out_degree") > hub_targets).select("id", "out_degree")
-    hub_links = materialize(graph.links.join("src", hubs))
+    links, size = graph.links.rows, slice_size(edges.sparkSession)
+    is_hub, target_pairs = F.col("out_degree") > hub_targets, F.col("out_degree") ** 2
+    degrees, totals = measure(
+        plain_degrees(links).withColumnRenamed("page", "id"),
+        most_targets=F.max("out_degree"),
+        most_referrers=F.max("in_degree"),
+        work=F.sum(F.when(target_pairs <= size, target_pairs + 2 * F.col("out_degree"))),
+    )
+    most_targets, most_referrers, work = (int(totals[name] or 0) for name in ("most_targets", "most_referrers", "work"))
+    # The degrees tell which keys are hot, so the links need not be scanned for them.
+    by_target = HotKeys.from_counts(degrees.withColumnRenamed("id", "dst"), "dst", F.col("in_degree"), most_referrers)
+    large = materialize(degrees.where(is_hub | (target_pairs > size)).select("id", "out_degree"))
+    crowded = HotKeys.from_counts(large.withColumnRenamed("id", "src"), "src", target_pairs, most_targets**2)
+    large_links = materialize(Arcs(links, graph.links.count, most_targets).join("src", large))
+    hub_links = large_links.where(is_hub)
     # A page's cut is the place, in the order of referrers, from which on it holds them back.
     held_back = (
         top_per_group(hub_links, "dst", [F.desc("out_degree"), F.desc("src")], min_shared - 1)
@@ -60,10 +72,22 @@ def cocited_pages(
         .select("id", "in_degree", "cut", F.coalesce("held", F.array()).alias("held"))
         .withColumn("has_few", F.col("in_degree") <= few_referrers)
     )
-    candidates = _propose_cocited(graph.links, pages, min_shared)
+    targets = pages.withColumnRenamed("id", "dst")
+
+    def offers(some_links: DataFrame) -> DataFrame:
+        offered = by_target.join(some_links, targets).where(~F.array_contains("held", F.col("src")))
+        return offered.select("src", "dst", F.size("held").alias("spare"), "has_few")
+
+    # A referrer with more than a slice of pairs is cut into tiles. Each of the others is paired within one task.
+    tasks = task_count(edges.sparkSession, work)
+    if crowded:
+        met = _meet_in_tasks(offers(crowded.separate(links)[1]), tasks)
+        met = met.unionByName(_meet_in_tiles(offers(crowded.separate(large_links)[0])))
+    else:
+        met = _meet_in_tasks(offers(links), tasks)
     pairs = (
-        _add_held_hubs(candidates, pages, hub_links)
-        .unionByName(_pair_by_subsets(graph.links.join("dst", pages.where("has_few"), "semi"), min_shared))
+        _add_held_hubs(_propose_cocited(met, min_shared), pages, hub_links)
+        .unionByName(_pair_by_subsets(by_target.join(links, targets.where("has_few"), "semi"), min_shared))
         .where(F.col("shared") >= min_shared)
         .withColumn("jaccard", F.col("shared") / (F.col("together") - F.col("shared")))
     )
@@ -84,9 +108,9 @@ def _pair_by_subsets(links: DataFrame, min_shared: int) -> DataFrame:
 
     pages = materialize(links.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("referrers")))
     # Nearly all subsets belong to one page alone. Their hashes tell that before any is shuffled whole.
-    hashes, hash_count = materialize_counted(subsets_of(pages).select(F.xxhash64(subset).alias("hash"), "dst"))
-    repeated = materialize(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    holders = skew_join(hashes, repeated, "hash", "semi", hash_count)
+    hashes = subsets_of(pages).select(F.xxhash64(subset).alias("hash"), "dst")
+    # The n holders of a subset meet in one task, which is little beside the n²/2 rows that they add to the result.
+    holders = hashes.withColumn("holders", F.count("*").over(Window.partitionBy("hash"))).where(F.col("holders") > 1)
     wanted = holders.groupBy("dst").agg(F.collect_set("hash").alias("hashes"))
     shared = subsets_of(pages.join(wanted, "dst")).where(F.array_contains("hashes", F.xxhash64(subset)))
     listed = materialize(shared.select("subset", "dst", "referrers"))
@@ -101,18 +125,28 @@ def _pair_by_subsets(links: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _propose_cocited(links: Arcs, pages: DataFrame, min_shared: int) -> Arcs:
+def _pair_sides(offers: DataFrame) -> list[DataFrame]:
+    return [offers.toDF("referrer", end, f"{end}_spare", f"{end}_has_few") for end in ("src", "dst")]
+
+
+def _meet_in_tasks(offers: DataFrame, tasks: int) -> DataFrame:
+    """Each two offers of a referrer, unless both pages have few. The two sides share one scan and one shuffle."""
+    first, second = _pair_sides(offers.repartition(tasks, "src"))
+    met = first.join(second.hint("shuffle_hash"), "referrer")
+    return met.where((F.col("src") < F.col("dst")) & ~(F.col("src_has_few") & F.col("dst_has_few")))
+
+
+def _meet_in_tiles(offers: DataFrame) -> DataFrame:
+    """The same pairs for referrers with very many offers. Two pages that both have few are not even tried."""
+    first, second = _pair_sides(materialize(offers))
+    met = tiled_join(first.where("NOT src_has_few"), second, "referrer")
+    return met.where((F.col("src") < F.col("dst")) | F.col("dst_has_few"))
+
+
+def _propose_cocited(met: DataFrame, min_shared: int) -> Arcs:
     """The pairs of a much cited page with the referrers ``shared`` so far, if the held ones could make up the rest."""
-    offers = materialize(
-        links.join("dst", pages)
-        .where(~F.array_contains("held", F.col("src")))
-        .select("src", "dst", F.size("held").alias("spare"), "has_few")
-    )
-    first, second = (offers.toDF("referrer", end, f"{end}_spare", f"{end}_has_few") for end in ("src", "dst"))
     return Arcs.stored(
-        tiled_join(first.where("NOT src_has_few"), second, "referrer")
-        .where((F.col("src") < F.col("dst")) | F.col("dst_has_few"))
-        .groupBy("src", "dst")
+        met.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.count("*").alias("shared"), F.max(F.least("src_spare", "dst_spare")).alias("spare"))
         .where(F.col("shared") + F.col("spare") >= min_shared)
     )

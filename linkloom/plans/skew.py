@@ -105,6 +105,21 @@ class HotKeys:
         if found:
             self._list = table
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: Key, rows: Column, key_rows: float) -> HotKeys:
+        """The hot keys according to a table that tells each key's ``rows``, which are at most ``key_rows``."""
+        hot, size = cls(counts, key, key_rows=0), slice_size(counts.sparkSession)
+        if key_rows > size:
+            table, found = materialize_counted(
+                counts.where(rows > size)
+                .groupBy(F.xxhash64(*hot.key).alias("_key"))
+                .agg(_slices(F.sum(rows), size).alias("_slices"))
+                .orderBy(F.desc("_slices"))
+                .limit(_list_room(_shuffle_partitions(counts.sparkSession)))
+            )
+            hot._list = table if found else None
+        return hot
+
     def __bool__(self) -> bool:
         return self._list is not None
 

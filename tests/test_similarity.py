@@ -6,9 +6,11 @@ from functools import partial
 import pytest
 
 from linkloom.operators import similarity
+from linkloom.plans import scratch
+from linkloom.plans.skew import SLICE_ROWS_SETTING
 from linkloom.queries.estimates import approx_mirror_pages
 from tests import brute_force
-from tests.support import assert_same_rows, edges_of, rows_of, stored_edges
+from tests.support import assert_same_rows, edges_of, executed_steps, rows_of, setting, stored_edges
 
 
 def mirrors(edges, threshold=0.8):
@@ -25,6 +27,38 @@ def test_cocitation_is_exact_wherever_hubs_begin(spark, hot_keys, side_by_side,
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[2] >= min_shared])
 
 
+def test_cocitation_among_odd_rows_reads_its_links_at_most_four_times(spark, monkeypatch):
+    # Pairs of these pages are cited partly by referrers that are cut into tiles, and partly by ones that are not.
+    edges = brute_force.random_edges(seed=2, pages=40, edges=260)
+    edges += [(f"hub{hub}", f"p{page}") for hub in range(4) for page in range(1, 40, hub + 1)]
+    edges += [(f"reader{number}", name) for number in range(70) for name in ("", "p1")]
+    edges += [("", "p1"), ("", "p2"), ("", ""), ("p1", "p1"), *edges[:50]]
+    expected = brute_force.overlaps([(dst, src) for src, dst in edges if src != dst])
+    index_graph, write_table, link_files, reads = similarity.index_graph, scratch.write_table, set(), []
+
+    def index_and_note(rows):
+        graph = index_graph(rows)
+        link_files.update(graph.edges.rows.inputFiles())
+        return graph
+
+    def note_and_write(rows, path):
+        reads.append(not link_files.isdisjoint(rows.inputFiles()))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(similarity, "index_graph", index_and_note)
+    monkeypatch.setattr(scratch, "write_table", note_and_write)
+    with setting(spark, SLICE_ROWS_SETTING, "60"):
+        found = similarity.cocited_pages(edges_of(spark, [*edges, (None, "p1"), ("p1", None), (None, None)]))
+    assert_same_rows(rows_of(found), [pair for pair in expected if pair[2] >= 3])
+    assert 0 < sum(reads) <= 4
+
+
+def test_a_referrer_s_targets_are_paired_from_one_shuffle(spark):
+    offers = spark.range(60).selectExpr("id % 5 AS src", "id AS dst", "0 AS spare", "id < 30 AS has_few")
+    steps = executed_steps(similarity._meet_in_tasks(offers, 4))
+    assert steps.count("Exchange") == steps.count("ReusedExchange") == 1
+
+
 def test_a_grid_of_hubs_stores_no_more_rows_than_it_has_edges(spark, largest_scratch_table):
     cells = [(row, column) for row in range(130) for column in range(130)]
     edges = [(hub, f"{r}/{c}") for r, c in cells for hub in (f"row{r}", f"column{c}", f"diagonal{(r + c) % 130}")]
